@@ -57,6 +57,12 @@ def current_comments(fetches: DataFrame, condition: Column) -> DataFrame:
     return latest_fetches(fetches.withColumn("_passes", condition)).where("_passes").drop("_passes")
 
 
+def discussion_texts(comments: DataFrame, threads: DataFrame) -> DataFrame:
+    """All that is said in each ``thread_id``, as ``text``: its title and the bodies of ``comments``."""
+    titles = threads.selectExpr("thread_id", "title AS text").distinct()
+    return titles.unionByName(comments.selectExpr("thread_id", "body AS text"))
+
+
 def as_messages(comments: DataFrame, *leading: str) -> DataFrame:
     """Comments in the message layout, after the columns ``leading``. The author is not stored."""
     return comments.withColumn("created", from_epoch_seconds(F.col("created_utc"))).select(*leading, *MESSAGE_CONTENT)

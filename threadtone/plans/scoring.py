@@ -10,13 +10,13 @@ from threadtone.scratch import materialize
 from threadtone.sources.tables import Table
 
 
-def score_all(messages: DataFrame, lexicon: Table, results: Table) -> DataFrame:
+def score_all(messages: DataFrame, lexicon: DataFrame, results: Table) -> DataFrame:
     """Append a verdict for every job that has a known word, keeping earlier ones, and return the scores."""
-    scores = materialize(score_jobs(messages, weight_lookup(lexicon.read())), "scores")
+    scores = materialize(score_jobs(messages, weight_lookup(lexicon)), "scores")
     results.append(JOB_RESULTS.conform(scores))
     return scores
 
 
-def score_one(guid: str, messages: DataFrame, lexicon: Table, results: Table) -> DataFrame:
-    """Like :func:`score_all`, for the messages of exactly one guid; the filter reaches the scan."""
+def score_one(guid: str, messages: DataFrame, lexicon: DataFrame, results: Table) -> DataFrame:
+    """Append the verdict of the job with exactly this guid, reading only its messages, and return its score."""
     return score_all(messages.where(F.col("job_guid") == guid), lexicon, results)

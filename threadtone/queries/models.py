@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.models import expansion, naive_bayes
+from threadtone.models import expansion, naive_bayes, neighbours, themes
+from threadtone.operators.comments import current_comments, discussion_texts, is_usable
 from threadtone.operators.lexicon import train_lexicon
 from threadtone.plans import modelling
 from threadtone.queries import sql_parts as sql
-from threadtone.queries.support import new_named_table
+from threadtone.queries.support import new_named_table, trained_weights
 from threadtone.scratch import scratch_path
 from threadtone.sources.dataset import Dataset
 
@@ -82,3 +83,18 @@ def predict_star_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a model of star ratings, and predict the held-out and the unrated reviews."""
     reviews = Dataset(spark, data_dir)["reviews"]
     return modelling.assess_rating_model(reviews, scratch_path(spark, "rating-model")).predictions
+
+
+def discover_discussion_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the themes of the discussions and report each one's top terms, size and sentiment."""
+    data = Dataset(spark, data_dir)
+    comments = current_comments(data["raw_comments"], is_usable())
+    themed = themes.assign_themes(discussion_texts(comments, data["threads"]), data["training_texts"])
+    return themes.theme_sentiment(themed, comments, trained_weights(data))
+
+
+def learn_word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn word vectors from the discussions and list each word's ten nearest neighbours."""
+    data = Dataset(spark, data_dir)
+    texts = discussion_texts(current_comments(data["raw_comments"], is_usable()), data["threads"])
+    return neighbours.nearest_words(neighbours.word_vectors(texts))

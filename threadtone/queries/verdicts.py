@@ -12,7 +12,6 @@ from threadtone.queries import sql_parts as sql
 from threadtone.queries.support import commonest, new_table, trained_weights
 from threadtone.schemas import JOB_RESULTS, LEXICON
 from threadtone.sources.dataset import Dataset
-from threadtone.sources.tables import Table
 
 
 def score_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +180,7 @@ def bootstrap_verdict_confidence(spark: SparkSession, data_dir: str) -> DataFram
     return uncertainty.bootstrap_confidence(data["messages"], trained_weights(data))
 
 
-def _stored_lexicon(data: Dataset) -> Table:
+def _stored_lexicon(data: Dataset) -> DataFrame:
     table = new_table(data.spark, "lexicon", LEXICON)
     training.train(data["training_texts"], table)
-    return table
+    return table.read()

@@ -26,6 +26,7 @@ class Layout:
 
 LINES = Layout({"line_id": "bigint", "file_name": "string", "line": "string"})
 REJECTED_LINES = Layout({"file_name": "string", "reason": "string", "line": "string"})
+FAILED_FILES = Layout({"file_name": "string", "malformed_lines": "bigint", "example": "string"})
 REVIEWS = Layout({"review_id": "bigint", "overall": "double", "review_text": "string", "review_source": "string"})
 LOADED_REVIEWS = Layout({"overall": "double", "review_text": "string", "review_source": "string"})
 BATCHED_REVIEWS = Layout({**LOADED_REVIEWS.columns, "batch": "bigint"})
@@ -42,6 +43,15 @@ LOAD_LEDGER = Layout(
 LABELLED_TEXTS = Layout({"text": "string", "label": "int"})
 TRAINING_TEXTS = Layout({"text_id": "bigint", **LABELLED_TEXTS.columns})
 LEXICON = Layout({"word": "string", "pos_count": "bigint", "neg_count": "bigint"}, key=("word",))
+PAIR_LEXICON = Layout(
+    {
+        "first_word": "string",
+        "second_word": "string",
+        "pos_count": "bigint",
+        "neg_count": "bigint",
+        "reverses": "boolean",
+    }
+)
 
 # Discussions.
 
@@ -110,6 +120,12 @@ MESSAGE_CONTENT = {
 MESSAGES = Layout({"job_guid": "string", **MESSAGE_CONTENT}, key=("job_guid",))
 JOB_RESULTS = Layout({"jobid": "string", "results": "int"})
 SCORED_RESULTS = Layout({**JOB_RESULTS.columns, "score": "bigint"})
+COMPACT_RESULTS = Layout(
+    {"jobid": "string", "runs": "bigint", "positive_runs": "bigint", "conflict": "boolean", "results": "int"}
+)
+CLASSIFIED_MESSAGES = Layout(
+    {"job_guid": "string", "body": "string", "copies": "bigint", "probability": "double", "predicted": "int"}
+)
 
 # Tables that streams keep current.
 

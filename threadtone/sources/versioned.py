@@ -64,12 +64,15 @@ class VersionedTable:
             rows = rows.join(self._scan(keys_folders).alias("later"), hidden, "left_anti")
         return rows.select(*self.layout.columns)
 
+    def exists(self) -> bool:
+        return bool(self._history())
+
     def has(self, tag: str) -> bool:
         """Whether a change with this tag has been made."""
         return any(change.tag == quote(tag, safe="") for change in self._history())
 
     def create(self, rows: DataFrame) -> None:
-        if self._history():
+        if self.exists():
             raise FileExistsError(f"There is a table at {self.path} already.")
         self.replace(rows)
 
