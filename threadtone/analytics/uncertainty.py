@@ -4,6 +4,8 @@ Random draws are hashes of a seed and the rows' own content. They repeat however
 ordered or partitioned, and when a lost task is run again.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,22 +61,29 @@ def bootstrap_confidence(messages: DataFrame, weights: WordLookup, resamples: in
         count.alias("messages"), score.alias("score"), (one_sided | far_from_zero).alias("decided")
     )
     doubtful = each.join(splittable(jobs.where("NOT decided"), "job_guid"), "job_guid")
-    estimates = jobs.join(_positive_share(doubtful, resamples, seed), "job_guid", "left")
+    estimates = jobs.join(_positive_share(splittable(doubtful, "job_guid"), resamples, seed), "job_guid", "left")
     p_positive = F.coalesce("share", verdict(F.col("score")).cast("double"))
     return estimates.select("job_guid", "messages", "score", p_positive.alias("p_positive"))
 
 
 def _positive_share(sentiments: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Resample a large job within random blocks of bounded size; each mirrors the job, so the sums do too."""
+
+    @F.pandas_udf("array<bigint>")
+    def resampled_sums(blocks: pd.Series, seeds: pd.Series) -> pd.Series:
+        generators = (np.random.default_rng(block_seed) for block_seed in seeds.to_numpy().view(np.uint64))
+        return pd.Series(
+            [random.choice(block, (resamples, len(block))).sum(axis=1) for block, random in zip(blocks, generators)]
+        )
+
     block = F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), F.ceil(F.col("messages") / _MESSAGES_PER_BLOCK))
-    blocks = sentiments.groupBy("job_guid", block.alias("block")).agg(
+    blocks = sentiments.groupBy("job_guid", "messages", block.alias("block")).agg(
         F.sort_array(F.collect_list("sentiment")).alias("values")
     )
-    # A block is few bytes but much work, so the blocks are spread over all cores whatever their size.
-    spread = blocks.repartition(sentiments.sparkSession.sparkContext.defaultParallelism)
-    trials = spread.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    trials = trials.withColumn("stream", F.xxhash64(F.lit(seed), "job_guid", "block", "resample"))
-    draws = trials.withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("values"))))
-    drawn = F.col("values")[F.pmod(F.xxhash64("stream", "draw"), F.size("values")).cast("int")]
-    scores = draws.groupBy("job_guid", "resample").agg(F.sum(drawn).alias("score"))
+    sums = resampled_sums("values", F.xxhash64(F.lit(seed), "job_guid", "block"))
+    trials = blocks.select("job_guid", "messages", F.posexplode_outer(sums).alias("resample", "score"))
+    # Most jobs are one block, whose sums are their scores and need no shuffle.
+    whole = F.col("messages") <= _MESSAGES_PER_BLOCK
+    added_up = trials.where(~whole).groupBy("job_guid", "messages", "resample").agg(F.sum("score").alias("score"))
+    scores = trials.where(whole).unionByName(added_up)
     return scores.groupBy("job_guid").agg(F.avg(verdict(F.col("score"))).alias("share"))

@@ -11,6 +11,7 @@ from threadtone.operators.ordering import top_rows
 from threadtone.operators.reviews import label_reviews
 from threadtone.operators.skew import splittable
 from threadtone.operators.words import with_tokens, word_counts, word_slots
+from threadtone.scratch import materialize
 
 
 def most_polar_words(lexicon: DataFrame, limit: int = 100) -> DataFrame:
@@ -23,8 +24,7 @@ def most_polar_words(lexicon: DataFrame, limit: int = 100) -> DataFrame:
 
 def polarity_by_source(reviews: DataFrame) -> DataFrame:
     """One lexicon per review source; ``opposed`` marks words that lean the other way in the other sources."""
-    lexicons = train_lexicon(label_reviews(reviews), by=["review_source"])
-    # Summing both counts lets the two sides of the join share one pass over the text.
+    lexicons = materialize(train_lexicon(label_reviews(reviews), by=["review_source"]), "lexicons")
     overall = lexicons.groupBy("word").agg(F.sum(word_weight()).alias("overall"))
     elsewhere = F.col("overall") - word_weight()
     return lexicons.join(splittable(overall, "word"), "word").select(
@@ -60,9 +60,8 @@ def vocabulary_sizes(comments: DataFrame, relative_error: float = 0.02) -> DataF
     """HyperLogLog estimates of the distinct words and authors per community and, under a null name, of all."""
     named = comments.withColumn("subreddit", community()).dropna(subset="subreddit")
     slots = word_slots(with_tokens(named, "body"), ["subreddit", "author"])
-    estimates = slots.rollup("subreddit").agg(
+    return slots.rollup("subreddit").agg(
         F.count_if("opens_text").alias("row_count"),
         F.approx_count_distinct("word", relative_error).alias("words"),
         F.approx_count_distinct(F.when(F.col("opens_text"), F.col("author")), relative_error).alias("authors"),
     )
-    return estimates

@@ -17,10 +17,10 @@ def examples(training: DataFrame) -> DataFrame:
 
 
 def fit_classifier(training: DataFrame, min_documents: int = 10) -> PipelineModel:
-    """Naive Bayes over words and word pairs. It takes two passes over the texts at any size."""
+    """Naive Bayes over words and word pairs. It needs no iterations: one pass finds the terms, one counts them."""
     texts = examples(training).select("text", "label")
     extractor = term_extractor(pairs=True)
-    counter = term_counter(extractor.transform(texts), min_documents)
+    counter = term_counter(texts.count(), min_documents).fit(extractor.transform(texts))
     # One empty text per class smooths the priors, so that a class without examples is still possible.
     smoothing = texts.sparkSession.range(NEGATIVE, POSITIVE + 1, numPartitions=1).selectExpr("''", "int(id)")
     counted = counter.transform(extractor.transform(texts.union(smoothing)))

@@ -1,21 +1,21 @@
 """Text features shared by the models."""
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import math
+
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 
 from threadtone.functions.text import TERM_PATTERN
-from threadtone.operators.words import explode_values
 
 MAX_FEATURES = 1 << 20
 
+_MIN_DOCUMENT_SHARE = 1e-5
+
 # Without its apostrophe, "wasn't" stays one term.
 _TERMS = f"""regexp_extract_all(lower(regexp_replace(text, "['’]", '')), r'{TERM_PATTERN}', 0)"""
 _PAIRS = "transform(slice(_words, 2, size(_words)), (word, index) -> concat(_words[index], ' ', word))"
 
 
-def term_extractor(pairs: bool) -> Transformer:
+def term_extractor(pairs: bool) -> SQLTransformer:
     """A stage that cuts ``text`` into ``terms``, with ``pairs`` also those of two adjacent words.
 
     It is saved with a model, so that the model can be applied to raw text by plain Spark.
@@ -26,20 +26,11 @@ def term_extractor(pairs: bool) -> Transformer:
     )
 
 
-def common_terms(documents: DataFrame, min_documents: int, max_terms: int) -> DataFrame:
-    """The ``term`` values that enough ``documents`` hold in their ``terms`` to learn anything about them.
+def term_counter(documents: int, min_documents: int, binary: bool = False) -> CountVectorizer:
+    """A stage that learns a vocabulary from this many ``documents`` and turns ``terms`` into ``counts``.
 
-    The floor rises with the corpus to one in ``max_terms`` of all uses, which no more than
-    ``max_terms`` terms can reach. That bounds a model's size without sorting the vocabulary.
+    A term must be in ``min_documents`` and in a fixed share of them all, so the vocabulary stops
+    growing with the corpus.
     """
-    uses = explode_values(documents.select(F.array_distinct("terms").alias("terms")), "terms", "term")
-    counts = uses.groupBy("term").agg(F.count("*").alias("documents"))
-    floor = F.greatest(F.lit(min_documents), counts.agg(F.sum("documents") / max_terms).scalar())
-    return counts.where(F.col("documents") >= floor)
-
-
-def term_counter(documents: DataFrame, min_documents: int, binary: bool = False) -> CountVectorizerModel:
-    """A stage that turns ``terms`` into a vector of ``counts`` of the common ones."""
-    vocabulary = sorted(row.term for row in common_terms(documents, min_documents, MAX_FEATURES).collect())
-    # No term is empty, so this entry only keeps a vocabulary without terms valid.
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "counts", binary=binary)
+    floor = max(min_documents, math.ceil(documents * _MIN_DOCUMENT_SHARE))
+    return CountVectorizer(inputCol="terms", outputCol="counts", minDF=floor, vocabSize=MAX_FEATURES, binary=binary)

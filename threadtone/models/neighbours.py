@@ -15,11 +15,15 @@ from threadtone.scratch import materialize_measured
 
 _NEIGHBOURS_SCHEMA = "word string, rank int, neighbour string, similarity double"
 
+# A small corpus is read several times, until about this many uses of words have been seen.
+_USES_TO_LEARN_FROM = 3_000_000
+_MAX_PASSES = 5
+
 # Similarities that a task holds at a time.
 _CELLS_PER_BLOCK = 4_000_000
 
 
-def word_vectors(texts: DataFrame, size: int = 48, min_uses: int = 10, passes: int = 3, seed: int = 0) -> DataFrame:
+def word_vectors(texts: DataFrame, size: int = 48, min_uses: int = 10, seed: int = 0) -> DataFrame:
     """A skip-gram ``vector`` for each ``word`` that ``text`` uses often enough to place it.
 
     The floor rises with the corpus to one in ``MAX_FEATURES`` of all uses, which bounds the model's size.
@@ -34,7 +38,7 @@ def word_vectors(texts: DataFrame, size: int = 48, min_uses: int = 10, passes: i
         inputCol="terms",
         vectorSize=size,
         minCount=floor,
-        maxIter=passes,
+        maxIter=min(_MAX_PASSES, math.ceil(_USES_TO_LEARN_FROM / measured["uses"])),
         stepSize=0.05,
         numPartitions=spark.sparkContext.defaultParallelism,
         seed=seed,

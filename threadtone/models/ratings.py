@@ -1,13 +1,12 @@
 """Predicting star ratings from review text, for graded sentiment."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.models.features import term_counter, term_extractor
-from threadtone.scratch import materialize_measured
 
 FEWEST_STARS = 1.0
 MOST_STARS = 5.0
@@ -20,24 +19,19 @@ def is_rated() -> Column:
 def fit_rating_model(reviews: DataFrame, min_documents: int = 3, penalty: float = 1.0) -> PipelineModel:
     """Ridge regression on the words that a rated review uses, scaled so that its length does not matter."""
     texts = reviews.where(is_rated()).selectExpr("review_text AS text", "overall").dropna()
-    extractor = term_extractor(pairs=False)
-    counter = term_counter(extractor.transform(texts), min_documents, binary=True)
-    stages = [extractor, counter, Normalizer(inputCol="counts", outputCol="features")]
-    vectors, measured = materialize_measured(
-        PipelineModel(stages).transform(texts).select("features", "overall"), "features", rows=F.count("*")
-    )
-    if not measured["rows"]:
+    count = texts.count()
+    if not count:
         raise ValueError("There is no rated review to learn from.")
-    # Spark weighs the penalty against the mean error; per row, it fades as evidence grows.
+    scaler = Normalizer(inputCol="counts", outputCol="features")
+    stages = [term_extractor(pairs=False), term_counter(count, min_documents, binary=True), scaler]
+    featurizer = Pipeline(stages=stages).fit(texts)
+    # The regression reads its input three times.
+    vectors = materialize(featurizer.transform(texts).select("features", "overall"), "features")
+    # Spark weighs the penalty against the mean error; divided by the rows, it fades as evidence grows.
     regression = LinearRegression(
-        labelCol="overall",
-        regParam=penalty / measured["rows"],
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=30,
-        tol=1e-3,
+        labelCol="overall", regParam=penalty / count, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-3
     )
-    return PipelineModel([*stages, regression.fit(vectors)])
+    return PipelineModel([*featurizer.stages, regression.fit(vectors)])
 
 
 def predict_ratings(model: PipelineModel, reviews: DataFrame) -> DataFrame:

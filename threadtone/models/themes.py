@@ -2,9 +2,8 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,20 +44,24 @@ def assign_themes(texts: DataFrame, background: DataFrame, settings: ThemeSettin
     """
     per_thread = _term_uses(texts).groupBy("thread_id", "term").agg(F.count("*").alias("uses"))
     counts, measured = materialize_measured(per_thread, "terms", uses=F.sum("uses"))
-    vocabulary = _distinctive_terms(counts, measured["uses"] or 0, background, settings)
-    if not vocabulary:
+    distinctive = _distinctive_terms(counts, measured["uses"] or 0, background, settings)
+    bags, measured = materialize_measured(_bags(counts, distinctive), "bags", threads=F.count("*"))
+    if not measured["threads"]:
         return texts.sparkSession.createDataFrame([], "thread_id string, theme int, terms string")
 
-    documents, measured = materialize_measured(_documents(counts, vocabulary), "documents", threads=F.count("*"))
+    counter = CountVectorizer(inputCol="bag", outputCol="features", vocabSize=settings.max_terms).fit(bags)
     cores = texts.sparkSession.sparkContext.defaultParallelism
+    # Inference costs far more than a document's bytes suggest, so all cores get a share.
+    documents = counter.transform(bags.repartition(cores, "thread_id").sortWithinPartitions("thread_id"))
     model = LDA(
         k=settings.themes,
         maxIter=settings.iterations,
         subsamplingRate=min(1.0, cores * _THREADS_PER_CORE_AND_UPDATE / measured["threads"]),
         learningOffset=1.0,
         seed=settings.seed,
-    ).fit(documents.repartition(cores))
+    ).fit(documents)
 
+    vocabulary = counter.vocabulary
     strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_LABEL_TERMS].T
     labels = F.lit([" ".join(vocabulary[index] for index in indices) for indices in strongest])
     mixtures = model.transform(documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
@@ -82,18 +85,18 @@ def _term_uses(texts: DataFrame) -> DataFrame:
     return explode_values(term_extractor(pairs=False).transform(texts), "terms", "term")
 
 
-def _distinctive_terms(counts: DataFrame, all_uses: int, background: DataFrame, settings: ThemeSettings) -> list[str]:
+def _distinctive_terms(counts: DataFrame, all_uses: int, background: DataFrame, settings: ThemeSettings) -> DataFrame:
+    """The terms that take part. Each has at least one in ``max_terms`` of all uses, which bounds their number."""
     terms = counts.groupBy("term").agg(F.count("*").alias("threads"), (F.sum("uses") / all_uses).alias("share"))
     common = terms.where((F.col("threads") >= settings.min_threads) & (F.col("share") >= 1 / settings.max_terms))
     usual = _term_uses(background).groupBy("term").count()
     expected = F.col("share") * zero_if_null(usual.agg(F.sum("count")).scalar())
     distinctive = common.join(usual, "term", "left").where(expected >= settings.min_lift * zero_if_null("count"))
-    return sorted(row.term for row in distinctive.select("term").collect())
+    return distinctive.select("term")
 
 
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One vector per thread. Counts are damped by a logarithm, so even a huge thread is a small document."""
-    terms = counts.sparkSession.createDataFrame(pa.table({"term": vocabulary}))
+def _bags(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each thread's ``bag`` of the chosen terms. Counts are damped by a logarithm, so even a huge thread's is small."""
     damped = F.array_repeat("term", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
-    bags = counts.join(F.broadcast(terms), "term").groupBy("thread_id").agg(F.flatten(F.collect_list(damped)).alias("bag"))
-    return CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features").transform(bags).drop("bag")
+    chosen = counts.join(F.broadcast(terms), "term")
+    return chosen.groupBy("thread_id").agg(F.flatten(F.collect_list(damped)).alias("bag"))

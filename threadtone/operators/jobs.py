@@ -77,6 +77,11 @@ def take_newer_status(updated: DataFrame) -> DataFrame:
     return newer.withColumns({"job_status": F.col("status"), "last_seq": F.col("seq")})
 
 
+def clustered_by_job(messages: DataFrame) -> DataFrame:
+    """Lay messages out for storing: files of even size, in which a reader of one job can skip the others."""
+    return messages.hint("rebalance", "job_guid").sortWithinPartitions("job_guid")
+
+
 def live_messages(messages: DataFrame, jobs: DataFrame, updates: DataFrame) -> DataFrame:
     """The distinct messages of jobs that exist and whose deletion was not requested."""
     deleted = updates.where(F.col("status") == DELETED).select(guid_key("guid").alias("_key")).distinct()

@@ -1,9 +1,10 @@
 """Ranks, running totals and neighbours within groups of any size.
 
-A plain window sorts each group in one task. These operators instead cut the rows into slices by
-range of group and order, so that a large group spans many slices. Each slice is handled by itself
-and then corrected by what the group's earlier slices carry over. Only one group can cross each
-boundary between slices, so there are fewer corrections than slices, whatever the size of the data.
+A plain window sorts each group in one task, so these operators use one only after measuring that
+all groups are small. Otherwise they cut the rows into slices by range of group and order, so that a
+large group spans many slices. Each slice is handled by itself and then corrected by what the
+group's earlier slices carry over. Only one group can cross each boundary between slices, so there
+are fewer corrections than slices, whatever the size of the data.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import zero_if_null
-from threadtone.scratch import materialize_measured
+from threadtone.scratch import materialize, materialize_measured
+
+GROUP_ROWS_SETTING = "spark.threadtone.window.maxGroupRows"
+DEFAULT_GROUP_ROWS = 100_000
 
 Order = Sequence[Column | str]
 
@@ -73,13 +77,14 @@ def with_previous(rows: DataFrame, by: Sequence[str], key: str, columns: Sequenc
 
 
 def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, bool]:
-    """The rows with their ``_slice``, and whether there is more than one.
-
-    Range boundaries come from a sample and differ between evaluations, so the result is stored.
-    """
-    sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    stored, measured = materialize_measured(sliced, "slices", last=F.max("_slice"))
-    return stored, bool(measured["last"])
+    """The rows with their ``_slice``, and whether there are several; one does if all groups are small."""
+    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    stored, measured = materialize_measured(rows, "unordered", rows=F.count("*"))
+    if measured["rows"] <= limit or stored.groupBy(*by).count().agg(F.max("count")).first()[0] <= limit:
+        return stored.withColumn("_slice", F.lit(0)), False
+    # Range boundaries come from a sample and differ between evaluations, so the slices are stored too.
+    sliced = stored.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    return materialize(sliced, "slices"), True
 
 
 def _across_slices(by: Sequence[str]) -> WindowSpec:

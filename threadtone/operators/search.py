@@ -75,7 +75,7 @@ def match_titles(searches: DataFrame, threads: DataFrame, scope: Sequence[str] =
         .groupBy(*scope, "query")
         .agg(F.min(F.struct("titles", "term"))["term"].alias("term"))
     )
-    candidates = postings.join(rarest.withColumn("query_terms", query_terms), posting)
+    candidates = postings.join(materialize(rarest, "anchors").withColumn("query_terms", query_terms), posting)
     relevance = F.size(F.filter("terms", lambda term: F.array_contains("query_terms", term)))
     complete = candidates.where(F.size(F.array_except("query_terms", "terms")) == 0)
     return complete.select(*SEARCH_KEY, "thread_id", relevance.alias("relevance"))

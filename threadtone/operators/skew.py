@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 _COPIES_PER_CHUNK = 100
 
 
-def splittable(aggregate: DataFrame, *keys: str) -> DataFrame:
-    """Prepare rows grouped by ``keys`` for a join on those keys with a table that may be skewed.
+def splittable(rows: DataFrame, *keys: str) -> DataFrame:
+    """Put this between a grouping and a join on the same ``keys``, in either order, if a key may be hot.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle, and Spark omits that shuffle for a side that is grouped by the keys already. Passing
-    the keys through an expression that leaves them unchanged brings it back. A side that is small
-    enough to be broadcast is not affected.
+    Spark lets the two share one shuffle, and adaptive execution then cannot split the hot key in
+    the join. Passing the keys through an expression that leaves them unchanged gives each its own.
+    A join that is small enough to be a broadcast is not affected.
     """
-    return aggregate.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from threadtone.functions.scoring import zero_if_null
 from threadtone.functions.times import from_epoch_seconds
 from threadtone.operators.collection import collect
-from threadtone.operators.jobs import COMPLETED, CREATED, FAILED, FETCHING, SCORING, without_result
+from threadtone.operators.jobs import COMPLETED, CREATED, FAILED, FETCHING, SCORING, clustered_by_job, without_result
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.operators.scoring import score_jobs
 from threadtone.operators.search import SearchSettings
+from threadtone.operators.skew import splittable
 from threadtone.plans.job_store import JobStore, accept_requests
 from threadtone.schemas import MESSAGES
 from threadtone.sources.tables import Table
@@ -24,7 +25,7 @@ def collect_messages(
 ) -> DataFrame:
     """Append every job's collected comments to a message table, and return them with their ``comment_id``."""
     messages = collect(jobs, threads, comments, search).messages
-    target.append(MESSAGES.conform(messages))
+    target.append(clustered_by_job(MESSAGES.conform(messages)))
     return messages
 
 
@@ -56,10 +57,11 @@ def collect_open_jobs(store: JobStore, threads: DataFrame, comments: DataFrame,
     guids = jobs.selectExpr("guid AS job_guid")
     earlier = store.messages.read()
     collection = collect(jobs, threads, comments, search)
-    if earlier.join(guids, "job_guid", "left_semi").isEmpty():
-        store.messages.append(collection.messages)
+    messages = clustered_by_job(collection.messages)
+    if guids.join(earlier.select("job_guid").distinct(), "job_guid").isEmpty():
+        store.messages.append(messages)
     else:
-        store.messages.exchange(guids, collection.messages)
+        store.messages.exchange(guids, messages)
 
     moved = collection.progress.withColumn("job_status", F.when(F.col("matched"), SCORING).otherwise(FAILED))
     _store_statuses(store, jobs.drop("job_status").join(moved, "guid"), search.as_of)
@@ -72,7 +74,7 @@ def score_pending_jobs(store: JobStore, lexicon: DataFrame, now: float) -> DataF
     handed = store.jobs.read().where(F.col("job_status") == SCORING)
     earlier = store.results.read()
     pending = without_result(handed, earlier).selectExpr("guid AS job_guid")
-    messages = store.messages.read().join(pending, "job_guid", "left_semi")
+    messages = splittable(store.messages.read().join(pending, "job_guid", "left_semi"), "job_guid")
     store.results.append(score_jobs(messages, weight_lookup(lexicon)))
 
     # A result with a score is this step's own, perhaps from a run that stopped before the statuses.
