@@ -57,7 +57,7 @@ def _stored_comments(messages: DataFrame) -> DataFrame:
 
 
 def _distinct_job_sets(stored: DataFrame) -> DataFrame:
-    """For each set of two or more ``jobs``, one ``permalink`` that stands for all the comments ``shared`` by just them."""
+    """For each set of two or more ``jobs``, one ``permalink`` of the comments ``shared`` by just them."""
     # Two independent 64-bit fingerprints identify a set without gathering its members.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "job_guid")) for seed in (0, 1)))
     comments = stored.groupBy("permalink").agg(F.count("*").alias("jobs"), fingerprint.alias("fingerprint"))

@@ -36,7 +36,9 @@ def comment_roots(fetches: DataFrame) -> DataFrame:
 
 def subtree_sentiment(fetches: DataFrame, weights: WordLookup) -> DataFrame:
     """The size and sentiment of all that follows each comment. Only usable comments add sentiment."""
-    marked = fetches.withColumns({"kept": zero_if_null(is_usable().cast("bigint")), "body": F.when(is_usable(), F.col("body"))})
+    marked = fetches.withColumns(
+        {"kept": zero_if_null(is_usable().cast("bigint")), "body": F.when(is_usable(), F.col("body"))}
+    )
     scored = score_groups(latest_fetches(marked), weights, ["comment_id", "parent_id", "kept"])
     nodes = scored.selectExpr(
         "comment_id AS node", "parent_id AS parent", "1L AS descendants", "kept AS kept_descendants", "sentiment"

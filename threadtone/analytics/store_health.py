@@ -32,10 +32,12 @@ def broken_links(jobs: DataFrame, messages: DataFrame, results: DataFrame, updat
         ("job_without_messages", message_rows, (scoring_jobs > 0) & (message_rows == 0)),
         ("job_without_result", result_rows, (scoring_jobs > 0) & (result_rows == 0)),
     ]
-    findings = F.array(
-        *(F.struct(F.lit(name).alias("problem"), rows.alias("row_count"), found.alias("found")) for name, rows, found in checks)
-    )
-    per_guid = reduce(DataFrame.union, mentions).toDF("guid", "kind").groupBy("guid").agg(findings.alias("findings"))
+    findings = [
+        F.struct(F.lit(problem).alias("problem"), rows.alias("row_count"), found.alias("found"))
+        for problem, rows, found in checks
+    ]
+    mentioned = reduce(DataFrame.union, mentions).toDF("guid", "kind")
+    per_guid = mentioned.groupBy("guid").agg(F.array(*findings).alias("findings"))
     return per_guid.select("guid", F.inline("findings")).where("found").drop("found")
 
 

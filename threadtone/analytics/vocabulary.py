@@ -60,8 +60,13 @@ def vocabulary_sizes(comments: DataFrame, relative_error: float = 0.02) -> DataF
     """HyperLogLog estimates of the distinct words and authors per community and, under a null name, of all."""
     named = comments.withColumn("subreddit", community()).dropna(subset="subreddit")
     slots = word_slots(with_tokens(named, "body"), ["subreddit", "author"])
-    return slots.rollup("subreddit").agg(
+    # A rollup of no rows has no total, so one slot that counts for nothing is always there.
+    nothing = comments.sparkSession.range(1, numPartitions=1).selectExpr("false AS opens_text")
+    groups = slots.unionByName(nothing, allowMissingColumns=True).rollup("subreddit")
+    estimates = groups.agg(
+        F.grouping("subreddit").alias("is_total"),
         F.count_if("opens_text").alias("row_count"),
         F.approx_count_distinct("word", relative_error).alias("words"),
         F.approx_count_distinct(F.when(F.col("opens_text"), F.col("author")), relative_error).alias("authors"),
     )
+    return estimates.where("is_total = 1 OR subreddit IS NOT NULL").drop("is_total")

@@ -95,7 +95,9 @@ COMMANDS = {
         negative_to=NUMBER,
     ),
     # Lexicons and models
-    "train": command(training.train, training=_TRAINING, target=replaced(schemas.LEXICON), export=table(schemas.LEXICON)),
+    "train": command(
+        training.train, training=_TRAINING, target=replaced(schemas.LEXICON), export=table(schemas.LEXICON)
+    ),
     "publish-lexicon": command(training.publish, training=_TRAINING, target=table(schemas.LEXICON)),
     "train-pairs": command(training.train_pairs, training=_TRAINING, target=replaced(schemas.PAIR_LEXICON)),
     "train-from-files": command(
@@ -106,9 +108,13 @@ COMMANDS = {
         training=replaced(schemas.LABELLED_TEXTS),
         lexicon=replaced(schemas.LEXICON),
     ),
-    "merge-reviews": command(training.merge_reviews, reviews=_REVIEWS, lexicon=versioned(schemas.LEXICON), batch_name=TEXT),
+    "merge-reviews": command(
+        training.merge_reviews, reviews=_REVIEWS, lexicon=versioned(schemas.LEXICON), batch_name=TEXT
+    ),
     "train-classifier": command(modelling.train_classifier, training=_TRAINING, model_path=NEW_FOLDER),
-    "assess-classifier": command(modelling.assess_classifier, training=rows(schemas.TRAINING_TEXTS), model_path=NEW_FOLDER),
+    "assess-classifier": command(
+        modelling.assess_classifier, training=rows(schemas.TRAINING_TEXTS), model_path=NEW_FOLDER
+    ),
     "assess-rating-model": command(modelling.assess_rating_model, reviews=rows(schemas.REVIEWS), model_path=NEW_FOLDER),
     "classify-messages": command(
         modelling.classify_messages, messages=_MESSAGES, model_path=FILES, target=replaced(schemas.CLASSIFIED_MESSAGES)
@@ -141,7 +147,9 @@ COMMANDS = {
     "list-jobs": command(list_jobs, jobs=_JOBS, results=_RESULTS),
     "job-details": command(job_details, results=_RESULTS, guid=TEXT),
     "export-jobs": command(job_store.export_job_list, jobs=_JOBS, results=_RESULTS, path=NEW_FOLDER),
-    "compact-results": command(job_store.store_compact_results, results=_RESULTS, target=replaced(schemas.COMPACT_RESULTS)),
+    "compact-results": command(
+        job_store.store_compact_results, results=_RESULTS, target=replaced(schemas.COMPACT_RESULTS)
+    ),
     # The job store
     "adopt-tables": command(job_store.adopt_tables, store=STORE, jobs=_JOBS, messages=_MESSAGES, results=_RESULTS),
     "run-jobs": command(

@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(threadtone.__name__).setLevel(logging.INFO)
 
     jdbc_options = json.loads(given.jdbc_options.read_text()) if given.jdbc_options else {}
-    context = Context(spark or build_session(), jdbc_options, getattr(given, "interval", None))
+    context = Context(spark or build_session(), jdbc_options, given.interval, given.memory)
     try:
         outcome = _call(COMMANDS[given.command], given, context)
     except UsageError as error:
@@ -47,6 +47,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadtone", description=threadtone.__doc__)
+    parser.set_defaults(interval=None, memory=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.function).replace("``", "")
@@ -76,9 +77,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
         )
     if signature.return_annotation is StreamingQuery:
         parser.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
+        parser.add_argument("--memory", help="forget rows that arrived longer ago than this, such as '30 days'")
     if signature.return_annotation in (DataFrame, Assessment):
         parser.add_argument("--save", metavar="TABLE", help="store the whole result instead of showing its first rows")
-    parser.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file of JDBC options, such as the login")
+    parser.add_argument(
+        "--jdbc-options", type=Path, metavar="FILE", help="JSON file of JDBC options, such as the login"
+    )
 
 
 def _call(command: Command, given: argparse.Namespace, context: Context) -> Any:

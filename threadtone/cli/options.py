@@ -29,6 +29,7 @@ class Context:
     spark: SparkSession
     jdbc_options: Mapping[str, str]
     interval: str | None
+    memory: str | None
 
     def table(self, location: str, layout: Layout | None) -> Table:
         return open_table(self.spark, location, layout, self.jdbc_options)
@@ -98,11 +99,13 @@ NUMBERED_LINES = Option(
     "PATH", "JSON Lines files to read", open=lambda context, path: read_numbered_lines(context.spark, path)
 )
 ARRIVING_LINES = Option(
-    "FOLDER", "folder in which JSON Lines files arrive", open=lambda context, path: watch_json_lines(context.spark, path)
+    "FOLDER", "folder in which JSON Lines files arrive", open=lambda context, path: watch_json_lines(
+        context.spark, path
+    )
 )
 RUN = Option(
     "FOLDER",
     "where the stream keeps its progress",
-    open=lambda context, folder: StreamRun(folder, context.interval),
+    open=lambda context, folder: StreamRun(folder, context.interval, context.memory),
     flag="checkpoint",
 )

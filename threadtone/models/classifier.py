@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import NEGATIVE, POSITIVE, verdict
-from threadtone.models.features import term_counter, term_extractor
+from threadtone.models.features import fit_term_counter, term_extractor
 from threadtone.operators.lexicon import labelled
 
 
@@ -20,7 +20,7 @@ def fit_classifier(training: DataFrame, min_documents: int = 10) -> PipelineMode
     """Naive Bayes over words and word pairs. It needs no iterations: one pass finds the terms, one counts them."""
     texts = examples(training).select("text", "label")
     extractor = term_extractor(pairs=True)
-    counter = term_counter(texts.count(), min_documents).fit(extractor.transform(texts))
+    counter = fit_term_counter(extractor.transform(texts), min_documents)
     # One empty text per class smooths the priors, so that a class without examples is still possible.
     smoothing = texts.sparkSession.range(NEGATIVE, POSITIVE + 1, numPartitions=1).selectExpr("''", "int(id)")
     counted = counter.transform(extractor.transform(texts.union(smoothing)))

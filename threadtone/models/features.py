@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, SQLTransformer
+from pyspark.sql import DataFrame
 
 from threadtone.functions.text import TERM_PATTERN
 
@@ -26,11 +27,14 @@ def term_extractor(pairs: bool) -> SQLTransformer:
     )
 
 
-def term_counter(documents: int, min_documents: int, binary: bool = False) -> CountVectorizer:
-    """A stage that learns a vocabulary from this many ``documents`` and turns ``terms`` into ``counts``.
+def fit_term_counter(documents: DataFrame, min_documents: int, binary: bool = False) -> CountVectorizerModel:
+    """A stage that turns ``terms`` into a vector of ``counts`` of those that are common in ``documents``.
 
     A term must be in ``min_documents`` and in a fixed share of them all, so the vocabulary stops
     growing with the corpus.
     """
-    floor = max(min_documents, math.ceil(documents * _MIN_DOCUMENT_SHARE))
-    return CountVectorizer(inputCol="terms", outputCol="counts", minDF=floor, vocabSize=MAX_FEATURES, binary=binary)
+    floor = max(min_documents, math.ceil(documents.count() * _MIN_DOCUMENT_SHARE))
+    learner = CountVectorizer(inputCol="terms", outputCol="counts", minDF=floor, vocabSize=MAX_FEATURES, binary=binary)
+    counter = learner.fit(documents)
+    # Learners refuse vectors without entries, so a tiny corpus gets one term that never occurs.
+    return counter if counter.vocabulary else CountVectorizerModel.from_vocabulary([""], "terms", "counts")

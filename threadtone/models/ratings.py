@@ -1,12 +1,13 @@
 """Predicting star ratings from review text, for graded sentiment."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.models.features import term_counter, term_extractor
+from threadtone.models.features import fit_term_counter, term_extractor
+from threadtone.scratch import materialize
 
 FEWEST_STARS = 1.0
 MOST_STARS = 5.0
@@ -18,18 +19,19 @@ def is_rated() -> Column:
 
 def fit_rating_model(reviews: DataFrame, min_documents: int = 3, penalty: float = 1.0) -> PipelineModel:
     """Ridge regression on the words that a rated review uses, scaled so that its length does not matter."""
-    texts = reviews.where(is_rated()).selectExpr("review_text AS text", "overall").dropna()
-    count = texts.count()
-    if not count:
-        raise ValueError("There is no rated review to learn from.")
-    scaler = Normalizer(inputCol="counts", outputCol="features")
-    stages = [term_extractor(pairs=False), term_counter(count, min_documents, binary=True), scaler]
-    featurizer = Pipeline(stages=stages).fit(texts)
+    rated = reviews.where(is_rated()).selectExpr("review_text AS text", "overall").dropna()
+    # A prior of one review's weight: until ratings say otherwise, a text is of middling quality.
+    prior = reviews.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit((FEWEST_STARS + MOST_STARS) / 2))
+    texts = rated.union(prior)
+    extractor = term_extractor(pairs=False)
+    counter = fit_term_counter(extractor.transform(texts), min_documents, binary=True)
+    featurizer = PipelineModel([extractor, counter, Normalizer(inputCol="counts", outputCol="features")])
     # The regression reads its input three times.
     vectors = materialize(featurizer.transform(texts).select("features", "overall"), "features")
     # Spark weighs the penalty against the mean error; divided by the rows, it fades as evidence grows.
+    strength = penalty / vectors.count()
     regression = LinearRegression(
-        labelCol="overall", regParam=penalty / count, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-3
+        labelCol="overall", regParam=strength, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-3
     )
     return PipelineModel([*featurizer.stages, regression.fit(vectors)])
 

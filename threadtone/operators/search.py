@@ -41,7 +41,8 @@ def search_threads(jobs: DataFrame, threads: DataFrame, settings: SearchSettings
 
 def find_matches(jobs: DataFrame, threads: DataFrame, settings: SearchSettings) -> DataFrame:
     """One row per distinct search of ``jobs`` and matching thread of the period."""
-    recent = threads.where(F.col("created_utc").between(settings.as_of - settings.days * SECONDS_PER_DAY, settings.as_of))
+    since = settings.as_of - settings.days * SECONDS_PER_DAY
+    recent = threads.where(F.col("created_utc").between(since, settings.as_of))
     return match_titles(with_search_key(jobs), recent, scope=["community"])
 
 

@@ -1,5 +1,7 @@
 """Bringing dumps, exports and other tables' columns into tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def merge_fetches(fetches: DataFrame, comments: VersionedTable) -> None:
     comments.upsert(compared.where("known_utc IS NULL OR retrieved_utc > known_utc"))
 
 
-def import_csv(spark: SparkSession, path: str, target: Table) -> None:
+def import_csv(spark: SparkSession, path: str, target: Table, columns_if_empty: Sequence[str] = ()) -> None:
     """Import comma-separated files into a new table of text columns named by the header."""
-    target.create(read_csv(spark, path))
+    target.create(read_csv(spark, path, columns_if_empty))
 
 
 def filter_lines(

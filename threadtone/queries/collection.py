@@ -80,7 +80,8 @@ def score_pending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_PENDING_JOBS_SQL = f"""
     WITH {sql.WEIGHTS},
     totals AS (
-        SELECT job_guid AS guid, sum(weight)::BIGINT AS score FROM {sql.MESSAGE_WORDS} JOIN weights USING (word) GROUP BY ALL)
+        SELECT job_guid AS guid, sum(weight)::BIGINT AS score
+        FROM {sql.MESSAGE_WORDS} JOIN weights USING (word) GROUP BY ALL)
     SELECT guid AS jobid, score, (score >= 0)::INT AS results, if(score IS NULL, 'FAILED', 'COMPLETED') AS job_status
     FROM jobs LEFT JOIN totals USING (guid)
     WHERE jobs.job_status = 'CALLED SPARK' AND upper(guid) NOT IN (SELECT upper(jobid) FROM job_results)

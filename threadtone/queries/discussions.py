@@ -101,7 +101,8 @@ def frequent_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_UNKNOWN_WORDS_SQL = f"""
     WITH {sql.WEIGHTS},
     counts AS (
-        SELECT lower(subreddit_name_prefixed) AS subreddit, word, count(*) AS occurrences, count(DISTINCT job_guid) AS jobs
+        SELECT lower(subreddit_name_prefixed) AS subreddit, word, count(*) AS occurrences,
+               count(DISTINCT job_guid) AS jobs
         FROM {sql.MESSAGE_WORDS} ANTI JOIN weights USING (word) WHERE subreddit_name_prefixed IS NOT NULL GROUP BY ALL)
     SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY occurrences DESC, word)::INT AS rank,
            word, occurrences, jobs

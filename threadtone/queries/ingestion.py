@@ -12,6 +12,9 @@ from threadtone.scratch import scratch_path
 from threadtone.sources.dataset import Dataset
 from threadtone.sources.files import read_lines, unpack_csv_files, unpack_files, write_json_lines
 
+# The columns of a message export.
+_EXPORT_COLUMNS = ["job_guid", "created", "subreddit", "awards", "ups", "downs", "score", "gilded", "body"]
+
 
 def ingest_discussion_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump threads and comments as JSON Lines, ingest the dumps, and list the records of both tables."""
@@ -66,7 +69,8 @@ _NODE_COLUMNS = "thread_id, node.comment_id, parent_id, depth, " + ", ".join(f"n
 _REPLIES = "SELECT thread_id, node.comment_id AS parent_id, depth + 1 AS depth, unnest(node.replies) AS node FROM"
 
 FLATTEN_COMMENT_TREES_SQL = f"""
-    WITH level0 AS (SELECT thread_id, NULL::VARCHAR AS parent_id, 0 AS depth, unnest(comments) AS node FROM thread_trees),
+    WITH level0 AS (
+        SELECT thread_id, NULL::VARCHAR AS parent_id, 0 AS depth, unnest(comments) AS node FROM thread_trees),
     level1 AS ({_REPLIES} level0), level2 AS ({_REPLIES} level1), level3 AS ({_REPLIES} level2)
     SELECT * FROM ({" UNION ALL ".join(f"SELECT {_NODE_COLUMNS} FROM level{depth}" for depth in range(4))})
     WHERE {sql.USABLE}
@@ -80,7 +84,8 @@ def union_comment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNION_COMMENT_BATCHES_SQL = f"""
-    SELECT 'flat' AS origin, thread_id, comment_id, {sql.MESSAGE_COLUMNS} FROM raw_comments WHERE depth < 4 AND {sql.USABLE}
+    SELECT 'flat' AS origin, thread_id, comment_id, {sql.MESSAGE_COLUMNS}
+    FROM raw_comments WHERE depth < 4 AND {sql.USABLE}
     UNION ALL SELECT 'tree', thread_id, comment_id, {sql.MESSAGE_COLUMNS} FROM ({FLATTEN_COMMENT_TREES_SQL})
 """
 
@@ -89,12 +94,10 @@ def import_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the comma-separated message exports into a new named table of text columns."""
     folder, table = scratch_path(spark, "csv-files"), new_named_table(spark, "imported")
     unpack_csv_files(Dataset(spark, data_dir)["csv_lines"], folder)
-    ingestion.import_csv(spark, folder, table)
+    ingestion.import_csv(spark, folder, table, columns_if_empty=_EXPORT_COLUMNS)
     return table.read()
 
 
-_EXPORT_COLUMNS = ["job_guid", "created", "subreddit", "awards", "ups", "downs", "score", "gilded", "body"]
-
 IMPORT_CSV_FILES_SQL = f"""
     WITH records AS (SELECT line FROM csv_lines QUALIFY line_id > min(line_id) OVER (PARTITION BY file_name)),
     fields AS (

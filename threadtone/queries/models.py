@@ -20,7 +20,8 @@ def naive_bayes_job_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NAIVE_BAYES_JOB_VERDICTS_SQL = f"""
     WITH model AS (
-        SELECT word, ln((pos_count + 1) / sum(pos_count + 1) OVER ()) - ln((neg_count + 1) / sum(neg_count + 1) OVER ()) AS odds
+        SELECT word, ln((pos_count + 1) / sum(pos_count + 1) OVER ())
+                     - ln((neg_count + 1) / sum(neg_count + 1) OVER ()) AS odds
         FROM ({sql.lexicon("training_texts")})),
     prior AS (SELECT ln((count(*) FILTER (label = 1) + 1) / (count(*) FILTER (label = 0) + 1)) FROM training_texts),
     numbered AS (SELECT row_number() OVER () AS row_id, job_guid, body FROM messages),
@@ -41,7 +42,8 @@ def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _EXPANSION_PASSES = ", ".join(
-    f"""leaning{done} AS MATERIALIZED (SELECT row_id, sum(polarity) AS lean FROM uses JOIN polar{done} USING (word) GROUP BY ALL),
+    f"""leaning{done} AS MATERIALIZED (
+        SELECT row_id, sum(polarity) AS lean FROM uses JOIN polar{done} USING (word) GROUP BY ALL),
     polar{done + 1} AS MATERIALIZED (
         SELECT * FROM polar{done} UNION ALL
         SELECT word, if(p * all_n > 3 * n * all_p, 1, -1), {done + 1}

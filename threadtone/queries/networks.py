@@ -23,7 +23,8 @@ REPLY_SENTIMENT_AGREEMENT_SQL = f"""
     WITH {sql.SCORED_COMMENTS}
     SELECT lower(reply.subreddit_name_prefixed) AS subreddit, sign(parent.sentiment)::INT AS parent_sign,
            sign(reply.sentiment)::INT AS reply_sign, count(*) AS pairs
-    FROM scored reply JOIN scored parent ON reply.parent_id = parent.comment_id AND reply.comment_id <> parent.comment_id
+    FROM scored reply
+    JOIN scored parent ON reply.parent_id = parent.comment_id AND reply.comment_id <> parent.comment_id
     GROUP BY ALL
 """
 
@@ -68,7 +69,8 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 _RANK_ITERATIONS = ", ".join(
     f"""ranks{done + 1} AS MATERIALIZED (
         SELECT author, n, 0.15 / n + 0.85 * (coalesce(received, 0)
-            + (SELECT coalesce(sum(rank), 0) FROM ranks{done} WHERE author NOT IN (SELECT source FROM edges)) / n) AS rank
+            + (SELECT coalesce(sum(rank), 0) FROM ranks{done}
+               WHERE author NOT IN (SELECT source FROM edges)) / n) AS rank
         FROM ranks0 LEFT JOIN (
             SELECT target AS author, sum(rank * share) AS received
             FROM ranks{done} JOIN edges ON source = author GROUP BY target) USING (author))"""
@@ -80,7 +82,8 @@ AUTHOR_INFLUENCE_SQL = f"""
     edges AS MATERIALIZED (
         SELECT reply.author AS source, parent.author AS target, count(*) AS weight,
                count(*) / sum(count(*)) OVER (PARTITION BY reply.author) AS share
-        FROM authored reply JOIN authored parent ON reply.parent_id = parent.comment_id AND reply.author <> parent.author
+        FROM authored reply
+        JOIN authored parent ON reply.parent_id = parent.comment_id AND reply.author <> parent.author
         GROUP BY reply.author, parent.author),
     ranks0 AS MATERIALIZED (SELECT author, count(*) OVER () AS n, 1 / n AS rank FROM authored GROUP BY author),
     {_RANK_ITERATIONS}

@@ -91,7 +91,8 @@ def review_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 REVIEW_LINE_ERRORS_SQL = f"""
     WITH {sql.PARSED_LINES}
     SELECT file_name, line_no,
-           CASE WHEN NOT sound THEN 'malformed' WHEN overall IS NULL THEN 'missing_overall' ELSE 'missing_text' END AS reason
+           CASE WHEN NOT sound THEN 'malformed' WHEN overall IS NULL THEN 'missing_overall'
+                ELSE 'missing_text' END AS reason
     FROM parsed WHERE overall IS NULL OR review_text IS NULL
 """
 

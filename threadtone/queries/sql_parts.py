@@ -74,7 +74,8 @@ SCORED_MESSAGES = f"{WEIGHTS}, {scored('messages')}"
 MESSAGE_WORDS = f"(SELECT *, unnest({words('body')}) AS word FROM messages)"
 
 LATEST = """latest AS (
-        SELECT * FROM raw_comments QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_utc DESC) = 1)"""
+        SELECT * FROM raw_comments
+        QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY retrieved_utc DESC) = 1)"""
 SCORED_COMMENTS = f"{WEIGHTS}, {LATEST}, {scored(f'latest WHERE {USABLE}')}"
 
 JOB_COLUMNS = f"""id, guid, {utc("created_datetime")} AS created_datetime, {utc("ended_datetime")} AS ended_datetime,
@@ -82,7 +83,8 @@ JOB_COLUMNS = f"""id, guid, {utc("created_datetime")} AS created_datetime, {utc(
 MESSAGE_COLUMNS = f"""total_awards_received, ups, downs, score, gilded, {CREATED} AS created, body, permalink,
     subreddit_name_prefixed"""
 
-PARSED_LINES = """documents AS (SELECT *, CASE WHEN json_valid(line) THEN line ELSE 'null' END AS json FROM review_lines),
+PARSED_LINES = """documents AS (
+        SELECT *, CASE WHEN json_valid(line) THEN line ELSE 'null' END AS json FROM review_lines),
     checked AS (
         SELECT *, json_type(json) = 'OBJECT'
             AND coalesce(json_type(json, '$.overall'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')

@@ -131,7 +131,8 @@ STREAM_THREAD_BURSTS_SQL = f"""
     gaps AS (
         SELECT *, epoch_ms(moment) - epoch_ms(lag(moment) OVER (PARTITION BY thread_id ORDER BY moment)) AS gap
         FROM moments WHERE moment IS NOT NULL),
-    bursts AS (SELECT *, count(*) FILTER (gap > 3600000) OVER (PARTITION BY thread_id ORDER BY moment) AS burst FROM gaps)
+    bursts AS (
+        SELECT *, count(*) FILTER (gap > 3600000) OVER (PARTITION BY thread_id ORDER BY moment) AS burst FROM gaps)
     SELECT thread_id, min(moment) AS started, max(moment) AS ended, sum(size)::BIGINT AS comments
     FROM bursts GROUP BY thread_id, burst
 """
@@ -153,4 +154,5 @@ STREAM_EARLY_COMMENTS_SQL = f"""
 
 
 def _new_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_path(spark, "stream"))
+    # Each state partition costs files and a task in every batch, so there is one per core.
+    return StreamRun(scratch_path(spark, "stream"), state_partitions=spark.sparkContext.defaultParallelism)

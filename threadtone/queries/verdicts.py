@@ -56,7 +56,8 @@ def explain_job_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPLAIN_JOB_VERDICTS_SQL = f"""
     WITH {sql.WEIGHTS}
-    SELECT job_guid, row_number() OVER (PARTITION BY job_guid ORDER BY abs(occurrences * weight) DESC, word)::INT AS rank,
+    SELECT job_guid,
+           row_number() OVER (PARTITION BY job_guid ORDER BY abs(occurrences * weight) DESC, word)::INT AS rank,
            word, occurrences, weight, occurrences * weight AS contribution,
            sum(occurrences * weight) OVER (PARTITION BY job_guid)::BIGINT AS job_score
     FROM ({JOB_WORD_COUNTS_SQL}) JOIN weights USING (word) QUALIFY rank <= 10
@@ -105,7 +106,8 @@ VERDICT_CONVERGENCE_SQL = f"""
         FROM scored WHERE created IS NOT NULL WINDOW so_far AS (PARTITION BY job_guid ORDER BY created)),
     steps AS (
         SELECT *, (total >= 0) <> lag(total >= 0) OVER (PARTITION BY job_guid ORDER BY created) AS flip FROM running)
-    SELECT job_guid, max(seen) AS messages, arg_max(total, seen)::BIGINT AS final_score, count(*) FILTER (flip) AS flips,
+    SELECT job_guid, max(seen) AS messages, arg_max(total, seen)::BIGINT AS final_score,
+           count(*) FILTER (flip) AS flips,
            coalesce(max(seen) FILTER (flip), min(seen)) AS settled_after
     FROM steps GROUP BY job_guid
 """

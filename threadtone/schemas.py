@@ -106,9 +106,10 @@ JOBS = Layout(
         "subreddit": "string",
         "topic": "string",
         "min_messages": "int",
-    }
+    },
+    key=("id",),
 )
-TRACKED_JOBS = Layout({**JOBS.columns, "last_seq": "bigint"}, key=("id",))
+TRACKED_JOBS = Layout({**JOBS.columns, "last_seq": "bigint"}, JOBS.key)
 STATUS_UPDATES = Layout({"guid": "string", "status": "string", "seq": "bigint", "updated_at": "timestamp"})
 MESSAGE_CONTENT = {
     **VOTE_COLUMNS,

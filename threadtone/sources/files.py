@@ -3,6 +3,8 @@
 A large file may come in parts, as a folder named ``file_name=NAME``; readers treat it as one file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,11 +64,17 @@ def read_json_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame
     return spark.read.schema(layout.ddl).json(path, mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Untrimmed text columns named by the header; empty and missing fields are null, extra ones dropped."""
+def read_csv(spark: SparkSession, path: str, columns_if_empty: Sequence[str] = ()) -> DataFrame:
+    """Untrimmed text columns named by the header; empty and missing fields are null, extra ones dropped.
+
+    A folder without files has no header, and is an error unless ``columns_if_empty`` names the columns.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    if columns_if_empty and not lines.inputFiles():
+        return lines.select(*(F.col("value").alias(name) for name in columns_if_empty))
     records = spark.read.options(**_CSV_DIALECT).csv(path, recursiveFileLookup=True)
     # Spark's reader skips lines of only white space, although each is a record with one field.
-    padding = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
+    padding = lines.where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
     return records.unionByName(padding.toDF(records.columns[0]), allowMissingColumns=True)
 
 

@@ -8,8 +8,10 @@ def child_names(context: SparkContext, folder: str) -> list[str]:
     store, path = _resolve(context, folder)
     if not store.exists(path):
         return []
-    entries = store.listStatus(path)
-    return [entries[index].getPath().getName() for index in range(len(entries))]
+    entries = context._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.listStatus(path))
+    # The paths come over as one string, "{folder/a,folder/b}", since each call into the JVM is slow.
+    listing = context._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)
+    return f",{listing[1:-1]}".split(f",{store.makeQualified(path).toString()}/")[1:]
 
 
 def exists(context: SparkContext, location: str) -> bool:

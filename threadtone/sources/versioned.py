@@ -58,8 +58,8 @@ class VersionedTable:
             nothing = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.layout.columns.items())
             return self.spark.range(0).selectExpr(*nothing).limit(0)
         rows = self._scan([change.rows_folder for change in changes]).alias("stored")
-        if keys_folders := [change.keys_folder for change in changes if change.keys_folder]:
-            same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.layout.key)
+        if keys_folders := [change.keys_folder for change in changes[1:] if change.keys_folder]:
+            same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self._require_key())
             hidden = F.expr(f"{same_key} AND stored._version < later._version")
             rows = rows.join(self._scan(keys_folders).alias("later"), hidden, "left_anti")
         return rows.select(*self.layout.columns)
@@ -87,11 +87,12 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows`` in place of all stored rows that share a key with one of them."""
+        self._require_key()
         self._commit(_UPSERT, rows, tag)
 
     def exchange(self, keys: DataFrame, rows: DataFrame, tag: str = "") -> None:
         """In one step, drop all stored rows of ``keys`` and add ``rows``."""
-        self._commit(_EXCHANGE, rows, tag, keys)
+        self._commit(_EXCHANGE, rows, tag, keys.select(*self._require_key()))
 
     def delete(self, keys: DataFrame) -> None:
         self.exchange(keys, self.read().limit(0))
@@ -102,17 +103,20 @@ class VersionedTable:
         history = self._history()
         version = int(history[-1].version) + 1 if history else 1
         change = _Change(f"{version:010d}", uuid.uuid4().hex[:12], kind, quote(tag, safe=""))
-        if change.keys_folder and not self.layout.key:
-            raise ValueError(f"The table at {self.path} has no key to change rows by.")
 
         self._write(self.layout.conform(rows), change.rows_folder, version)
         if keys is not None:
-            self._write(keys.select(*self.layout.key), change.keys_folder, version)
+            self._write(keys, change.keys_folder, version)
         filesystem.make_empty_file(self.spark.sparkContext, f"{self.path}/_changes/{'.'.join(change)}")
 
         if sum(bool(live.keys_folder) for live in _since_snapshot([*history, change])) >= self.rewrite_after:
             self.replace(self.read())
 
+    def _require_key(self) -> tuple[str, ...]:
+        if not self.layout.key:
+            raise ValueError(f"The layout given for {self.path} has no key to tell changed rows by.")
+        return self.layout.key
+
     def _history(self) -> list[_Change]:
         names = filesystem.child_names(self.spark.sparkContext, f"{self.path}/_changes")
         return [_Change(*name.split(".", 3)) for name in sorted(names) if name[0].isdigit()]

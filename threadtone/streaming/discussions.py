@@ -12,7 +12,7 @@ from threadtone.operators.scoring import score_groups
 from threadtone.operators.search import SearchSettings, find_matches, for_each_job
 from threadtone.scratch import materialize
 from threadtone.sources.versioned import VersionedTable
-from threadtone.streaming.runner import StreamRun, add_stored, cached
+from threadtone.streaming.runner import StreamRun, add_stored
 
 _FETCH = ["comment_id", "retrieved_utc"]
 
@@ -33,7 +33,7 @@ def route_comments(
         target.append(batch.join(routes, "thread_id"), tag)
 
     fetches = comments.where(is_collectable()).select(*_FETCH, "thread_id", "score", "body")
-    return run.start(fetches.dropDuplicates(_FETCH), target, store)
+    return run.start(run.distinct(fetches, _FETCH), target, store)
 
 
 def track_daily_sentiment(
@@ -49,12 +49,17 @@ def track_daily_sentiment(
     # The state remembers sixteen bytes per comment rather than its text.
     identity = F.struct(F.unix_micros("created").alias("created"), "subreddit_name_prefixed", "permalink", "body")
     comments = messages.dropna(subset=["created", "subreddit_name_prefixed"]).select(
-        digest(F.to_json(identity)).alias("comment"), community().alias("subreddit"), utc_day("created").alias("day"), "body"
+        digest(F.to_json(identity)).alias("comment"),
+        community().alias("subreddit"),
+        utc_day("created").alias("day"),
+        "body",
     )
-    return run.start(comments.dropDuplicates(["comment"]), target, store)
+    return run.start(run.distinct(comments, ["comment"]), target, store)
 
 
-def track_bursts(comments: DataFrame, target: VersionedTable, run: StreamRun, gap_seconds: int = 3600) -> StreamingQuery:
+def track_bursts(
+    comments: DataFrame, target: VersionedTable, run: StreamRun, gap_seconds: int = 3600
+) -> StreamingQuery:
     """Keep each thread's bursts: runs of comments at most ``gap_seconds`` apart. A late one may join two.
 
     Spark's session windows would have to drop late comments and gather a thread's comments in one
@@ -67,13 +72,12 @@ def track_bursts(comments: DataFrame, target: VersionedTable, run: StreamRun, ga
         slots = batch.groupBy("thread_id", F.floor(F.unix_millis("time") / gap_millis).alias("slot")).agg(
             F.min("time").alias("started"), F.max("time").alias("ended"), F.count("*").alias("comments")
         )
-        with cached(slots.drop("slot")) as spans:
-            stored = target.read().join(spans, "thread_id", "left_semi")
-            target.upsert(_merge_spans(spans.unionByName(stored), gap_millis), tag)
+        stored = target.read().join(batch.select("thread_id").distinct(), "thread_id", "left_semi")
+        target.upsert(_merge_spans(slots.drop("slot").unionByName(stored), gap_millis), tag)
 
     event = ["thread_id", "comment_id", "created_utc"]
     events = comments.select(*event, from_epoch_seconds(F.col("created_utc")).alias("time")).dropna(subset="time")
-    return run.start(events.dropDuplicates(event), target, store)
+    return run.start(run.distinct(events, event), target, store)
 
 
 def pair_early_comments(
@@ -90,11 +94,15 @@ def pair_early_comments(
     that a huge thread does not sit in one task's state. The number is fixed for a checkpoint.
     """
     openings = threads.dropna(subset="created_utc").selectExpr("thread_id", "subreddit", "created_utc AS opened_utc")
-    openings = openings.dropDuplicates(["thread_id"]).withColumn("shard", F.explode(F.lit(list(range(shards)))))
+    openings = run.distinct(openings, ["thread_id"], "thread_arrived")
     fetches = comments.where(is_usable()).select(*_FETCH, "thread_id", "created_utc", "body").dropna()
-    fetches = fetches.dropDuplicates(_FETCH).withColumn("shard", F.pmod(F.hash(*_FETCH), F.lit(shards)))
+    fetches = run.distinct(fetches, _FETCH).withColumn("shard", F.pmod(F.hash(*_FETCH), F.lit(shards)))
 
-    paired = fetches.join(openings, ["thread_id", "shard"])
+    paired = fetches.join(openings.withColumn("shard", F.explode(F.lit(list(range(shards))))), ["thread_id", "shard"])
+    if run.memory:
+        memory = F.expr(f"INTERVAL '{run.memory}'")
+        opened = F.col("thread_arrived")
+        paired = paired.where(F.col("arrived").between(opened - memory, opened + memory))
     delayed = paired.withColumn("delay_seconds", F.col("created_utc") - F.col("opened_utc"))
     return run.start(delayed.where(F.col("delay_seconds").between(0, within_seconds)), target, target.append)
 

@@ -11,23 +11,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.sources.versioned import VersionedTable
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+StoreBatch = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a stream keeps its progress, and how it is triggered.
+    """Where a stream keeps its progress, and how it runs.
 
     With an ``interval`` such as "1 minute" it runs until stopped; without one it handles the input
     that is there and ends. To start a stream afresh, give it a new checkpoint folder.
+
+    By default a stream remembers what it has seen for ever, which keeps it exact. A ``memory`` such
+    as "30 days" bounds its state: rows that arrive further apart are no longer recognised as
+    repeats or partners. ``state_partitions`` defaults to the session's shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
-
-    def start(
-        self, rows: DataFrame, target: VersionedTable, store: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    memory: str | None = None
+    state_partitions: int | None = None
+
+    def distinct(self, rows: DataFrame, key: list[str], arrived: str = "arrived") -> DataFrame:
+        """The first row of each key. With a limited memory, the column ``arrived`` tells when it came."""
+        if self.memory is None:
+            return rows.dropDuplicates(key)
+        # The watermark follows the time of arrival, so no row is ever late for it.
+        timed = rows.withColumn(arrived, F.current_timestamp()).withWatermark(arrived, self.memory)
+        return timed.dropDuplicatesWithinWatermark(key)
+
+    def start(self, rows: DataFrame, target: VersionedTable, store: StoreBatch, mode: str = "append") -> StreamingQuery:
         """Call ``store`` with each batch and a tag for it, unless ``target`` has that tag already.
 
         Spark repeats the batch during which a stream stopped. ``store`` must therefore tag all
@@ -37,23 +49,26 @@ class StreamRun:
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
             tag = f"{stream_id}-{batch_id}"
-            if target.has(tag):
-                # The stream's own state moves on only if the batch is computed.
+            with cached(batch):
+                # A stream's state moves on only if its batch is computed in full, which no sink promises.
                 batch.write.format("noop").mode("append").save()
-                return
-            with _adaptive_execution(batch.sparkSession):
-                store(batch, tag)
+                if not target.has(tag):
+                    # Spark turns adaptive execution off for a stateful stream, but hot keys in joins need it.
+                    with _setting(batch.sparkSession, "spark.sql.adaptive.enabled", True):
+                        store(batch, tag)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(store_once).trigger(**trigger).start()
+        with _setting(rows.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
+            return writer.foreachBatch(store_once).trigger(**trigger).start()
 
 
 def add_stored(increments: DataFrame, table: VersionedTable, sums: Sequence[str]) -> DataFrame:
     """Add to the columns ``sums`` what ``table`` holds for each row's key; a sum of two nulls stays null."""
     key = list(table.layout.key)
     joined = increments.join(table.read().select(*key, F.struct(*sums).alias("stored")), key, "left")
-    return joined.selectExpr(*key, *(f"coalesce({name} + stored.{name}, {name}, stored.{name}) AS {name}" for name in sums))
+    totals = (f"coalesce({name} + stored.{name}, {name}, stored.{name}) AS {name}" for name in sums)
+    return joined.selectExpr(*key, *totals)
 
 
 @contextmanager
@@ -66,11 +81,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """Spark turns adaptive execution off for a stateful stream, but the joins of a batch need it for hot keys."""
-    before = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, "true")
+def _setting(spark: SparkSession, name: str, value: bool | int | None) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, before if value is None else value)
     try:
         yield
     finally:
-        spark.conf.set(_ADAPTIVE, before)
+        spark.conf.set(name, before)

@@ -6,16 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 from threadtone.operators.lexicon import train_lexicon
 from threadtone.operators.reviews import as_rejects, as_reviews, clean_reviews, is_malformed, parse_review_lines
 from threadtone.sources.versioned import VersionedTable
-from threadtone.streaming.runner import StreamRun, cached
+from threadtone.streaming.runner import StreamRun
 
 
-def load_reviews(lines: DataFrame, target: VersionedTable, quarantine: VersionedTable, run: StreamRun) -> StreamingQuery:
+def load_reviews(
+    lines: DataFrame, target: VersionedTable, quarantine: VersionedTable, run: StreamRun
+) -> StreamingQuery:
     """Append arriving reviews that have a loadable text, and quarantine malformed lines one by one."""
 
-    def store(batch: DataFrame, tag: str) -> None:
-        with cached(batch) as parsed:
-            quarantine.append(as_rejects(parsed.where(is_malformed())), tag)
-            target.append(as_reviews(clean_reviews(parsed)), tag)
+    def store(parsed: DataFrame, tag: str) -> None:
+        quarantine.append(as_rejects(parsed.where(is_malformed())), tag)
+        target.append(as_reviews(clean_reviews(parsed)), tag)
 
     return run.start(parse_review_lines(lines), target, store)
 
