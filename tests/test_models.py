@@ -51,6 +51,7 @@ def test_held_out_labels_affect_the_report_but_not_the_saved_model(spark, awkwar
     plain = modelling.assess_classifier(texts, str(tmp_path / "plain"))
     other = modelling.assess_classifier(flipped, str(tmp_path / "flipped"))
     assert plain.metric == pytest.approx(1 - other.metric)
+    assert spark.read.json(str(tmp_path / "plain" / "assessment")).first().accuracy == plain.metric
 
     held_out = classifier.examples(texts).where("text_id % 5 = 0")
     reloaded = classifier.classify(PipelineModel.load(str(tmp_path / "flipped")), held_out)

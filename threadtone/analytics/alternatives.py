@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import verdict, word_frequency, word_weight, zero_if_null
+from threadtone.operators.comments import community, current_comments, is_usable
 from threadtone.operators.lookup import WordLookup
 from threadtone.operators.scoring import score_groups
+from threadtone.operators.skew import splittable
 from threadtone.operators.words import with_tokens
 
 
@@ -38,6 +40,23 @@ def class_balanced_verdicts(messages: DataFrame, lexicon: DataFrame) -> DataFram
     )
 
 
+def community_relative_verdicts(messages: DataFrame, fetches: DataFrame, weights: WordLookup) -> DataFrame:
+    """Each job's score against the ``expected_score`` of as many known words of its communities' usual talk.
+
+    This removes both the lexicon's bias and a community's general mood. Messages of communities
+    that have no usable comment with a known word in ``fetches`` are left out.
+    """
+    comments = current_comments(fetches, is_usable()).withColumn("subreddit", community())
+    usual = score_groups(comments, weights, ["subreddit"]).where("known_words > 0")
+    rates = usual.selectExpr("subreddit", "sentiment / known_words AS usual_rate")
+    scored = score_groups(messages.withColumn("subreddit", community()), weights, ["job_guid", "subreddit"])
+    compared = scored.where("known_words > 0").join(splittable(rates, "subreddit"), "subreddit")
+    score, expected = F.sum("sentiment"), F.sum(F.col("known_words") * F.col("usual_rate"))
+    return compared.groupBy("job_guid").agg(
+        score.alias("score"), expected.alias("expected_score"), verdict(score - expected).alias("relative_result")
+    )
+
+
 def verdict_flips(messages: DataFrame, lexicon: DataFrame, addition: DataFrame) -> DataFrame:
     """Each job's score before and after ``addition`` is merged into ``lexicon``, from one pass over its text."""
     both = lexicon.withColumn("old_score", word_weight()).unionByName(addition, allowMissingColumns=True)

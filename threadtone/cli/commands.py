@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtone import schemas
 from threadtone.cli.options import (
     ARRIVING_LINES,
-    COUNT,
     FILES,
     NEW_FOLDER,
-    NUMBER,
     NUMBERED_LINES,
     RUN,
     SEARCH,
     STORE,
-    TEXT,
     TIME,
     Option,
     UsageError,
     arrivals,
+    count,
+    number,
     replaced,
     rows,
+    switch,
     table,
+    text,
     versioned,
 )
 from threadtone.operators.jobs import job_details, list_jobs
@@ -51,6 +52,7 @@ def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
     return QUERIES[name](spark, data)
 
 
+_GUID = text("guid of the job")
 _REVIEWS = rows(schemas.LOADED_REVIEWS)
 _TRAINING = rows(schemas.LABELLED_TEXTS)
 _LEXICON = rows(schemas.LEXICON)
@@ -63,7 +65,7 @@ _MESSAGES = rows(schemas.MESSAGES)
 _RESULTS = rows(schemas.JOB_RESULTS)
 
 COMMANDS = {
-    "query": command(run_query, name=Option("NAME", "name of the query"), data=Option("FOLDER", "data folder")),
+    "query": command(run_query, name=text("name of the query"), data=Option("FOLDER", "data folder")),
     # Reviews
     "load-reviews": command(
         review_loading.load_reviews,
@@ -76,14 +78,14 @@ COMMANDS = {
         path=FILES,
         target=table(schemas.LOADED_REVIEWS),
         quarantine=table(schemas.REJECTED_LINES),
-        source=TEXT,
+        source=text("source tag, instead of each file's name"),
     ),
     "load-reviews-in-batches": command(
         review_loading.load_in_batches,
         lines=NUMBERED_LINES,
         target=versioned(schemas.BATCHED_REVIEWS),
         ledger=versioned(schemas.LOAD_LEDGER),
-        batches_per_commit=COUNT,
+        batches_per_commit=count("batches stored together; a stop loses at most this much work"),
     ),
     "check-review-files": command(line_errors, lines=NUMBERED_LINES),
     "reload-reviews": command(review_loading.reload_reviews, reviews=_REVIEWS, target=replaced(schemas.LOADED_REVIEWS)),
@@ -91,14 +93,23 @@ COMMANDS = {
         training.store_labels,
         reviews=_REVIEWS,
         target=replaced(schemas.LABELLED_TEXTS),
-        positive_from=NUMBER,
-        negative_to=NUMBER,
+        positive_from=number("fewest stars of a positive review"),
+        negative_to=number("most stars of a negative review"),
     ),
     # Lexicons and models
     "train": command(
-        training.train, training=_TRAINING, target=replaced(schemas.LEXICON), export=table(schemas.LEXICON)
+        training.train,
+        training=_TRAINING,
+        target=replaced(schemas.LEXICON),
+        export=table(schemas.LEXICON),
+        replace_export=switch("replace an export that exists"),
+    ),
+    "publish-lexicon": command(
+        training.publish,
+        training=_TRAINING,
+        target=table(schemas.LEXICON),
+        replace=switch("replace a target that exists"),
     ),
-    "publish-lexicon": command(training.publish, training=_TRAINING, target=table(schemas.LEXICON)),
     "train-pairs": command(training.train_pairs, training=_TRAINING, target=replaced(schemas.PAIR_LEXICON)),
     "train-from-files": command(
         training.train_from_files,
@@ -109,7 +120,10 @@ COMMANDS = {
         lexicon=replaced(schemas.LEXICON),
     ),
     "merge-reviews": command(
-        training.merge_reviews, reviews=_REVIEWS, lexicon=versioned(schemas.LEXICON), batch_name=TEXT
+        training.merge_reviews,
+        reviews=_REVIEWS,
+        lexicon=versioned(schemas.LEXICON),
+        batch_name=text("name by which a repeated batch is recognised"),
     ),
     "train-classifier": command(modelling.train_classifier, training=_TRAINING, model_path=NEW_FOLDER),
     "assess-classifier": command(
@@ -129,8 +143,16 @@ COMMANDS = {
     ),
     "merge-fetches": command(ingestion.merge_fetches, fetches=_COMMENTS, comments=versioned(schemas.COMMENTS)),
     "import-csv": command(ingestion.import_csv, path=FILES, target=table(None)),
-    "filter-lines": command(ingestion.filter_lines, path=FILES, output=NEW_FOLDER, field=COUNT, length=COUNT),
-    "copy-column": command(ingestion.copy_column, rows=rows(None), column=TEXT, target=table(None), export=table(None)),
+    "filter-lines": command(
+        ingestion.filter_lines,
+        path=FILES,
+        output=NEW_FOLDER,
+        field=count("position of the piece, from 0"),
+        length=count("its length in characters"),
+    ),
+    "copy-column": command(
+        ingestion.copy_column, rows=rows(None), column=text("column to copy"), target=table(None), export=table(None)
+    ),
     # Single steps over any tables
     "collect-messages": command(
         workflow.collect_messages,
@@ -141,11 +163,11 @@ COMMANDS = {
         target=table(schemas.MESSAGES),
     ),
     "score-job": command(
-        scoring.score_one, guid=TEXT, messages=_MESSAGES, lexicon=_LEXICON, results=table(schemas.JOB_RESULTS)
+        scoring.score_one, guid=_GUID, messages=_MESSAGES, lexicon=_LEXICON, results=table(schemas.JOB_RESULTS)
     ),
     "score-jobs": command(scoring.score_all, messages=_MESSAGES, lexicon=_LEXICON, results=table(schemas.JOB_RESULTS)),
     "list-jobs": command(list_jobs, jobs=_JOBS, results=_RESULTS),
-    "job-details": command(job_details, results=_RESULTS, guid=TEXT),
+    "job-details": command(job_details, results=_RESULTS, guid=_GUID),
     "export-jobs": command(job_store.export_job_list, jobs=_JOBS, results=_RESULTS, path=NEW_FOLDER),
     "compact-results": command(
         job_store.store_compact_results, results=_RESULTS, target=replaced(schemas.COMPACT_RESULTS)

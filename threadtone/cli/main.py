@@ -67,14 +67,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     for name, option in command.options.items():
         default = signature.parameters[name].default
         required = default is inspect.Parameter.empty
-        parser.add_argument(
-            f"--{(option.flag or name).replace('_', '-')}",
-            dest=name,
-            type=option.parse,
-            required=required,
-            metavar=option.metavar,
-            help=option.help if required or default is None else f"{option.help} (default: {default})",
-        )
+        flag = f"--{(option.flag or name).replace('_', '-')}"
+        if option.metavar is None:
+            parser.add_argument(flag, dest=name, action="store_true", help=option.help)
+            continue
+        meaning = option.help if required or default is None else f"{option.help} (default: {default})"
+        parser.add_argument(flag, dest=name, type=option.parse, required=required, metavar=option.metavar, help=meaning)
     if signature.return_annotation is StreamingQuery:
         parser.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
         parser.add_argument("--memory", help="forget rows that arrived longer ago than this, such as '30 days'")

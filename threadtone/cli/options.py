@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.operators.search import SearchSettings
 from threadtone.plans.job_store import JobStore
 from threadtone.schemas import Layout
 from threadtone.sources.files import read_numbered_lines
 from threadtone.sources.locations import open_table
-from threadtone.sources.tables import ParquetFiles, Table
+from threadtone.sources.tables import ReplaceableTable, Table
 from threadtone.sources.versioned import VersionedTable
 from threadtone.streaming.inputs import watch_json_lines, watch_parquet
 from threadtone.streaming.runner import StreamRun
@@ -37,9 +37,12 @@ class Context:
 
 @dataclass(frozen=True)
 class Option:
-    """``parse`` checks the text before Spark starts; ``open`` turns its result into the argument."""
+    """``parse`` checks the text before Spark starts; ``open`` turns its result into the argument.
 
-    metavar: str
+    An option without a ``metavar`` is a switch, which takes no value.
+    """
+
+    metavar: str | None
     help: str
     parse: Callable[[str], Any] = str
     open: Callable[[Context, Any], Any] = lambda _, value: value
@@ -47,7 +50,7 @@ class Option:
 
 
 def rows(layout: Layout | None) -> Option:
-    def read(context: Context, location: str):
+    def read(context: Context, location: str) -> DataFrame:
         source = context.table(location, layout)
         if isinstance(source, VersionedTable) and not source.exists():
             raise UsageError(f"There is no table at {location}.")
@@ -61,9 +64,9 @@ def table(layout: Layout | None) -> Option:
 
 
 def replaced(layout: Layout) -> Option:
-    def open_replaceable(context: Context, location: str) -> Table:
+    def open_replaceable(context: Context, location: str) -> ReplaceableTable:
         target = context.table(location, layout)
-        if isinstance(target, ParquetFiles):
+        if not isinstance(target, ReplaceableTable):
             raise UsageError(f"{location} is plain Parquet, which is never replaced.")
         return target
 
@@ -75,21 +78,34 @@ def versioned(layout: Layout) -> Option:
 
 
 def arrivals(layout: Layout) -> Option:
-    def watch(context: Context, folder: str):
+    def watch(context: Context, folder: str) -> DataFrame:
         return watch_parquet(context.spark, folder, layout.ddl)
 
     return Option("FOLDER", "folder in which Parquet files arrive", open=watch)
 
 
-def epoch_seconds(text: str) -> float:
+def epoch_seconds(time: str) -> float:
     """An ISO 8601 time, which is in UTC unless it names a zone."""
-    instant = datetime.fromisoformat(text)
+    instant = datetime.fromisoformat(time)
     return (instant if instant.tzinfo else instant.replace(tzinfo=UTC)).timestamp()
 
 
-TEXT = Option("TEXT", "text")
-NUMBER = Option("NUMBER", "number", parse=float)
-COUNT = Option("N", "whole number", parse=int)
+def text(meaning: str) -> Option:
+    return Option("TEXT", meaning)
+
+
+def number(meaning: str) -> Option:
+    return Option("NUMBER", meaning, parse=float)
+
+
+def count(meaning: str) -> Option:
+    return Option("N", meaning, parse=int)
+
+
+def switch(meaning: str) -> Option:
+    return Option(None, meaning)
+
+
 FILES = Option("PATH", "file or folder to read")
 NEW_FOLDER = Option("FOLDER", "new folder to write")
 TIME = Option("TIME", "time such as 2024-01-01T00:00", parse=epoch_seconds)

@@ -3,7 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import NEGATIVE, POSITIVE, verdict
@@ -40,5 +40,6 @@ def classify_messages(model: PipelineModel, messages: DataFrame) -> DataFrame:
     return classify(model, bodies.agg(F.count("*").alias("copies"))).withColumnRenamed("text", "body")
 
 
-def accuracy(predictions: DataFrame) -> float | None:
-    return predictions.agg(F.avg((F.col("predicted") == F.col("label")).cast("int"))).first()[0]
+def accuracy() -> Column:
+    """An aggregate: the share of rows whose label was predicted."""
+    return F.avg((F.col("predicted") == F.col("label")).cast("int"))

@@ -43,6 +43,6 @@ def predict_ratings(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     return model.transform(texts).select(*reviews.columns, stars.alias("predicted"))
 
 
-def rating_error(predictions: DataFrame) -> float | None:
-    """The root mean squared error over the rated reviews."""
-    return predictions.where(is_rated()).agg(F.sqrt(F.avg((F.col("predicted") - F.col("overall")) ** 2))).first()[0]
+def rating_error() -> Column:
+    """An aggregate: the root mean squared error over the rated reviews."""
+    return F.sqrt(F.avg(F.when(is_rated(), (F.col("predicted") - F.col("overall")) ** 2)))

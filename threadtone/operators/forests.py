@@ -26,31 +26,26 @@ def find_roots(links: DataFrame) -> DataFrame:
     chain that never ends has the outcome ``loop`` and no root.
     """
     links = materialize(links.select("node", "parent"), "links")
-    # A node without a parent looks itself up, which spreads such nodes over the join.
-    present = links.select(F.col("node").alias("present"))
-    outcome = F.when(F.col("parent").isNull(), "rooted").when(F.col("present").isNull(), "orphan")
-    start = links.join(present, F.coalesce("parent", "node") == F.col("present"), "left")
-    state = materialize(
-        start.select("node", F.coalesce("present", "node").alias("ahead"), outcome.alias("outcome")), "roots"
-    )
-
-    ended = F.col("outcome").isNotNull()
-    everything, settled = state, []
+    walking = links.where("parent IS NOT NULL").selectExpr("node", "node AS last", "parent AS ahead")
+    stopped = []
     while True:
-        settled.append(state.where(ended))
-        pointers = everything.toDF("ahead", "next", "next_outcome")
-        walkers = state.where(~ended)
-        for _ in range(_STRIDE - 1):
-            walkers = walkers.join(pointers, "ahead").selectExpr(
-                "node", "next AS ahead", "next_outcome AS outcome", "outcome IS NULL AS was_open"
-            )
-        state, measured = materialize_measured(walkers, "roots", just_ended=F.count_if(ended & F.col("was_open")))
-        state = state.drop("was_open")
-        everything = reduce(DataFrame.unionByName, settled, state)
-        # A chain holds nodes at every distance from its root: if the last hop ended none, no longer one exists.
-        if not measured["just_ended"]:
-            root = F.when(ended, F.col("ahead")).alias("root")
-            return everything.select("node", root, F.coalesce("outcome", F.lit("loop")).alias("outcome"))
+        state, measured = materialize_measured(
+            _walk(walking), "walks", stopped_late=F.count_if(F.col("hops") == _STRIDE - 2)
+        )
+        stopped.append(state.where(F.col("hops") < _STRIDE - 1).drop("hops"))
+        walking = state.where(F.col("hops") == _STRIDE - 1).drop("hops")
+        # A chain has nodes at every distance from its end: if none stopped at the last hop, only loops remain.
+        if not measured["stopped_late"]:
+            break
+
+    # A node stopped because it met one that had stopped in an earlier pass, and now follows that one.
+    ends = reduce(lambda later, earlier: _follow(later, earlier).drop("moved").unionByName(earlier), reversed(stopped))
+    tops = links.where("parent IS NULL")
+    below_tops = ends.join(tops.selectExpr("node AS top"), F.col("ahead") == F.col("top"), "left").selectExpr(
+        "node", "coalesce(top, last) AS root", "if(top IS NULL, 'orphan', 'rooted') AS outcome"
+    )
+    looping = walking.selectExpr("node", "NULL AS root", "'loop' AS outcome")
+    return below_tops.unionByName(tops.selectExpr("node", "node AS root", "'rooted' AS outcome")).unionByName(looping)
 
 
 def descendant_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -91,6 +86,25 @@ def descendant_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     return totals.where("present").drop("present")
 
 
+def _walk(pointers: DataFrame) -> DataFrame:
+    """Lengthen the pointers as far as one pass goes; ``hops`` counts the pointers that each node followed."""
+    walkers = pointers.withColumn("hops", F.lit(0))
+    for _ in range(_STRIDE - 1):
+        walkers = _follow(walkers, pointers).selectExpr("node", "last", "ahead", "hops + int(moved) AS hops")
+    return walkers
+
+
+def _follow(walkers: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Move each walker on if the node ``ahead`` has a pointer; ``last`` is the node just below the one ahead."""
+    onward = pointers.selectExpr("node AS ahead", "last AS next_last", "ahead AS next_ahead")
+    position = {
+        "last": F.coalesce("next_last", "last"),
+        "ahead": F.coalesce("next_ahead", "ahead"),
+        "moved": F.col("next_ahead").isNotNull(),
+    }
+    return walkers.join(onward, "ahead", "left").withColumns(position).drop("next_last", "next_ahead")
+
+
 def _pass_sums_up(state: DataFrame, values: Sequence[str]) -> DataFrame:
     """Lengthen the pointers, handing each node's sums to the ancestors that it steps on.
 

@@ -60,8 +60,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     shares = edges.join(splittable(outgoing, "source"), "source").select(
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    # With this filter stated, Spark infers no other, and every step reads the same shuffle of the edges.
-    shares = materialize(shares, "shares").where("node IS NOT NULL AND target IS NOT NULL")
+    shares = materialize(shares, "shares")
 
     def stamped(mass: DataFrame, step: int) -> DataFrame:
         return mass.withColumn("step", F.lit(step))
@@ -73,7 +72,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         taken = []
         for step in steps:
             moved = mass.join(shares, "node").groupBy(F.col("target").alias("node"))
-            mass = splittable(moved.agg(F.expr("sum(mass * share) AS mass")), "node")
+            # The next join implies this filter. Stating it gives both readers of the step one plan to share.
+            mass = splittable(moved.agg(F.expr("sum(mass * share) AS mass")), "node").where("node IS NOT NULL")
             taken.append(stamped(mass, step))
         sums = {str(step): F.expr(f"sum(if(step = {step}, mass, 0))") for step in steps}
         stored, measured = materialize_measured(reduce(DataFrame.unionByName, taken), "walks", **sums)

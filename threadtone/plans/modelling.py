@@ -4,11 +4,13 @@ import logging
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from threadtone.analytics.evaluation import hold_out
 from threadtone.models import classifier, ratings
-from threadtone.scratch import materialize
+from threadtone.scratch import materialize_measured
+from threadtone.sources.files import write_json_lines
 from threadtone.sources.tables import ReplaceableTable
 
 logger = logging.getLogger(__name__)
@@ -31,10 +33,7 @@ def assess_classifier(training: DataFrame, model_path: str) -> Assessment:
     learned, held_out = hold_out(classifier.examples(training), "text_id")
     model = classifier.fit_classifier(learned)
     model.save(model_path)
-    predictions = materialize(classifier.classify(model, held_out).drop("text"), "predictions")
-    accuracy = classifier.accuracy(predictions)
-    logger.info("Held-out accuracy of the sentiment classifier: %s", accuracy)
-    return Assessment(predictions, accuracy)
+    return _report(classifier.classify(model, held_out).drop("text"), "accuracy", classifier.accuracy(), model_path)
 
 
 def classify_messages(messages: DataFrame, model_path: str, target: ReplaceableTable) -> None:
@@ -48,7 +47,13 @@ def assess_rating_model(reviews: DataFrame, model_path: str) -> Assessment:
     model = ratings.fit_rating_model(learned)
     model.save(model_path)
     predicted = ratings.predict_ratings(model, held_out.unionByName(learned.where(~ratings.is_rated())))
-    predictions = materialize(predicted.select("review_id", "overall", "predicted"), "predictions")
-    error = ratings.rating_error(predictions)
-    logger.info("Held-out root mean squared error of the rating model: %s", error)
-    return Assessment(predictions, error)
+    return _report(predicted.select("review_id", "overall", "predicted"), "rmse", ratings.rating_error(), model_path)
+
+
+def _report(predictions: DataFrame, name: str, metric: Column, model_path: str) -> Assessment:
+    """Measure the held-out metric, log it and save it beside the model's stages as ``assessment``."""
+    stored, measured = materialize_measured(predictions, "predictions", metric=metric)
+    logger.info("Held-out %s of the model in %s: %s", name, model_path, measured["metric"])
+    record = stored.sparkSession.range(1, numPartitions=1).select(F.lit(measured["metric"]).cast("double").alias(name))
+    write_json_lines(record, f"{model_path}/assessment")
+    return Assessment(stored, measured["metric"])

@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 LINES_PER_BATCH = 100_000
 
+_LOGGED_FILES = 20
 _BATCH = ["file_name", "batch"]
 
 
@@ -49,7 +50,8 @@ def load_reviews(spark: SparkSession, path: str, target: Table, failures: Table)
     failures.append(failed)
     target.append(as_reviews(clean_reviews(parsed).join(failed, "file_name", "left_anti")))
     if measured["files"]:
-        logger.warning("%d review files have malformed lines and were not loaded.", measured["files"])
+        named = ", ".join(row.file_name for row in failed.select("file_name").sort("file_name").head(_LOGGED_FILES))
+        logger.warning("Refused %d review file(s) with malformed lines, starting with: %s", measured["files"], named)
     return measured["files"]
 
 

@@ -69,13 +69,17 @@ def collect_open_jobs(store: JobStore, threads: DataFrame, comments: DataFrame,
     return counted.selectExpr("guid", "discarded", "messages AS collected", "job_status")
 
 
-def score_pending_jobs(store: JobStore, lexicon: DataFrame, now: float) -> DataFrame:
-    """Score the jobs that were handed to the scorer and have no result yet; without a known word they fail."""
+def score_pending_jobs(store: JobStore, lexicon: DataFrame, now: float, messages: DataFrame | None = None) -> DataFrame:
+    """Score the jobs that were handed to the scorer and have no result yet; without a known word they fail.
+
+    The messages are the store's own unless others are given.
+    """
+    messages = store.messages.read() if messages is None else messages
     handed = store.jobs.read().where(F.col("job_status") == SCORING)
     earlier = store.results.read()
     pending = without_result(handed, earlier).selectExpr("guid AS job_guid")
-    messages = splittable(store.messages.read().join(pending, "job_guid", "left_semi"), "job_guid")
-    store.results.append(score_jobs(messages, weight_lookup(lexicon)))
+    unscored = splittable(messages.join(pending, "job_guid", "left_semi"), "job_guid")
+    store.results.append(score_jobs(unscored, weight_lookup(lexicon)))
 
     # A result with a score is this step's own, perhaps from a run that stopped before the statuses.
     unfinished = without_result(handed, earlier.where(F.col("score").isNull()))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.analytics import freshness
 from threadtone.operators import search
 from threadtone.operators.collection import collect
 from threadtone.operators.jobs import with_progress
@@ -9,7 +10,7 @@ from threadtone.operators.lexicon import train_lexicon
 from threadtone.plans import workflow
 from threadtone.plans.job_store import adopt_tables
 from threadtone.queries import sql_parts as sql
-from threadtone.queries.support import AS_OF, SEARCH, new_store, new_table
+from threadtone.queries.support import AS_OF, SEARCH, new_store, new_table, trained_weights
 from threadtone.schemas import MESSAGES
 from threadtone.sources.dataset import Dataset
 
@@ -73,8 +74,8 @@ RESUME_STOPPED_COLLECTION_SQL = f"""
 def score_pending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only the jobs that were handed to the scorer and have no result yet."""
     data, store = Dataset(spark, data_dir), new_store(spark)
-    adopt_tables(store, data["jobs"], messages=data["messages"], results=data["job_results"])
-    return workflow.score_pending_jobs(store, train_lexicon(data["training_texts"]), AS_OF)
+    adopt_tables(store, data["jobs"], results=data["job_results"])
+    return workflow.score_pending_jobs(store, train_lexicon(data["training_texts"]), AS_OF, data["messages"])
 
 
 SCORE_PENDING_JOBS_SQL = f"""
@@ -103,3 +104,43 @@ RUN_JOBS_SQL = f"""
            if(total IS NULL, 'FAILED', 'COMPLETED') AS job_status
     FROM asked LEFT JOIN totals USING (id)
 """
+
+
+def reusable_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer new requests from the stored verdict of a job that made the same search."""
+    data = Dataset(spark, data_dir)
+    return freshness.reusable_verdicts(data["requests"], data["jobs"], data["job_results"])
+
+
+_SEARCH = f"lower(subreddit) AS community, list_sort(list_distinct({sql.terms('topic')})) AS wanted"
+
+REUSABLE_VERDICTS_SQL = f"""
+    WITH undisputed AS (
+        SELECT upper(jobid) AS key, min(results) AS result FROM job_results
+        GROUP BY key HAVING count(DISTINCT results) = 1),
+    answered AS (
+        SELECT guid, created_datetime AS made, result, {_SEARCH} FROM jobs JOIN undisputed ON upper(guid) = key),
+    waiting AS (SELECT id, {_SEARCH} FROM requests ANTI JOIN jobs USING (id) WHERE subreddit <> '')
+    SELECT id, guid AS job_guid, {sql.utc("made")} AS created_datetime, result
+    FROM waiting JOIN answered USING (community, wanted) WHERE len(wanted) > 0
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY made DESC, guid DESC) = 1
+"""
+
+
+def overtaken_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much has been said on each job's topic since it was created, and whether that turns it around."""
+    data = Dataset(spark, data_dir)
+    return freshness.verdict_drift(data["jobs"], data["threads"], data["raw_comments"], trained_weights(data), SEARCH)
+
+
+OVERTAKEN_VERDICTS_SQL = f"""
+    WITH {sql.matches("jobs")}, {sql.SCORED_COMMENTS},
+    said AS (
+        SELECT guid, sentiment, {sql.CREATED} <= {sql.utc("created_datetime")} AS earlier
+        FROM scored JOIN matches USING (thread_id) JOIN asked USING (id) WHERE depth < 4)
+    SELECT guid, count(*) FILTER (earlier) AS comments_before, count(*) FILTER (NOT earlier) AS comments_since,
+           sum(if(earlier, sentiment, 0))::BIGINT AS sentiment_before,
+           sum(if(earlier, 0, sentiment))::BIGINT AS sentiment_since,
+           CASE WHEN comments_before > 0 THEN (sentiment_before >= 0) <> (sum(sentiment) >= 0) END AS overtaken
+    FROM said WHERE earlier IS NOT NULL GROUP BY guid
+"""

@@ -147,6 +147,24 @@ CLASS_BALANCED_VERDICTS_SQL = f"""
 """
 
 
+def community_relative_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge whether each job's messages are warmer or colder than is usual in their communities."""
+    data = Dataset(spark, data_dir)
+    return alternatives.community_relative_verdicts(data["messages"], data["raw_comments"], trained_weights(data))
+
+
+COMMUNITY_RELATIVE_VERDICTS_SQL = f"""
+    WITH {sql.SCORED_COMMENTS},
+    usual AS (
+        SELECT lower(subreddit_name_prefixed) AS subreddit, sum(sentiment) / sum(known) AS rate
+        FROM scored WHERE known > 0 GROUP BY ALL)
+    SELECT job_guid, sum(weight)::BIGINT AS score, sum(rate) AS expected_score,
+           (sum(weight) >= sum(rate))::INT AS relative_result
+    FROM {sql.MESSAGE_WORDS} JOIN weights USING (word) JOIN usual ON lower(subreddit_name_prefixed) = subreddit
+    GROUP BY job_guid
+"""
+
+
 def verdict_flips_after_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which verdicts would change if the reviews were added to the training texts."""
     data = Dataset(spark, data_dir)

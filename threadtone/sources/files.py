@@ -5,12 +5,13 @@ A large file may come in parts, as a folder named ``file_name=NAME``; readers tr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtone.operators.skew import splittable
 from threadtone.schemas import Layout
 from threadtone.scratch import materialize
+from threadtone.sources import filesystem
 
 # A carriage return is white space in JSON, so it does not end a record.
 JSON_LINE_BREAK = "\n"
@@ -24,11 +25,7 @@ def read_lines(spark: SparkSession, path: str, line_break: str | None = None) ->
 
     Lines end at LF, CR or CRLF unless ``line_break`` names the only ending that counts.
     """
-    text = spark.read.text(path, lineSep=line_break)
-    if "file_name" in text.columns:
-        # Left to inference, a name such as 007 would become a number.
-        text = spark.read.schema("value string, file_name string").text(path, lineSep=line_break)
-    return text.select(file_name_of(text), F.col("value").alias("line"))
+    return as_named_lines(spark.read.schema(text_schema(spark, path)).text(path, lineSep=line_break))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,12 +48,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, block).select((F.col("serial") + F.col("shift")).alias("line_id"), "file_name", "line")
 
 
-def file_name_of(text: DataFrame) -> Column:
-    """The name of the file that each row of a text scan or text stream comes from."""
+def text_schema(spark: SparkSession, path: str) -> str:
+    """The schema for reading a folder as text. Left to inference, a name such as 007 would become a number."""
+    in_parts = any(name.startswith("file_name=") for name in filesystem.child_names(spark.sparkContext, path))
+    return "value string, file_name string" if in_parts else "value string"
+
+
+def as_named_lines(text: DataFrame) -> DataFrame:
+    """The rows of a text scan or text stream as ``file_name`` and ``line``."""
     if "file_name" in text.columns:
-        return F.coalesce(F.col("file_name").cast("string"), F.lit("")).alias("file_name")
-    # Spark reports the name as a URI segment, in which a plus sign stands for itself.
-    return F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name")
+        name = F.coalesce("file_name", F.lit(""))
+    else:
+        # Spark reports the name as a URI segment, in which a plus sign stands for itself.
+        name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
+    return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def read_json_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

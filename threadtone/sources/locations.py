@@ -26,7 +26,9 @@ def open_table(
         url, *table = location.split("#")
         if len(table) not in (1, 2):
             raise ValueError("Name a database table as jdbc:URL#TABLE or jdbc:URL#TABLE#COLUMN.")
-        return JdbcTable(spark, Database(url, jdbc_options or {}), *table)
+        options = jdbc_options or {}
+        connections = int(options.get("numPartitions", Database.connections))
+        return JdbcTable(spark, Database(url, options, connections), *table)
     if layout is None or location.rstrip("/").endswith(".parquet"):
         return ParquetFiles(spark, location)
     return VersionedTable(spark, location, layout)

@@ -1,7 +1,7 @@
 """What jobs expect of a table, and the two kinds that Spark provides by itself."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ class Table(Protocol):
         """Add ``rows``, creating the table if it is absent."""
 
 
+@runtime_checkable
 class ReplaceableTable(Table, Protocol):
     """A table whose rows can also be exchanged."""
 

@@ -3,11 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtone.scratch import scratch_path
-from threadtone.sources.files import JSON_LINE_BREAK, file_name_of, unpack_files
+from threadtone.sources.files import JSON_LINE_BREAK, as_named_lines, text_schema, unpack_files
 
 # This bounds a batch, and with it the share of a hot key that one stateful task sees at a time.
 FILES_PER_BATCH = 1_000
@@ -22,8 +21,8 @@ def watch_parquet(
 
 def watch_json_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The ``file_name`` and each unparsed ``line`` of the JSON Lines files that arrive in a folder."""
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep=JSON_LINE_BREAK)
-    return text.select(file_name_of(text), F.col("value").alias("line"))
+    reader = spark.readStream.schema(text_schema(spark, folder)).option("maxFilesPerTrigger", files_per_batch)
+    return as_named_lines(reader.text(folder, lineSep=JSON_LINE_BREAK))
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
