@@ -18,7 +18,7 @@ from threadtone.sources.dataset import Dataset
 def search_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each job's threads of the past year, ranked by relevance and cut into pages."""
     data = Dataset(spark, data_dir)
-    return search.search_threads(data["jobs"], data["threads"], SEARCH)
+    return search.search_threads(data["jobs"], data.texts("threads"), SEARCH)
 
 
 SEARCH_THREADS_SQL = f"""
@@ -30,7 +30,9 @@ SEARCH_THREADS_SQL = f"""
 def collection_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many threads and messages a collection yields for each job, against its quota."""
     data = Dataset(spark, data_dir)
-    return with_progress(collect(data["jobs"], data["threads"], data["raw_comments"], SEARCH).progress.drop("matched"))
+    return with_progress(
+        collect(data["jobs"], data.texts("threads"), data["raw_comments"], SEARCH).progress.drop("matched")
+    )
 
 
 COLLECTION_PROGRESS_SQL = f"""
@@ -46,7 +48,7 @@ COLLECTION_PROGRESS_SQL = f"""
 def collect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect every job's comments, page by page until its quota is met, and store them as messages."""
     data, target = Dataset(spark, data_dir), new_table(spark, "messages", MESSAGES)
-    return workflow.collect_messages(data["jobs"], data["threads"], data["raw_comments"], SEARCH, target)
+    return workflow.collect_messages(data["jobs"], data.texts("threads"), data["raw_comments"], SEARCH, target)
 
 
 COLLECT_MESSAGES_SQL = f"""
@@ -59,7 +61,7 @@ def resume_stopped_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the jobs that stopped before or during collection, replacing their partial messages."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     adopt_tables(store, data["jobs"], messages=data["messages"])
-    return workflow.collect_open_jobs(store, data["threads"], data["raw_comments"], SEARCH)
+    return workflow.collect_open_jobs(store, data.texts("threads"), data["raw_comments"], SEARCH)
 
 
 RESUME_STOPPED_COLLECTION_SQL = f"""
@@ -75,7 +77,7 @@ def score_pending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only the jobs that were handed to the scorer and have no result yet."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     adopt_tables(store, data["jobs"], results=data["job_results"])
-    return workflow.score_pending_jobs(store, train_lexicon(data["training_texts"]), AS_OF, data["messages"])
+    return workflow.score_pending_jobs(store, train_lexicon(data.texts("training_texts")), AS_OF, data["messages"])
 
 
 SCORE_PENDING_JOBS_SQL = f"""
@@ -92,8 +94,10 @@ SCORE_PENDING_JOBS_SQL = f"""
 def run_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the requests all the way to verdicts in a new job store."""
     data = Dataset(spark, data_dir)
-    lexicon = train_lexicon(data["training_texts"])
-    return workflow.run_jobs(new_store(spark), data["requests"], data["threads"], data["raw_comments"], lexicon, SEARCH)
+    lexicon = train_lexicon(data.texts("training_texts"))
+    return workflow.run_jobs(
+        new_store(spark), data["requests"], data.texts("threads"), data["raw_comments"], lexicon, SEARCH
+    )
 
 
 RUN_JOBS_SQL = f"""
@@ -130,7 +134,9 @@ REUSABLE_VERDICTS_SQL = f"""
 def overtaken_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much has been said on each job's topic since it was created, and whether that turns it around."""
     data = Dataset(spark, data_dir)
-    return freshness.verdict_drift(data["jobs"], data["threads"], data["raw_comments"], trained_weights(data), SEARCH)
+    return freshness.verdict_drift(
+        data["jobs"], data.texts("threads"), data["raw_comments"], trained_weights(data), SEARCH
+    )
 
 
 OVERTAKEN_VERDICTS_SQL = f"""

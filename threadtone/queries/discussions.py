@@ -75,7 +75,9 @@ SUBREDDIT_SENTIMENT_TREND_SQL = f"""
 def topic_sentiment_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how all communities feel about each requested topic."""
     data = Dataset(spark, data_dir)
-    return discussions.topic_sentiment(data["requests"], data["threads"], data["raw_comments"], trained_weights(data))
+    return discussions.topic_sentiment(
+        data["requests"], data.texts("threads"), data["raw_comments"], trained_weights(data)
+    )
 
 
 TOPIC_SENTIMENT_BY_SUBREDDIT_SQL = f"""
@@ -95,7 +97,7 @@ TOPIC_SENTIMENT_BY_SUBREDDIT_SQL = f"""
 def frequent_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each community's twenty commonest words that the lexicon lacks."""
     data = Dataset(spark, data_dir)
-    return vocabulary.frequent_unknown_words(data["messages"], trained_weights(data))
+    return vocabulary.frequent_unknown_words(data.texts("messages"), trained_weights(data))
 
 
 FREQUENT_UNKNOWN_WORDS_SQL = f"""
@@ -112,7 +114,7 @@ FREQUENT_UNKNOWN_WORDS_SQL = f"""
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that make up a thousandth or more of all discussion text."""
-    return vocabulary.dominant_words(Dataset(spark, data_dir)["raw_comments"])
+    return vocabulary.dominant_words(Dataset(spark, data_dir).texts("raw_comments"))
 
 
 APPROX_FREQUENT_WORDS_SQL = f"""
@@ -124,4 +126,4 @@ APPROX_FREQUENT_WORDS_SQL = f"""
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct words and authors of each community and of the whole dump."""
-    return vocabulary.vocabulary_sizes(Dataset(spark, data_dir)["raw_comments"])
+    return vocabulary.vocabulary_sizes(Dataset(spark, data_dir).texts("raw_comments"))

@@ -15,7 +15,7 @@ from threadtone.sources.dataset import Dataset
 def naive_bayes_job_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each job the mean probability, under naive Bayes, that its messages are positive."""
     data = Dataset(spark, data_dir)
-    return naive_bayes.job_probabilities(data["training_texts"], data["messages"])
+    return naive_bayes.job_probabilities(data.texts("training_texts"), data.texts("messages"))
 
 
 NAIVE_BAYES_JOB_VERDICTS_SQL = f"""
@@ -38,7 +38,7 @@ NAIVE_BAYES_JOB_VERDICTS_SQL = f"""
 def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread polarity from clear training words to the slang of the unlabelled messages."""
     data = Dataset(spark, data_dir)
-    return expansion.expand_lexicon(train_lexicon(data["training_texts"]), data["messages"])
+    return expansion.expand_lexicon(train_lexicon(data.texts("training_texts")), data["messages"])
 
 
 _EXPANSION_PASSES = ", ".join(
@@ -68,14 +68,14 @@ EXPAND_LEXICON_SQL = f"""
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a text classifier, and list its predictions for a held-out fifth of the texts."""
-    texts = Dataset(spark, data_dir)["training_texts"]
+    texts = Dataset(spark, data_dir).texts("training_texts")
     return modelling.assess_classifier(texts, scratch_path(spark, "classifier")).predictions
 
 
 def classify_job_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a classifier on all training texts, load it again and apply it to the messages."""
     data, model_path = Dataset(spark, data_dir), scratch_path(spark, "classifier")
-    modelling.train_classifier(data["training_texts"], model_path)
+    modelling.train_classifier(data.texts("training_texts"), model_path)
     predictions = new_named_table(spark, "predictions")
     modelling.classify_messages(data["messages"], model_path, predictions)
     return predictions.read()
@@ -91,7 +91,7 @@ def discover_discussion_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the themes of the discussions and report each one's top terms, size and sentiment."""
     data = Dataset(spark, data_dir)
     comments = current_comments(data["raw_comments"], is_usable())
-    themed = themes.assign_themes(discussion_texts(comments, data["threads"]), data["training_texts"])
+    themed = themes.assign_themes(discussion_texts(comments, data["threads"]), data.texts("training_texts"))
     return themes.theme_sentiment(themed, comments, trained_weights(data))
 
 

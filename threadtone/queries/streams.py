@@ -42,7 +42,7 @@ def stream_job_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each job's score and verdict current as its messages arrive."""
     data, target = Dataset(spark, data_dir), new_table(spark, "scores", schemas.LIVE_SCORES)
     messages = replay(data["messages"].select("job_guid", "body"))
-    jobs.track_scores(messages, train_lexicon(data["training_texts"]), target, _new_run(spark)).awaitTermination()
+    jobs.track_scores(messages, train_lexicon(data.texts("training_texts")), target, _new_run(spark)).awaitTermination()
     return target.read()
 
 
@@ -102,7 +102,7 @@ STREAM_ROUTE_COMMENTS_SQL = f"""
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sentiment per community, counting a comment once however many jobs store it."""
     data, target = Dataset(spark, data_dir), new_table(spark, "days", schemas.DAILY_SENTIMENT)
-    messages, lexicon = replay(data["messages"]), train_lexicon(data["training_texts"])
+    messages, lexicon = replay(data["messages"]), train_lexicon(data.texts("training_texts"))
     discussions.track_daily_sentiment(messages, lexicon, target, _new_run(spark)).awaitTermination()
     return target.read()
 

@@ -22,7 +22,7 @@ SEARCH = SearchSettings(AS_OF)
 
 
 def trained_weights(data: Dataset) -> WordLookup:
-    return weight_lookup(train_lexicon(data["training_texts"]))
+    return weight_lookup(train_lexicon(data.texts("training_texts")))
 
 
 def new_table(spark: SparkSession, name: str, layout: Layout) -> VersionedTable:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone import schemas
+from threadtone.sources import filesystem
 
 LAYOUTS = {
     "review_lines": schemas.LINES,
@@ -21,6 +22,9 @@ LAYOUTS = {
     "csv_lines": schemas.LINES,
 }
 
+# Spark scans a table in this range of bytes in a few tasks, although its text is work for many.
+_UNDERSPLIT_SIZES = range(512 * 1024, 16 * 1024 * 1024)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -30,4 +34,14 @@ class Dataset:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(LAYOUTS[name].ddl).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(LAYOUTS[name].ddl).parquet(self._path(name))
+
+    def texts(self, name: str) -> DataFrame:
+        """A table whose text is about to be cut into words; a small one is first spread over the cores."""
+        context = self.spark.sparkContext
+        if filesystem.size_up_to(context, self._path(name), _UNDERSPLIT_SIZES.stop) in _UNDERSPLIT_SIZES:
+            return self[name].repartition(min(context.defaultParallelism, 32))
+        return self[name]
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -14,9 +14,13 @@ def child_names(context: SparkContext, folder: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{store.makeQualified(path).toString()}/")[1:]
 
 
-def exists(context: SparkContext, location: str) -> bool:
+def size_up_to(context: SparkContext, location: str, limit: int) -> int:
+    """The bytes in a file or below a folder; counting stops once they reach ``limit``."""
     store, path = _resolve(context, location)
-    return store.exists(path)
+    files, size = store.listFiles(path, True), 0
+    while size < limit and files.hasNext():
+        size += files.next().getLen()
+    return size
 
 
 def make_empty_file(context: SparkContext, location: str) -> None:

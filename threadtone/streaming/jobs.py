@@ -23,7 +23,7 @@ def track_statuses(updates: DataFrame, jobs: VersionedTable, run: StreamRun) ->
             changed = take_newer_status(updated.where("NOT deleted"))
             jobs.exchange(updated.where("deleted").unionByName(changed), changed, tag)
 
-    return run.start(updates, jobs, store)
+    return run.start(updates, jobs, store, keep=False)
 
 
 def track_quotas(messages: DataFrame, jobs: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
@@ -48,4 +48,4 @@ def track_scores(messages: DataFrame, lexicon: DataFrame, target: VersionedTable
         scores = add_stored(increments, target, ["messages", "score"])
         target.upsert(scores.withColumn("results", verdict(F.col("score"))), tag)
 
-    return run.start(messages.select("job_guid", "body"), target, store)
+    return run.start(messages.select("job_guid", "body"), target, store, keep=False)

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,19 +39,22 @@ class StreamRun:
         timed = rows.withColumn(arrived, F.current_timestamp()).withWatermark(arrived, self.memory)
         return timed.dropDuplicatesWithinWatermark(key)
 
-    def start(self, rows: DataFrame, target: VersionedTable, store: StoreBatch, mode: str = "append") -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, target: VersionedTable, store: StoreBatch, mode: str = "append", keep: bool = True
+    ) -> StreamingQuery:
         """Call ``store`` with each batch and a tag for it, unless ``target`` has that tag already.
 
         Spark repeats the batch during which a stream stopped. ``store`` must therefore tag all
         its changes, and make the one to ``target`` last.
+
+        A stream's state moves on only if its batch is computed in full, which no sink promises, so
+        the batch is computed and kept first. Only a stream without state may turn ``keep`` off.
         """
         stream_id = hashlib.sha256(self.checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
             tag = f"{stream_id}-{batch_id}"
-            with cached(batch):
-                # A stream's state moves on only if its batch is computed in full, which no sink promises.
-                batch.write.format("noop").mode("append").save()
+            with cached(batch) if keep else nullcontext():
                 if not target.has(tag):
                     # Spark turns adaptive execution off for a stateful stream, but hot keys in joins need it.
                     with _setting(batch.sparkSession, "spark.sql.adaptive.enabled", True):
@@ -73,9 +76,10 @@ def add_stored(increments: DataFrame, table: VersionedTable, sums: Sequence[str]
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times, and release them afterwards."""
+    """Compute all of ``rows`` once, keep them for use within one batch and release them afterwards."""
     try:
-        yield rows.persist()
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()
 
