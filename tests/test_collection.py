@@ -89,3 +89,18 @@ def test_pages_are_taken_as_a_plain_loop_takes_them(spark, cluster_like, page_si
     collection = collect(*tables, SearchSettings(NOW, page_size=1))
     assert rows(collection.progress) == sorted(progress)
     assert rows(collection.messages, "job_guid", "comment_id") == sorted(messages)
+
+
+@pytest.mark.parametrize("other_threads", [1, 50], ids=["whole dump", "picked out first"])
+def test_a_comment_belongs_to_the_thread_of_its_latest_fetch(spark, other_threads):
+    threads = [("t", "films", "cat", NOW), *((f"u{number}", "films", "dog", NOW) for number in range(other_threads))]
+    fetches = [
+        *[comment("stayed")] * 2,
+        comment("left"),
+        comment("left", thread_id="u0", retrieved_utc=2),
+        comment("came", thread_id="u0"),
+        comment("came", retrieved_utc=2),
+        comment("elsewhere", thread_id="u0"),
+    ]
+    tables = frame(spark, JOBS, [job("J", "cat")]), frame(spark, THREADS, threads), frame(spark, COMMENTS, fetches)
+    assert rows(collect(*tables, SearchSettings(NOW)).messages, "comment_id") == [("came",), ("stayed",)]

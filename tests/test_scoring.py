@@ -124,6 +124,17 @@ def test_training_replaces_its_table_but_refuses_an_existing_export(spark, tmp_p
     assert rows(export.read()) == [("old", 1, 0)]
 
 
+def test_publishing_replaces_a_lexicon_only_on_request(spark, tmp_path):
+    table, texts = VersionedTable(spark, str(tmp_path / "lexicon"), LEXICON), frame(spark, LABELLED_TEXTS, TEXTS)
+    training.publish(texts.limit(1), table)
+    with pytest.raises(FileExistsError):
+        training.publish(texts, table)
+    training.publish(texts, table, replace=True)
+    assert rows(table.read()) == WORD_COUNTS
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        training.publish(texts, ParquetFiles(spark, str(tmp_path / "files")), replace=True)
+
+
 def test_a_batch_of_reviews_is_merged_only_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), LEXICON)
     training.train(frame(spark, LABELLED_TEXTS, [("good film", 1)]), table)

@@ -1,7 +1,6 @@
 """Cutting text into the words that are scored and the terms that are searched."""
 
 import re
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 # Words that are neither counted in training nor scored.
 STOP_WORDS = ("the", "was", "i", "a", "is")
 
-# ASCII punctuation and symbols other than the full stop. Listed one by one, they compile to a bit set.
-PUNCTUATION_PATTERN = f"[{re.escape(string.punctuation.replace('.', ''))}]"
+# Characters deleted from a text: all ASCII punctuation and symbols other than the full stop.
+PUNCTUATION = r"""!"#$%&'()*+,-/:;<=>?@[\]^_`{|}~"""
 
 # A search term is a run of letters and numbers of any script.
 TERM_PATTERN = r"[\p{L}\p{N}]+"
@@ -18,7 +17,7 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 
 def strip_punctuation(text: Column | str) -> Column:
     """Delete punctuation without leaving a gap, so that ``don't`` becomes ``dont``."""
-    return F.regexp_replace(text, PUNCTUATION_PATTERN, "")
+    return F.regexp_replace(text, f"[{re.escape(PUNCTUATION)}]", "")
 
 
 def normalize(text: Column | str) -> Column:

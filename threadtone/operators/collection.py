@@ -11,6 +11,10 @@ from threadtone.operators.jobs import quota
 from threadtone.operators.ordering import running_totals
 from threadtone.operators.search import SEARCH_KEY, SearchSettings, find_matches, page_matches, with_search_key
 from threadtone.operators.skew import splittable
+from threadtone.scratch import materialize
+
+# If jobs match no more than this share of the threads, their comments are picked out before any shuffle.
+_FEW_THREADS = 0.1
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,8 @@ def collect(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: S
     are chosen from comment counts alone; bodies are joined only to the threads that are taken.
     """
     listed = page_matches(find_matches(jobs, threads, settings), settings.page_size)
+    if listed.count() <= _FEW_THREADS * threads.count():
+        fetches = _fetches_seen_in(fetches, listed)
     comments = current_comments(fetches, is_collectable())
     reach = _pages_within_quota(jobs, _page_sizes(listed, comments))
 
@@ -45,6 +51,17 @@ def collect(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: S
     )
 
 
+def _fetches_seen_in(fetches: DataFrame, threads: DataFrame) -> DataFrame:
+    """All fetches of the comments that any fetch places in ``threads``; a later one may place them elsewhere.
+
+    Each step is stored, so that the next knows its size and can broadcast it instead of shuffling the dump.
+    """
+    thread_ids = materialize(threads.select("thread_id").distinct(), "thread-ids")
+    seen = fetches.join(thread_ids, "thread_id", "left_semi")
+    comment_ids = materialize(seen.select("comment_id").distinct(), "comment-ids")
+    return materialize(fetches.join(comment_ids, "comment_id", "left_semi"), "fetches")
+
+
 def _page_sizes(listed: DataFrame, comments: DataFrame) -> DataFrame:
     """Each page of each search with its numbers of threads and comments, and the comments ``before`` it."""
     per_thread = splittable(comments.groupBy("thread_id").count(), "thread_id")

@@ -83,6 +83,7 @@ def load_in_batches(
 
     Many batches are loaded in parallel and committed together, first to ``target`` and then to the
     ledger. After a stop between the two, the batches are found in the target and only recorded.
+    Files are known by name and must not change once their load has begun.
     """
     numbered = number_rows(lines.select("file_name", "line_id"), ["file_name"], ["line_id"], "line_no")
     batched = numbered.withColumn("batch", F.expr(f"(line_no - 1) DIV {lines_per_batch:d}"))
@@ -94,7 +95,7 @@ def load_in_batches(
     if not commits:
         return
 
-    parsed = parse_review_lines(pending.join(lines.select("line_id", "line"), "line_id")).drop("line")
+    parsed = parse_review_lines(pending.join(lines, ["file_name", "line_id"])).drop("line")
     staged = materialize(parsed.withColumn("commit", F.pmod(F.hash(*_BATCH), F.lit(commits))), "staged", by="commit")
     stored = target.read().selectExpr("review_source AS file_name", "batch").distinct()
     unrecorded = materialize(stored.join(ledger.read(), _BATCH, "left_anti"), "unrecorded")

@@ -30,9 +30,8 @@ SEARCH_THREADS_SQL = f"""
 def collection_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many threads and messages a collection yields for each job, against its quota."""
     data = Dataset(spark, data_dir)
-    return with_progress(
-        collect(data["jobs"], data.texts("threads"), data["raw_comments"], SEARCH).progress.drop("matched")
-    )
+    collection = collect(data["jobs"], data.texts("threads"), data["raw_comments"], SEARCH)
+    return with_progress(collection.progress.drop("matched"))
 
 
 COLLECTION_PROGRESS_SQL = f"""

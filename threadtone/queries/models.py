@@ -7,7 +7,8 @@ from threadtone.operators.comments import current_comments, discussion_texts, is
 from threadtone.operators.lexicon import train_lexicon
 from threadtone.plans import modelling
 from threadtone.queries import sql_parts as sql
-from threadtone.queries.support import new_named_table, trained_weights
+from threadtone.queries.support import new_table, trained_weights
+from threadtone.schemas import CLASSIFIED_MESSAGES
 from threadtone.scratch import scratch_path
 from threadtone.sources.dataset import Dataset
 
@@ -76,7 +77,7 @@ def classify_job_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a classifier on all training texts, load it again and apply it to the messages."""
     data, model_path = Dataset(spark, data_dir), scratch_path(spark, "classifier")
     modelling.train_classifier(data.texts("training_texts"), model_path)
-    predictions = new_named_table(spark, "predictions")
+    predictions = new_table(spark, "predictions", CLASSIFIED_MESSAGES)
     modelling.classify_messages(data["messages"], model_path, predictions)
     return predictions.read()
 

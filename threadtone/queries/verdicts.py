@@ -130,9 +130,8 @@ VOTE_WEIGHTED_VERDICTS_SQL = f"""
 def class_balanced_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each job against the reviews' lexicon, both raw and corrected for the size of the classes."""
     data = Dataset(spark, data_dir)
-    return alternatives.class_balanced_verdicts(
-        data.texts("messages"), train_lexicon(label_reviews(data.texts("reviews")))
-    )
+    lexicon = train_lexicon(label_reviews(data.texts("reviews")))
+    return alternatives.class_balanced_verdicts(data.texts("messages"), lexicon)
 
 
 CLASS_BALANCED_VERDICTS_SQL = f"""

@@ -8,6 +8,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many stages, such as cutting text into words; by default only 100 stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _DEFAULTS = {

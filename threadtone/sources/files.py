@@ -98,7 +98,7 @@ def unpack_files(lines: DataFrame, path: str) -> None:
     _write_parts(lines.repartitionByRange("file_name", "line_id"), path, "file_name")
 
 
-def unpack_csv_files(lines: DataFrame, path: str, lines_per_part: int = 1_000_000) -> None:
+def unpack_csv_files(lines: DataFrame, path: str, lines_per_part: int = 100_000) -> None:
     """Like :func:`unpack_files`, with each file's header at the top of every one of its parts."""
     heads = lines.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"),
