@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.schemas import LEXICON
+from threadtone.session import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from threadtone.sources import filesystem
 from threadtone.sources.dataset import LAYOUTS
 
@@ -23,8 +24,8 @@ CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
-    "spark.threadtone.lookup.broadcastBytes": "500",
-    "spark.threadtone.window.maxGroupRows": "1",
+    BROADCAST_SETTING: "500",
+    GROUP_ROWS_SETTING: "1",
 }
 
 

@@ -9,12 +9,12 @@ from tests.helpers import final_plan, session_settings, weights_of
 from threadtone.operators.comments import current_comments, flatten_trees, is_usable
 from threadtone.operators.jobs import list_jobs, live_messages
 from threadtone.operators.lexicon import train_lexicon
-from threadtone.operators.lookup import BROADCAST_SETTING
-from threadtone.operators.ordering import GROUP_ROWS_SETTING, number_rows, top_rows
+from threadtone.operators.ordering import number_rows, top_rows
 from threadtone.operators.reviews import clean_reviews, parse_review_lines
 from threadtone.operators.scoring import score_groups, score_jobs
 from threadtone.operators.search import match_titles
 from threadtone.operators.skew import repeat_rows
+from threadtone.session import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from threadtone.sources.dataset import Dataset
 
 # The sizes at which Spark stops broadcasting and starts splitting, scaled down to the test's rows.

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import final_plan, frame, plain_lexicon, plain_words, rows, session_settings
 from threadtone.operators.lexicon import merge_lexicons, train_lexicon, weight_lookup
-from threadtone.operators.lookup import BROADCAST_SETTING
 from threadtone.operators.scoring import score_bodies, score_groups, score_jobs
 from threadtone.plans import scoring, training
 from threadtone.schemas import JOB_RESULTS, LABELLED_TEXTS, LEXICON, LOADED_REVIEWS
+from threadtone.session import BROADCAST_SETTING
 from threadtone.sources.dataset import Dataset
 from threadtone.sources.tables import CatalogTable, ParquetFiles
 from threadtone.sources.versioned import VersionedTable

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.text import STOP_WORDS
 from threadtone.operators.words import word_slots
 from threadtone.scratch import materialize_measured
-
-BROADCAST_SETTING = "spark.threadtone.lookup.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from threadtone.session import broadcast_bytes
 
 
 class WordLookup:
@@ -26,7 +24,7 @@ class WordLookup:
         self._values = [name for name in table.columns if name not in ("word", "frequency")]
         # A broadcast holds each word twice, as key and in the row, beside fixed-width fields.
         row_bytes = 2 * F.octet_length("word") + 8 * len(self._values) + 64
-        budget = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        budget = broadcast_bytes(table.sparkSession)
 
         self.table, measured = materialize_measured(table, "words", size=F.sum(row_bytes))
         self._common, self._rare = self.table, None

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import zero_if_null
 from threadtone.scratch import materialize, materialize_measured
-
-GROUP_ROWS_SETTING = "spark.threadtone.window.maxGroupRows"
-DEFAULT_GROUP_ROWS = 100_000
+from threadtone.session import max_group_rows
 
 Order = Sequence[Column | str]
 
@@ -78,7 +76,7 @@ def with_previous(rows: DataFrame, by: Sequence[str], key: str, columns: Sequenc
 
 def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, bool]:
     """The rows with their ``_slice``, and whether there are several; one does if all groups are small."""
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     stored, measured = materialize_measured(rows, "unordered", rows=F.count("*"))
     if measured["rows"] <= limit or stored.groupBy(*by).count().agg(F.max("count")).first()[0] <= limit:
         return stored.withColumn("_slice", F.lit(0)), False

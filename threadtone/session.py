@@ -1,9 +1,12 @@
-"""Spark session with the settings that the jobs are designed for."""
+"""The Spark session that the jobs are designed for, and the library's own settings."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+BROADCAST_SETTING = "spark.threadtone.broadcastBytes"
+GROUP_ROWS_SETTING = "spark.threadtone.maxGroupRows"
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
@@ -36,3 +39,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if not configured.contains(name) and name not in (settings or {}):
             spark.conf.set(name, value)
     return spark
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most memory that a table may take for the library to broadcast it."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(64 * 1024 * 1024)))
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows that a group may have to be sorted in one task."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, "100000"))

@@ -25,8 +25,8 @@ class _Change(NamedTuple):
 
     version: str
     attempt: str
-    kind: str
     tag: str
+    kind: str
 
     @property
     def rows_folder(self) -> str:
@@ -69,7 +69,7 @@ class VersionedTable:
 
     def has(self, tag: str) -> bool:
         """Whether a change with this tag has been made."""
-        return any(change.tag == quote(tag, safe="") for change in self._history())
+        return any(change.tag == _escape(tag) for change in self._history())
 
     def create(self, rows: DataFrame) -> None:
         if self.exists():
@@ -102,7 +102,7 @@ class VersionedTable:
             return
         history = self._history()
         version = int(history[-1].version) + 1 if history else 1
-        change = _Change(f"{version:010d}", uuid.uuid4().hex[:12], kind, quote(tag, safe=""))
+        change = _Change(f"{version:010d}", uuid.uuid4().hex[:12], _escape(tag), kind)
 
         self._write(self.layout.conform(rows), change.rows_folder, version)
         if keys is not None:
@@ -119,7 +119,7 @@ class VersionedTable:
 
     def _history(self) -> list[_Change]:
         names = filesystem.child_names(self.spark.sparkContext, f"{self.path}/_changes")
-        return [_Change(*name.split(".", 3)) for name in sorted(names) if name[0].isdigit()]
+        return [_Change(*name.split(".")) for name in sorted(names) if name[0].isdigit()]
 
     def _write(self, rows: DataFrame, folder: str, version: int) -> None:
         rows.selectExpr("*", f"{version}L AS _version").write.parquet(f"{self.path}/{folder}")
@@ -132,3 +132,7 @@ class VersionedTable:
 def _since_snapshot(history: list[_Change]) -> list[_Change]:
     start = max((index for index, change in enumerate(history) if change.kind == _SNAPSHOT), default=0)
     return history[start:]
+
+
+def _escape(tag: str) -> str:
+    return quote(tag, safe="").replace(".", "%2E")

@@ -10,7 +10,8 @@ from threadtone.operators.comments import community, is_collectable, is_usable
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.operators.scoring import score_groups
 from threadtone.operators.search import SearchSettings, find_matches, for_each_job
-from threadtone.scratch import materialize
+from threadtone.scratch import materialize_measured
+from threadtone.session import broadcast_bytes
 from threadtone.sources.versioned import VersionedTable
 from threadtone.streaming.runner import StreamRun, add_stored
 
@@ -27,12 +28,16 @@ def route_comments(
 ) -> StreamingQuery:
     """Deliver each collectable fetch once to every job whose search matches its thread, without a quota."""
     matches = for_each_job(jobs, find_matches(jobs, threads, search))
-    routes = materialize(matches.select("thread_id", "job_guid"), "routes")
+    key_bytes = F.sum(2 * F.octet_length("thread_id") + 64)
+    routes, measured = materialize_measured(matches.select("thread_id", "job_guid"), "routes", size=key_bytes)
 
     def store(batch: DataFrame, tag: str) -> None:
         target.append(batch.join(routes, "thread_id"), tag)
 
     fetches = comments.where(is_collectable()).select(*_FETCH, "thread_id", "score", "body")
+    if (measured["size"] or 0) <= broadcast_bytes(comments.sparkSession):
+        # The stream then neither shuffles nor remembers the comments of threads that no job watches.
+        fetches = fetches.join(F.broadcast(routes), "thread_id", "left_semi")
     return run.start(run.distinct(fetches, _FETCH), target, store)
 
 
