@@ -3,6 +3,7 @@
 In every case the second delivery repeats, precedes or contradicts rows of the first.
 """
 
+import os
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -87,6 +88,7 @@ def test_review_files(spark, harness, tmp_path):
     (inbox / "a.jsonl").write_text(content)
     start().awaitTermination()
     (inbox / "b.jsonl").write_text(content)
+    os.utime(inbox / "b.jsonl", (0, datetime(2001, 1, 1).timestamp()))
     harness.drain_with_stops(start)
     assert rows(target.read()) == [(5.0, "ok", "a.jsonl"), (5.0, "ok", "b.jsonl")]
     assert rows(quarantine.read(), "file_name", "line") == [("a.jsonl", "{broken"), ("b.jsonl", "{broken")]
@@ -205,7 +207,8 @@ def test_a_stream_goes_on_although_no_job_matches(spark, harness):
     assert rows(target.read()) == []
 
 
-@pytest.mark.parametrize("memory, remembered", [("1 hour", [3, 3, 6]), ("1 millisecond", [1, 1, 2])])
+# Per delivery, each side remembers one key, and the join one comment and its thread's two slots.
+@pytest.mark.parametrize("memory, remembered", [("1 hour", [3, 3, 9]), ("1 millisecond", [1, 1, 3])])
 def test_a_limited_memory_bounds_the_state(harness, memory, remembered):
     target, run = harness.table(schemas.EARLY_COMMENTS), StreamRun(harness.run.checkpoint, memory=memory)
     for name in "abc":

@@ -113,6 +113,11 @@ def test_only_jobs_without_a_result_are_scored_and_only_once(spark, store, lexic
     }
 
 
+def test_a_new_store_and_an_empty_lexicon_leave_nothing_to_do(store, discussions, lexicon):
+    assert rows(workflow.collect_open_jobs(store, *discussions, SearchSettings(NOW))) == []
+    assert rows(workflow.score_pending_jobs(store, lexicon.limit(0), NOW)) == []
+
+
 def test_a_stale_log_does_not_undo_a_newer_one(spark, store):
     job_store.adopt_tables(store, jobs(spark, ("A", "CREATED"), ("B", "CREATED")))
     job_store.apply_status_updates(

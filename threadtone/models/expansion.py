@@ -9,7 +9,7 @@ from threadtone.functions.scoring import word_frequency, word_weight
 from threadtone.functions.text import STOP_WORDS, digest
 from threadtone.operators.lookup import WordLookup
 from threadtone.operators.words import with_tokens
-from threadtone.scratch import materialize, materialize_measured
+from threadtone.scratch import cached, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -33,15 +33,16 @@ def expand_lexicon(lexicon: DataFrame, messages: DataFrame, rules: ExpansionRule
     In a pass, a message leans by the sum of its distinct words' polarities, and words that are
     markedly commoner on one side join that side for good.
     """
-    bodies = _word_sets(messages)
     polar = _seeds(lexicon, rules)
-    for number in range(1, rules.passes + 1):
-        known = WordLookup(polar)
-        found = _newly_polar(bodies, known, rules).withColumn("round", F.lit(number))
-        found, measured = materialize_measured(found, "polar", words=F.count("*"))
-        polar = known.table.unionByName(found)
-        if not measured["words"]:
-            break
+    # Kept partitioned by digest, the bodies are shuffled once and not in every pass.
+    with cached(_word_sets(messages)) as bodies:
+        for number in range(1, rules.passes + 1):
+            known = WordLookup(polar)
+            found = _newly_polar(bodies, known, rules).withColumn("round", F.lit(number))
+            found, measured = materialize_measured(found, "polar", words=F.count("*"))
+            polar = known.table.unionByName(found)
+            if not measured["words"]:
+                break
     return polar.select("word", "polarity", "round")
 
 
@@ -57,9 +58,9 @@ def _seeds(lexicon: DataFrame, rules: ExpansionRules) -> DataFrame:
 
 def _word_sets(messages: DataFrame) -> DataFrame:
     """Each distinct body as a ``digest``, its distinct words as ``tokens`` and its number of ``copies``."""
-    bodies = with_tokens(messages.dropna(subset="body").groupBy("body").agg(F.count("*").alias("copies")), "body")
-    words = F.array_except("tokens", F.lit(list(STOP_WORDS)))
-    return materialize(bodies.select(digest("body").alias("digest"), "copies", words.alias("tokens")), "word-sets")
+    groups = messages.groupBy(digest("body").alias("digest"))
+    bodies = with_tokens(groups.agg(F.first("body").alias("body"), F.count("*").alias("copies")), "body")
+    return bodies.select("digest", "copies", F.array_except("tokens", F.lit(list(STOP_WORDS))).alias("tokens"))
 
 
 def _newly_polar(bodies: DataFrame, known: WordLookup, rules: ExpansionRules) -> DataFrame:

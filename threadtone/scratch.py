@@ -6,6 +6,8 @@ size to choose joins by. Each application works in a sub-folder of its own, whic
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -35,6 +37,19 @@ def materialize_measured(rows: DataFrame, name: str, /, **measures: Column) -> t
     return stored, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute all of ``rows`` and keep them on the executors, partitioned as they are, for a block of work.
+
+    Lineage stays, so a lost executor's part is computed again.
+    """
+    try:
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @cache
 def _application_folder(context: SparkContext, configured: str | None) -> str:
     shared = configured or context.getCheckpointDir()

@@ -10,7 +10,7 @@ from threadtone.operators.comments import community, is_collectable, is_usable
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.operators.scoring import score_groups
 from threadtone.operators.search import SearchSettings, find_matches, for_each_job
-from threadtone.scratch import materialize_measured
+from threadtone.scratch import cached, materialize_measured
 from threadtone.session import broadcast_bytes
 from threadtone.sources.versioned import VersionedTable
 from threadtone.streaming.runner import StreamRun, add_stored
@@ -48,8 +48,9 @@ def track_daily_sentiment(
     weights = weight_lookup(lexicon)
 
     def store(batch: DataFrame, tag: str) -> None:
-        increments = score_groups(batch, weights, ["subreddit", "day"]).withColumnRenamed("texts", "comments")
-        target.upsert(add_stored(increments, target, ["comments", "sentiment"]), tag)
+        days = score_groups(batch, weights, ["subreddit", "day"])
+        with cached(days.withColumnRenamed("texts", "comments")) as increments:
+            target.upsert(add_stored(increments, target, ["comments", "sentiment"]), tag)
 
     # The state remembers sixteen bytes per comment rather than its text.
     identity = F.struct(F.unix_micros("created").alias("created"), "subreddit_name_prefixed", "permalink", "body")
@@ -91,19 +92,25 @@ def pair_early_comments(
     target: VersionedTable,
     run: StreamRun,
     within_seconds: int = 3600,
-    shards: int = 8,
+    shards: int = 2,
 ) -> StreamingQuery:
     """Append each usable fetch made soon after its thread, whichever of the two arrives first.
 
-    A thread's comments are spread over ``shards`` keys, and the thread is repeated for each, so
-    that a huge thread does not sit in one task's state. The number is fixed for a checkpoint.
+    So that a huge thread does not sit in one task's state, its comments are keyed by their slot of
+    time and one of ``shards`` hashes. The thread is repeated for every shard of the two slots in
+    which an early comment can fall. Both numbers are fixed for a checkpoint.
     """
-    openings = threads.dropna(subset="created_utc").selectExpr("thread_id", "subreddit", "created_utc AS opened_utc")
-    openings = run.distinct(openings, ["thread_id"], "thread_arrived")
+    slot = F.floor(F.col("created_utc") / (within_seconds + 1))
+    openings = run.distinct(threads.dropna(subset="created_utc").drop("title"), ["thread_id"], "thread_arrived")
+    openings = (
+        openings.withColumn("slot", F.explode(F.array(slot, F.try_add(slot, F.lit(1)))))
+        .withColumn("shard", F.explode(F.lit(list(range(shards)))))
+        .withColumnRenamed("created_utc", "opened_utc")
+    )
     fetches = comments.where(is_usable()).select(*_FETCH, "thread_id", "created_utc", "body").dropna()
-    fetches = run.distinct(fetches, _FETCH).withColumn("shard", F.pmod(F.hash(*_FETCH), F.lit(shards)))
+    fetches = run.distinct(fetches, _FETCH).withColumns({"slot": slot, "shard": F.pmod(F.hash(*_FETCH), F.lit(shards))})
 
-    paired = fetches.join(openings.withColumn("shard", F.explode(F.lit(list(range(shards))))), ["thread_id", "shard"])
+    paired = fetches.join(openings, ["thread_id", "slot", "shard"])
     if run.memory:
         memory = F.expr(f"INTERVAL '{run.memory}'")
         opened = F.col("thread_arrived")

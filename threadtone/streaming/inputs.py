@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from threadtone.scratch import scratch_path
@@ -11,17 +12,19 @@ from threadtone.sources.files import JSON_LINE_BREAK, as_named_lines, text_schem
 # This bounds a batch, and with it the share of a hot key that one stateful task sees at a time.
 FILES_PER_BATCH = 1_000
 
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _reader(spark, schema, files_per_batch).parquet(folder)
 
 
 def watch_json_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The ``file_name`` and each unparsed ``line`` of the JSON Lines files that arrive in a folder."""
-    reader = spark.readStream.schema(text_schema(spark, folder)).option("maxFilesPerTrigger", files_per_batch)
+    reader = _reader(spark, text_schema(spark, folder), files_per_batch)
     return as_named_lines(reader.text(folder, lineSep=JSON_LINE_BREAK))
 
 
@@ -29,7 +32,9 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """All of ``rows`` as a stream of about ``batches`` batches, or more if they would be too large."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "arrivals")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    per_batch = math.ceil(rows.count() / batches)
+    per_core = max(math.ceil(per_batch / spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_TASK)
+    rows.write.option("maxRecordsPerFile", min(per_batch, per_core)).parquet(folder)
     return watch_parquet(spark, folder, rows.schema, _files_per_batch(spark, folder, batches))
 
 
@@ -41,6 +46,11 @@ def replay_json_lines(lines: DataFrame, batches: int = 3) -> DataFrame:
     return watch_json_lines(spark, folder, _files_per_batch(spark, folder, batches))
 
 
+def _reader(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
     files = len(spark.read.format("binaryFile").load(folder).inputFiles())
     return min(max(math.ceil(files / batches), 1), FILES_PER_BATCH)

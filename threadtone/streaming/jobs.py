@@ -8,8 +8,9 @@ from threadtone.functions.scoring import verdict
 from threadtone.operators.jobs import quota, take_newer_status, with_latest_update, with_progress
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.operators.words import with_tokens
+from threadtone.scratch import cached
 from threadtone.sources.versioned import VersionedTable
-from threadtone.streaming.runner import StreamRun, add_stored, cached
+from threadtone.streaming.runner import StreamRun, add_stored
 
 
 def track_statuses(updates: DataFrame, jobs: VersionedTable, run: StreamRun) -> StreamingQuery:
@@ -44,8 +45,8 @@ def track_scores(messages: DataFrame, lexicon: DataFrame, target: VersionedTable
 
     def store(batch: DataFrame, tag: str) -> None:
         totals = weights.totals(with_tokens(batch, "body"), ["job_guid"])
-        increments = totals.selectExpr("job_guid AS jobid", "texts AS messages", "weight AS score")
-        scores = add_stored(increments, target, ["messages", "score"])
-        target.upsert(scores.withColumn("results", verdict(F.col("score"))), tag)
+        with cached(totals.selectExpr("job_guid AS jobid", "texts AS messages", "weight AS score")) as increments:
+            scores = add_stored(increments, target, ["messages", "score"])
+            target.upsert(scores.withColumn("results", verdict(F.col("score"))), tag)
 
     return run.start(messages.select("job_guid", "body"), target, store, keep=False)

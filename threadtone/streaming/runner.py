@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadtone.scratch import cached
 from threadtone.sources.versioned import VersionedTable
 
 StoreBatch = Callable[[DataFrame, str], None]
@@ -67,21 +68,14 @@ class StreamRun:
 
 
 def add_stored(increments: DataFrame, table: VersionedTable, sums: Sequence[str]) -> DataFrame:
-    """Add to the columns ``sums`` what ``table`` holds for each row's key; a sum of two nulls stays null."""
-    key = list(table.layout.key)
-    joined = increments.join(table.read().select(*key, F.struct(*sums).alias("stored")), key, "left")
-    totals = (f"coalesce({name} + stored.{name}, {name}, stored.{name}) AS {name}" for name in sums)
-    return joined.selectExpr(*key, *totals)
-
+    """Add to the columns ``sums`` what ``table`` holds for each row's key; a sum of two nulls stays null.
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of ``rows`` once, keep them for use within one batch and release them afterwards."""
-    try:
-        rows.persist().write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
+    With the increments cached, Spark knows their size and can pick the stored rows without a shuffle.
+    """
+    key = list(table.layout.key)
+    stored = table.read().join(increments, key, "left_semi")
+    both = increments.select(*key, *sums).union(stored.select(*key, *sums))
+    return both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in sums))
 
 
 @contextmanager
