@@ -199,6 +199,21 @@ def test_an_early_comment_may_arrive_before_its_thread(harness):
     assert rows(target.read(), "comment_id", "delay_seconds") == [("a", 0.0), ("b", 3600.0), ("waits", 6.0)]
 
 
+def test_a_stream_is_known_by_its_checkpoint_and_not_by_the_path_to_it(harness, lexicon, tmp_path):
+    target = harness.table(schemas.LIVE_SCORES)
+    messages = harness.deliver(schemas.MESSAGES, [message("A", "good")])
+
+    def drain(checkpoint):
+        jobs.track_scores(messages, lexicon, target, StreamRun(checkpoint)).awaitTermination()
+
+    with stopped_after(1, leaving_files=False):
+        drain(f"{tmp_path}/first")
+    drain(f"file://{tmp_path}/first")
+    assert rows(target.read(), "messages") == [(1,)]
+    drain(f"{tmp_path}/second")
+    assert rows(target.read(), "messages") == [(2,)]
+
+
 def test_a_stream_goes_on_although_no_job_matches(spark, harness):
     target, nobody = harness.table(schemas.QUOTA_PROGRESS), frame(spark, schemas.JOBS, [])
     for _ in range(2):

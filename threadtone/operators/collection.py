@@ -10,7 +10,7 @@ from threadtone.operators.comments import as_messages, current_comments, is_coll
 from threadtone.operators.jobs import quota
 from threadtone.operators.ordering import running_totals
 from threadtone.operators.search import SEARCH_KEY, SearchSettings, find_matches, page_matches, with_search_key
-from threadtone.operators.skew import splittable
+from threadtone.operators.skew import repeat_rows, splittable
 from threadtone.scratch import materialize
 
 # If jobs match no more than this share of the threads, their comments are picked out before any shuffle.
@@ -41,9 +41,7 @@ def collect(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: S
     comments = current_comments(fetches, is_collectable())
     reach = _pages_within_quota(jobs, _page_sizes(listed, comments))
 
-    pages_taken = reach.where("pages > 0").selectExpr(
-        "guid AS job_guid", *SEARCH_KEY, "explode(sequence(0, pages - 1)) AS page"
-    )
+    pages_taken = repeat_rows(reach.selectExpr("guid AS job_guid", *SEARCH_KEY, "pages"), "pages", "page")
     threads_taken = pages_taken.join(listed, [*SEARCH_KEY, "page"]).select("job_guid", "thread_id")
     return Collection(
         progress=reach.select("guid", "quota", "threads", "messages", "matched"),

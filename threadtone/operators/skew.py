@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_PER_CHUNK = 100
-
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     """Put this between a grouping and a join on the same ``keys``, in either order, if a key may be hot.
@@ -19,10 +17,10 @@ def splittable(rows: DataFrame, *keys: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, numbering the repeats from 0.
 
-    Rows are first cut into chunks of repeats and spread over the cluster, so that a row with very
-    many copies is expanded by many tasks.
+    A row is first cut into about the square root of that many chunks, which are spread over the
+    cluster. Even billions of copies are thus expanded by many tasks, from short arrays.
     """
-    last = F.col(copies) - 1
-    chunks = rows.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK))))
-    numbers = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), last))
+    size, last = F.ceil(F.sqrt(copies)), F.col(copies) - 1
+    chunks = rows.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, size)))
+    numbers = F.sequence("_first", F.least(F.col("_first") + size - 1, last))
     return chunks.hint("rebalance").withColumn(number, F.explode(numbers)).drop("_first", copies)

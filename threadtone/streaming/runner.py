@@ -1,6 +1,5 @@
 """Running a stream so that each of its batches changes a table exactly once."""
 
-import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ class StreamRun:
     """Where a stream keeps its progress, and how it runs.
 
     With an ``interval`` such as "1 minute" it runs until stopped; without one it handles the input
-    that is there and ends. To start a stream afresh, give it a new checkpoint folder.
+    that is there and ends.
 
     By default a stream remembers what it has seen for ever, which keeps it exact. A ``memory`` such
     as "30 days" bounds its state: rows that arrive further apart are no longer recognised as
@@ -51,9 +50,10 @@ class StreamRun:
         A stream's state moves on only if its batch is computed in full, which no sink promises, so
         the batch is computed and kept first. Only a stream without state may turn ``keep`` off.
         """
-        stream_id = hashlib.sha256(self.checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
+            # Spark keeps this id in the checkpoint, so it outlasts restarts and a move of the folder.
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             tag = f"{stream_id}-{batch_id}"
             with cached(batch) if keep else nullcontext():
                 if not target.has(tag):
