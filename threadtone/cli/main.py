@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 import threadtone
 from threadtone.cli.commands import COMMANDS, Command
 from threadtone.cli.options import Context, UsageError
+from threadtone.operators.collection import Collection
 from threadtone.plans.modelling import Assessment
 from threadtone.session import build_session
 from threadtone.sources.locations import FORMS
@@ -36,10 +37,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     match outcome:
         case StreamingQuery():
             outcome.awaitTermination()
-        case DataFrame():
-            _present(outcome, given, context)
-        case Assessment():
-            _present(outcome.predictions, given, context)
+        case (DataFrame() as result) | Assessment(predictions=result) | Collection(progress=result):
+            _present(result, given, context)
         case int():
             return min(outcome, 1)
     return 0
@@ -76,7 +75,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     if signature.return_annotation is StreamingQuery:
         parser.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
         parser.add_argument("--memory", help="forget rows that arrived longer ago than this, such as '30 days'")
-    if signature.return_annotation in (DataFrame, Assessment):
+    if signature.return_annotation in (DataFrame, Assessment, Collection):
         parser.add_argument("--save", metavar="TABLE", help="store the whole result instead of showing its first rows")
     parser.add_argument(
         "--jdbc-options", type=Path, metavar="FILE", help="JSON file of JDBC options, such as the login"

@@ -115,9 +115,9 @@ NUMBERED_LINES = Option(
     "PATH", "JSON Lines files to read", open=lambda context, path: read_numbered_lines(context.spark, path)
 )
 ARRIVING_LINES = Option(
-    "FOLDER", "folder in which JSON Lines files arrive", open=lambda context, path: watch_json_lines(
-        context.spark, path
-    )
+    "FOLDER",
+    "folder in which JSON Lines files arrive",
+    open=lambda context, folder: watch_json_lines(context.spark, folder),
 )
 RUN = Option(
     "FOLDER",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import zero_if_null
 from threadtone.functions.times import from_epoch_seconds
-from threadtone.operators.collection import collect
+from threadtone.operators.collection import Collection, collect
 from threadtone.operators.jobs import COMPLETED, CREATED, FAILED, FETCHING, SCORING, clustered_by_job, without_result
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.operators.scoring import score_jobs
@@ -22,11 +22,11 @@ from threadtone.sources.tables import Table
 
 def collect_messages(
     jobs: DataFrame, threads: DataFrame, comments: DataFrame, search: SearchSettings, target: Table
-) -> DataFrame:
-    """Append every job's collected comments to a message table, and return them with their ``comment_id``."""
-    messages = collect(jobs, threads, comments, search).messages
-    target.append(clustered_by_job(MESSAGES.conform(messages)))
-    return messages
+) -> Collection:
+    """Collect every job's comments, whatever its status, and append them to a message table."""
+    collection = collect(jobs, threads, comments, search)
+    target.append(clustered_by_job(MESSAGES.conform(collection.messages)))
+    return collection
 
 
 def run_jobs(

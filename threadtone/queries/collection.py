@@ -47,7 +47,8 @@ COLLECTION_PROGRESS_SQL = f"""
 def collect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect every job's comments, page by page until its quota is met, and store them as messages."""
     data, target = Dataset(spark, data_dir), new_table(spark, "messages", MESSAGES)
-    return workflow.collect_messages(data["jobs"], data.texts("threads"), data["raw_comments"], SEARCH, target)
+    collection = workflow.collect_messages(data["jobs"], data.texts("threads"), data["raw_comments"], SEARCH, target)
+    return collection.messages
 
 
 COLLECT_MESSAGES_SQL = f"""
