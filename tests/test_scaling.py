@@ -88,6 +88,14 @@ def test_a_hot_group_is_numbered_by_many_tasks(skewed):
     assert largest_task_share(number_rows(skewed, ["key"], ["id"], "number").where("number > 0")) < 0.15
 
 
+def test_numbers_stay_right_when_all_shuffle_output_is_lost(spark, skewed):
+    numbered = number_rows(skewed, ["key"], ["id"], "number").where("key = 'hot'")
+    numbered.collect()
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == [(number * 3, "hot", number + 1) for number in range(ROWS // 3)]
+
+
 def test_many_copies_are_expanded_by_many_tasks(skewed):
     assert largest_task_share(repeat_rows(skewed.groupBy("key").count(), "count", "copy")) < 0.15
 

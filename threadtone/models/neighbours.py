@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.models.features import MAX_FEATURES, term_extractor
-from threadtone.scratch import materialize_measured
+from threadtone.scratch import materialize, materialize_measured
 
 _NEIGHBOURS_SCHEMA = "word string, rank int, neighbour string, similarity double"
 
@@ -24,7 +24,7 @@ _CELLS_PER_BLOCK = 4_000_000
 
 
 def word_vectors(texts: DataFrame, size: int = 48, min_uses: int = 10, seed: int = 0) -> DataFrame:
-    """A skip-gram ``vector`` for each ``word`` that ``text`` uses often enough to place it.
+    """A skip-gram ``vector`` for each ``word`` that has enough ``uses`` in ``text`` to place it.
 
     The floor rises with the corpus to one in ``MAX_FEATURES`` of all uses, which bounds the model's size.
     """
@@ -32,8 +32,10 @@ def word_vectors(texts: DataFrame, size: int = 48, min_uses: int = 10, seed: int
     terms = term_extractor(pairs=False).transform(texts.dropna(subset="text")).select("terms")
     sentences, measured = materialize_measured(terms, "sentences", uses=F.sum(F.size("terms")))
     floor = max(min_uses, math.ceil((measured["uses"] or 0) / MAX_FEATURES))
-    if sentences.select(F.explode("terms")).groupBy("col").count().where(F.col("count") >= floor).limit(2).count() < 2:
-        return spark.createDataFrame([], "word string, vector array<float>")
+    counts = sentences.select(F.explode("terms").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    vocabulary = materialize(counts.where(F.col("uses") >= floor), "vocabulary")
+    if vocabulary.count() < 2:
+        return spark.createDataFrame([], "word string, uses bigint, vector array<float>")
     learner = Word2Vec(
         inputCol="terms",
         vectorSize=size,
@@ -43,7 +45,8 @@ def word_vectors(texts: DataFrame, size: int = 48, min_uses: int = 10, seed: int
         numPartitions=spark.sparkContext.defaultParallelism,
         seed=seed,
     )
-    return learner.fit(sentences).getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
+    vectors = learner.fit(sentences).getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
+    return materialize(vocabulary.join(vectors, "word"), "vectors")
 
 
 def nearest_words(vectors: DataFrame, limit: int = 10) -> DataFrame:
@@ -59,16 +62,19 @@ def nearest_words(vectors: DataFrame, limit: int = 10) -> DataFrame:
         raise ValueError(f"More than {MAX_FEATURES} word vectors are too many to broadcast.")
     if count < 2:
         return spark.createDataFrame([], _NEIGHBOURS_SCHEMA)
-    centred = np.stack(model["vector"]) - np.stack(model["vector"]).mean(axis=0)
+    stacked = np.stack(model["vector"])
+    centred = stacked - stacked.mean(axis=0)
     lengths = np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), np.finfo(np.float32).tiny)
     shared = spark.sparkContext.broadcast((model["word"].to_numpy(), centred / lengths))
     kept, block_size = min(limit, count - 1), max(1, _CELLS_PER_BLOCK // count)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, matrix = shared.value
+        index = pd.Index(words)
         for batch in batches:
-            for start in range(0, len(batch), block_size):
-                block = batch["id"].to_numpy()[start : start + block_size]
+            places = index.get_indexer(batch["word"])
+            for start in range(0, len(places), block_size):
+                block = places[start : start + block_size]
                 cosines = matrix[block] @ matrix.T
                 cosines[np.arange(len(block)), block] = -np.inf
                 best = np.argpartition(-cosines, kept - 1)[:, :kept]
@@ -82,4 +88,5 @@ def nearest_words(vectors: DataFrame, limit: int = 10) -> DataFrame:
                     }
                 )
 
-    return spark.range(count).mapInPandas(search, _NEIGHBOURS_SCHEMA)
+    shares = vectors.select("word").repartition(spark.sparkContext.defaultParallelism)
+    return shares.mapInPandas(search, _NEIGHBOURS_SCHEMA)
