@@ -94,6 +94,20 @@ def test_a_stopped_or_failed_change_leaves_the_earlier_rows(spark, versioned):
     assert rows(versioned.read()) == SECOND
 
 
+def test_a_change_is_refused_if_another_was_made_while_it_was_written(spark, versioned):
+    write = VersionedTable._write
+
+    def write_beside_a_rival(*arguments):
+        write(*arguments)
+        with mock.patch.object(VersionedTable, "_write", write):
+            versioned.append(frame(spark, LEXICON, SECOND))
+
+    with mock.patch.object(VersionedTable, "_write", write_beside_a_rival):
+        with pytest.raises(RuntimeError, match="Another job"):
+            versioned.append(frame(spark, LEXICON, FIRST))
+    assert rows(versioned.read()) == SECOND
+
+
 def test_a_table_without_a_key_refuses_changes_by_key(spark, tmp_path):
     with pytest.raises(ValueError, match="no key"):
         VersionedTable(spark, str(tmp_path), JOB_RESULTS).upsert(frame(spark, JOB_RESULTS, [("A", 1)]))

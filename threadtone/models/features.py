@@ -1,16 +1,14 @@
 """Text features shared by the models."""
 
-import math
-
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, SQLTransformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadtone.functions.text import TERM_PATTERN
+from threadtone.operators.words import explode_values
 
 MAX_FEATURES = 1 << 20
 
-_MIN_DOCUMENT_SHARE = 1e-5
-
 # Without its apostrophe, "wasn't" stays one term.
 _TERMS = f"""regexp_extract_all(lower(regexp_replace(text, "['’]", '')), r'{TERM_PATTERN}', 0)"""
 _PAIRS = "transform(slice(_words, 2, size(_words)), (word, index) -> concat(_words[index], ' ', word))"
@@ -30,11 +28,15 @@ def term_extractor(pairs: bool) -> SQLTransformer:
 def fit_term_counter(documents: DataFrame, min_documents: int, binary: bool = False) -> CountVectorizerModel:
     """A stage that turns ``terms`` into a vector of ``counts`` of those that are common in ``documents``.
 
-    A term must be in ``min_documents`` and in a fixed share of them all, so the vocabulary stops
-    growing with the corpus.
+    A term must be in ``min_documents``. The floor rises with the corpus to over one in
+    ``MAX_FEATURES`` of all uses, which fewer than that many terms can reach, and so bounds the model.
     """
-    floor = max(min_documents, math.ceil(documents.count() * _MIN_DOCUMENT_SHARE))
-    learner = CountVectorizer(inputCol="terms", outputCol="counts", minDF=floor, vocabSize=MAX_FEATURES, binary=binary)
-    counter = learner.fit(documents)
-    # Learners refuse vectors without entries, so a tiny corpus gets one term that never occurs.
-    return counter if counter.vocabulary else CountVectorizerModel.from_vocabulary([""], "terms", "counts")
+    uses = explode_values(documents.select(F.array_distinct("terms").alias("terms")), "terms", "term")
+    counts = uses.groupBy("term").agg(F.count("*").alias("documents"))
+    share_floor = counts.agg(F.sum("documents") / MAX_FEATURES).scalar()
+    common = counts.where((F.col("documents") >= min_documents) & (F.col("documents") > share_floor))
+    # Learners refuse vectors without entries, so there is always one term that never occurs.
+    vocabulary = common.select("term").union(documents.sparkSession.range(1, numPartitions=1).select(F.lit("")))
+    # The estimator is shown just the vocabulary, since it counts far more slowly than an aggregation does.
+    estimator = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_FEATURES, binary=binary)
+    return estimator.fit(vocabulary.select(F.array("term").alias("terms")))

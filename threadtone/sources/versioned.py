@@ -107,6 +107,8 @@ class VersionedTable:
         self._write(self.layout.conform(rows), change.rows_folder, version)
         if keys is not None:
             self._write(keys, change.keys_folder, version)
+        if self._history() != history:
+            raise RuntimeError(f"Another job changed the table at {self.path} meanwhile; this change was not made.")
         filesystem.make_empty_file(self.spark.sparkContext, f"{self.path}/_changes/{'.'.join(change)}")
 
         if sum(bool(live.keys_folder) for live in _since_snapshot([*history, change])) >= self.rewrite_after:
