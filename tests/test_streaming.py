@@ -214,6 +214,22 @@ def test_a_stream_is_known_by_its_checkpoint_and_not_by_the_path_to_it(harness,
     assert rows(target.read(), "messages") == [(2,)]
 
 
+def test_with_an_interval_a_stream_keeps_running(harness):
+    target = harness.table(schemas.LEXICON)
+    texts = harness.deliver(schemas.LABELLED_TEXTS, [("film", 1)])
+    query = training.count_words(texts, target, StreamRun(harness.run.checkpoint, interval="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        assert rows(target.read()) == [("film", 1, 0)]
+        harness.deliver(schemas.LABELLED_TEXTS, [("film", 0)])
+        # The first wait may end on a listing that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows(target.read()) == [("film", 1, 1)]
+    finally:
+        query.stop()
+
+
 def test_a_stream_goes_on_although_no_job_matches(spark, harness):
     target, nobody = harness.table(schemas.QUOTA_PROGRESS), frame(spark, schemas.JOBS, [])
     for _ in range(2):
