@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.scratch import materialize_measured
+from threadtone.session import broadcast_bytes
+
+_BROADCAST_ROW_BYTES = 64
+
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     """Put this between a grouping and a join on the same ``keys``, in either order, if a key may be hot.
@@ -14,6 +19,30 @@ def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a ``key`` may be hot, to a ``table`` that has each key once.
+
+    The table is stored and measured, and broadcast if it fits the budget. Otherwise the rows are
+    salted by their column ``spread_by``, and each entry is repeated for just the salts that ask for it.
+    """
+    spark = rows.sparkSession
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _BROADCAST_ROW_BYTES
+    table, measured = materialize_measured(table, "lookup", size=F.sum(row_bytes))
+    if (measured["size"] or 0) <= broadcast_bytes(spark):
+        return rows.join(F.broadcast(table), key, how)
+    salt, salts = unused_name(rows, "salt"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    return salted.join(salted.select(key, salt).distinct().join(table, key), [key, salt], how).drop(salt)
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that is none of the columns of ``rows``."""
+    name, taken = f"_{stem}", {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, numbering the repeats from 0.
 
