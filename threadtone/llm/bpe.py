@@ -113,7 +113,7 @@ class _Encoder:
         spellings = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)"
         self._split_special = re.compile(f"({spellings})").split
         self._split_ordinary = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._memo = WordMemo(self._encode_words, pa.large_binary())
+        self._memo = WordMemo(self._encode_words, pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(self._memo.joined(texts))

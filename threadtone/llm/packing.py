@@ -126,4 +126,4 @@ def _word_encoder(definition: str) -> WordMemo:
             ids = tokenizer.encode(word, add_special_tokens=False).ids
             yield pack(f"<{len(ids)}I", *ids)
 
-    return WordMemo(encode, pa.large_binary())
+    return WordMemo(encode, pa.binary())

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from threadtone.llm.batches import binaries, flat_bytes, slices, surround
 
@@ -13,7 +14,8 @@ _SPACE = ord(" ")
 _BLANKS = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}", "▁"]
 _MAY_END_BLANK = np.isin(np.arange(256), [blank.encode()[-1] for blank in _BLANKS])
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
+_MEMO_PARTS = 256
 _COMPUTED_AT_ONCE = 32 << 10
 
 
@@ -40,30 +42,41 @@ def split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordMemo:
-    """Applies ``compute`` to the words of texts, each with its leading space, remembering up to 48 MB of results."""
+    """Applies ``compute`` to the words of texts, each with its leading space, remembering up to 32 MB of results."""
 
-    # Every call hashes the remembered words again, so it should be given this many bytes of text.
-    SLICE_SIZE = 8 << 20
+    # Every call scans the remembered words, so it should be given about this many bytes of text.
+    SLICE_SIZE = 3 << 20
 
     def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType):
-        self._compute = compute
-        self._words, self._results = pa.array([], pa.large_string()), pa.array([], result_type)
+        self._compute, self._result_type = compute, result_type
+        self._known = pa.schema({"word": pa.string(), "result": result_type}).empty_table()
 
     def per_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every word in order, and their bounds per text."""
-        # Frequent words were met first, so it is the later half that goes.
-        while self._words.nbytes + self._results.nbytes > _MEMO_BYTES:
-            self._words, self._results = (kept[: len(kept) // 2] for kept in (self._words, self._results))
         words, bounds = split_before_spaces(texts)
-        known, encoded = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_parts = slices(encoded.dictionary[known:], _COMPUTED_AT_ONCE)
-        new_words = (part.to_numpy(zero_copy_only=False).tolist() for part in new_parts)
-        new_results = (pa.array(list(self._compute(part)), self._results.type) for part in new_words)
-        self._words, self._results = encoded.dictionary, pa.concat_arrays([self._results, *new_results])
-        return self._results.take(encoded.indices[known:]), bounds
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.cast(pa.string())
+        # The remembered words are looked up among these few, which needs a far smaller hash table than the reverse.
+        places = pc.index_in(self._known["word"], distinct)
+        old = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(old, minlength=len(distinct)) == 0)
+        remembered = self._known["result"].filter(places.is_valid())
+        results = pa.concat_arrays([*remembered.chunks, self._learn(distinct.take(new))])
+        return results.take(np.argsort(np.concatenate([old, new]))).take(encoded.indices), bounds
 
     def joined(self, texts: pa.Array) -> pa.Array:
         """For results that are bytes: those of each text's words, concatenated."""
         results, bounds = self.per_word(texts)
         data, offsets = flat_bytes(results)
         return binaries(data, offsets[bounds])
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        parts = (part.to_numpy(zero_copy_only=False).tolist() for part in slices(words, _COMPUTED_AT_ONCE))
+        computed = [pa.array(list(self._compute(part)), self._result_type) for part in parts]
+        results = pa.chunked_array(computed, self._result_type).combine_chunks()
+        lessons = [*self._known.to_batches(), pa.record_batch([words, results], self._known.schema)]
+        # Frequent words were met first, so it is the later half that goes.
+        while sum(lesson.nbytes for lesson in lessons) > _MEMO_BYTES or len(lessons) > _MEMO_PARTS:
+            lessons = lessons[: len(lessons) // 2]
+        self._known = pa.Table.from_batches(lessons, self._known.schema)
+        return results
