@@ -31,6 +31,9 @@ DAMAGED_LINES = [
     '{"overall": 5, "reviewText": "cut',
     '{"overall": 5, "reviewText": "good"} trailing',
     '{"overall": 5, "reviewText": "good"}{"overall": 1}',
+    '{"overall": 5, "reviewText": "good"},"k":1',
+    '{"overall": 1, "reviewText": "bad"},"record":{"overall": 5, "reviewText": "good"}',
+    '{}},"sealed":{"k":{"overall": 5, "reviewText": "good"}',
     '{"overall": "5", "reviewText": "good"}',
     '{"overall": true, "reviewText": "good"}',
     '{"overall": 5, "reviewText": 5}',
@@ -108,7 +111,7 @@ class _Maker(random.Random):
             (
                 number,
                 guid,
-                self.instant(),
+                self.instant() + timedelta(days=270 if number % 3 else 0),
                 self.choice([None, self.instant()]),
                 STATUSES[number % 4],
                 self.choice(COMMUNITIES[:-1]),
@@ -202,7 +205,7 @@ class _Maker(random.Random):
     def csv_lines(self):
         def records():
             made = [",".join(self.choices(CSV_FIELDS, k=self.choice([1, 6, 7, 9, 9, 11]))) for _ in range(30)]
-            return self.with_repeats([*made, "", "  ", "\t", CSV_HEADER])
+            return self.with_repeats([*made, "", "  ", "\t", CSV_HEADER, '"one\rtwo",a\rb,c\r', "\r"])
 
         lines = [(name, line) for name in ("one.csv", "two.csv") for line in [CSV_HEADER, *records()]]
         return [(number * 3, *line) for number, line in enumerate([*lines, ("bare.csv", CSV_HEADER)])]

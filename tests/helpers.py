@@ -10,6 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -119,18 +120,18 @@ def stopped_after(commits, *, leaving_files=True):
 
     With ``leaving_files`` it stops just before the next change would count, its files being written.
     """
-    make_marker, made = filesystem.make_empty_file, 0
+    claim, made = filesystem.claim, 0
 
-    def make_marker_or_stop(context, location):
+    def claim_or_stop(*arguments):
         nonlocal made
         if made < commits:
-            make_marker(context, location)
+            claimed = claim(*arguments)
             made += 1
             if made < commits or leaving_files:
-                return
+                return claimed
         raise Stopped("stopped by the test")
 
-    with mock.patch.object(filesystem, "make_empty_file", make_marker_or_stop):
+    with mock.patch.object(filesystem, "claim", claim_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 
@@ -139,3 +140,16 @@ def final_plan(result):
     """The physical plan that a DataFrame ends up running."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_writes():
+    """Gather the optimized plan of everything that the enclosed job writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans

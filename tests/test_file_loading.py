@@ -3,13 +3,14 @@
 import gzip
 import json
 import math
+import random
 
 import pytest
 
 from tests.awkward_data import DAMAGED_LINES
 from tests.helpers import assert_same_rows, frame, rows, session_settings, stopped_after
 from threadtone import schemas
-from threadtone.operators.reviews import line_errors, parse_review_lines
+from threadtone.operators.reviews import is_malformed, line_errors, parse_review_lines
 from threadtone.plans import ingestion, review_loading
 from threadtone.sources import files
 from threadtone.sources.tables import ParquetFiles
@@ -44,6 +45,59 @@ def test_only_strict_json_is_sound(spark):
     assert set(rows(parsed, "overall", "review_text", "fault")) == {(None, None, "malformed")}
 
 
+def test_mutated_lines_are_judged_as_a_strict_parser_judges_them(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def strictly(line):
+        try:
+            record = json.loads(line, parse_int=float, parse_constant=refuse)
+        except ValueError:
+            return None, None, True
+        match isinstance(record, dict) and (record.get("overall"), record.get("reviewText")):
+            case (float() | None) as stars, (str() | None) as text:
+                return stars, text, False
+        return None, None, True
+
+    def mutated(line):
+        for _ in range(chance.randint(1, 3)):
+            place = chance.choice([0, len(line), chance.randrange(len(line) + 1), chance.randrange(len(line) + 1)])
+            line = line[:place] + chance.choice(pieces) + line[place + chance.choice([0, 0, 1, 3]) :]
+        return line
+
+    chance = random.Random(0)
+    originals = [review(5, 'a "b"'), '{"x":[1,{"overall":2}],"overall":1.5e0,"reviewText":null}', "{}"]
+    pieces = [*"{}[]\",:\\ \t\r01.-e/'", "", "null", "NaN", ',"k":1', ',"k":null', '},"k":{', "/**/"]
+    lines = sorted({mutated(chance.choice(originals)) for _ in range(20_000)})
+    parsed = parse_review_lines(frame(spark, "line string", zip(lines))).withColumn("fault", is_malformed())
+    assert rows(parsed) == [(line, *strictly(line)) for line in lines]
+
+
+def test_files_of_one_name_in_different_folders_are_kept_apart(spark, folder, table):
+    for day, line in [(1, review(5, "sound")), (2, "{broken")]:
+        (folder / f"day={day}").mkdir()
+        (folder / f"day={day}" / "part-0.jsonl").write_text(line)
+    target, failures = table("reviews", schemas.LOADED_REVIEWS), table("failures", schemas.FAILED_FILES)
+    review_loading.load_reviews(spark, str(folder), target, failures)
+    assert rows(target.read()) == [(5.0, "sound", "day=1/part-0.jsonl")]
+    assert rows(failures.read(), "file_name") == [("day=2/part-0.jsonl",)]
+    assert rows(files.read_lines(spark, f"file://{folder}/*=1/part*"), "file_name") == [("day=1/part-0.jsonl",)]
+    assert rows(files.read_lines(spark, f"{folder}/day=1/part-0.jsonl"), "file_name") == [("part-0.jsonl",)]
+
+
+def test_a_carriage_return_does_not_end_a_json_line(spark, folder):
+    (folder / "a.jsonl").write_bytes(b'{"overall":\r5, "reviewText": "ok"}\r\n{broken\n')
+    assert rows(line_errors(files.read_numbered_lines(spark, str(folder)))) == [("a.jsonl", 2, "malformed")]
+
+
+def test_a_carriage_return_ends_a_csv_record_only_before_a_line_feed(spark, folder):
+    (folder / "crlf.csv").write_bytes(b'name,note\r\n1,"one\rtwo"\r\n\r\n2,plain\r\n3\r\n \r\n4,\r\n')
+    (folder / "lf.csv").write_bytes(b'name,note\n5,"end\r"\n')
+    imported = files.read_csv(spark, str(folder))
+    assert imported.columns == ["name", "note"]
+    assert rows(imported) == [(" ", None), ("1", "one\rtwo"), ("2", "plain"), ("3", None), ("4", None), ("5", "end\r")]
+
+
 def test_a_file_with_a_malformed_line_is_refused_and_reported(spark, folder, table):
     kept = [(None, "unrated"), (1.0, ""), (5.0, "x" * 8000)]
     (folder / "sound 1+1.jsonl").write_text("\r\n".join([*(review(*row) for row in kept), review(5, "x" * 8001), "{}"]))

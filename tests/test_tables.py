@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, rows, stopped_after
 from threadtone.schemas import JOB_RESULTS, LEXICON
 from threadtone.scratch import materialize, scratch_path
+from threadtone.sources import filesystem
 from threadtone.sources.jdbc import Database, JdbcTable, embedded_database
 from threadtone.sources.locations import open_table
 from threadtone.sources.tables import CatalogTable, ParquetFiles
@@ -108,6 +109,22 @@ def test_a_change_is_refused_if_another_was_made_while_it_was_written(spark, ver
     assert rows(versioned.read()) == SECOND
 
 
+@pytest.mark.parametrize("attempts", [("a", "b"), ("b", "a")])
+def test_of_two_changes_that_reach_their_commit_together_only_one_counts(spark, versioned, attempts):
+    claim = filesystem.claim
+
+    def claim_just_after_a_rival(*arguments):
+        with mock.patch.object(filesystem, "claim", claim):
+            versioned.upsert(frame(spark, LEXICON, [("word", 2, 2)]))
+        return claim(*arguments)
+
+    names = mock.Mock(uuid4=mock.Mock(side_effect=[mock.Mock(hex=name) for name in attempts]))
+    with mock.patch.object(filesystem, "claim", claim_just_after_a_rival):
+        with mock.patch("threadtone.sources.versioned.uuid", names), pytest.raises(RuntimeError, match="Another job"):
+            versioned.upsert(frame(spark, LEXICON, [("word", 1, 1)]))
+    assert rows(versioned.read()) == [("word", 2, 2)]
+
+
 def test_a_table_without_a_key_refuses_changes_by_key(spark, tmp_path):
     with pytest.raises(ValueError, match="no key"):
         VersionedTable(spark, str(tmp_path), JOB_RESULTS).upsert(frame(spark, JOB_RESULTS, [("A", 1)]))

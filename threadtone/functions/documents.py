@@ -14,16 +14,17 @@ _EXPORT_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampForm
 def parse_object(line: Column, fields: str) -> Column:
     """The line as a struct of the declared ``fields``; null unless it is exactly one such JSON object.
 
-    Spark's parser stops after the first value and ignores whatever follows it. So the line is
-    parsed inside an envelope that ends in the line's own hash, which is reached only if the line
-    holds one value and nothing else.
+    Spark's parser stops after the first value and ignores whatever follows it. So the line is parsed
+    as the first entry of a map whose two keys are made from the line's own hash. The line cannot
+    imitate them, so the map has just those keys only if the line holds one value and nothing else.
     """
-    seal = F.xxhash64(line)
-    envelope = F.concat(F.lit('{"record":'), line, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"record struct<{fields}>, seal bigint, corrupt string", _STRICT_SYNTAX)
+    opening, closing = (F.concat(F.lit(side), F.xxhash64(line).cast("string")) for side in "<>")
+    envelope = F.concat(F.lit('{"sealed":{"'), opening, F.lit('":'), line, F.lit(',"'), closing, F.lit('":null}}'))
+    parsed = F.from_json(envelope, f"sealed map<string, struct<{fields}>>, corrupt string", _STRICT_SYNTAX)
 
     def unwrap(whole: Column) -> Column:
-        return F.when(whole["corrupt"].isNull() & (whole["seal"] == seal), whole["record"])
+        intact = whole["corrupt"].isNull() & (F.map_keys(whole["sealed"]) == F.array(opening, closing))
+        return F.when(intact, F.get(F.map_values(whole["sealed"]), 0))
 
     # Binding the envelope to a lambda variable parses it once rather than once per field.
     return F.transform(F.array(parsed), unwrap)[0]

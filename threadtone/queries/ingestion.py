@@ -94,7 +94,7 @@ def import_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the comma-separated message exports into a new named table of text columns."""
     folder, table = scratch_path(spark, "csv-files"), new_named_table(spark, "imported")
     unpack_csv_files(Dataset(spark, data_dir)["csv_lines"], folder)
-    ingestion.import_csv(spark, folder, table, columns_if_empty=_EXPORT_COLUMNS)
+    ingestion.import_csv(spark, folder, table, columns_if_empty=_EXPORT_COLUMNS, line_break="\n")
     return table.read()
 
 

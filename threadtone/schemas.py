@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,19 @@ class Layout:
         """Keep this layout's columns of ``rows``, in its order and with its types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
 
+    def by_name_or_position(self, rows: DataFrame) -> DataFrame:
+        """Read another system's table: if it lacks any of these names, its first columns stand for them in order."""
+        if self.columns.keys() <= {name.lower() for name in rows.columns}:
+            return self.conform(rows)
+        if len(rows.columns) < len(self.columns):
+            raise ValueError(f"The columns {rows.columns} are too few to stand for {list(self.columns)}.")
+        spare = (f"_{place}" for place in range(len(self.columns), len(rows.columns)))
+        return self.conform(rows.toDF(*self.columns, *spare))
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
+
 
 # Reviews and what is trained from them.
 
@@ -91,6 +104,18 @@ COMMENTS = Layout(
     },
     key=("comment_id",),
 )
+COMMENT_VERSIONS = Layout(
+    {
+        "comment_id": "string",
+        "version": "bigint",
+        "valid_from": "bigint",
+        "valid_to": "bigint",
+        "change": "string",
+        "body": "string",
+        "sentiment": "bigint",
+        "shift": "bigint",
+    }
+)
 
 # Jobs, their messages and their verdicts.
 
@@ -109,7 +134,9 @@ JOBS = Layout(
     },
     key=("id",),
 )
-TRACKED_JOBS = Layout({**JOBS.columns, "last_seq": "bigint"}, JOBS.key)
+UPDATED_JOBS = Layout({**JOBS.columns, "last_seq": "bigint"}, JOBS.key)
+TRACKED_JOBS = Layout({**UPDATED_JOBS.columns, "collection_id": "string", "messages": "bigint"}, JOBS.key)
+JOB_IDS = Layout({"id": "bigint"}, JOBS.key)
 STATUS_UPDATES = Layout({"guid": "string", "status": "string", "seq": "bigint", "updated_at": "timestamp"})
 MESSAGE_CONTENT = {
     **VOTE_COLUMNS,
@@ -120,7 +147,7 @@ MESSAGE_CONTENT = {
 }
 MESSAGES = Layout({"job_guid": "string", **MESSAGE_CONTENT}, key=("job_guid",))
 JOB_RESULTS = Layout({"jobid": "string", "results": "int"})
-SCORED_RESULTS = Layout({**JOB_RESULTS.columns, "score": "bigint"})
+SCORED_RESULTS = Layout({**JOB_RESULTS.columns, "score": "bigint", "collection_id": "string"})
 COMPACT_RESULTS = Layout(
     {"jobid": "string", "runs": "bigint", "positive_runs": "bigint", "conflict": "boolean", "results": "int"}
 )
@@ -130,7 +157,9 @@ CLASSIFIED_MESSAGES = Layout(
 
 # Tables that streams keep current.
 
-LIVE_SCORES = Layout({"jobid": "string", "messages": "bigint", "score": "bigint", "results": "int"}, key=("jobid",))
+LIVE_SCORES = Layout(
+    {"jobid": "string", "messages": "bigint", "score": "decimal(38, 0)", "results": "int"}, key=("jobid",)
+)
 QUOTA_PROGRESS = Layout(
     {"guid": "string", "messages": "bigint", "progress": "string", "quota_met": "boolean"}, key=("guid",)
 )
@@ -157,6 +186,11 @@ EARLY_COMMENTS = Layout(
         "body": "string",
     }
 )
+THREAD_OPENINGS = Layout({"thread_id": "string", "subreddit": "string", "opened_utc": "double"})
+WAITING_COMMENTS = Layout(
+    {name: COMMENTS.columns[name] for name in ("comment_id", "retrieved_utc", "thread_id", "created_utc", "body")},
+    key=("thread_id",),
+)
 BURSTS = Layout(
     {"thread_id": "string", "started": "timestamp", "ended": "timestamp", "comments": "bigint"}, key=("thread_id",)
 )

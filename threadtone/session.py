@@ -17,6 +17,8 @@ _STARTUP_SETTINGS = {
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Text is much work per byte, so even a small file is divided among the cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember a key per comment, which is more than a heap should hold.

@@ -1,8 +1,10 @@
 """Text, JSON Lines and comma-separated files.
 
+A file is known by its path below the folder that is read.
 A large file may come in parts, as a folder named ``file_name=NAME``; readers treat it as one file.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +19,7 @@ from threadtone.sources import filesystem
 JSON_LINE_BREAK = "\n"
 
 # Quotes inside a quoted field are doubled; a backslash is an ordinary character.
-_CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
+_CSV_DIALECT = {"quote": '"', "escape": '"'}
 
 
 def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
@@ -25,17 +27,17 @@ def read_lines(spark: SparkSession, path: str, line_break: str | None = None) ->
 
     Lines end at LF, CR or CRLF unless ``line_break`` names the only ending that counts.
     """
-    return as_named_lines(spark.read.schema(text_schema(spark, path)).text(path, lineSep=line_break))
+    return as_named_lines(spark.read.schema(text_schema(spark, path)).text(path, lineSep=line_break), path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_lines`, with a ``line_id`` that counts each file's lines from 1.
+    """Like :func:`read_lines` for JSON Lines, with a ``line_id`` that counts each file's lines from 1.
 
     Files are scanned in parallel blocks; a line's number is its place in its block plus the lines
     of the blocks before.
     """
     block = ["file_name", "file_path", "file_block_start"]
-    scanned = read_lines(spark, path).select(
+    scanned = read_lines(spark, path, JSON_LINE_BREAK).select(
         "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial")
     )
     lines = materialize(scanned, "lines")
@@ -54,33 +56,46 @@ def text_schema(spark: SparkSession, path: str) -> str:
     return "value string, file_name string" if in_parts else "value string"
 
 
-def as_named_lines(text: DataFrame) -> DataFrame:
-    """The rows of a text scan or text stream as ``file_name`` and ``line``."""
+def as_named_lines(text: DataFrame, path: str) -> DataFrame:
+    """The rows of a text scan or text stream of ``path`` as ``file_name`` and ``line``."""
     if "file_name" in text.columns:
         name = F.coalesce("file_name", F.lit(""))
     else:
-        # Spark reports the name as a URI segment, in which a plus sign stands for itself.
-        name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
+        depth = filesystem.fixed_depth(text.sparkSession.sparkContext, path)
+        relative = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?/([^/]*/){{0,{depth}}}", "")
+        # Spark reports the path as a URI, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def read_json_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Records with a declared layout: missing keys are null, others are ignored, a malformed line fails."""
-    return spark.read.schema(layout.ddl).json(path, mode="FAILFAST")
+    return spark.read.schema(layout.ddl).json(path, mode="FAILFAST", lineSep=JSON_LINE_BREAK)
 
 
-def read_csv(spark: SparkSession, path: str, columns_if_empty: Sequence[str] = ()) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns_if_empty: Sequence[str] = (), line_break: str | None = None
+) -> DataFrame:
     """Untrimmed text columns named by the header; empty and missing fields are null, extra ones dropped.
 
-    A folder without files has no header, and is an error unless ``columns_if_empty`` names the columns.
+    Lines end at LF or CRLF unless ``line_break`` names the only ending that counts. A folder without
+    lines has no header, and is an error unless ``columns_if_empty`` names the columns.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    if columns_if_empty and not lines.inputFiles():
-        return lines.select(*(F.col("value").alias(name) for name in columns_if_empty))
-    records = spark.read.options(**_CSV_DIALECT).csv(path, recursiveFileLookup=True)
-    # Spark's reader skips lines of only white space, although each is a record with one field.
-    padding = lines.where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
-    return records.unionByName(padding.toDF(records.columns[0]), allowMissingColumns=True)
+    ending = {"lineSep": line_break or "\n"}
+    files = {**ending, "header": "true", "recursiveFileLookup": "true"}
+    all_lines = spark.read.options(**files).text(path)
+    if columns_if_empty and all_lines.isEmpty():
+        return all_lines.select(*(F.col("value").alias(name) for name in columns_if_empty))
+    names = [name.removesuffix("\r") for name in spark.read.options(**files, **_CSV_DIALECT).csv(path).columns]
+
+    # With no quote and a separator that never occurs, Spark's reader gives whole lines less each header.
+    below_headers = spark.read.schema("value string").options(**files, quote="", sep=uuid.uuid4().hex).csv(path)
+    # It skips lines of only white space, although each is a record with one field.
+    lines = below_headers.union(all_lines.where(F.col("value").rlike(r"\A[\x00-\x20]+\z")))
+    line = F.col("value") if line_break else F.regexp_replace("value", r"\r\z", "")
+    fields = ", ".join(f"field{place} string" for place in range(len(names)))
+    records = lines.where(line != "").select(F.inline(F.array(F.from_csv(line, fields, {**_CSV_DIALECT, **ending}))))
+    return records.toDF(*names)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

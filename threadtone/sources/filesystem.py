@@ -1,5 +1,9 @@
 """The few file system calls that the DataFrame API lacks, for any store that Spark can reach."""
 
+from contextlib import closing
+from itertools import takewhile
+
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 
 
@@ -14,13 +18,11 @@ def child_names(context: SparkContext, folder: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{store.makeQualified(path).toString()}/")[1:]
 
 
-def size_up_to(context: SparkContext, location: str, limit: int) -> int:
-    """The bytes in a file or below a folder; counting stops once they reach ``limit``."""
+def fixed_depth(context: SparkContext, location: str) -> int:
+    """How many names lead from the root to a location, or to the first wildcard in it."""
     store, path = _resolve(context, location)
-    files, size = store.listFiles(path, True), 0
-    while size < limit and files.hasNext():
-        size += files.next().getLen()
-    return size
+    names = store.makeQualified(path).toUri().getPath().split("/")
+    return sum(map(bool, takewhile(set("*?[{").isdisjoint, names)))
 
 
 def make_empty_file(context: SparkContext, location: str) -> None:
@@ -29,6 +31,25 @@ def make_empty_file(context: SparkContext, location: str) -> None:
     store.create(path, False).close()
 
 
+def claim(context: SparkContext, location: str, owner: str) -> bool:
+    """Create a file that names its owner, unless somebody else has; the file system decides who was first."""
+    store, path = _resolve(context, location)
+    try:
+        with closing(store.create(path, False)) as stream:
+            stream.write(owner.encode())
+    except Py4JJavaError:
+        if not store.exists(path):
+            raise
+        return claimant(context, location) == owner
+    return True
+
+
+def claimant(context: SparkContext, location: str) -> str:
+    store, path = _resolve(context, location)
+    with closing(store.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_temporary_folder(context: SparkContext, location: str) -> None:
     """Create a new folder that is removed when the application exits."""
     store, path = _resolve(context, location)

@@ -1,13 +1,15 @@
 """A Parquet table whose changes happen entirely or not at all.
 
 Plain Parquet has no updates, and overwriting a folder loses the table if the job stops half-way.
-Here every change is written to a new sub-folder and counts only once an empty marker file names
-it. Nothing is overwritten or deleted, so a DataFrame read earlier stays valid. One job may write
-to a table at a time.
+Here every change is written to a new sub-folder and described by the name of an empty marker file.
+It counts only once it has claimed its version, by creating the file of that number. Of two jobs that
+write at once, only one can do that, and the other fails. Nothing is overwritten or deleted, so a
+DataFrame read earlier stays valid.
 """
 
 import uuid
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -55,8 +57,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         changes = _since_snapshot(self._history())
         if not changes:
-            nothing = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.layout.columns.items())
-            return self.spark.range(0).selectExpr(*nothing).limit(0)
+            return self.layout.empty(self.spark)
         rows = self._scan([change.rows_folder for change in changes]).alias("stored")
         if keys_folders := [change.keys_folder for change in changes[1:] if change.keys_folder]:
             same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self._require_key())
@@ -83,7 +84,7 @@ class VersionedTable:
         self._commit(_SNAPSHOT, rows, tag)
 
     def truncate(self) -> None:
-        self.replace(self.read().limit(0))
+        self.replace(self.layout.empty(self.spark))
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows`` in place of all stored rows that share a key with one of them."""
@@ -95,21 +96,21 @@ class VersionedTable:
         self._commit(_EXCHANGE, rows, tag, keys.select(*self._require_key()))
 
     def delete(self, keys: DataFrame) -> None:
-        self.exchange(keys, self.read().limit(0))
+        self.exchange(keys, self.layout.empty(self.spark))
 
     def _commit(self, kind: str, rows: DataFrame, tag: str, keys: DataFrame | None = None) -> None:
-        if tag and self.has(tag):
-            return
         history = self._history()
+        if tag and any(change.tag == _escape(tag) for change in history):
+            return
         version = int(history[-1].version) + 1 if history else 1
         change = _Change(f"{version:010d}", uuid.uuid4().hex[:12], _escape(tag), kind)
 
         self._write(self.layout.conform(rows), change.rows_folder, version)
         if keys is not None:
             self._write(keys, change.keys_folder, version)
-        if self._history() != history:
-            raise RuntimeError(f"Another job changed the table at {self.path} meanwhile; this change was not made.")
         filesystem.make_empty_file(self.spark.sparkContext, f"{self.path}/_changes/{'.'.join(change)}")
+        if not filesystem.claim(self.spark.sparkContext, f"{self.path}/_changes/{change.version}", change.attempt):
+            raise RuntimeError(f"Another job changed the table at {self.path} meanwhile; this change was not made.")
 
         if sum(bool(live.keys_folder) for live in _since_snapshot([*history, change])) >= self.rewrite_after:
             self.replace(self.read())
@@ -120,8 +121,15 @@ class VersionedTable:
         return self.layout.key
 
     def _history(self) -> list[_Change]:
-        names = filesystem.child_names(self.spark.sparkContext, f"{self.path}/_changes")
-        return [_Change(*name.split(".")) for name in sorted(names) if name[0].isdigit()]
+        context, folder = self.spark.sparkContext, f"{self.path}/_changes"
+        names = {name for name in filesystem.child_names(context, folder) if name[0].isdigit()}
+        described = (_Change(*name.split(".")) for name in sorted(names) if "." in name)
+        history = []
+        for version, (change, *rivals) in groupby(described, key=lambda attempt: attempt.version):
+            if version in names:
+                winner = filesystem.claimant(context, f"{folder}/{version}") if rivals else None
+                history.append(next((rival for rival in rivals if rival.attempt == winner), change))
+        return history
 
     def _write(self, rows: DataFrame, folder: str, version: int) -> None:
         rows.selectExpr("*", f"{version}L AS _version").write.parquet(f"{self.path}/{folder}")

@@ -25,7 +25,7 @@ def watch_parquet(
 def watch_json_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The ``file_name`` and each unparsed ``line`` of the JSON Lines files that arrive in a folder."""
     reader = _reader(spark, text_schema(spark, folder), files_per_batch)
-    return as_named_lines(reader.text(folder, lineSep=JSON_LINE_BREAK))
+    return as_named_lines(reader.text(folder, lineSep=JSON_LINE_BREAK), folder)
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
@@ -52,5 +52,5 @@ def _reader(spark: SparkSession, schema: StructType | str, files_per_batch: int)
 
 
 def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
-    files = len(spark.read.format("binaryFile").load(folder).inputFiles())
+    files = spark.read.format("binaryFile").load(folder).count()
     return min(max(math.ceil(files / batches), 1), FILES_PER_BATCH)
