@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, plain_lexicon, plain_words, rows, run_sql, weights_of
+from tests.helpers import CLUSTER_LIKE, frame, plain_lexicon, plain_words, rows, run_sql, session_settings, weights_of
 from threadtone.models import classifier, neighbours, ratings, themes
 from threadtone.models.expansion import ExpansionRules, expand_lexicon
 from threadtone.plans import modelling
@@ -74,6 +75,16 @@ def test_without_common_terms_or_a_second_class_the_prior_decides(spark):
     assert rows(classified, "probability") == [(pytest.approx(4 / 6),)] * 2
 
 
+def test_a_rare_term_keeps_its_effect_as_filler_grows(spark):
+    def odds_of_the_rare_term(filler_texts):
+        filler = spark.range(filler_texts).selectExpr(f"'{' '.join(ascii_lowercase)}' AS text", "int(id % 2) AS label")
+        model = classifier.fit_classifier(filler.union(frame(spark, LABELLED_TEXTS, [("gem", 1)] * 4)), min_documents=3)
+        probability = classifier.classify(model, frame(spark, LABELLED_TEXTS, [("gem", 1)])).first().probability
+        return probability / (1 - probability)
+
+    assert [odds_of_the_rare_term(texts) for texts in (1_000, 120_000)] == pytest.approx([5, 5], rel=0.02)
+
+
 def test_classified_messages_follow_their_clearly_polar_words(spark, sample_dir):
     counts = plain_lexicon(run_sql(sample_dir, "SELECT text, label FROM training_texts")[1])
     votes = {word: np.sign(pos - neg) for word, pos, neg in counts if 20 <= pos + neg <= max(pos, neg) / 0.7}
@@ -134,6 +145,13 @@ def test_themes_separate_subjects_and_leave_out_everyday_words(spark):
     assert report[0] == (None, None, 1, 3, 1, 1 / 3, 1)
 
 
+def test_themes_do_not_depend_on_the_partitioning(spark):
+    texts, settings = made_up_discussions(spark, 40), themes.ThemeSettings(themes=8, iterations=3)
+    first = rows(themes.assign_themes(texts, texts.limit(0), settings))
+    with session_settings(spark, CLUSTER_LIKE):
+        assert rows(themes.assign_themes(texts.repartition(5), texts.limit(0), settings)) == first
+
+
 def test_themes_account_for_every_usable_comment(spark, sample_dir):
     report = models.discover_discussion_themes(spark, sample_dir).collect()
     [totals] = run_sql(sample_dir, f"SELECT sum(comments), sum(sentiment) FROM ({THREAD_SENTIMENT_SQL})")[1]
@@ -149,7 +167,7 @@ def test_words_of_one_subject_are_each_others_neighbours(spark):
     assert all(subject_of[word] == subject_of.get(neighbour) for word, neighbour in pairs)
 
 
-def test_the_neighbour_search_is_exact(spark):
+def test_the_neighbour_search_is_exact_within_a_bucket(spark):
     matrix = np.random.default_rng(0).normal(size=(60, 6))
     vectors = frame(
         spark, "word string, vector array<float>", [(f"{index:02}", row) for index, row in enumerate(matrix.tolist())]
@@ -163,6 +181,17 @@ def test_the_neighbour_search_is_exact(spark):
     assert rows(neighbours.nearest_words(vectors, limit=3), "word", "rank", "neighbour") == expected
 
 
+def test_small_buckets_find_nearly_all_neighbours_even_beside_a_crowd(spark):
+    chance = np.random.default_rng(1)
+    matrix = np.repeat(chance.normal(size=(100, 32)), 6, axis=0) + chance.normal(scale=0.5, size=(600, 32))
+    crowd = np.tile(chance.normal(size=32), (300, 1))
+    named = [(f"{index // 6}-{index % 6}", row) for index, row in enumerate(np.vstack([matrix, crowd]).tolist())]
+    found = neighbours.nearest_words(frame(spark, "word string, vector array<float>", named), 5, bucket_words=50)
+    groups = [[int(word.split("-")[0]) for word in pair] for pair in rows(found, "word", "neighbour")]
+    assert len(groups) == 5 * 900
+    assert np.mean([own == other for own, other in groups if own < 100]) > 0.95
+
+
 def test_every_common_word_of_the_discussions_gets_ten_neighbours(spark, awkward_dir):
     found = Counter(row.word for row in models.learn_word_neighbours(spark, awkward_dir).collect())
     assert found["good"] == 10 and set(found.values()) == {10}

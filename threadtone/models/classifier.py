@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import NEGATIVE, POSITIVE, verdict
-from threadtone.models.features import fit_term_counter, term_extractor
+from threadtone.models.features import fit_term_counter, term_hasher
 from threadtone.operators.lexicon import labelled
 
 
@@ -19,12 +19,12 @@ def examples(training: DataFrame) -> DataFrame:
 def fit_classifier(training: DataFrame, min_documents: int = 10) -> PipelineModel:
     """Naive Bayes over words and word pairs. It needs no iterations: one pass finds the terms, one counts them."""
     texts = examples(training).select("text", "label")
-    extractor = term_extractor(pairs=True)
-    counter = fit_term_counter(extractor.transform(texts), min_documents)
+    hasher = term_hasher(pairs=True)
+    counter = fit_term_counter(hasher.transform(texts), min_documents)
     # One empty text per class smooths the priors, so that a class without examples is still possible.
     smoothing = texts.sparkSession.range(NEGATIVE, POSITIVE + 1, numPartitions=1).selectExpr("''", "int(id)")
-    counted = counter.transform(extractor.transform(texts.union(smoothing)))
-    return PipelineModel([extractor, counter, NaiveBayes(featuresCol="counts").fit(counted)])
+    counted = counter.transform(hasher.transform(texts.union(smoothing)))
+    return PipelineModel([hasher, counter, NaiveBayes(featuresCol="counts").fit(counted)])
 
 
 def classify(model: PipelineModel, texts: DataFrame) -> DataFrame:

@@ -1,42 +1,43 @@
 """Text features shared by the models."""
 
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import TERM_PATTERN
 from threadtone.operators.words import explode_values
 
-MAX_FEATURES = 1 << 20
+# Terms are hashed into this many features, which bounds a model without dropping any term.
+FEATURES = 1 << 20
 
 # Without its apostrophe, "wasn't" stays one term.
 _TERMS = f"""regexp_extract_all(lower(regexp_replace(text, "['’]", '')), r'{TERM_PATTERN}', 0)"""
 _PAIRS = "transform(slice(_words, 2, size(_words)), (word, index) -> concat(_words[index], ' ', word))"
 
 
-def term_extractor(pairs: bool) -> SQLTransformer:
-    """A stage that cuts ``text`` into ``terms``, with ``pairs`` also those of two adjacent words.
+def text_terms() -> Column:
+    """The lower-cased terms of ``text``, in order."""
+    return F.expr(_TERMS)
+
+
+def term_hasher(pairs: bool) -> SQLTransformer:
+    """A stage that turns ``text`` into the hashes of its ``terms``, with ``pairs`` also those of two adjacent words.
 
     It is saved with a model, so that the model can be applied to raw text by plain Spark.
     """
     terms = f"concat(_words, {_PAIRS})" if pairs else "_words"
+    hashes = f"transform({terms}, term -> string(pmod(xxhash64(term), {FEATURES})))"
     return SQLTransformer(
-        statement=f"SELECT * EXCEPT (_words), {terms} AS terms FROM (SELECT *, {_TERMS} AS _words FROM __THIS__)"
+        statement=f"SELECT * EXCEPT (_words), {hashes} AS terms FROM (SELECT *, {_TERMS} AS _words FROM __THIS__)"
     )
 
 
 def fit_term_counter(documents: DataFrame, min_documents: int, binary: bool = False) -> CountVectorizerModel:
-    """A stage that turns ``terms`` into a vector of ``counts`` of those that are common in ``documents``.
-
-    A term must be in ``min_documents``. The floor rises with the corpus to over one in
-    ``MAX_FEATURES`` of all uses, which fewer than that many terms can reach, and so bounds the model.
-    """
+    """A stage that turns hashed ``terms`` into a vector of the ``counts`` of those found in ``min_documents``."""
     uses = explode_values(documents.select(F.array_distinct("terms").alias("terms")), "terms", "term")
-    counts = uses.groupBy("term").agg(F.count("*").alias("documents"))
-    share_floor = counts.agg(F.sum("documents") / MAX_FEATURES).scalar()
-    common = counts.where((F.col("documents") >= min_documents) & (F.col("documents") > share_floor))
+    common = uses.groupBy("term").count().where(F.col("count") >= min_documents)
     # Learners refuse vectors without entries, so there is always one term that never occurs.
     vocabulary = common.select("term").union(documents.sparkSession.range(1, numPartitions=1).select(F.lit("")))
     # The estimator is shown just the vocabulary, since it counts far more slowly than an aggregation does.
-    estimator = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_FEATURES, binary=binary)
+    estimator = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=FEATURES + 1, binary=binary)
     return estimator.fit(vocabulary.select(F.array("term").alias("terms")))

@@ -1,92 +1,95 @@
-"""Words that are used alike: further search terms for a topic, and candidates for the lexicon."""
+"""Words that are used alike: further search terms for a topic, and candidates for the lexicon.
+
+A word's vector says which words stand near it more often than by chance. Vectors, candidates and
+ranks are all tables, so the vocabulary may have any size.
+"""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.models.features import MAX_FEATURES, term_extractor
+from threadtone.models.features import text_terms
+from threadtone.operators.ordering import number_rows, top_rows
+from threadtone.operators.skew import look_up
+from threadtone.operators.words import explode_values
 from threadtone.scratch import materialize, materialize_measured
 
-_NEIGHBOURS_SCHEMA = "word string, rank int, neighbour string, similarity double"
+_CODE_BITS = 62
+_CANDIDATES = "word string, neighbour string, similarity double"
 
-# A small corpus is read several times, until about this many uses of words have been seen.
-_USES_TO_LEARN_FROM = 3_000_000
-_MAX_PASSES = 5
 
-# Similarities that a task holds at a time.
-_CELLS_PER_BLOCK = 4_000_000
+def word_vectors(texts: DataFrame, size: int = 256, min_uses: int = 10, reach: int = 2, seed: int = 0) -> DataFrame:
+    """A unit ``vector`` for each ``word`` that has ``min_uses`` in ``text`` and some telling context.
 
+    Its contexts are the words up to ``reach`` places away. Each weighs in by its positive pointwise
+    mutual information and the root of its count, and is hashed to one of ``size`` slots with a random sign.
+    """
+    sentences = materialize(texts.select(text_terms().alias("terms")), "sentences")
+    vocabulary = explode_values(sentences, "terms", "word").groupBy("word").count().where(F.col("count") >= min_uses)
 
-def word_vectors(texts: DataFrame, size: int = 48, min_uses: int = 10, seed: int = 0) -> DataFrame:
-    """A skip-gram ``vector`` for each ``word`` that has enough ``uses`` in ``text`` to place it.
+    shifted = (F.slice("terms", step + 1, F.size("terms")).alias("second") for step in range(1, reach + 1))
+    nearby = sentences.select(F.inline(F.concat(*(F.arrays_zip(F.col("terms").alias("first"), s) for s in shifted))))
+    both_ways = nearby.dropna().selectExpr("stack(2, first, second, second, first) AS (word, context)")
+    counts = both_ways.groupBy("word", "context").agg(F.count("*").cast("double").alias("together"))
+    pairs, measured = materialize_measured(counts, "contexts", total=F.sum("together"))
+    margins = pairs.groupBy("word").agg(F.sum("together").alias("of_word"))
+    pairs = look_up(pairs, margins.join(vocabulary, "word", "left_semi"), "word", spread_by="context")
+    pairs = look_up(pairs, margins.toDF("context", "of_context"), "context", spread_by="word")
 
-    The floor rises with the corpus to one in ``MAX_FEATURES`` of all uses, which bounds the model's size.
-    """
-    spark = texts.sparkSession
-    terms = term_extractor(pairs=False).transform(texts.dropna(subset="text")).select("terms")
-    sentences, measured = materialize_measured(terms, "sentences", uses=F.sum(F.size("terms")))
-    floor = max(min_uses, math.ceil((measured["uses"] or 0) / MAX_FEATURES))
-    counts = sentences.select(F.explode("terms").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    vocabulary = materialize(counts.where(F.col("uses") >= floor), "vocabulary")
-    if vocabulary.count() < 2:
-        return spark.createDataFrame([], "word string, uses bigint, vector array<float>")
-    learner = Word2Vec(
-        inputCol="terms",
-        vectorSize=size,
-        minCount=floor,
-        maxIter=min(_MAX_PASSES, math.ceil(_USES_TO_LEARN_FROM / measured["uses"])),
-        stepSize=0.05,
-        numPartitions=spark.sparkContext.defaultParallelism,
-        seed=seed,
-    )
-    vectors = learner.fit(sentences).getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
-    return materialize(vocabulary.join(vectors, "word"), "vectors")
-
-
-def nearest_words(vectors: DataFrame, limit: int = 10) -> DataFrame:
+    information = F.log(F.col("together") * (measured["total"] or 0) / F.col("of_word") / F.col("of_context"))
+    hashed = F.xxhash64(F.lit(seed), "context")
+    slots = pairs.where(information > 0).groupBy("word", F.pmod(hashed, F.lit(size)).alias("slot"))
+    # Whole numbers add up alike in any order, so the vectors do not depend on the partitioning.
+    weights = slots.agg(F.sum(F.ceil(1000 * information * F.sqrt("together")) * F.signum(hashed)).alias("weight"))
+    sparse = weights.groupBy("word").agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
+
+    @F.pandas_udf("array<float>")
+    def dense(places: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series([_unit(np.bincount(at, weight, size)) for at, weight in zip(places, values)])
+
+    return materialize(sparse.select("word", dense("entries.slot", "entries.weight").alias("vector")), "vectors")
+
+
+def nearest_words(
+    vectors: DataFrame, limit: int = 10, orderings: int = 16, bucket_words: int = 1024, seed: int = 0
+) -> DataFrame:
     """Each word's ``limit`` nearest others, by the cosine of their vectors around the mean vector.
 
-    The search is exact: the vectors, at most ``MAX_FEATURES`` of them, are broadcast as one matrix,
-    and each task multiplies its share of the words with it.
+    The words are sorted several times by the sides of random planes on which they lie, which brings
+    similar ones together. Each order is cut into equal buckets of at most ``bucket_words``, however
+    crowded a region is, and a word is compared only within its buckets. More ``orderings`` miss fewer.
     """
-    spark = vectors.sparkSession
-    model = vectors.limit(MAX_FEATURES + 1).toArrow().sort_by("word").to_pandas()
-    count = len(model)
-    if count > MAX_FEATURES:
-        raise ValueError(f"More than {MAX_FEATURES} word vectors are too many to broadcast.")
-    if count < 2:
-        return spark.createDataFrame([], _NEIGHBOURS_SCHEMA)
-    stacked = np.stack(model["vector"])
-    centred = stacked - stacked.mean(axis=0)
-    lengths = np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), np.finfo(np.float32).tiny)
-    shared = spark.sparkContext.broadcast((model["word"].to_numpy(), centred / lengths))
-    kept, block_size = min(limit, count - 1), max(1, _CELLS_PER_BLOCK // count)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, matrix = shared.value
-        index = pd.Index(words)
-        for batch in batches:
-            places = index.get_indexer(batch["word"])
-            for start in range(0, len(places), block_size):
-                block = places[start : start + block_size]
-                cosines = matrix[block] @ matrix.T
-                cosines[np.arange(len(block)), block] = -np.inf
-                best = np.argpartition(-cosines, kept - 1)[:, :kept]
-                best = np.take_along_axis(best, np.argsort(-np.take_along_axis(cosines, best, 1)), 1)
-                yield pd.DataFrame(
-                    {
-                        "word": words[block].repeat(kept),
-                        "rank": np.tile(np.arange(1, kept + 1), len(block)),
-                        "neighbour": words[best.ravel()],
-                        "similarity": np.take_along_axis(cosines, best, 1).ravel().clip(-1, 1),
-                    }
-                )
-
-    shares = vectors.select("word").repartition(spark.sparkContext.defaultParallelism)
-    return shares.mapInPandas(search, _NEIGHBOURS_SCHEMA)
+    words = vectors.count()
+    components = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"))
+    centre = np.array([mean for _, mean in sorted(components.collect())], np.float32)
+    planes = np.random.default_rng(seed).normal(size=(orderings, len(centre), _CODE_BITS)).astype(np.float32)
+
+    @F.pandas_udf("array<bigint>")
+    def codes(batch: pd.Series) -> pd.Series:
+        sides = (np.stack(batch) - centre) @ planes > 0
+        return pd.Series(list((sides @ (1 << np.arange(_CODE_BITS))).T))
+
+    def best_within(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("word")
+        names, directions = bucket["word"].to_numpy(), _unit(np.stack(bucket["vector"]).astype(float) - centre)
+        cosines, kept = directions @ directions.T, min(limit, len(names) - 1)
+        np.fill_diagonal(cosines, -np.inf)
+        best = np.argpartition(-cosines, kept)[:, :kept]
+        similarity = np.take_along_axis(cosines, best, 1).ravel().round(9)
+        return pd.DataFrame({"word": names.repeat(kept), "neighbour": names[best.ravel()], "similarity": similarity})
+
+    coded = vectors.select("word", F.posexplode_outer(codes("vector")).alias("ordering", "code"))
+    placed = number_rows(coded, ["ordering"], ["code", "word"], "place")
+    bucket = F.floor((F.col("place") - 1) * math.ceil(words / bucket_words) / max(words, 1))
+    buckets = placed.select("ordering", bucket.alias("bucket"), "word").join(vectors, "word")
+    found = buckets.groupBy("ordering", "bucket").applyInPandas(best_within, _CANDIDATES)
+    candidates = found.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
+    ranked = top_rows(candidates, ["word"], [F.desc("similarity"), "neighbour"], limit)
+    return ranked.select("word", "rank", "neighbour", "similarity")
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), np.finfo(float).tiny)

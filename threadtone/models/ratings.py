@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.models.features import fit_term_counter, term_extractor
+from threadtone.models.features import fit_term_counter, term_hasher
 from threadtone.scratch import materialize
 
 FEWEST_STARS = 1.0
@@ -23,9 +23,9 @@ def fit_rating_model(reviews: DataFrame, min_documents: int = 3, penalty: float
     # A prior of one review's weight: until ratings say otherwise, a text is of middling quality.
     prior = reviews.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit((FEWEST_STARS + MOST_STARS) / 2))
     texts = rated.union(prior)
-    extractor = term_extractor(pairs=False)
-    counter = fit_term_counter(extractor.transform(texts), min_documents, binary=True)
-    featurizer = PipelineModel([extractor, counter, Normalizer(inputCol="counts", outputCol="features")])
+    hasher = term_hasher(pairs=False)
+    counter = fit_term_counter(hasher.transform(texts), min_documents, binary=True)
+    featurizer = PipelineModel([hasher, counter, Normalizer(inputCol="counts", outputCol="features")])
     # The regression reads its input three times.
     vectors = materialize(featurizer.transform(texts).select("features", "overall"), "features")
     # Spark weighs the penalty against the mean error; divided by the rows, it fades as evidence grows.

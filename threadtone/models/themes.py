@@ -1,22 +1,27 @@
 """The themes that people discuss, learned without a requested topic."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import verdict, zero_if_null
-from threadtone.models.features import term_extractor
+from threadtone.models.features import text_terms
 from threadtone.operators.lookup import WordLookup
+from threadtone.operators.ordering import top_rows
 from threadtone.operators.scoring import score_groups
+from threadtone.operators.skew import look_up
 from threadtone.operators.words import explode_values
-from threadtone.scratch import materialize_measured
+from threadtone.scratch import materialize, materialize_measured
 
-_THREADS_PER_CORE_AND_UPDATE = 400
 _LABEL_TERMS = 8
+_SMOOTHING = 0.1
+# A thread is shared among the themes in whole parts, whose sums do not depend on the order of adding.
+_PARTS = 1000
 
 
 @dataclass(frozen=True)
@@ -24,49 +29,45 @@ class ThemeSettings:
     """How themes are learned.
 
     A term takes part if ``min_threads`` threads use it and it is ``min_lift`` times as common in
-    the discussions as in the background texts. At most ``max_terms`` can be common enough.
+    the discussions as in the background texts. Terms are hashed into ``slots``, so the model has
+    ``themes`` times that many numbers whatever the corpus.
     """
 
     themes: int = 20
     min_threads: int = 5
     min_lift: float = 5.0
-    max_terms: int = 1 << 18
-    iterations: int = 15
+    slots: int = 1 << 16
+    iterations: int = 12
     seed: int = 0
 
 
 def assign_themes(texts: DataFrame, background: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
-    """Give each ``thread_id`` of ``texts`` its likeliest ``theme`` and that theme's top ``terms``.
+    """Give each ``thread_id`` of ``texts`` its likeliest ``theme``, and the ``terms`` that most of its threads use.
 
-    Themes come from latent Dirichlet allocation over whole threads. Everyday and opinion words are
-    as common in the ``background`` texts and so left out, which makes themes subjects rather than
-    moods. A thread that has no other words gets no row.
+    The themes are a mixture of multinomials, fitted by expectation maximisation in which every thread
+    takes part in every pass. Everyday and opinion words are as common in the ``background`` texts and
+    so left out, which makes themes subjects rather than moods. A thread that has no other words gets no row.
     """
     per_thread = _term_uses(texts).groupBy("thread_id", "term").agg(F.count("*").alias("uses"))
     counts, measured = materialize_measured(per_thread, "terms", uses=F.sum("uses"))
     distinctive = _distinctive_terms(counts, measured["uses"] or 0, background, settings)
-    bags, measured = materialize_measured(_bags(counts, distinctive), "bags", threads=F.count("*"))
-    if not measured["threads"]:
-        return texts.sparkSession.createDataFrame([], "thread_id string, theme int, terms string")
-
-    counter = CountVectorizer(inputCol="bag", outputCol="features", vocabSize=settings.max_terms).fit(bags)
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    # Inference costs far more than a document's bytes suggest, so all cores get a share.
-    documents = counter.transform(bags.repartition(cores, "thread_id").sortWithinPartitions("thread_id"))
-    model = LDA(
-        k=settings.themes,
-        maxIter=settings.iterations,
-        subsamplingRate=min(1.0, cores * _THREADS_PER_CORE_AND_UPDATE / measured["threads"]),
-        learningOffset=1.0,
-        seed=settings.seed,
-    ).fit(documents)
-
-    vocabulary = counter.vocabulary
-    strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_LABEL_TERMS].T
-    labels = F.lit([" ".join(vocabulary[index] for index in indices) for indices in strongest])
-    mixtures = model.transform(documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-    themed = mixtures.selectExpr("thread_id", "int(array_position(mixture, array_max(mixture)) - 1) AS theme")
-    return themed.withColumn("terms", labels[F.col("theme")])
+    chosen = materialize(look_up(counts, distinctive, "term", spread_by="thread_id"), "chosen-terms")
+    bags, measured = materialize_measured(_bags(chosen, settings.slots), "bags", threads=F.count("*"))
+
+    model = np.random.default_rng(settings.seed).normal(size=(settings.themes, settings.slots)).astype(np.float32)
+    for _ in range(settings.iterations if measured["threads"] else 0):
+        model = _improve(model, bags)
+
+    @F.arrow_udf("int")
+    def likeliest(batch: pa.Array) -> pa.Array:
+        return pa.array(_log_likelihoods(model, batch).argmax(axis=0), pa.int32())
+
+    themed = materialize(bags.select("thread_id", likeliest("bag").alias("theme")), "themes")
+    usage = look_up(chosen, themed, "thread_id", spread_by="term").groupBy("theme", "term").count()
+    labels = top_rows(usage, ["theme"], [F.desc("count"), "term"], _LABEL_TERMS).groupBy("theme").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], " ").alias("terms")
+    )
+    return themed.join(F.broadcast(labels), "theme").select("thread_id", "theme", "terms")
 
 
 def theme_sentiment(themed_threads: DataFrame, comments: DataFrame, weights: WordLookup) -> DataFrame:
@@ -82,21 +83,47 @@ def theme_sentiment(themed_threads: DataFrame, comments: DataFrame, weights: Wor
 
 
 def _term_uses(texts: DataFrame) -> DataFrame:
-    return explode_values(term_extractor(pairs=False).transform(texts), "terms", "term")
+    return explode_values(texts.withColumn("terms", text_terms()), "terms", "term")
 
 
 def _distinctive_terms(counts: DataFrame, all_uses: int, background: DataFrame, settings: ThemeSettings) -> DataFrame:
-    """The terms that take part. Each has at least one in ``max_terms`` of all uses, which bounds their number."""
     terms = counts.groupBy("term").agg(F.count("*").alias("threads"), (F.sum("uses") / all_uses).alias("share"))
-    common = terms.where((F.col("threads") >= settings.min_threads) & (F.col("share") >= 1 / settings.max_terms))
+    common = terms.where(F.col("threads") >= settings.min_threads)
     usual = _term_uses(background).groupBy("term").count()
     expected = F.col("share") * zero_if_null(usual.agg(F.sum("count")).scalar())
     distinctive = common.join(usual, "term", "left").where(expected >= settings.min_lift * zero_if_null("count"))
     return distinctive.select("term")
 
 
-def _bags(counts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each thread's ``bag`` of the chosen terms. Counts are damped by a logarithm, so even a huge thread's is small."""
-    damped = F.array_repeat("term", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
-    chosen = counts.join(F.broadcast(terms), "term")
-    return chosen.groupBy("thread_id").agg(F.flatten(F.collect_list(damped)).alias("bag"))
+def _bags(counts: DataFrame, slots: int) -> DataFrame:
+    """Each thread's ``bag`` of slots. Counts are damped by a logarithm, so even a huge thread's is small."""
+    per_slot = counts.groupBy("thread_id", F.pmod(F.hash("term"), F.lit(slots)).alias("slot"))
+    damped = per_slot.agg(F.array_repeat("slot", F.ceil(F.log2(F.sum("uses") + 1)).cast("int")).alias("repeats"))
+    return damped.groupBy("thread_id").agg(F.sort_array(F.flatten(F.collect_list("repeats"))).alias("bag"))
+
+
+def _log_likelihoods(model: np.ndarray, bags: pa.Array) -> np.ndarray:
+    """One row per theme and one column per bag."""
+    slots, owners = bags.flatten().to_numpy(), pc.list_parent_indices(bags).to_numpy()
+    return np.array([np.bincount(owners, log_probabilities[slots], len(bags)) for log_probabilities in model])
+
+
+def _improve(model: np.ndarray, bags: DataFrame) -> np.ndarray:
+    """Share each thread among the themes as the ``model`` suggests, and estimate its log probabilities anew."""
+
+    def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(model.shape)
+        for batch in batches:
+            scores = _log_likelihoods(model, batch["bag"])
+            odds = np.exp(scores - scores.max(axis=0))
+            slots, owners = batch["bag"].flatten().to_numpy(), pc.list_parent_indices(batch["bag"]).to_numpy()
+            shares = np.rint(_PARTS * odds / odds.sum(axis=0))
+            sums += [np.bincount(slots, share[owners], model.shape[1]) for share in shares]
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "parts": sums.flat[cells]})
+
+    partial = bags.select("bag").mapInArrow(expected_counts, "cell bigint, parts double")
+    totals, counts = partial.groupBy("cell").agg(F.sum("parts")).toArrow(), np.zeros(model.shape)
+    counts.flat[totals[0].to_numpy()] = totals[1].to_numpy() / _PARTS
+    sizes = counts.sum(axis=1, keepdims=True) + _SMOOTHING * counts.any(axis=0).sum()
+    return np.log((counts + _SMOOTHING) / sizes).astype(np.float32)
