@@ -5,15 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import final_plan, session_settings, weights_of
+from tests.helpers import final_plan, recorded_writes, rows, session_settings, weights_of
+from threadtone.analytics.uncertainty import sampled_verdicts
+from threadtone.operators.collection import collect
 from threadtone.operators.comments import current_comments, flatten_trees, is_usable
 from threadtone.operators.jobs import list_jobs, live_messages
 from threadtone.operators.lexicon import train_lexicon
 from threadtone.operators.ordering import number_rows, top_rows
 from threadtone.operators.reviews import clean_reviews, parse_review_lines
 from threadtone.operators.scoring import score_groups, score_jobs
-from threadtone.operators.search import match_titles
-from threadtone.operators.skew import repeat_rows
+from threadtone.operators.search import SearchSettings, match_titles, search_threads
+from threadtone.operators.skew import look_up, repeat_rows, tiled_join
+from threadtone.queries.catalog import QUERIES
+from threadtone.schemas import COMMENTS
 from threadtone.session import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from threadtone.sources.dataset import Dataset
 
@@ -116,3 +120,54 @@ def test_a_hot_job_is_split_in_the_listing_and_in_compaction(data, skewed):
     messages = skewed.selectExpr("key AS job_guid", "md5(string(id)) AS body")
     jobs = data["jobs"].withColumn("guid", F.col("id").cast("string"))
     assert "skew=true" in final_plan(live_messages(messages, jobs, data["status_updates"]))
+
+
+@pytest.fixture
+def crowded(spark):
+    """9,000 rows, a third with one ``key``, under Spark's default thresholds but without broadcasts."""
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, {**settings, BROADCAST_SETTING: "0"}):
+        yield spark.range(9_000, numPartitions=4).selectExpr("string(id)", "if(id % 3 = 0, 'hot', string(id)) AS key")
+
+
+def jobs_on(topics):
+    return topics.selectExpr("id AS guid", "'films' AS subreddit", "key AS topic", "1 AS min_messages")
+
+
+def test_a_search_that_a_third_of_the_jobs_make_is_tiled(crowded):
+    threads = crowded.selectExpr("id AS thread_id", "'films' AS subreddit", "key AS title", "0D AS created_utc")
+    assert largest_task_share(search_threads(jobs_on(crowded), threads, SearchSettings(0))) < 0.15
+
+
+def test_a_thread_with_a_third_of_the_comments_and_of_the_jobs_is_tiled(spark, crowded):
+    threads = crowded.selectExpr("key AS thread_id", "'films' AS subreddit", "key AS title", "0D AS created_utc")
+    usable = ["0 AS depth", "1 AS score", "'u' AS author", "'' AS body"]
+    comments = crowded.selectExpr("id AS comment_id", "key AS thread_id", *usable)
+    comments = COMMENTS.empty(spark).unionByName(comments, allowMissingColumns=True)
+    assert largest_task_share(collect(jobs_on(crowded), threads, comments, SearchSettings(0)).messages) < 0.15
+
+
+def test_tiles_give_every_pair_once(spark, cluster_like):
+    left = spark.range(60).selectExpr("nullif(id % 7 DIV 3, 2) AS key", "id DIV 2 AS a")
+    right = spark.range(40).selectExpr("if(id < 30, 0, id - 30) AS key", "id % 9 AS b")
+    assert rows(tiled_join(left, right, ["key"])) == rows(left.join(right, "key"))
+
+
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = look_up(skewed, skewed.groupBy("key").agg(F.max("id").alias("last")), "key", spread_by="id")
+        assert largest_task_share(found) < 0.15
+        assert rows(found.where("key = 'hot'").groupBy("last").count()) == [(ROWS - 3, ROWS // 3)]
+
+
+@pytest.mark.parametrize("name", ["collect_messages", "resume_stopped_collection", "run_jobs"])
+def test_collection_deduplicates_comments_once_and_joins_bodies_once(spark, sample_dir, name):
+    with recorded_writes() as plans:
+        plans.append(QUERIES[name](spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString())
+    assert sum(plan.count("WindowGroupLimit [comment_id") for plan in plans) == 1
+    assert sum("body" in plan and bool(re.search(r"Join Inner, \(+thread_id", plan)) for plan in plans) == 1
+
+
+def test_a_sample_of_messages_takes_one_scan(spark, data):
+    plan = final_plan(sampled_verdicts(data["messages"], weights_of(spark, good=1)))
+    assert plan.count("ReadSchema: struct<job_guid") == 1

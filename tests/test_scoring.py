@@ -66,6 +66,15 @@ def test_scores_do_not_wrap_at_32_bits(spark):
     assert rows(score_jobs(frame(spark, BODIES, [("A", "good " * 50_000)]), weights)) == [("A", 2_500_000_000, 1)]
 
 
+@pytest.mark.parametrize("budget", [0, 10**6])
+def test_a_score_beyond_64_bits_costs_only_itself(spark, budget):
+    bodies = [("A", "good good bad bad bad bad bad"), ("B", "good good good"), ("C", "good good bad")]
+    with session_settings(spark, {BROADCAST_SETTING: str(budget)}):
+        weights = weight_lookup(frame(spark, LEXICON, [("good", 2**62 + 1, 0), ("bad", 0, 2**62 + 3)]))
+        scores = rows(score_jobs(frame(spark, BODIES, bodies), weights))
+    assert scores == [("A", None, 0), ("B", None, 1), ("C", 2**62 - 1, 1)]
+
+
 def test_swapping_the_labels_negates_all_scores(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     swapped = data["training_texts"].withColumn("label", 1 - F.col("label"))

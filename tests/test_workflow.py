@@ -54,8 +54,8 @@ def updates(spark, *records):
 
 
 # The second stop falls between the messages and their status, the third between the verdicts and theirs.
-@pytest.mark.parametrize("commits", [2, 3, 5])
-def test_a_restarted_run_stores_nothing_twice(spark, store, discussions, lexicon, commits):
+@pytest.mark.parametrize("commits, status", [(2, "CREATED"), (4, "FETCHING MESSAGES"), (6, "CALLED SPARK")])
+def test_a_restarted_run_stores_nothing_twice(spark, store, discussions, lexicon, commits, status):
     def run():
         return workflow.run_jobs(
             store, frame(spark, schemas.REQUESTS, REQUESTS), *discussions, lexicon, SearchSettings(NOW)
@@ -63,6 +63,7 @@ def test_a_restarted_run_stores_nothing_twice(spark, store, discussions, lexicon
 
     with stopped_after(commits):
         run()
+    assert rows(store.jobs.read().where("id = 1"), "job_status") == [(status,)]
     assert rows(run(), "id", "messages", "score", "result", "job_status") == [
         (1, 2, 6, 1, "COMPLETED"),
         (2, 1, -1, 0, "COMPLETED"),
@@ -77,6 +78,19 @@ def test_a_restarted_run_stores_nothing_twice(spark, store, discussions, lexicon
     assert rows(store.results.read(), "results", "score") == [(0, -1), (1, 6)]
 
 
+def test_a_job_that_is_deleted_and_asked_again_is_scored_anew(spark, store, discussions, lexicon):
+    def run(comments):
+        requests = frame(spark, schemas.REQUESTS, REQUESTS[:2])
+        outcomes = workflow.run_jobs(store, requests, threads, comments, lexicon, SearchSettings(NOW))
+        return rows(outcomes, "id", "score", "result", "job_status")
+
+    threads, comments = discussions
+    assert run(comments) == [(1, 6, 1, "COMPLETED"), (2, -1, 0, "COMPLETED")]
+    job_store.delete_jobs(store, store.jobs.read().selectExpr("guid", "'DELETED' AS status", "id AS seq"))
+    edited = comments.replace({"good": "bad", "good good": "bad bad", "good bad": "unheard"}, subset="body")
+    assert run(edited) == [(1, -9, 0, "COMPLETED"), (2, None, None, "FAILED")]
+
+
 def test_restarted_collection_replaces_only_the_stopped_jobs_messages(spark, store, discussions):
     stored = jobs(spark, ("A", "FETCHING MESSAGES", "dog"), ("B", "CREATED", "fox"), ("C", "CALLED SPARK", "cat"))
     job_store.adopt_tables(

@@ -5,23 +5,42 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.guids import guid_key
 from threadtone.functions.scoring import verdict
-from threadtone.functions.times import from_epoch_seconds
+from threadtone.functions.times import SECONDS_PER_DAY, from_epoch_seconds
 from threadtone.operators.comments import current_comments, is_collectable
-from threadtone.operators.jobs import compact_results, validate_requests
+from threadtone.operators.jobs import compact_results, quota, validate_requests
 from threadtone.operators.lookup import WordLookup
 from threadtone.operators.ordering import running_totals
 from threadtone.operators.scoring import score_groups
 from threadtone.operators.search import SEARCH_KEY, SearchSettings, find_matches, with_search_key
-from threadtone.operators.skew import splittable
+from threadtone.operators.skew import splittable, tiled_join
+from threadtone.scratch import materialize
 
 
-def reusable_verdicts(requests: DataFrame, jobs: DataFrame, results: DataFrame) -> DataFrame:
-    """The new valid requests that need no job, each with the newest undisputed verdict on the same search."""
-    undisputed = compact_results(results).where("NOT conflict")
-    answered = with_search_key(jobs).where("query != ''").join(undisputed, guid_key("guid") == F.col("jobid"))
-    newest = answered.groupBy(*SEARCH_KEY).agg(F.max(F.struct("created_datetime", "guid", "results")).alias("job"))
+def reusable_verdicts(
+    requests: DataFrame,
+    jobs: DataFrame,
+    results: DataFrame,
+    now: float,
+    max_age_days: float = 30,
+    min_quota_share: float = 1.0,
+) -> DataFrame:
+    """The new valid requests that need no job, each with the newest fit verdict on the same search.
+
+    A verdict is fit if it is undisputed, its job was created in the ``max_age_days`` up to ``now``,
+    and that job's quota is at least ``min_quota_share`` of the request's. A search's jobs are first
+    reduced to the newest for each quota, so requests are not paired with all of them.
+    """
+    age = now - F.col("created_datetime").cast("double")
+    recent = with_search_key(jobs).where((F.col("query") != "") & age.between(0, max_age_days * SECONDS_PER_DAY))
+    answered = recent.join(compact_results(results).where("NOT conflict"), guid_key("guid") == F.col("jobid"))
+    job = F.struct("created_datetime", "guid", "results")
+    offers = answered.groupBy(*SEARCH_KEY, quota().alias("offered")).agg(F.max(job).alias("job"))
+
     valid, _ = validate_requests(requests.join(jobs, "id", "left_anti"))
-    reusable = with_search_key(valid).join(splittable(newest, *SEARCH_KEY), SEARCH_KEY)
+    asking, demand = with_search_key(valid), [*SEARCH_KEY, "min_messages"]
+    met = tiled_join(asking.select(*demand).distinct(), materialize(offers, "offers"), SEARCH_KEY)
+    fit = met.where(F.col("offered") >= F.col("min_messages") * min_quota_share)
+    reusable = asking.join(splittable(fit.groupBy(*demand).agg(F.max("job").alias("job")), *demand), demand)
     return reusable.selectExpr("id", "job.guid AS job_guid", "job.created_datetime", "job.results AS result")
 
 
@@ -31,28 +50,28 @@ def verdict_drift(
     """The collectable comments of each job's threads and their sentiment, up to its creation and since.
 
     ``overtaken`` tells whether the later comments turn the verdict on the earlier ones around, and
-    is null if there were none earlier. Jobs whose threads have no such comments get no row. A
-    search's comments and jobs are put on one time line, so a job is never paired with comments.
+    is null if those had no known word and so no verdict. Jobs whose threads have no such comments get
+    no row. A search's comments and jobs are put on one time line, so a job is never paired with comments.
     """
     timed = current_comments(fetches, is_collectable()).withColumn("time", from_epoch_seconds(F.col("created_utc")))
-    scored = score_groups(timed.dropna(subset="time"), weights, ["comment_id", "thread_id", "time"])
-    matches = find_matches(jobs, threads, search)
-    said = matches.join(scored, "thread_id").select(*SEARCH_KEY, "time", "texts", "sentiment")
+    scored = materialize(score_groups(timed.dropna(subset="time"), weights, ["thread_id", "time"]), "moments")
+    matches = materialize(find_matches(jobs, threads, search).select(*SEARCH_KEY, "thread_id"), "matches")
+    said = tiled_join(matches, scored, ["thread_id"]).select(*SEARCH_KEY, "time", "texts", "sentiment", "known_words")
     asked = with_search_key(jobs).selectExpr(*SEARCH_KEY, "guid", "explode(array(created_datetime, NULL)) AS time")
 
     # Each job stands on the line twice: after the comments of its own instant, and after all comments.
     line = said.unionByName(asked, allowMissingColumns=True)
-    amounts = {"comments": F.col("texts"), "score": F.col("sentiment")}
+    amounts = {"comments": F.col("texts"), "score": F.col("sentiment"), "known": F.col("known_words")}
     totals = running_totals(line, SEARCH_KEY, [F.asc_nulls_last("time"), "guid"], amounts).dropna(subset="guid")
 
     at_creation = F.col("time").isNotNull()
-    comments_before, score_before = (F.max(F.when(at_creation, F.col(name))) for name in amounts)
-    comments_now, score_now = (F.max(F.when(~at_creation, F.col(name))) for name in amounts)
+    comments_before, score_before, known_before = (F.max(F.when(at_creation, F.col(name))) for name in amounts)
+    comments_now, score_now, _ = (F.max(F.when(~at_creation, F.col(name))) for name in amounts)
     drift = totals.groupBy("guid").agg(
         comments_before.alias("comments_before"),
         (comments_now - comments_before).alias("comments_since"),
         score_before.alias("sentiment_before"),
         (score_now - score_before).alias("sentiment_since"),
-        F.when(comments_before > 0, verdict(score_before) != verdict(score_now)).alias("overtaken"),
+        F.when(known_before > 0, verdict(score_before) != verdict(score_now)).alias("overtaken"),
     )
     return drift.where("comments_before + comments_since > 0")

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 POSITIVE = 1
 NEGATIVE = 0
 
+# This split leaves room for 2^45 terms and a sum of 2^81.
+_LOW_BITS = 18
+
 
 def rating_label(stars: Column, positive_from: float = 4.0, negative_to: float = 2.0) -> Column:
     """The class of a star rating, null for ratings in between and for missing ones."""
@@ -38,5 +41,14 @@ def opposite_signs(left: Column, right: Column) -> Column:
     return F.signum(left) * F.signum(right) < 0
 
 
+def wide_sum(column: str) -> Column:
+    """An aggregate: the exact sum of integers as a decimal, which has room beyond 64 bits.
+
+    The high and low bits are summed apart, as that is several times faster than adding decimals.
+    """
+    high, low = F.sum(F.shiftright(column, _LOW_BITS)), F.sum(F.col(column).bitwiseAND((1 << _LOW_BITS) - 1))
+    return high.cast("decimal(20, 0)") * (1 << _LOW_BITS) + low
+
+
 def zero_if_null(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))

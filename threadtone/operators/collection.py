@@ -9,13 +9,15 @@ from threadtone.functions.scoring import zero_if_null
 from threadtone.operators.comments import as_messages, current_comments, is_collectable
 from threadtone.operators.jobs import quota
 from threadtone.operators.ordering import running_totals
-from threadtone.operators.search import SEARCH_KEY, SearchSettings, find_matches, page_matches, with_search_key
-from threadtone.operators.skew import repeat_rows, splittable
+from threadtone.operators.search import SEARCH_KEY, SearchSettings, list_matches, with_search_key
+from threadtone.operators.skew import MeasuredTable, repeat_rows, splittable, tiled_join
 from threadtone.scratch import materialize
 
 # If jobs match no more than this share of the threads, their comments are picked out before any shuffle.
 _FEW_THREADS = 0.1
 
+_PROGRESS = ["guid", "quota", "threads", "messages", "matched"]
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -32,32 +34,39 @@ class Collection:
 def collect(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: SearchSettings) -> Collection:
     """Take whole pages while the pages before hold fewer collectable comments than the job's quota.
 
-    The quota is a minimum that the last page usually overshoots, and a shortfall is kept. Pages
-    are chosen from comment counts alone; bodies are joined only to the threads that are taken.
+    The quota is a minimum that the last page usually overshoots, and a shortfall is kept. The dump
+    is reduced to current comments once. Pages are chosen from their counts alone, and bodies are
+    joined only to the threads that are taken.
     """
-    listed = page_matches(find_matches(jobs, threads, settings), settings.page_size)
-    if listed.count() <= _FEW_THREADS * threads.count():
-        fetches = _fetches_seen_in(fetches, listed)
-    comments = current_comments(fetches, is_collectable())
+    listed = list_matches(jobs, threads, settings)
+    comments = materialize(as_messages(_collectable(fetches, listed, threads), "thread_id", "comment_id"), "comments")
     reach = _pages_within_quota(jobs, _page_sizes(listed, comments))
+    reach = materialize(reach.select(*_PROGRESS, *SEARCH_KEY, "pages"), "reach")
 
     pages_taken = repeat_rows(reach.selectExpr("guid AS job_guid", *SEARCH_KEY, "pages"), "pages", "page")
-    threads_taken = pages_taken.join(listed, [*SEARCH_KEY, "page"]).select("job_guid", "thread_id")
-    return Collection(
-        progress=reach.select("guid", "quota", "threads", "messages", "matched"),
-        messages=as_messages(comments.join(threads_taken, "thread_id"), "job_guid", "comment_id"),
-    )
-
-
-def _fetches_seen_in(fetches: DataFrame, threads: DataFrame) -> DataFrame:
-    """All fetches of the comments that any fetch places in ``threads``; a later one may place them elsewhere.
-
-    Each step is stored, so that the next knows its size and can broadcast it instead of shuffling the dump.
-    """
-    thread_ids = materialize(threads.select("thread_id").distinct(), "thread-ids")
-    seen = fetches.join(thread_ids, "thread_id", "left_semi")
-    comment_ids = materialize(seen.select("comment_id").distinct(), "comment-ids")
-    return materialize(fetches.join(comment_ids, "comment_id", "left_semi"), "fetches")
+    taken = materialize(pages_taken.join(listed, [*SEARCH_KEY, "page"]).select("job_guid", "thread_id"), "taken")
+    return Collection(reach.select(*_PROGRESS), tiled_join(taken, comments, ["thread_id"]).drop("thread_id"))
+
+
+def expected_progress(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: SearchSettings) -> DataFrame:
+    """The ``progress`` that :func:`collect` would report, found without moving any comment's body."""
+    listed = list_matches(jobs, threads, settings)
+    return _pages_within_quota(jobs, _page_sizes(listed, _collectable(fetches, listed, threads))).select(*_PROGRESS)
+
+
+def _collectable(fetches: DataFrame, listed: DataFrame, threads: DataFrame) -> DataFrame:
+    """The current, collectable comments of the ``listed`` threads; of others too if that saves a shuffle."""
+    matched = MeasuredTable.of(listed.select("thread_id", F.lit(True).alias("listed")).distinct(), "thread-ids")
+    if matched.count <= _FEW_THREADS * threads.count():
+        # A later fetch may place a comment in another thread, so all of its fetches are needed.
+        seen = fetches.join(matched.rows, "thread_id", "left_semi").select("comment_id").distinct()
+        fetches = fetches.join(materialize(seen, "comment-ids"), "comment_id", "left_semi")
+    wanted = is_collectable()
+    if matched.fits_broadcast:
+        fetches, wanted = fetches.join(F.broadcast(matched.rows), "thread_id", "left"), wanted & F.col("listed")
+    # An unwanted fetch can still outdate a wanted one, but it need not carry its texts.
+    texts = {name: F.when(F.col("wanted"), F.col(name)) for name in ("body", "permalink")}
+    return current_comments(fetches.withColumn("wanted", wanted).withColumns(texts), F.col("wanted"))
 
 
 def _page_sizes(listed: DataFrame, comments: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Requests, jobs, their statuses and their results."""
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.documents import to_document
@@ -8,7 +10,7 @@ from threadtone.functions.guids import guid_for, guid_key
 from threadtone.functions.scoring import POSITIVE
 from threadtone.functions.times import from_epoch_seconds
 from threadtone.operators.skew import splittable
-from threadtone.schemas import JOBS
+from threadtone.schemas import JOBS, REQUESTS
 
 # The statuses of a job, in the order in which it goes through them.
 CREATED = "CREATED"
@@ -33,6 +35,15 @@ def with_progress(counts: DataFrame) -> DataFrame:
     return counts.withColumns(columns).drop("quota")
 
 
+def single_request(
+    spark: SparkSession, subreddit: str, topic: str, min_messages: int | None, occasion: object
+) -> DataFrame:
+    """One question as a table of requests. Its id follows from it and the ``occasion``, and is 2^62 or more."""
+    fingerprint = hashlib.sha256(repr((subreddit, topic, min_messages, occasion)).encode()).digest()
+    values = (1 << 62 | int.from_bytes(fingerprint[:8]) >> 2, subreddit, topic, min_messages)
+    return REQUESTS.conform(spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*REQUESTS.columns))
+
+
 def validate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid requests, with their quota filled in, and the refused ones; ``outcome`` gives the reason."""
     no_subreddit, no_topic = (F.coalesce(name, F.lit("")) == "" for name in ("subreddit", "topic"))

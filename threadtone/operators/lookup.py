@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.functions.scoring import wide_sum
 from threadtone.functions.text import STOP_WORDS
 from threadtone.operators.words import word_slots
 from threadtone.scratch import materialize_measured
@@ -32,18 +33,19 @@ class WordLookup:
             is_common = _commonest_within(self.table, row_bytes, budget)
             self._common, self._rare = self.table.where(is_common), self.table.where(~is_common)
 
-    def totals(self, texts: DataFrame, by: Sequence[str]) -> DataFrame:
+    def totals(self, texts: DataFrame, by: Sequence[str], wide: bool = False) -> DataFrame:
         """Sum the values over every use of a word in the ``tokens`` of each group.
 
         A sum is null if the group has no known word. ``texts``, ``words`` and ``known_words``
-        count the group's rows, its uses of words and the uses found in the table.
+        count the group's rows, its uses of words and the uses found in the table. A sum of integers
+        beyond 64 bits is an error, unless the sums are asked for as ``wide`` decimals.
         """
         found = word_slots(texts, by, self._stop_words).join(F.broadcast(self._common), "word", "left")
         measures = [
             F.count_if("opens_text").alias("texts"),
             F.count("word").alias("words"),
             F.count("frequency").alias("known_words"),
-            *(F.sum(value).alias(value) for value in self._values),
+            *((wide_sum if wide else F.sum)(value).alias(value) for value in self._values),
         ]
         if self._rare is None:
             return found.groupBy(*by).agg(*measures)
@@ -64,7 +66,8 @@ class WordLookup:
         """Finish totals that have one row for a group's common words and one for each word ``_missed``."""
         # No word holds a space, so this key matches nothing while spreading the rows of common words.
         spread = F.concat(F.lit(" "), F.xxhash64(F.lit(0), *by).cast("string"))
-        rare = self._rare.select("word", F.struct(*self._values).alias("_rare"))
+        values = (F.col(value).cast(partial.schema[value].dataType).alias(value) for value in self._values)
+        rare = self._rare.select("word", F.struct(*values).alias("_rare"))
         joined = partial.withColumn("word", F.coalesce("_missed", spread)).join(rare, "word", "left")
         return joined.groupBy(*by).agg(
             F.sum("texts").alias("texts"),

@@ -1,7 +1,7 @@
 """Ranks, running totals and neighbours within groups of any size.
 
-A plain window sorts each group in one task, so these operators use one only after measuring that
-all groups are small. Otherwise they cut the rows into slices by range of group and order, so that a
+A plain window sorts each group in one task, so these operators use one only for the groups that they
+have measured to be small. They cut the other rows into slices by range of group and order, so that a
 large group spans many slices. Each slice is handled by itself and then corrected by what the
 group's earlier slices carry over. Only one group can cross each boundary between slices, so there
 are fewer corrections than slices, whatever the size of the data.
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import zero_if_null
+from threadtone.operators.skew import MeasuredTable
 from threadtone.scratch import materialize, materialize_measured
 from threadtone.session import max_group_rows
 
@@ -47,12 +48,12 @@ def slice_rows(rows: DataFrame, key: str, offset: int, limit: int) -> DataFrame:
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """Add a column for each of ``amounts``: its sum over the group's rows up to and including this one."""
-    sliced, several = _cut_into_slices(rows, by, order)
+    sliced, large = _cut_into_slices(rows, by, order)
     up_to_here = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = sliced.withColumns({name: zero_if_null(F.sum(value).over(up_to_here)) for name, value in amounts.items()})
-    if several:
+    if large is not None:
         earlier = _across_slices(by).rowsBetween(Window.unboundedPreceding, -1)
-        summaries = sliced.groupBy("_slice", *by).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+        summaries = large.groupBy("_slice", *by).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
         carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
         totals = _with_carry(totals, by, summaries, carry)
         totals = totals.withColumns({name: F.col(name) + zero_if_null(f"_carry.{name}") for name in amounts})
@@ -64,25 +65,33 @@ def with_previous(rows: DataFrame, by: Sequence[str], key: str, columns: Sequenc
 
     Rows follow each other in ascending order of ``key``, which must not be null.
     """
-    sliced, several = _cut_into_slices(rows, by, [key])
+    sliced, large = _cut_into_slices(rows, by, [key])
     values = F.struct(*columns)
     lagged = sliced.withColumn("previous", F.lag(values).over(Window.partitionBy("_slice", *by).orderBy(key)))
-    if several:
-        summaries = sliced.groupBy("_slice", *by).agg(F.max_by(values, key).alias("last"))
+    if large is not None:
+        summaries = large.groupBy("_slice", *by).agg(F.max_by(values, key).alias("last"))
         lagged = _with_carry(lagged, by, summaries, F.lag("last").over(_across_slices(by)))
         lagged = lagged.withColumn("previous", F.coalesce("previous", "_carry"))
     return lagged.drop("_slice", "_carry")
 
 
-def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, bool]:
-    """The rows with their ``_slice``, and whether there are several; one does if all groups are small."""
+def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame | None]:
+    """All rows with their ``_slice``, which is 0 in a small group, and those of the large groups if there are any."""
     limit = max_group_rows(rows.sparkSession)
     stored, measured = materialize_measured(rows, "unordered", rows=F.count("*"))
-    if measured["rows"] <= limit or stored.groupBy(*by).count().agg(F.max("count")).first()[0] <= limit:
-        return stored.withColumn("_slice", F.lit(0)), False
-    # Range boundaries come from a sample and differ between evaluations, so the slices are stored too.
-    sliced = stored.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    return materialize(sliced, "slices"), True
+    whole = stored.withColumn("_slice", F.lit(0))
+    if measured["rows"] <= limit:
+        return whole, None
+    keyed = whole.withColumn("_group", F.struct("_slice", *by))
+    sizes = keyed.groupBy("_group").agg(F.count("*").alias("_n"))
+    groups = MeasuredTable.of(sizes.where(F.col("_n") > limit), "large-groups")
+    if not groups.count:
+        return whole, None
+    sized = groups.joined_to(keyed, ["_group"], F.struct(*stored.columns), "left")
+    small, large = (sized.where(test).select(*whole.columns) for test in ("_n IS NULL", "_n IS NOT NULL"))
+    # Range boundaries come from a sample and differ between evaluations, so the slices are stored.
+    large = materialize(large.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    return small.union(large), large
 
 
 def _across_slices(by: Sequence[str]) -> WindowSpec:

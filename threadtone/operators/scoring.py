@@ -29,11 +29,12 @@ def score_bodies(rows: DataFrame, weights: WordLookup, by: Sequence[str]) -> Dat
     return scored.selectExpr(*by, "digest", "texts AS copies", "sentiment DIV texts AS sentiment")
 
 
-def score_jobs(messages: DataFrame, weights: WordLookup) -> DataFrame:
-    """Each job's ``score`` and verdict, ``results``.
+def score_jobs(messages: DataFrame, weights: WordLookup, keep: Sequence[str] = ()) -> DataFrame:
+    """Each job's ``score`` and verdict, ``results``, with its messages' common values of the columns ``keep``.
 
-    A job without a known word gets no row, since a score of 0 would read as positive.
+    A job without a known word gets no row, since a score of 0 would read as positive. One whose
+    score does not fit into 64 bits gets its verdict and a null score.
     """
-    scored = score_groups(messages, weights, ["job_guid"]).where("known_words > 0")
-    score = F.col("sentiment")
-    return scored.select(F.col("job_guid").alias("jobid"), score.alias("score"), verdict(score).alias("results"))
+    totals = weights.totals(with_tokens(messages, "body"), ["job_guid", *keep], wide=True).where("known_words > 0")
+    judged = totals.withColumns({"score": F.col("weight").try_cast("bigint"), "results": verdict(F.col("weight"))})
+    return judged.selectExpr("job_guid AS jobid", "score", "results", *keep)

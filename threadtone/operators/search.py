@@ -5,6 +5,7 @@ Instead each topic meets only the titles that hold its rarest term, and jobs tha
 question share one search.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,19 +15,24 @@ from pyspark.sql import functions as F
 from threadtone.functions.text import canonical_topic, search_terms
 from threadtone.functions.times import SECONDS_PER_DAY
 from threadtone.operators.ordering import number_rows
-from threadtone.operators.skew import splittable
+from threadtone.operators.skew import splittable, tiled_join
 from threadtone.scratch import materialize
 
 SEARCH_KEY = ["community", "query"]
 
+# The usual periods of a search, in days, and for each order the column whose greatest value comes first.
+PERIODS = {"hour": 1 / 24, "day": 1, "week": 7, "month": 30, "year": 365, "all": math.inf}
+ORDERS = {"relevance": "relevance", "new": "created_utc"}
+
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """A search made at ``as_of``, in epoch seconds, over the threads of the ``days`` before."""
+    """A search made at ``as_of``, in epoch seconds, over the threads of the ``days`` before, in one of ``ORDERS``."""
 
     as_of: float
-    days: int = 365
+    days: float = PERIODS["year"]
     page_size: int = 100
+    order: str = "relevance"
 
 
 def with_search_key(jobs: DataFrame) -> DataFrame:
@@ -36,38 +42,42 @@ def with_search_key(jobs: DataFrame) -> DataFrame:
 
 def search_threads(jobs: DataFrame, threads: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each job's matching threads with their ``relevance``, ``rank`` and ``page``."""
-    return for_each_job(jobs, page_matches(find_matches(jobs, threads, settings), settings.page_size))
+    return for_each_job(jobs, list_matches(jobs, threads, settings))
 
 
 def find_matches(jobs: DataFrame, threads: DataFrame, settings: SearchSettings) -> DataFrame:
     """One row per distinct search of ``jobs`` and matching thread of the period."""
     since = settings.as_of - settings.days * SECONDS_PER_DAY
     recent = threads.where(F.col("created_utc").between(since, settings.as_of))
-    return match_titles(with_search_key(jobs), recent, scope=["community"])
+    return match_titles(with_search_key(jobs), recent, scope=["community"], keep=["created_utc"])
 
 
-def page_matches(matches: DataFrame, page_size: int) -> DataFrame:
-    """Add ``rank``, from 1 by relevance and then thread id, and ``page``, from 0."""
-    ranked = number_rows(matches, SEARCH_KEY, [F.desc("relevance"), "thread_id"], "rank")
-    return ranked.withColumn("page", F.expr(f"(rank - 1) DIV {page_size:d}"))
+def list_matches(jobs: DataFrame, threads: DataFrame, settings: SearchSettings) -> DataFrame:
+    """The matches with their ``rank``, from 1 in the search's order and then by thread id, and ``page``, from 0."""
+    order = [F.desc(ORDERS[settings.order]), "thread_id"]
+    ranked = number_rows(find_matches(jobs, threads, settings), SEARCH_KEY, order, "rank").drop("created_utc")
+    return ranked.withColumn("page", F.expr(f"(rank - 1) DIV {settings.page_size:d}"))
 
 
 def for_each_job(jobs: DataFrame, matches: DataFrame) -> DataFrame:
     """Repeat each search's matches for all jobs that make it, as ``job_guid``."""
     askers = with_search_key(jobs).select(*SEARCH_KEY, F.col("guid").alias("job_guid"))
-    return askers.join(matches, SEARCH_KEY).drop(*SEARCH_KEY)
+    return tiled_join(askers, matches, SEARCH_KEY).drop(*SEARCH_KEY)
 
 
-def match_titles(searches: DataFrame, threads: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def match_titles(
+    searches: DataFrame, threads: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """Pair each distinct ``query`` with the distinct threads whose title has all its terms.
 
     With ``community`` as the scope, a search sees only the threads of its own community.
-    ``relevance`` counts the title's terms that are in the query, repeats included.
+    ``relevance`` counts the title's terms that are in the query, repeats included. The threads'
+    columns ``keep`` are carried along.
     """
     posting = [*scope, "term"]
     query_terms = F.split("query", " ")
     wanted = searches.select(*scope, "query").distinct().where("query != ''").withColumn("term", F.explode(query_terms))
-    titles = materialize(_wanted_terms_per_title(threads, wanted, posting), "titles")
+    titles = materialize(_wanted_terms_per_title(threads, wanted, posting, keep), "titles")
     postings = titles.withColumn("term", F.explode(F.array_distinct("terms")))
 
     title_counts = postings.groupBy(*posting).agg(F.count("*").alias("titles"))
@@ -79,14 +89,17 @@ def match_titles(searches: DataFrame, threads: DataFrame, scope: Sequence[str] =
     candidates = postings.join(materialize(rarest, "anchors").withColumn("query_terms", query_terms), posting)
     relevance = F.size(F.filter("terms", lambda term: F.array_contains("query_terms", term)))
     complete = candidates.where(F.size(F.array_except("query_terms", "terms")) == 0)
-    return complete.select(*SEARCH_KEY, "thread_id", relevance.alias("relevance"))
+    return complete.select(*SEARCH_KEY, "thread_id", relevance.alias("relevance"), *keep)
 
 
-def _wanted_terms_per_title(threads: DataFrame, wanted: DataFrame, posting: list[str]) -> DataFrame:
+def _wanted_terms_per_title(
+    threads: DataFrame, wanted: DataFrame, posting: list[str], keep: Sequence[str]
+) -> DataFrame:
     """One row per thread, its title reduced to the ``terms`` that some search asks for."""
-    uses = threads.where(F.col("subreddit").isNotNull()).select(
-        "thread_id", F.lower("subreddit").alias("community"), F.posexplode(search_terms("title")).alias("place", "term")
-    )
+    thread = ["thread_id", "community", *keep]
+    listed = threads.withColumn("community", F.lower("subreddit")).where(F.col("subreddit").isNotNull())
+    uses = listed.select(*thread, F.posexplode(search_terms("title")).alias("place", "term"))
+    asked = splittable(wanted.select(*posting).distinct(), *posting)
     # A set of places keeps a term that a title repeats, but not a thread that the dump repeats.
     terms = F.collect_set(F.struct("place", "term"))["term"]
-    return uses.join(wanted, posting, "left_semi").groupBy("thread_id", "community").agg(terms.alias("terms"))
+    return uses.join(asked, posting, "left_semi").groupBy(*thread).agg(terms.alias("terms"))

@@ -1,12 +1,43 @@
 """Helpers that keep one very common key from landing in one task."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.scratch import materialize_measured
-from threadtone.session import broadcast_bytes
+from threadtone.session import broadcast_bytes, max_group_rows
 
 _BROADCAST_ROW_BYTES = 64
+_PARTS = ("_left_part", "_right_part")
+
+
+@dataclass(frozen=True)
+class MeasuredTable:
+    """Stored ``rows``, their ``count``, and whether they fit the broadcast budget."""
+
+    rows: DataFrame
+    count: int
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, name: str) -> Self:
+        # A broadcast holds a key twice, by itself and in its row.
+        row_bytes = 2 * F.octet_length(F.struct(*table.columns).cast("string")) + _BROADCAST_ROW_BYTES
+        stored, measured = materialize_measured(table, name, rows=F.count("*"), size=F.sum(row_bytes))
+        return cls(stored, measured["rows"], (measured["size"] or 0) <= broadcast_bytes(table.sparkSession))
+
+    def joined_to(self, rows: DataFrame, keys: Sequence[str], spread_by: Column, how: str) -> DataFrame:
+        """Join ``rows`` to this table, which must have each key once, as :func:`look_up` describes."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        salt = unused_name(rows, "salt")
+        salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_shuffle_partitions(rows))))
+        repeated = salted.select(*keys, salt).distinct().join(self.rows, list(keys))
+        return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
@@ -25,14 +56,40 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: st
     The table is stored and measured, and broadcast if it fits the budget. Otherwise the rows are
     salted by their column ``spread_by``, and each entry is repeated for just the salts that ask for it.
     """
-    spark = rows.sparkSession
-    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _BROADCAST_ROW_BYTES
-    table, measured = materialize_measured(table, "lookup", size=F.sum(row_bytes))
-    if (measured["size"] or 0) <= broadcast_bytes(spark):
-        return rows.join(F.broadcast(table), key, how)
-    salt, salts = unused_name(rows, "salt"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    return salted.join(salted.select(key, salt).distinct().join(table, key), [key, salt], how).drop(salt)
+    return MeasuredTable.of(table, "lookup").joined_to(rows, [key], F.col(spread_by), how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may have very many rows of one key. Each side is read twice.
+
+    Adaptive execution goes by input bytes, so it misses a key whose few rows multiply into a huge
+    output. Here both sides are counted per key first. Where the product is large, each side is
+    dealt into parts, and every left part meets every right part in a tile that has its own task.
+    """
+    limit, partitions = max_group_rows(left.sparkSession), _shuffle_partitions(left)
+    sides = [left.select(*keys, F.lit(0).alias("_side")), right.select(*keys, F.lit(1).alias("_side"))]
+    counts = [F.count_if(F.col("_side") == side).cast("double") for side in (0, 1)]
+    parts = F.array(*(F.least(F.ceil(count / math.sqrt(limit)), F.lit(partitions)) for count in counts))
+    sizes = DataFrame.union(*sides).groupBy(*keys).agg(F.when(counts[0] * counts[1] > limit, parts).alias("_parts"))
+    large = MeasuredTable.of(sizes.dropna(), "large-keys")
+    if not large.count:
+        return left.join(right, list(keys))
+    # Unless both sides have the very same type, Spark casts them for the join and shuffles them again.
+    tile_type = left.select(*keys, *(F.lit(0).cast("bigint").alias(name) for name in _PARTS)).schema.simpleString()
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        content = F.xxhash64(*rows.columns)
+        own_parts, other_parts = (F.coalesce(F.get("_parts", at), F.lit(1)) for at in (side, 1 - side))
+        return (
+            large.joined_to(rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), keys, content, "left")
+            .withColumn(_PARTS[side], F.pmod(content, own_parts))
+            .withColumn(_PARTS[1 - side], F.explode(F.sequence(F.lit(0), other_parts - 1)))
+            .select(F.struct(*keys, *_PARTS).cast(tile_type).alias("_tile"), *rows.drop(*keys).columns)
+            # A stated number keeps adaptive execution from merging tiles for their few input bytes.
+            .repartition(partitions, "_tile")
+        )
+
+    return dealt(left, 0).join(dealt(right, 1), "_tile").select(*(f"_tile.{key}" for key in keys), "*").drop("_tile")
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -53,3 +110,7 @@ def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     chunks = rows.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, size)))
     numbers = F.sequence("_first", F.least(F.col("_first") + size - 1, last))
     return chunks.hint("rebalance").withColumn(number, F.explode(numbers)).drop("_first", copies)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threadtone import schemas
 from threadtone.operators.jobs import (
+    clustered_by_job,
     compact_results,
     job_documents,
     live_messages,
@@ -45,18 +46,18 @@ def adopt_tables(
     store: JobStore, jobs: DataFrame, messages: DataFrame | None = None, results: DataFrame | None = None
 ) -> None:
     """Start an empty store from copies of tables that were kept elsewhere."""
-    store.jobs.create(jobs.withColumn("last_seq", F.lit(None)))
+    store.jobs.create(_untracked(jobs))
     if messages is not None:
-        store.messages.create(messages)
+        store.messages.create(clustered_by_job(messages))
     if results is not None:
-        store.results.create(results.withColumn("score", F.lit(None)))
+        store.results.create(results.withColumns({"score": F.lit(None), "collection_id": F.lit(None)}))
 
 
 def accept_requests(store: JobStore, requests: DataFrame, now: float) -> None:
     """Add a job for each valid request that has none yet, and set the others aside with their reason."""
     valid, refused = validate_requests(requests)
     store.refused.upsert(refused)
-    store.jobs.append(new_jobs(valid, store.jobs.read(), now).withColumn("last_seq", F.lit(None)))
+    store.jobs.append(_untracked(new_jobs(valid, store.jobs.read(), now)))
 
 
 def apply_status_updates(store: JobStore, updates: DataFrame) -> None:
@@ -71,7 +72,7 @@ def delete_jobs(store: JobStore, updates: DataFrame) -> None:
 
 def compact_messages(store: JobStore, updates: DataFrame) -> None:
     """Drop messages that are stored twice or whose job is unknown or to be deleted."""
-    store.messages.replace(live_messages(store.messages.read(), store.jobs.read(), updates))
+    store.messages.replace(clustered_by_job(live_messages(store.messages.read(), store.jobs.read(), updates)))
 
 
 def store_compact_results(results: DataFrame, target: ReplaceableTable) -> None:
@@ -82,3 +83,7 @@ def store_compact_results(results: DataFrame, target: ReplaceableTable) -> None:
 def export_job_list(jobs: DataFrame, results: DataFrame, path: str) -> None:
     """Write the job listing with its verdicts as JSON Lines files to a new folder."""
     write_lines(job_documents(jobs, results), path)
+
+
+def _untracked(jobs: DataFrame) -> DataFrame:
+    return jobs.withColumns(dict.fromkeys(["last_seq", "collection_id", "messages"], F.lit(None)))

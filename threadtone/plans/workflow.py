@@ -2,31 +2,59 @@
 
 Each step picks its jobs by their stored status and moves them on only after its output is stored.
 Running a step again, after a stop or not, therefore finishes what is open and stores nothing twice.
+
+A job carries the id of its latest collection, and so does the result that scored it. A job that is
+collected again thus has no result until it is scored again, whatever its guid was given before.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.functions.guids import guid_key
 from threadtone.functions.scoring import zero_if_null
 from threadtone.functions.times import from_epoch_seconds
 from threadtone.operators.collection import Collection, collect
-from threadtone.operators.jobs import COMPLETED, CREATED, FAILED, FETCHING, SCORING, clustered_by_job, without_result
+from threadtone.operators.jobs import COMPLETED, CREATED, FAILED, FETCHING, SCORING, clustered_by_job, single_request
 from threadtone.operators.lexicon import weight_lookup
+from threadtone.operators.lookup import WordLookup
 from threadtone.operators.scoring import score_jobs
 from threadtone.operators.search import SearchSettings
 from threadtone.operators.skew import splittable
 from threadtone.plans.job_store import JobStore, accept_requests
 from threadtone.schemas import MESSAGES
+from threadtone.scratch import materialize
 from threadtone.sources.tables import Table
 
+# Stands for the collection of a job whose messages were gathered elsewhere.
+_ADOPTED = "adopted"
+
 
 def collect_messages(
     jobs: DataFrame, threads: DataFrame, comments: DataFrame, search: SearchSettings, target: Table
 ) -> Collection:
     """Collect every job's comments, whatever its status, and append them to a message table."""
     collection = collect(jobs, threads, comments, search)
-    target.append(clustered_by_job(MESSAGES.conform(collection.messages)))
-    return collection
+    messages = materialize(collection.messages, "messages")
+    target.append(clustered_by_job(MESSAGES.conform(messages)))
+    return replace(collection, messages=messages)
+
+
+def ask(
+    store: JobStore,
+    subreddit: str,
+    topic: str,
+    threads: DataFrame,
+    comments: DataFrame,
+    lexicon: DataFrame,
+    search: SearchSettings,
+    min_messages: int | None = None,
+) -> DataFrame:
+    """Answer one question. Asked again with the same search settings, it is the same job."""
+    request = single_request(threads.sparkSession, subreddit, topic, min_messages, occasion=search)
+    return run_jobs(store, request, threads, comments, lexicon, search)
 
 
 def run_jobs(
@@ -38,13 +66,28 @@ def run_jobs(
     search: SearchSettings,
 ) -> DataFrame:
     """Accept requests, collect and score all open jobs, and return the outcome of the requests' jobs."""
+    advance_jobs(store, requests, threads, comments, weight_lookup(lexicon), search)
+    return job_outcomes(store).join(requests, "id", "left_semi")
+
+
+def advance_jobs(
+    store: JobStore,
+    requests: DataFrame,
+    threads: DataFrame,
+    comments: DataFrame,
+    weights: WordLookup,
+    search: SearchSettings,
+) -> None:
+    """Accept requests and take every open job to its final status."""
     accept_requests(store, requests, search.as_of)
     collect_open_jobs(store, threads, comments, search)
-    score_pending_jobs(store, lexicon, search.as_of)
+    _score_pending(store, weights, search.as_of, store.messages.read())
+
 
-    jobs = store.jobs.read().join(requests, "id", "left_semi")
-    outcomes = _with_verdict(_with_message_count(jobs, store.messages.read(), "messages"), store.results.read())
-    return outcomes.selectExpr("id", "subreddit", "topic", "messages", "score", "results AS result", "job_status")
+def job_outcomes(store: JobStore) -> DataFrame:
+    """Every job with the size and verdict of its latest collection; the size is null if this store made none."""
+    judged = _with_verdict(store.jobs.read(), store.results.read())
+    return judged.selectExpr("id", "subreddit", "topic", "messages", "score", "results AS result", "job_status")
 
 
 def collect_open_jobs(store: JobStore, threads: DataFrame, comments: DataFrame, search: SearchSettings) -> DataFrame:
@@ -54,19 +97,22 @@ def collect_open_jobs(store: JobStore, threads: DataFrame, comments: DataFrame,
     messages were ``discarded`` and how many ``collected``.
     """
     jobs = store.jobs.read().where(F.col("job_status").isin(CREATED, FETCHING))
+    _store_statuses(store, jobs, F.lit(FETCHING), search.as_of)
     guids = jobs.selectExpr("guid AS job_guid")
-    earlier = store.messages.read()
+    earlier = store.messages.read().groupBy("job_guid").agg(F.count("*").alias("discarded"))
     collection = collect(jobs, threads, comments, search)
     messages = clustered_by_job(collection.messages)
-    if guids.join(earlier.select("job_guid").distinct(), "job_guid").isEmpty():
+    if guids.join(earlier, "job_guid").isEmpty():
         store.messages.append(messages)
     else:
         store.messages.exchange(guids, messages)
 
-    moved = collection.progress.withColumn("job_status", F.when(F.col("matched"), SCORING).otherwise(FAILED))
-    _store_statuses(store, jobs.drop("job_status").join(moved, "guid"), search.as_of)
-    counted = _with_message_count(moved, earlier, "discarded")
-    return counted.selectExpr("guid", "discarded", "messages AS collected", "job_status")
+    status = F.when(F.col("matched"), SCORING).otherwise(FAILED)
+    collected = jobs.drop("messages").join(collection.progress, "guid")
+    _store_statuses(store, collected.withColumn("collection_id", F.lit(uuid.uuid4().hex)), status, search.as_of)
+    report = collection.progress.join(earlier, F.col("guid") == F.col("job_guid"), "left")
+    columns = {"guid": "guid", "discarded": zero_if_null("discarded"), "collected": "messages", "job_status": status}
+    return report.select(*columns.values()).toDF(*columns)
 
 
 def score_pending_jobs(store: JobStore, lexicon: DataFrame, now: float, messages: DataFrame | None = None) -> DataFrame:
@@ -74,31 +120,37 @@ def score_pending_jobs(store: JobStore, lexicon: DataFrame, now: float, messages
 
     The messages are the store's own unless others are given.
     """
-    messages = store.messages.read() if messages is None else messages
+    return _score_pending(store, weight_lookup(lexicon), now, store.messages.read() if messages is None else messages)
+
+
+def _score_pending(store: JobStore, weights: WordLookup, now: float, messages: DataFrame) -> DataFrame:
     handed = store.jobs.read().where(F.col("job_status") == SCORING)
-    earlier = store.results.read()
-    pending = without_result(handed, earlier).selectExpr("guid AS job_guid")
-    unscored = splittable(messages.join(pending, "job_guid", "left_semi"), "job_guid")
-    store.results.append(score_jobs(unscored, weight_lookup(lexicon)))
+    pending = _with_verdict(handed, store.results.read()).where("results IS NULL")
+    pending = pending.select(F.col("guid").alias("job_guid"), _collection().alias("collection_id"))
+    unscored = splittable(messages.join(pending, "job_guid"), "job_guid")
+    store.results.append(score_jobs(unscored, weights, keep=["collection_id"]))
 
-    # A result with a score is this step's own, perhaps from a run that stopped before the statuses.
-    unfinished = without_result(handed, earlier.where(F.col("score").isNull()))
-    status = F.when(F.col("score").isNull(), FAILED).otherwise(COMPLETED)
-    finished = _with_verdict(unfinished, store.results.read()).withColumn("job_status", status)
-    _store_statuses(store, finished, now)
-    return finished.selectExpr("guid AS jobid", "score", "results", "job_status")
+    # A result of this step's own may come from a run that stopped before it stored the statuses.
+    finished = _with_verdict(handed, store.results.read()).where("results IS NULL OR scored_here")
+    status = F.when(F.col("results").isNull(), FAILED).otherwise(COMPLETED)
+    _store_statuses(store, finished, status, now)
+    return finished.select(F.col("guid").alias("jobid"), "score", "results", status.alias("job_status"))
 
 
-def _store_statuses(store: JobStore, jobs: DataFrame, now: float) -> None:
-    ended = F.when(F.col("job_status").isin(COMPLETED, FAILED), from_epoch_seconds(F.lit(now)))
-    store.jobs.upsert(jobs.withColumn("ended_datetime", ended))
+def _store_statuses(store: JobStore, jobs: DataFrame, status: Column, now: float) -> None:
+    ended = F.when(status.isin(COMPLETED, FAILED), from_epoch_seconds(F.lit(now)))
+    store.jobs.upsert(jobs.withColumns({"job_status": status, "ended_datetime": ended}))
 
 
-def _with_message_count(jobs: DataFrame, messages: DataFrame, name: str) -> DataFrame:
-    counts = messages.groupBy(F.col("job_guid").alias("guid")).agg(F.count("*").alias(name))
-    return jobs.join(counts, "guid", "left").withColumn(name, zero_if_null(name))
+def _collection() -> Column:
+    return F.coalesce("collection_id", F.lit(_ADOPTED))
 
 
 def _with_verdict(jobs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the ``score`` and ``results`` that this workflow stored, which it does at most once per job."""
-    return jobs.join(results.dropna(subset="score").withColumnRenamed("jobid", "guid"), "guid", "left")
+    """Add the ``score`` and ``results`` of each job's latest collection, and whether it was ``scored_here``."""
+    verdicts = results.groupBy(guid_key("jobid").alias("_guid"), _collection().alias("_collection")).agg(
+        F.max("score").alias("score"),
+        F.max("results").alias("results"),
+        (F.count("collection_id") > 0).alias("scored_here"),
+    )
+    return jobs.join(verdicts, (guid_key("guid") == F.col("_guid")) & (_collection() == F.col("_collection")), "left")

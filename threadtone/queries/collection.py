@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.analytics import freshness
 from threadtone.operators import search
-from threadtone.operators.collection import collect
+from threadtone.operators.collection import expected_progress
 from threadtone.operators.jobs import with_progress
 from threadtone.operators.lexicon import train_lexicon
 from threadtone.plans import workflow
@@ -18,7 +18,7 @@ from threadtone.sources.dataset import Dataset
 def search_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each job's threads of the past year, ranked by relevance and cut into pages."""
     data = Dataset(spark, data_dir)
-    return search.search_threads(data["jobs"], data.texts("threads"), SEARCH)
+    return search.search_threads(data["jobs"], data["threads"], SEARCH)
 
 
 SEARCH_THREADS_SQL = f"""
@@ -30,8 +30,7 @@ SEARCH_THREADS_SQL = f"""
 def collection_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many threads and messages a collection yields for each job, against its quota."""
     data = Dataset(spark, data_dir)
-    collection = collect(data["jobs"], data.texts("threads"), data["raw_comments"], SEARCH)
-    return with_progress(collection.progress.drop("matched"))
+    return with_progress(expected_progress(data["jobs"], data["threads"], data["raw_comments"], SEARCH).drop("matched"))
 
 
 COLLECTION_PROGRESS_SQL = f"""
@@ -47,7 +46,7 @@ COLLECTION_PROGRESS_SQL = f"""
 def collect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect every job's comments, page by page until its quota is met, and store them as messages."""
     data, target = Dataset(spark, data_dir), new_table(spark, "messages", MESSAGES)
-    collection = workflow.collect_messages(data["jobs"], data.texts("threads"), data["raw_comments"], SEARCH, target)
+    collection = workflow.collect_messages(data["jobs"], data["threads"], data["raw_comments"], SEARCH, target)
     return collection.messages
 
 
@@ -61,7 +60,7 @@ def resume_stopped_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the jobs that stopped before or during collection, replacing their partial messages."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     adopt_tables(store, data["jobs"], messages=data["messages"])
-    return workflow.collect_open_jobs(store, data.texts("threads"), data["raw_comments"], SEARCH)
+    return workflow.collect_open_jobs(store, data["threads"], data["raw_comments"], SEARCH)
 
 
 RESUME_STOPPED_COLLECTION_SQL = f"""
@@ -77,7 +76,7 @@ def score_pending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only the jobs that were handed to the scorer and have no result yet."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     adopt_tables(store, data["jobs"], results=data["job_results"])
-    return workflow.score_pending_jobs(store, train_lexicon(data.texts("training_texts")), AS_OF, data["messages"])
+    return workflow.score_pending_jobs(store, train_lexicon(data["training_texts"]), AS_OF, data["messages"])
 
 
 SCORE_PENDING_JOBS_SQL = f"""
@@ -94,9 +93,9 @@ SCORE_PENDING_JOBS_SQL = f"""
 def run_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the requests all the way to verdicts in a new job store."""
     data = Dataset(spark, data_dir)
-    lexicon = train_lexicon(data.texts("training_texts"))
+    lexicon = train_lexicon(data["training_texts"])
     return workflow.run_jobs(
-        new_store(spark), data["requests"], data.texts("threads"), data["raw_comments"], lexicon, SEARCH
+        new_store(spark), data["requests"], data["threads"], data["raw_comments"], lexicon, SEARCH
     )
 
 
@@ -111,9 +110,9 @@ RUN_JOBS_SQL = f"""
 
 
 def reusable_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer new requests from the stored verdict of a job that made the same search."""
+    """Answer new requests from a recent job that made the same search with at least their quota."""
     data = Dataset(spark, data_dir)
-    return freshness.reusable_verdicts(data["requests"], data["jobs"], data["job_results"])
+    return freshness.reusable_verdicts(data["requests"], data["jobs"], data["job_results"], AS_OF)
 
 
 _SEARCH = f"lower(subreddit) AS community, list_sort(list_distinct({sql.terms('topic')})) AS wanted"
@@ -123,10 +122,14 @@ REUSABLE_VERDICTS_SQL = f"""
         SELECT upper(jobid) AS key, min(results) AS result FROM job_results
         GROUP BY key HAVING count(DISTINCT results) = 1),
     answered AS (
-        SELECT guid, created_datetime AS made, result, {_SEARCH} FROM jobs JOIN undisputed ON upper(guid) = key),
-    waiting AS (SELECT id, {_SEARCH} FROM requests ANTI JOIN jobs USING (id) WHERE subreddit <> '')
+        SELECT guid, created_datetime AS made, result, coalesce(min_messages, 5000) AS offered, {_SEARCH}
+        FROM jobs JOIN undisputed ON upper(guid) = key
+        WHERE {sql.utc("made")} BETWEEN TIMESTAMP '2023-12-02' AND TIMESTAMP '2024-01-01'),
+    waiting AS (
+        SELECT id, coalesce(min_messages, 5000) AS quota, {_SEARCH}
+        FROM requests ANTI JOIN jobs USING (id) WHERE subreddit <> '')
     SELECT id, guid AS job_guid, {sql.utc("made")} AS created_datetime, result
-    FROM waiting JOIN answered USING (community, wanted) WHERE len(wanted) > 0
+    FROM waiting JOIN answered USING (community, wanted) WHERE len(wanted) > 0 AND offered >= quota
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY made DESC, guid DESC) = 1
 """
 
@@ -135,18 +138,18 @@ def overtaken_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much has been said on each job's topic since it was created, and whether that turns it around."""
     data = Dataset(spark, data_dir)
     return freshness.verdict_drift(
-        data["jobs"], data.texts("threads"), data["raw_comments"], trained_weights(data), SEARCH
+        data["jobs"], data["threads"], data["raw_comments"], trained_weights(data), SEARCH
     )
 
 
 OVERTAKEN_VERDICTS_SQL = f"""
     WITH {sql.matches("jobs")}, {sql.SCORED_COMMENTS},
     said AS (
-        SELECT guid, sentiment, {sql.CREATED} <= {sql.utc("created_datetime")} AS earlier
+        SELECT guid, sentiment, known, {sql.CREATED} <= {sql.utc("created_datetime")} AS earlier
         FROM scored JOIN matches USING (thread_id) JOIN asked USING (id) WHERE depth < 4)
     SELECT guid, count(*) FILTER (earlier) AS comments_before, count(*) FILTER (NOT earlier) AS comments_since,
            sum(if(earlier, sentiment, 0))::BIGINT AS sentiment_before,
            sum(if(earlier, 0, sentiment))::BIGINT AS sentiment_since,
-           CASE WHEN comments_before > 0 THEN (sentiment_before >= 0) <> (sum(sentiment) >= 0) END AS overtaken
+           if(sum(known) FILTER (earlier) > 0, (sentiment_before >= 0) <> (sum(sentiment) >= 0), NULL) AS overtaken
     FROM said WHERE earlier IS NOT NULL GROUP BY guid
 """

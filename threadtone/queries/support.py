@@ -10,7 +10,8 @@ from threadtone.operators.lexicon import train_lexicon, weight_lookup
 from threadtone.operators.lookup import WordLookup
 from threadtone.operators.search import SearchSettings
 from threadtone.plans.job_store import JobStore
-from threadtone.schemas import Layout
+from threadtone.plans.training import train
+from threadtone.schemas import LEXICON, Layout
 from threadtone.scratch import scratch_path
 from threadtone.sources.dataset import Dataset
 from threadtone.sources.tables import CatalogTable, ParquetFiles
@@ -22,7 +23,13 @@ SEARCH = SearchSettings(AS_OF)
 
 
 def trained_weights(data: Dataset) -> WordLookup:
-    return weight_lookup(train_lexicon(data.texts("training_texts")))
+    return weight_lookup(train_lexicon(data["training_texts"]))
+
+
+def stored_lexicon(data: Dataset) -> DataFrame:
+    table = new_table(data.spark, "lexicon", LEXICON)
+    train(data["training_texts"], table)
+    return table.read()
 
 
 def new_table(spark: SparkSession, name: str, layout: Layout) -> VersionedTable:

@@ -7,17 +7,17 @@ from threadtone.analytics import alternatives, evidence, uncertainty
 from threadtone.operators.lexicon import train_lexicon
 from threadtone.operators.reviews import label_reviews
 from threadtone.operators.words import word_counts
-from threadtone.plans import scoring, training
+from threadtone.plans import scoring
 from threadtone.queries import sql_parts as sql
-from threadtone.queries.support import commonest, new_table, trained_weights
-from threadtone.schemas import JOB_RESULTS, LEXICON
+from threadtone.queries.support import commonest, new_table, stored_lexicon, trained_weights
+from threadtone.schemas import JOB_RESULTS
 from threadtone.sources.dataset import Dataset
 
 
 def score_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every job's messages against the stored lexicon and append the verdicts."""
     data = Dataset(spark, data_dir)
-    return scoring.score_all(data.texts("messages"), _stored_lexicon(data), new_table(spark, "results", JOB_RESULTS))
+    return scoring.score_all(data["messages"], stored_lexicon(data), new_table(spark, "results", JOB_RESULTS))
 
 
 SCORE_JOBS_SQL = f"""
@@ -31,7 +31,7 @@ def score_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score one job, here the one with the most messages, and append its verdict."""
     data = Dataset(spark, data_dir)
     guid = commonest(data["messages"], F.col("job_guid"))
-    return scoring.score_one(guid, data["messages"], _stored_lexicon(data), new_table(spark, "results", JOB_RESULTS))
+    return scoring.score_one(guid, data["messages"], stored_lexicon(data), new_table(spark, "results", JOB_RESULTS))
 
 
 SCORE_ONE_JOB_SQL = f"""
@@ -42,7 +42,7 @@ SCORE_ONE_JOB_SQL = f"""
 
 def job_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words in each job's messages."""
-    return word_counts(Dataset(spark, data_dir).texts("messages"), "body", ["job_guid"])
+    return word_counts(Dataset(spark, data_dir)["messages"], "body", ["job_guid"])
 
 
 JOB_WORD_COUNTS_SQL = f"SELECT job_guid, word, count(*) AS occurrences FROM {sql.MESSAGE_WORDS} GROUP BY ALL"
@@ -51,7 +51,7 @@ JOB_WORD_COUNTS_SQL = f"SELECT job_guid, word, count(*) AS occurrences FROM {sql
 def explain_job_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten words that contribute most to each job's score."""
     data = Dataset(spark, data_dir)
-    return evidence.decisive_words(data.texts("messages"), trained_weights(data))
+    return evidence.decisive_words(data["messages"], trained_weights(data))
 
 
 EXPLAIN_JOB_VERDICTS_SQL = f"""
@@ -67,7 +67,7 @@ EXPLAIN_JOB_VERDICTS_SQL = f"""
 def extreme_job_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each job's three most positive and three most negative messages."""
     data = Dataset(spark, data_dir)
-    return evidence.extreme_messages(data.texts("messages"), trained_weights(data))
+    return evidence.extreme_messages(data["messages"], trained_weights(data))
 
 
 EXTREME_JOB_MESSAGES_SQL = f"""
@@ -82,7 +82,7 @@ EXTREME_JOB_MESSAGES_SQL = f"""
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each job's text the lexicon knows."""
     data = Dataset(spark, data_dir)
-    return evidence.lexicon_coverage(data.texts("messages"), trained_weights(data))
+    return evidence.lexicon_coverage(data["messages"], trained_weights(data))
 
 
 LEXICON_COVERAGE_SQL = f"""
@@ -96,7 +96,7 @@ LEXICON_COVERAGE_SQL = f"""
 def verdict_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find after how many messages each job's verdict stopped changing, to guide the choice of quota."""
     data = Dataset(spark, data_dir)
-    return evidence.verdict_convergence(data.texts("messages"), trained_weights(data))
+    return evidence.verdict_convergence(data["messages"], trained_weights(data))
 
 
 VERDICT_CONVERGENCE_SQL = f"""
@@ -116,7 +116,7 @@ VERDICT_CONVERGENCE_SQL = f"""
 def vote_weighted_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each job with its messages weighted by their votes, beside the plain verdict."""
     data = Dataset(spark, data_dir)
-    return alternatives.vote_weighted_verdicts(data.texts("messages"), trained_weights(data))
+    return alternatives.vote_weighted_verdicts(data["messages"], trained_weights(data))
 
 
 VOTE_WEIGHTED_VERDICTS_SQL = f"""
@@ -130,8 +130,8 @@ VOTE_WEIGHTED_VERDICTS_SQL = f"""
 def class_balanced_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each job against the reviews' lexicon, both raw and corrected for the size of the classes."""
     data = Dataset(spark, data_dir)
-    lexicon = train_lexicon(label_reviews(data.texts("reviews")))
-    return alternatives.class_balanced_verdicts(data.texts("messages"), lexicon)
+    lexicon = train_lexicon(label_reviews(data["reviews"]))
+    return alternatives.class_balanced_verdicts(data["messages"], lexicon)
 
 
 CLASS_BALANCED_VERDICTS_SQL = f"""
@@ -151,7 +151,7 @@ CLASS_BALANCED_VERDICTS_SQL = f"""
 def community_relative_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whether each job's messages are warmer or colder than is usual in their communities."""
     data = Dataset(spark, data_dir)
-    return alternatives.community_relative_verdicts(data.texts("messages"), data["raw_comments"], trained_weights(data))
+    return alternatives.community_relative_verdicts(data["messages"], data["raw_comments"], trained_weights(data))
 
 
 COMMUNITY_RELATIVE_VERDICTS_SQL = f"""
@@ -169,8 +169,8 @@ COMMUNITY_RELATIVE_VERDICTS_SQL = f"""
 def verdict_flips_after_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which verdicts would change if the reviews were added to the training texts."""
     data = Dataset(spark, data_dir)
-    addition = train_lexicon(label_reviews(data.texts("reviews")))
-    return alternatives.verdict_flips(data.texts("messages"), train_lexicon(data.texts("training_texts")), addition)
+    addition = train_lexicon(label_reviews(data["reviews"]))
+    return alternatives.verdict_flips(data["messages"], train_lexicon(data["training_texts"]), addition)
 
 
 VERDICT_FLIPS_AFTER_RETRAINING_SQL = f"""
@@ -186,7 +186,7 @@ VERDICT_FLIPS_AFTER_RETRAINING_SQL = f"""
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of message sentiment within each job."""
     data = Dataset(spark, data_dir)
-    return uncertainty.sentiment_quantiles(data.texts("messages"), trained_weights(data))
+    return uncertainty.sentiment_quantiles(data["messages"], trained_weights(data))
 
 
 def sampled_job_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +198,4 @@ def sampled_job_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_verdict_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely each verdict would be positive had other, similar messages been collected."""
     data = Dataset(spark, data_dir)
-    return uncertainty.bootstrap_confidence(data.texts("messages"), trained_weights(data))
-
-
-def _stored_lexicon(data: Dataset) -> DataFrame:
-    table = new_table(data.spark, "lexicon", LEXICON)
-    training.train(data.texts("training_texts"), table)
-    return table.read()
+    return uncertainty.bootstrap_confidence(data["messages"], trained_weights(data))
