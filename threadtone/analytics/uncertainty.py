@@ -6,21 +6,17 @@ ordered or partitioned, and when a lost task is run again.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.scoring import verdict
-from threadtone.functions.text import digest
 from threadtone.operators.lookup import WordLookup
-from threadtone.operators.ordering import top_rows
+from threadtone.operators.ordering import running_totals, top_rows
 from threadtone.operators.scoring import score_bodies, score_groups
-from threadtone.operators.skew import repeat_rows, splittable
+from threadtone.operators.skew import look_up, repeat_rows
 from threadtone.scratch import materialize
 
-# A score this many standard errors from zero changes sign in under 1% of resamples (Cantelli's inequality).
-_DECISIVE_ERRORS = 10
-
-_MESSAGES_PER_BLOCK = 1_000
+_VALUES_PER_BLOCK = 1_000
 
 
 def sentiment_quantiles(messages: DataFrame, weights: WordLookup, accuracy: int = 1_000) -> DataFrame:
@@ -33,57 +29,88 @@ def sentiment_quantiles(messages: DataFrame, weights: WordLookup, accuracy: int
 
 
 def sampled_verdicts(messages: DataFrame, weights: WordLookup, size: int = 100, seed: int = 0) -> DataFrame:
-    """Each job's verdict on a uniform sample of at most ``size`` messages; only the sample's text is scored."""
-    keyed = messages.select("job_guid", digest("body").alias("digest"), "body")
-    bodies = keyed.groupBy("job_guid", "digest").agg(F.count("*").alias("copies"))
-    draw = [F.xxhash64(F.lit(seed), "job_guid", "digest", "copy"), "digest", "copy"]
-    sample = top_rows(repeat_rows(bodies, "copies", "copy"), ["job_guid"], draw, size)
-    drawn = materialize(sample.groupBy("job_guid", "digest").agg(F.count("*").alias("draws")), "sample")
-
-    scored = score_groups(keyed.join(drawn, ["job_guid", "digest"]), weights, ["job_guid", "digest", "draws"])
-    means = scored.groupBy("job_guid").agg(
-        F.sum("draws").alias("sampled"), F.expr("sum(sentiment DIV texts * draws) / sum(draws) AS mean_sentiment")
-    )
-    sizes = messages.groupBy("job_guid").agg(F.count("*").alias("messages"))
+    """Each job's verdict on a uniform sample of at most ``size`` messages; only the sample's text is scored.
+
+    Every message waits an exponential time, and a job's earliest form its sample. The copies of a
+    body are counted, not listed: only their earliest times are drawn, gap by gap.
+    """
+    identity = F.xxhash64(F.lit(seed), "job_guid", "body").alias("identity")
+    bodies = messages.groupBy("job_guid", "body", identity).agg(F.count("*").alias("copies"))
+
+    def add_gap(waited: Column, arrived: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("identity", arrived), 11) + 1) / 2.0**53
+        return waited - F.log(uniform) / (F.col("copies") - arrived)
+
+    earliest = bodies.withColumn("copy", F.explode_outer(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
+    timed = earliest.withColumn("wait", F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), add_gap))
+    scored = score_groups(top_rows(timed, ["job_guid"], ["wait", "identity"], size), weights, ["job_guid"])
+    means = scored.selectExpr("job_guid", "texts AS sampled", "sentiment / texts AS mean_sentiment")
+    sizes = bodies.groupBy("job_guid").agg(F.sum("copies").alias("messages"))
     return sizes.join(means, "job_guid").withColumn("result", verdict(F.col("mean_sentiment")))
 
 
 def bootstrap_confidence(messages: DataFrame, weights: WordLookup, resamples: int = 400, seed: int = 0) -> DataFrame:
     """``p_positive``: the share of resamples of each job's messages, with replacement, that score at least 0.
 
-    Jobs whose outcome is not in doubt, which includes nearly all large ones, are not resampled.
+    Every job is resampled unless all its messages are on one side, which makes the share exactly 0 or 1.
     """
-    each = materialize(repeat_rows(score_bodies(messages, weights, ["job_guid"]), "copies", "copy"), "sentiments")
-    score, count = F.sum("sentiment"), F.count("*")
-    one_sided = (F.min("sentiment") >= 0) | (F.max("sentiment") < 0)
-    far_from_zero = F.abs(score) >= _DECISIVE_ERRORS * F.stddev_pop("sentiment") * F.sqrt(count)
-    jobs = each.groupBy("job_guid").agg(
-        count.alias("messages"), score.alias("score"), (one_sided | far_from_zero).alias("decided")
+    bodies = score_bodies(messages, weights, ["job_guid"])
+    values = materialize(bodies.groupBy("job_guid", "sentiment").agg(F.sum("copies").alias("copies")), "sentiments")
+    jobs = values.groupBy("job_guid").agg(
+        F.sum("copies").alias("messages"),
+        F.sum(F.col("sentiment") * F.col("copies")).alias("score"),
+        ((F.min("sentiment") < 0) & (F.max("sentiment") >= 0)).alias("mixed"),
     )
-    doubtful = each.join(splittable(jobs.where("NOT decided"), "job_guid"), "job_guid")
-    estimates = jobs.join(_positive_share(splittable(doubtful, "job_guid"), resamples, seed), "job_guid", "left")
+    mixed = look_up(values, jobs.where("mixed").select("job_guid", "messages"), "job_guid", spread_by="sentiment")
+    estimates = jobs.join(_positive_share(mixed, resamples, seed), "job_guid", "left")
     p_positive = F.coalesce("share", verdict(F.col("score")).cast("double"))
     return estimates.select("job_guid", "messages", "score", p_positive.alias("p_positive"))
 
 
-def _positive_share(sentiments: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Resample a large job within random blocks of bounded size; each mirrors the job, so the sums do too."""
+def _positive_share(values: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Line a job's messages up by sentiment and cut the line into blocks, each of which sums its own draws."""
 
     @F.pandas_udf("array<bigint>")
-    def resampled_sums(blocks: pd.Series, seeds: pd.Series) -> pd.Series:
-        generators = (np.random.default_rng(block_seed) for block_seed in seeds.to_numpy().view(np.uint64))
-        return pd.Series(
-            [random.choice(block, (resamples, len(block))).sum(axis=1) for block, random in zip(blocks, generators)]
-        )
-
-    block = F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), F.ceil(F.col("messages") / _MESSAGES_PER_BLOCK))
-    blocks = sentiments.groupBy("job_guid", "messages", block.alias("block")).agg(
-        F.sort_array(F.collect_list("sentiment")).alias("values")
+    def resampled_sums(blocks: pd.DataFrame) -> pd.Series:
+        return pd.Series([_block_sums(*block, resamples) for block in blocks.itertuples(index=False)])
+
+    lined_up = running_totals(values, ["job_guid"], ["sentiment"], {"end": F.col("copies"), "number": F.lit(1)})
+    blocks = lined_up.groupBy("job_guid", "messages", F.ceil(F.col("number") / _VALUES_PER_BLOCK)).agg(
+        F.min(F.col("end") - F.col("copies")).alias("start"),
+        F.max("end").alias("end"),
+        F.sort_array(F.collect_list(F.struct("sentiment", "copies"))).alias("values"),
     )
-    sums = resampled_sums("values", F.xxhash64(F.lit(seed), "job_guid", "block"))
-    trials = blocks.select("job_guid", "messages", F.posexplode_outer(sums).alias("resample", "score"))
+    job_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "job_guid"), 1).alias("job_seed")
+    sums = resampled_sums(F.struct(job_seed, "messages", "start", "end", "values.sentiment", "values.copies"))
     # Most jobs are one block, whose sums are their scores and need no shuffle.
-    whole = F.col("messages") <= _MESSAGES_PER_BLOCK
-    added_up = trials.where(~whole).groupBy("job_guid", "messages", "resample").agg(F.sum("score").alias("score"))
-    scores = trials.where(whole).unionByName(added_up)
+    whole = (F.col("end") - F.col("start") == F.col("messages")).alias("whole")
+    trials = blocks.select("job_guid", whole, F.posexplode_outer(sums).alias("resample", "score"))
+    added_up = trials.where("NOT whole").groupBy("job_guid", "whole", "resample").agg(F.sum("score").alias("score"))
+    scores = trials.where("whole").unionByName(added_up)
     return scores.groupBy("job_guid").agg(F.avg(verdict(F.col("score"))).alias("share"))
+
+
+def _block_sums(
+    job_seed: int, messages: int, start: int, end: int, sentiments: np.ndarray, copies: np.ndarray, resamples: int
+) -> np.ndarray:
+    up_to_start, up_to_end = (_draws_before(place, messages, job_seed, resamples) for place in (start, end))
+    random = np.random.default_rng([job_seed, start, start])
+    return random.multinomial(up_to_end - up_to_start, copies / (end - start)) @ sentiments
+
+
+def _draws_before(place: int, messages: int, job_seed: int, resamples: int) -> np.ndarray:
+    """How many of each resample's draws fall on the messages before ``place``.
+
+    The line is halved again and again, and a seeded binomial divides the draws at each cut. All
+    blocks see the same cuts, so their counts together are one multinomial draw without any exchange.
+    """
+    low, high = 0, messages
+    before, within = np.zeros(resamples, np.int64), np.full(resamples, messages)
+    while low < place < high:
+        middle = (low + high) // 2
+        lower = np.random.default_rng([job_seed, low, high]).binomial(within, (middle - low) / (high - low))
+        if place < middle:
+            high, within = middle, lower
+        else:
+            low, before, within = middle, before + lower, within - lower
+    return before if place == low else before + within
