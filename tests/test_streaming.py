@@ -8,9 +8,11 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from tests.helpers import frame, rows, session_settings, stopped_after
+from tests.helpers import frame, plain_lexicon, rows, session_settings, stopped_after
 from threadtone import schemas
 from threadtone.operators.search import SearchSettings
+from threadtone.plans.job_store import JobStore
+from threadtone.plans.workflow import job_outcomes
 from threadtone.sources.versioned import VersionedTable
 from threadtone.streaming import discussions, jobs, training
 from threadtone.streaming.inputs import replay, watch_json_lines, watch_parquet
@@ -105,6 +107,14 @@ def test_lexicon_counts_go_on_after_a_repeated_batch(harness):
     assert rows(target.read()) == [("bad", 0, 1), ("film", 2, 1), ("good", 1, 0)]
 
 
+def test_a_stream_adds_to_a_trained_lexicon(spark, harness):
+    trained, arriving = [("good film", 1)] * 1000 + [("good", 0)] * 10, [("good", 0), ("new", 1)]
+    target = harness.table(schemas.LEXICON)
+    target.create(frame(spark, schemas.LEXICON, plain_lexicon(trained)))
+    training.count_words(harness.deliver(schemas.LABELLED_TEXTS, arriving), target, harness.run).awaitTermination()
+    assert rows(target.read()) == plain_lexicon(trained + arriving)
+
+
 def test_job_scores(harness, lexicon):
     target = harness.table(schemas.LIVE_SCORES)
     first = [message("A", "good"), message("B", None), message("C", "good"), message("D", "unheard")]
@@ -199,6 +209,35 @@ def test_an_early_comment_may_arrive_before_its_thread(harness):
     assert rows(target.read(), "comment_id", "delay_seconds") == [("a", 0.0), ("b", 3600.0), ("waits", 6.0)]
 
 
+def test_only_comments_of_unknown_threads_are_remembered(harness):
+    target = harness.table(schemas.EARLY_COMMENTS)
+    waiting = harness.table(schemas.WAITING_COMMENTS, "checkpoint/waiting")
+    comments = harness.deliver(schemas.COMMENTS, [fetch("early"), fetch("late", 9e3), fetch("waits", thread_id="u")])
+    for thread, remembered in [(("t", "films", "", 0.0), [("waits",)]), (("u", "films", "", None), [])]:
+        threads = harness.deliver(schemas.THREADS, [thread], "threads")
+        query = discussions.pair_early_comments(threads, comments, target, harness.run)
+        query.awaitTermination()
+        assert rows(waiting.read(), "comment_id") == remembered and not query.lastProgress.stateOperators
+    assert rows(target.read(), "comment_id") == [("early",)]
+
+
+def test_requests_reach_their_verdicts_once_despite_stops(spark, harness, lexicon, tmp_path):
+    def start():
+        return jobs.answer_requests(requests, store, threads, comments, renamed, SearchSettings(0), harness.run)
+
+    store, renamed = JobStore.at(spark, str(tmp_path / "store")), lexicon.toDF("term", "posCount", "negCount")
+    threads = frame(spark, schemas.THREADS, [("t", "films", "cat", 0.0)])
+    comments = frame(spark, schemas.COMMENTS, [{**fetch("c"), "body": "good bad"}])
+    requests = harness.deliver(schemas.REQUESTS, [(1, "films", "cat", 5), (1, "films", "cat", 5), (2, "films", "", 5)])
+    submitted = jobs.submit_request(spark, str(tmp_path / "inbox"), "films", "dog").first().id
+    with stopped_after(6):
+        start().awaitTermination()
+    start().awaitTermination()
+    outcomes = rows(job_outcomes(store), "id", "messages", "score", "job_status")
+    assert outcomes == [(1, 1, -1, "COMPLETED"), (submitted, 0, None, "FAILED")]
+    assert [table.read().count() for table in (store.messages, store.results, store.refused)] == [1, 1, 1]
+
+
 def test_a_stream_is_known_by_its_checkpoint_and_not_by_the_path_to_it(harness, lexicon, tmp_path):
     target = harness.table(schemas.LIVE_SCORES)
     messages = harness.deliver(schemas.MESSAGES, [message("A", "good")])
@@ -238,17 +277,22 @@ def test_a_stream_goes_on_although_no_job_matches(spark, harness):
     assert rows(target.read()) == []
 
 
-# Per delivery, each side remembers one key, and the join one comment and its thread's two slots.
-@pytest.mark.parametrize("memory, remembered", [("1 hour", [3, 3, 9]), ("1 millisecond", [1, 1, 3])])
+@pytest.mark.parametrize("memory, remembered", [("1 hour", 3), ("1 millisecond", 1)])
 def test_a_limited_memory_bounds_the_state(harness, memory, remembered):
-    target, run = harness.table(schemas.EARLY_COMMENTS), StreamRun(harness.run.checkpoint, memory=memory)
+    target, run = harness.table(schemas.BURSTS), StreamRun(harness.run.checkpoint, memory=memory)
     for name in "abc":
-        threads = harness.deliver(schemas.THREADS, [(name, "films", "", 0.0)], "threads")
-        comments = harness.deliver(schemas.COMMENTS, [fetch(name, thread_id=name)] * 2)
-        query = discussions.pair_early_comments(threads, comments, target, run, shards=1)
+        query = discussions.track_bursts(harness.deliver(schemas.COMMENTS, [fetch(name)] * 2), target, run)
         query.awaitTermination()
-    assert rows(target.read(), "comment_id") == [("a",), ("b",), ("c",)]
-    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == remembered
+    assert rows(target.read(), "comments") == [(3,)]
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [remembered]
+
+
+def test_copies_of_a_row_are_dropped_before_they_meet_in_one_task(harness):
+    comments = harness.deliver(schemas.COMMENTS, [fetch("hot")] * 5_000 + [fetch("other")])
+    query = discussions.track_bursts(comments, harness.table(schemas.BURSTS), harness.run)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
 
 
 def test_a_replay_delivers_all_rows_in_several_batches(spark, harness):

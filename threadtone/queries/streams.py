@@ -1,12 +1,15 @@
 """The streaming jobs, each fed a replay of its input table until that is drained."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtone import schemas
 from threadtone.operators.lexicon import train_lexicon
 from threadtone.plans.job_store import adopt_tables
+from threadtone.plans.workflow import job_outcomes
 from threadtone.queries import sql_parts as sql
-from threadtone.queries.support import SEARCH, new_store, new_table
+from threadtone.queries.collection import RUN_JOBS_SQL
+from threadtone.queries.support import SEARCH, new_store, new_table, stored_lexicon
 from threadtone.scratch import scratch_path
 from threadtone.sources.dataset import Dataset
 from threadtone.streaming import discussions, jobs, training
@@ -38,12 +41,23 @@ def stream_lexicon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LEXICON_COUNTS_SQL = sql.lexicon("training_texts")
 
 
+def stream_run_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take requests to verdicts as they arrive, in a new job store."""
+    data, store = Dataset(spark, data_dir), new_store(spark)
+    fixed = data["threads"], data["raw_comments"], stored_lexicon(data)
+    jobs.answer_requests(replay(data["requests"]), store, *fixed, SEARCH, _new_run(spark)).awaitTermination()
+    return job_outcomes(store)
+
+
+STREAM_RUN_JOBS_SQL = RUN_JOBS_SQL
+
+
 def stream_job_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each job's score and verdict current as its messages arrive."""
     data, target = Dataset(spark, data_dir), new_table(spark, "scores", schemas.LIVE_SCORES)
     messages = replay(data["messages"].select("job_guid", "body"))
-    jobs.track_scores(messages, train_lexicon(data.texts("training_texts")), target, _new_run(spark)).awaitTermination()
-    return target.read()
+    jobs.track_scores(messages, train_lexicon(data["training_texts"]), target, _new_run(spark)).awaitTermination()
+    return target.read().withColumn("score", F.col("score").try_cast("bigint"))
 
 
 STREAM_JOB_SCORES_SQL = f"""
@@ -102,7 +116,7 @@ STREAM_ROUTE_COMMENTS_SQL = f"""
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sentiment per community, counting a comment once however many jobs store it."""
     data, target = Dataset(spark, data_dir), new_table(spark, "days", schemas.DAILY_SENTIMENT)
-    messages, lexicon = replay(data["messages"]), train_lexicon(data.texts("training_texts"))
+    messages, lexicon = replay(data["messages"]), train_lexicon(data["training_texts"])
     discussions.track_daily_sentiment(messages, lexicon, target, _new_run(spark)).awaitTermination()
     return target.read()
 

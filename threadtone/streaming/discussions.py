@@ -10,8 +10,9 @@ from threadtone.operators.comments import community, is_collectable, is_usable
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.operators.scoring import score_groups
 from threadtone.operators.search import SearchSettings, find_matches, for_each_job
-from threadtone.scratch import cached, materialize_measured
-from threadtone.session import broadcast_bytes
+from threadtone.operators.skew import MeasuredTable, tiled_join
+from threadtone.schemas import THREAD_OPENINGS, WAITING_COMMENTS
+from threadtone.scratch import cached, materialize
 from threadtone.sources.versioned import VersionedTable
 from threadtone.streaming.runner import StreamRun, add_stored
 
@@ -27,17 +28,17 @@ def route_comments(
     run: StreamRun,
 ) -> StreamingQuery:
     """Deliver each collectable fetch once to every job whose search matches its thread, without a quota."""
-    matches = for_each_job(jobs, find_matches(jobs, threads, search))
-    key_bytes = F.sum(2 * F.octet_length("thread_id") + 64)
-    routes, measured = materialize_measured(matches.select("thread_id", "job_guid"), "routes", size=key_bytes)
+    matches = materialize(find_matches(jobs, threads, search), "matches")
+    routes = materialize(for_each_job(jobs, matches).select("thread_id", "job_guid"), "routes")
+    watched = MeasuredTable.of(matches.select("thread_id").distinct(), "watched-threads")
 
     def store(batch: DataFrame, tag: str) -> None:
-        target.append(batch.join(routes, "thread_id"), tag)
+        target.append(tiled_join(batch, routes, ["thread_id"]), tag)
 
     fetches = comments.where(is_collectable()).select(*_FETCH, "thread_id", "score", "body")
-    if (measured["size"] or 0) <= broadcast_bytes(comments.sparkSession):
+    if watched.fits_broadcast:
         # The stream then neither shuffles nor remembers the comments of threads that no job watches.
-        fetches = fetches.join(F.broadcast(routes), "thread_id", "left_semi")
+        fetches = fetches.join(F.broadcast(watched.rows), "thread_id", "left_semi")
     return run.start(run.distinct(fetches, _FETCH), target, store)
 
 
@@ -87,36 +88,31 @@ def track_bursts(
 
 
 def pair_early_comments(
-    threads: DataFrame,
-    comments: DataFrame,
-    target: VersionedTable,
-    run: StreamRun,
-    within_seconds: int = 3600,
-    shards: int = 2,
+    threads: DataFrame, comments: DataFrame, target: VersionedTable, run: StreamRun, within_seconds: int = 3600
 ) -> StreamingQuery:
     """Append each usable fetch made soon after its thread, whichever of the two arrives first.
 
-    So that a huge thread does not sit in one task's state, its comments are keyed by their slot of
-    time and one of ``shards`` hashes. The thread is repeated for every shard of the two slots in
-    which an early comment can fall. Both numbers are fixed for a checkpoint.
+    A fetch whose thread is known is judged at once and not remembered. The others wait, with no
+    deadline, in a table beside the checkpoint, as do the times at which threads were opened.
     """
-    slot = F.floor(F.col("created_utc") / (within_seconds + 1))
-    openings = run.distinct(threads.dropna(subset="created_utc").drop("title"), ["thread_id"], "thread_arrived")
-    openings = (
-        openings.withColumn("slot", F.explode(F.array(slot, F.try_add(slot, F.lit(1)))))
-        .withColumn("shard", F.explode(F.lit(list(range(shards)))))
-        .withColumnRenamed("created_utc", "opened_utc")
-    )
-    fetches = comments.where(is_usable()).select(*_FETCH, "thread_id", "created_utc", "body").dropna()
-    fetches = run.distinct(fetches, _FETCH).withColumns({"slot": slot, "shard": F.pmod(F.hash(*_FETCH), F.lit(shards))})
-
-    paired = fetches.join(openings, ["thread_id", "slot", "shard"])
-    if run.memory:
-        memory = F.expr(f"INTERVAL '{run.memory}'")
-        opened = F.col("thread_arrived")
-        paired = paired.where(F.col("arrived").between(opened - memory, opened + memory))
-    delayed = paired.withColumn("delay_seconds", F.col("created_utc") - F.col("opened_utc"))
-    return run.start(delayed.where(F.col("delay_seconds").between(0, within_seconds)), target, target.append)
+    known = VersionedTable(threads.sparkSession, f"{run.checkpoint}/threads", THREAD_OPENINGS)
+    waiting = VersionedTable(threads.sparkSession, f"{run.checkpoint}/waiting", WAITING_COMMENTS)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        opened = THREAD_OPENINGS.conform(batch.where("comment_id IS NULL")).distinct()
+        fetched = WAITING_COMMENTS.conform(batch.where("comment_id IS NOT NULL"))
+        known.append(opened.join(known.read(), "thread_id", "left_anti"), tag)
+        openings = known.read()
+
+        paired = fetched.union(waiting.read()).join(openings, "thread_id")
+        delayed = paired.withColumn("delay_seconds", F.col("created_utc") - F.col("opened_utc"))
+        early = delayed.where(F.col("delay_seconds").between(0, within_seconds)).dropDuplicates(_FETCH)
+        target.append(early.join(target.read(), _FETCH, "left_anti"), tag)
+        waiting.exchange(opened, fetched.join(openings, "thread_id", "left_anti").distinct(), tag)
+
+    fetches = WAITING_COMMENTS.conform(comments.where(is_usable())).dropna()
+    listings = threads.selectExpr("thread_id", "subreddit", "created_utc AS opened_utc")
+    return run.start(fetches.unionByName(listings, allowMissingColumns=True), waiting, store)
 
 
 def _merge_spans(spans: DataFrame, gap_millis: int) -> DataFrame:

@@ -1,18 +1,54 @@
-"""Keeping the status, progress and score of jobs current."""
+"""Running jobs as their requests arrive, and keeping their status, progress and score current."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.functions.scoring import verdict
-from threadtone.operators.jobs import quota, take_newer_status, with_latest_update, with_progress
+from threadtone.operators.jobs import quota, single_request, take_newer_status, with_latest_update, with_progress
 from threadtone.operators.lexicon import weight_lookup
+from threadtone.operators.search import SearchSettings
 from threadtone.operators.words import with_tokens
+from threadtone.plans.job_store import JobStore
+from threadtone.plans.workflow import advance_jobs
+from threadtone.schemas import LEXICON
 from threadtone.scratch import cached
 from threadtone.sources.versioned import VersionedTable
 from threadtone.streaming.runner import StreamRun, add_stored
 
 
+def answer_requests(
+    requests: DataFrame,
+    store: JobStore,
+    threads: DataFrame,
+    comments: DataFrame,
+    lexicon: DataFrame,
+    search: SearchSettings,
+    run: StreamRun,
+) -> StreamingQuery:
+    """Take arriving requests to verdicts, storing each status that their jobs reach.
+
+    The store is the only state: a repeated batch finds its jobs there and just finishes the open ones.
+    """
+    weights = weight_lookup(LEXICON.by_name_or_position(lexicon))
+
+    def advance(batch: DataFrame, _tag: str) -> None:
+        advance_jobs(store, batch.dropDuplicates(["id"]), threads, comments, weights, search)
+
+    return run.start(requests, store.jobs, advance, keep=False)
+
+
+def submit_request(
+    spark: SparkSession, requests: str, subreddit: str, topic: str, min_messages: int | None = None
+) -> DataFrame:
+    """Put one question into the folder that a stream of requests watches, and return it with its new id."""
+    request = single_request(spark, subreddit, topic, min_messages, occasion=uuid.uuid4())
+    request.write.parquet(requests, mode="append")
+    return request
+
+
 def track_statuses(updates: DataFrame, jobs: VersionedTable, run: StreamRun) -> StreamingQuery:
     """Apply status changes and deletions to the job table in whatever order they arrive.
 
@@ -44,7 +80,7 @@ def track_scores(messages: DataFrame, lexicon: DataFrame, target: VersionedTable
     weights = weight_lookup(lexicon)
 
     def store(batch: DataFrame, tag: str) -> None:
-        totals = weights.totals(with_tokens(batch, "body"), ["job_guid"])
+        totals = weights.totals(with_tokens(batch, "body"), ["job_guid"], wide=True)
         with cached(totals.selectExpr("job_guid AS jobid", "texts AS messages", "weight AS score")) as increments:
             scores = add_stored(increments, target, ["messages", "score"])
             target.upsert(scores.withColumn("results", verdict(F.col("score"))), tag)

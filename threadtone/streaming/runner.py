@@ -4,10 +4,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadtone.operators.skew import splittable
 from threadtone.scratch import cached
 from threadtone.sources.versioned import VersionedTable
 
@@ -23,7 +26,7 @@ class StreamRun:
 
     By default a stream remembers what it has seen for ever, which keeps it exact. A ``memory`` such
     as "30 days" bounds its state: rows that arrive further apart are no longer recognised as
-    repeats or partners. ``state_partitions`` defaults to the session's shuffle partitions.
+    repeats. ``state_partitions`` defaults to the session's shuffle partitions.
     """
 
     checkpoint: str
@@ -31,13 +34,17 @@ class StreamRun:
     memory: str | None = None
     state_partitions: int | None = None
 
-    def distinct(self, rows: DataFrame, key: list[str], arrived: str = "arrived") -> DataFrame:
-        """The first row of each key. With a limited memory, the column ``arrived`` tells when it came."""
+    def distinct(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """The first row of each key."""
+        rows = rows.mapInArrow(lambda batches: _first_of_each_key(batches, key), rows.schema)
         if self.memory is None:
-            return rows.dropDuplicates(key)
-        # The watermark follows the time of arrival, so no row is ever late for it.
-        timed = rows.withColumn(arrived, F.current_timestamp()).withWatermark(arrived, self.memory)
-        return timed.dropDuplicatesWithinWatermark(key)
+            firsts = rows.dropDuplicates(key)
+        else:
+            # The watermark follows the time of arrival, so no row is ever late for it.
+            timed = rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", self.memory)
+            firsts = timed.dropDuplicatesWithinWatermark(key).drop("_arrived")
+        # Spark does not recognise a cached batch that carries its partitioning when a plan reads it twice.
+        return splittable(firsts, *key)
 
     def start(
         self, rows: DataFrame, target: VersionedTable, store: StoreBatch, mode: str = "append", keep: bool = True
@@ -78,6 +85,14 @@ def add_stored(increments: DataFrame, table: VersionedTable, sums: Sequence[str]
     return both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in sums))
 
 
+def _first_of_each_key(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.RecordBatch]:
+    """Thin out repeats before the shuffle; in a stream, Spark would send all copies of a key to one task."""
+    for batch in batches:
+        numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+        firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+        yield batch.take(firsts.combine_chunks())
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: bool | int | None) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.operators.lexicon import train_lexicon
 from threadtone.operators.reviews import as_rejects, as_reviews, clean_reviews, is_malformed, parse_review_lines
+from threadtone.scratch import cached
 from threadtone.sources.versioned import VersionedTable
-from threadtone.streaming.runner import StreamRun
+from threadtone.streaming.runner import StreamRun, add_stored
 
 
 def load_reviews(
@@ -22,5 +23,10 @@ def load_reviews(
 
 
 def count_words(texts: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Keep a lexicon of all labelled texts that have arrived; a batch writes only the words that it uses."""
-    return run.start(train_lexicon(texts), target, target.upsert, mode="update")
+    """Add arriving labelled texts to a lexicon, new or trained; a batch writes only the words that it uses."""
+
+    def store(batch: DataFrame, tag: str) -> None:
+        with cached(train_lexicon(batch)) as increments:
+            target.upsert(add_stored(increments, target, ["pos_count", "neg_count"]), tag)
+
+    return run.start(texts, target, store, keep=False)
