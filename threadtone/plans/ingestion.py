@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.analytics.authorship import comment_versions
 from threadtone.functions.text import bracketed, comma_field
 from threadtone.operators.comments import latest_fetches
+from threadtone.operators.lexicon import weight_lookup
 from threadtone.schemas import COMMENTS, THREADS
 from threadtone.sources.files import read_csv, read_json_lines, read_lines, write_lines
-from threadtone.sources.tables import Table
+from threadtone.sources.tables import ReplaceableTable, Table
 from threadtone.sources.versioned import VersionedTable
 
 
@@ -26,9 +28,16 @@ def merge_fetches(fetches: DataFrame, comments: VersionedTable) -> None:
     comments.upsert(compared.where("known_utc IS NULL OR retrieved_utc > known_utc"))
 
 
-def import_csv(spark: SparkSession, path: str, target: Table, columns_if_empty: Sequence[str] = ()) -> None:
+def store_comment_history(fetches: DataFrame, lexicon: DataFrame, target: ReplaceableTable) -> None:
+    """Store every version of each comment's text with its sentiment, in place of an earlier history."""
+    target.replace(comment_versions(fetches, weight_lookup(lexicon)))
+
+
+def import_csv(
+    spark: SparkSession, path: str, target: Table, columns_if_empty: Sequence[str] = (), line_break: str | None = None
+) -> None:
     """Import comma-separated files into a new table of text columns named by the header."""
-    target.create(read_csv(spark, path, columns_if_empty))
+    target.create(read_csv(spark, path, columns_if_empty, line_break))
 
 
 def filter_lines(

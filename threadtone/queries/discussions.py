@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.analytics import discussions, vocabulary
+from threadtone.analytics import authorship, discussions, vocabulary
 from threadtone.operators.comments import latest_fetches, rank_comments
+from threadtone.operators.lexicon import train_lexicon
+from threadtone.plans.ingestion import store_comment_history
 from threadtone.queries import sql_parts as sql
-from threadtone.queries.support import trained_weights
+from threadtone.queries.support import new_table, trained_weights
+from threadtone.schemas import COMMENT_VERSIONS
 from threadtone.sources.dataset import Dataset
 
 
@@ -76,7 +79,7 @@ def topic_sentiment_by_subreddit(spark: SparkSession, data_dir: str) -> DataFram
     """Compare how all communities feel about each requested topic."""
     data = Dataset(spark, data_dir)
     return discussions.topic_sentiment(
-        data["requests"], data.texts("threads"), data["raw_comments"], trained_weights(data)
+        data["requests"], data["threads"], data["raw_comments"], trained_weights(data)
     )
 
 
@@ -97,7 +100,7 @@ TOPIC_SENTIMENT_BY_SUBREDDIT_SQL = f"""
 def frequent_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each community's twenty commonest words that the lexicon lacks."""
     data = Dataset(spark, data_dir)
-    return vocabulary.frequent_unknown_words(data.texts("messages"), trained_weights(data))
+    return vocabulary.frequent_unknown_words(data["messages"], trained_weights(data))
 
 
 FREQUENT_UNKNOWN_WORDS_SQL = f"""
@@ -114,7 +117,7 @@ FREQUENT_UNKNOWN_WORDS_SQL = f"""
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that make up a thousandth or more of all discussion text."""
-    return vocabulary.dominant_words(Dataset(spark, data_dir).texts("raw_comments"))
+    return vocabulary.dominant_words(Dataset(spark, data_dir)["raw_comments"])
 
 
 APPROX_FREQUENT_WORDS_SQL = f"""
@@ -126,4 +129,42 @@ APPROX_FREQUENT_WORDS_SQL = f"""
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct words and authors of each community and of the whole dump."""
-    return vocabulary.vocabulary_sizes(Dataset(spark, data_dir).texts("raw_comments"))
+    return vocabulary.vocabulary_sizes(Dataset(spark, data_dir)["raw_comments"])
+
+
+def comment_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each comment's text, to show how edits and removals changed its sentiment."""
+    data, table = Dataset(spark, data_dir), new_table(spark, "comment-versions", COMMENT_VERSIONS)
+    store_comment_history(data["raw_comments"], train_lexicon(data["training_texts"]), table)
+    return table.read()
+
+
+COMMENT_REVISION_HISTORY_SQL = f"""
+    WITH {sql.WEIGHTS}, {sql.scored("(SELECT DISTINCT comment_id, retrieved_utc, body FROM raw_comments)")},
+    starts AS (
+        SELECT comment_id, retrieved_utc AS valid_from, body, if(body = '[removed]', 0, sentiment) AS mood FROM scored
+        WINDOW fetched AS (PARTITION BY comment_id ORDER BY retrieved_utc)
+        QUALIFY row_number() OVER fetched = 1 OR body IS DISTINCT FROM lag(body) OVER fetched)
+    SELECT comment_id, row_number() OVER in_order AS version, valid_from, lead(valid_from) OVER in_order AS valid_to,
+           CASE WHEN version = 1 THEN 'first' WHEN body = '[removed]' THEN 'removed' ELSE 'edited' END AS change,
+           body, mood AS sentiment, mood - lag(mood) OVER in_order AS shift
+    FROM starts WINDOW in_order AS (PARTITION BY comment_id ORDER BY valid_from)
+"""
+
+
+def find_automated_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find accounts that post the same text in thread after thread, and the sentiment that they add."""
+    data = Dataset(spark, data_dir)
+    return authorship.automated_authors(data["raw_comments"], trained_weights(data))
+
+
+FIND_AUTOMATED_AUTHORS_SQL = f"""
+    WITH {sql.SCORED_COMMENTS},
+    marked AS (
+        SELECT author, sentiment, min(thread_id) OVER same <> max(thread_id) OVER same AS copied
+        FROM scored WHERE author <> '[deleted]' WINDOW same AS (PARTITION BY author, body))
+    SELECT author, count(*) AS comments, count(*) FILTER (copied) AS copies,
+           sum(if(copied, sentiment, 0))::BIGINT AS copied_sentiment,
+           copies >= 3 AND 2 * copies >= comments AS automated
+    FROM marked GROUP BY author
+"""
