@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtone import schemas
 from threadtone.cli.options import (
     ARRIVING_LINES,
+    DATABASE,
     FILES,
     NEW_FOLDER,
     NUMBERED_LINES,
@@ -19,6 +20,7 @@ from threadtone.cli.options import (
     UsageError,
     arrivals,
     count,
+    foreign_rows,
     number,
     replaced,
     rows,
@@ -27,9 +29,18 @@ from threadtone.cli.options import (
     text,
     versioned,
 )
-from threadtone.operators.jobs import job_details, list_jobs
+from threadtone.operators.jobs import DEFAULT_QUOTA, job_details, list_jobs
 from threadtone.operators.reviews import line_errors
-from threadtone.plans import ingestion, job_store, modelling, review_loading, scoring, training, workflow
+from threadtone.plans import (
+    database_store,
+    ingestion,
+    job_store,
+    modelling,
+    review_loading,
+    scoring,
+    training,
+    workflow,
+)
 from threadtone.queries.catalog import QUERIES
 from threadtone.streaming import discussions as discussion_streams
 from threadtone.streaming import jobs as job_streams
@@ -54,8 +65,8 @@ def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 _GUID = text("guid of the job")
 _REVIEWS = rows(schemas.LOADED_REVIEWS)
-_TRAINING = rows(schemas.LABELLED_TEXTS)
-_LEXICON = rows(schemas.LEXICON)
+_TRAINING = foreign_rows(schemas.LABELLED_TEXTS)
+_LEXICON = foreign_rows(schemas.LEXICON)
 _REQUESTS = rows(schemas.REQUESTS)
 _JOBS = rows(schemas.JOBS)
 _UPDATES = rows(schemas.STATUS_UPDATES)
@@ -63,6 +74,11 @@ _THREADS = rows(schemas.THREADS)
 _COMMENTS = rows(schemas.COMMENTS)
 _MESSAGES = rows(schemas.MESSAGES)
 _RESULTS = rows(schemas.JOB_RESULTS)
+_QUESTION = {
+    "subreddit": text("community to search"),
+    "topic": text("terms that a thread's title must hold"),
+    "min_messages": count(f"comments to collect at least (default: {DEFAULT_QUOTA})"),
+}
 
 COMMANDS = {
     "query": command(run_query, name=text("name of the query"), data=Option("FOLDER", "data folder")),
@@ -142,6 +158,9 @@ COMMANDS = {
         comments=table(schemas.COMMENTS),
     ),
     "merge-fetches": command(ingestion.merge_fetches, fetches=_COMMENTS, comments=versioned(schemas.COMMENTS)),
+    "store-comment-history": command(
+        ingestion.store_comment_history, fetches=_COMMENTS, lexicon=_LEXICON, target=replaced(schemas.COMMENT_VERSIONS)
+    ),
     "import-csv": command(ingestion.import_csv, path=FILES, target=table(None)),
     "filter-lines": command(
         ingestion.filter_lines,
@@ -174,6 +193,9 @@ COMMANDS = {
     ),
     # The job store
     "adopt-tables": command(job_store.adopt_tables, store=STORE, jobs=_JOBS, messages=_MESSAGES, results=_RESULTS),
+    "ask": command(
+        workflow.ask, store=STORE, **_QUESTION, threads=_THREADS, comments=_COMMENTS, lexicon=_LEXICON, search=SEARCH
+    ),
     "run-jobs": command(
         workflow.run_jobs,
         store=STORE,
@@ -191,7 +213,39 @@ COMMANDS = {
     "apply-status-updates": command(job_store.apply_status_updates, store=STORE, updates=_UPDATES),
     "delete-jobs": command(job_store.delete_jobs, store=STORE, updates=_UPDATES),
     "compact-messages": command(job_store.compact_messages, store=STORE, updates=_UPDATES),
+    # The job store in a database
+    "import-into-database": command(
+        database_store.import_tables,
+        store=DATABASE,
+        jobs=_JOBS,
+        messages=_MESSAGES,
+        results=_RESULTS,
+        oversized=table(schemas.MESSAGES),
+    ),
+    "update-database-jobs": command(
+        database_store.update_jobs,
+        store=DATABASE,
+        requests=_REQUESTS,
+        updates=_UPDATES,
+        now=TIME,
+        refused=table(schemas.REFUSED_REQUESTS),
+    ),
+    "list-database-jobs": command(database_store.list_jobs, store=DATABASE),
+    "database-job-details": command(database_store.job_details, store=DATABASE, guid=_GUID),
     # Streams
+    "watch-requests": command(
+        job_streams.answer_requests,
+        requests=arrivals(schemas.REQUESTS),
+        store=STORE,
+        threads=_THREADS,
+        comments=_COMMENTS,
+        lexicon=_LEXICON,
+        search=SEARCH,
+        run=RUN,
+    ),
+    "submit-request": command(
+        job_streams.submit_request, requests=Option("FOLDER", "folder that watch-requests reads"), **_QUESTION
+    ),
     "watch-reviews": command(
         training_streams.load_reviews,
         lines=ARRIVING_LINES,

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 import threadtone
 from threadtone.cli.commands import COMMANDS, Command
-from threadtone.cli.options import Context, UsageError
+from threadtone.cli.options import SEARCH, Context, UsageError
 from threadtone.operators.collection import Collection
+from threadtone.operators.search import ORDERS, PERIODS
 from threadtone.plans.modelling import Assessment
 from threadtone.session import build_session
 from threadtone.sources.locations import FORMS
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(threadtone.__name__).setLevel(logging.INFO)
 
     jdbc_options = json.loads(given.jdbc_options.read_text()) if given.jdbc_options else {}
-    context = Context(spark or build_session(), jdbc_options, given.interval, given.memory)
+    context = Context(spark or build_session(), jdbc_options, given.interval, given.memory, given.period, given.order)
     try:
         outcome = _call(COMMANDS[given.command], given, context)
     except UsageError as error:
@@ -46,7 +47,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadtone", description=threadtone.__doc__)
-    parser.set_defaults(interval=None, memory=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.function).replace("``", "")
@@ -72,6 +72,10 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
             continue
         meaning = option.help if required or default is None else f"{option.help} (default: {default})"
         parser.add_argument(flag, dest=name, type=option.parse, required=required, metavar=option.metavar, help=meaning)
+    parser.set_defaults(interval=None, memory=None, period="year", order="relevance")
+    if SEARCH in command.options.values():
+        parser.add_argument("--period", choices=PERIODS, help="how far back to search (default: %(default)s)")
+        parser.add_argument("--order", choices=ORDERS, help="which threads to take first (default: %(default)s)")
     if signature.return_annotation is StreamingQuery:
         parser.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
         parser.add_argument("--memory", help="forget rows that arrived longer ago than this, such as '30 days'")

@@ -7,11 +7,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.operators.search import SearchSettings
+from threadtone.operators.search import PERIODS, SearchSettings
+from threadtone.plans.database_store import DatabaseStore
 from threadtone.plans.job_store import JobStore
 from threadtone.schemas import Layout
 from threadtone.sources.files import read_numbered_lines
-from threadtone.sources.locations import open_table
+from threadtone.sources.locations import open_database, open_table
 from threadtone.sources.tables import ReplaceableTable, Table
 from threadtone.sources.versioned import VersionedTable
 from threadtone.streaming.inputs import watch_json_lines, watch_parquet
@@ -30,6 +31,14 @@ class Context:
     jdbc_options: Mapping[str, str]
     interval: str | None
     memory: str | None
+    period: str
+    order: str
+
+    def search(self, as_of: float) -> SearchSettings:
+        return SearchSettings(as_of, PERIODS[self.period], order=self.order)
+
+    def database_store(self, url: str) -> DatabaseStore:
+        return DatabaseStore.open(self.spark, open_database(url, self.jdbc_options))
 
     def table(self, location: str, layout: Layout | None) -> Table:
         return open_table(self.spark, location, layout, self.jdbc_options)
@@ -59,6 +68,15 @@ def rows(layout: Layout | None) -> Option:
     return Option("TABLE", "table to read", open=read)
 
 
+def foreign_rows(layout: Layout) -> Option:
+    """A table that may come from another system and name its columns differently."""
+
+    def read(context: Context, location: str) -> DataFrame:
+        return layout.by_name_or_position(rows(layout).open(context, location))
+
+    return Option("TABLE", f"table of {', '.join(layout.columns)}, by these names or in this order", open=read)
+
+
 def table(layout: Layout | None) -> Option:
     return Option("TABLE", "table to write to", open=lambda context, location: context.table(location, layout))
 
@@ -109,8 +127,9 @@ def switch(meaning: str) -> Option:
 FILES = Option("PATH", "file or folder to read")
 NEW_FOLDER = Option("FOLDER", "new folder to write")
 TIME = Option("TIME", "time such as 2024-01-01T00:00", parse=epoch_seconds)
-SEARCH = Option("TIME", "time of the search", epoch_seconds, lambda _, as_of: SearchSettings(as_of), flag="as_of")
+SEARCH = Option("TIME", "time of the search", epoch_seconds, Context.search, flag="as_of")
 STORE = Option("FOLDER", "job store", open=lambda context, folder: JobStore.at(context.spark, folder))
+DATABASE = Option("URL", "JDBC URL of the database that holds the jobs", open=Context.database_store, flag="database")
 NUMBERED_LINES = Option(
     "PATH", "JSON Lines files to read", open=lambda context, path: read_numbered_lines(context.spark, path)
 )

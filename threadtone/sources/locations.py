@@ -26,9 +26,11 @@ def open_table(
         url, *table = location.split("#")
         if len(table) not in (1, 2):
             raise ValueError("Name a database table as jdbc:URL#TABLE or jdbc:URL#TABLE#COLUMN.")
-        options = jdbc_options or {}
-        connections = int(options.get("numPartitions", Database.connections))
-        return JdbcTable(spark, Database(url, options, connections), *table)
+        return JdbcTable(spark, open_database(url, jdbc_options or {}), *table)
     if layout is None or location.rstrip("/").endswith(".parquet"):
         return ParquetFiles(spark, location)
     return VersionedTable(spark, location, layout)
+
+
+def open_database(url: str, jdbc_options: Mapping[str, str]) -> Database:
+    return Database(url, jdbc_options, int(jdbc_options.get("numPartitions", Database.connections)))
