@@ -5,11 +5,14 @@ Each stage takes a session, the documents that its predecessor kept, and the dat
 they were given. Nulls in other columns than ``text`` pass through, and no documents give no result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.llm import language, quality, secret_scan, simhash
 from threadtone.llm.queries import pack_with_checksums, read_table
 from threadtone.scratch import materialize
+from threadtone.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +53,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a data folder's documents through all stages, storing what each one hands to the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    given = parser.parse_args()
+    run(build_session(), given.data).write.parquet(given.output)
