@@ -7,10 +7,3 @@ Unless it says otherwise, an operator returns its input rows with result columns
 - repeated rows each get their result, and an empty table gives an empty table;
 - other columns pass through, nulls included, but a result column replaces one of the same name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
