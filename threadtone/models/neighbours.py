@@ -17,11 +17,13 @@ from threadtone.operators.skew import look_up
 from threadtone.operators.words import explode_values
 from threadtone.scratch import materialize, materialize_measured
 
+# Taken off the count of every pair, since most words that meet once do so by chance.
+_DISCOUNT = 0.9
 _CODE_BITS = 62
 _CANDIDATES = "word string, neighbour string, similarity double"
 
 
-def word_vectors(texts: DataFrame, size: int = 256, min_uses: int = 10, reach: int = 2, seed: int = 0) -> DataFrame:
+def word_vectors(texts: DataFrame, size: int = 512, min_uses: int = 10, reach: int = 5, seed: int = 0) -> DataFrame:
     """A unit ``vector`` for each ``word`` that has ``min_uses`` in ``text`` and some telling context.
 
     Its contexts are the words up to ``reach`` places away. Each weighs in by its positive pointwise
@@ -39,11 +41,12 @@ def word_vectors(texts: DataFrame, size: int = 256, min_uses: int = 10, reach: i
     pairs = look_up(pairs, margins.join(vocabulary, "word", "left_semi"), "word", spread_by="context")
     pairs = look_up(pairs, margins.toDF("context", "of_context"), "context", spread_by="word")
 
-    information = F.log(F.col("together") * (measured["total"] or 0) / F.col("of_word") / F.col("of_context"))
+    evidence = F.col("together") - _DISCOUNT
+    information = F.log(evidence * (measured["total"] or 0) / F.col("of_word") / F.col("of_context"))
     hashed = F.xxhash64(F.lit(seed), "context")
     slots = pairs.where(information > 0).groupBy("word", F.pmod(hashed, F.lit(size)).alias("slot"))
     # Whole numbers add up alike in any order, so the vectors do not depend on the partitioning.
-    weights = slots.agg(F.sum(F.ceil(1000 * information * F.sqrt("together")) * F.signum(hashed)).alias("weight"))
+    weights = slots.agg(F.sum(F.ceil(1000 * information * F.sqrt(evidence)) * F.signum(hashed)).alias("weight"))
     sparse = weights.groupBy("word").agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
 
     @F.pandas_udf("array<float>")

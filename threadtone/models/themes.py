@@ -42,7 +42,7 @@ class ThemeSettings:
 
 
 def assign_themes(texts: DataFrame, background: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
-    """Give each ``thread_id`` of ``texts`` its likeliest ``theme``, and the ``terms`` that most of its threads use.
+    """Give each ``thread_id`` of ``texts`` its likeliest ``theme`` and that theme's most typical ``terms``.
 
     The themes are a mixture of multinomials, fitted by expectation maximisation in which every thread
     takes part in every pass. Everyday and opinion words are as common in the ``background`` texts and
@@ -63,8 +63,9 @@ def assign_themes(texts: DataFrame, background: DataFrame, settings: ThemeSettin
         return pa.array(_log_likelihoods(model, batch).argmax(axis=0), pa.int32())
 
     themed = materialize(bags.select("thread_id", likeliest("bag").alias("theme")), "themes")
-    usage = look_up(chosen, themed, "thread_id", spread_by="term").groupBy("theme", "term").count()
-    labels = top_rows(usage, ["theme"], [F.desc("count"), "term"], _LABEL_TERMS).groupBy("theme").agg(
+    usage = look_up(chosen, themed, "thread_id", spread_by="term").groupBy("theme", "term", "threads").count()
+    typical_first = (F.col("count") ** 2 / F.col("threads")).desc()
+    labels = top_rows(usage, ["theme"], [typical_first, "term"], _LABEL_TERMS).groupBy("theme").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], " ").alias("terms")
     )
     return themed.join(F.broadcast(labels), "theme").select("thread_id", "theme", "terms")
@@ -92,7 +93,7 @@ def _distinctive_terms(counts: DataFrame, all_uses: int, background: DataFrame,
     usual = _term_uses(background).groupBy("term").count()
     expected = F.col("share") * zero_if_null(usual.agg(F.sum("count")).scalar())
     distinctive = common.join(usual, "term", "left").where(expected >= settings.min_lift * zero_if_null("count"))
-    return distinctive.select("term")
+    return distinctive.select("term", "threads")
 
 
 def _bags(counts: DataFrame, slots: int) -> DataFrame:
