@@ -3,13 +3,14 @@
 import uuid
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows, stopped_after
 from threadtone.schemas import JOB_RESULTS, LEXICON
-from threadtone.scratch import materialize, scratch_path
+from threadtone.scratch import materialize, release, scratch_path
 from threadtone.sources import filesystem
 from threadtone.sources.jdbc import Database, JdbcTable, embedded_database
 from threadtone.sources.locations import open_table
@@ -143,6 +144,16 @@ def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    stored = materialize(given, "copy")
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (given, stored)]
+    release(given)
+    release(stored)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

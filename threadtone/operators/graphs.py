@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.operators.skew import splittable
-from threadtone.scratch import materialize, materialize_measured
+from threadtone.scratch import materialize, materialize_measured, release
 
 # PageRank steps that share one plan, and with it one shuffle or broadcast of the edges.
 _STEPS_PER_PLAN = 5
@@ -18,10 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every pass merges nodes into a randomly preferred one nearby, so the graph shrinks by a
     constant factor whether it is a long chain or one huge star. The id is one of the component's nodes.
     """
-    merges = []
+    merges, earlier = [], None
     while True:
         between = edges.where("source != target").selectExpr("least(source, target)", "greatest(source, target)")
         edges, measured = materialize_measured(between.toDF("source", "target").distinct(), "edges", edges=F.count("*"))
+        if earlier is not None:
+            release(earlier)
+        earlier = edges
         if not measured["edges"]:
             break
         merge = materialize(_merge_neighbours(edges, seed=len(merges)), "merges")

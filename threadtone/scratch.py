@@ -10,12 +10,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from threadtone.sources import filesystem
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path that every executor can reach and that lasts as long as the application."""
@@ -27,7 +30,15 @@ def materialize(rows: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table, partitioned ``by`` a column if given, and return a scan of it."""
     path = scratch_path(rows.sparkSession, name)
     rows.write.parquet(path, partitionBy=by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free a table that :func:`materialize` made and nothing will read again. Any other DataFrame is left alone."""
+    if folder := _FOLDERS.pop(stored, None):
+        filesystem.remove_folder(stored.sparkSession.sparkContext, folder)
 
 
 def materialize_measured(rows: DataFrame, name: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -59,6 +59,11 @@ def make_temporary_folder(context: SparkContext, location: str) -> None:
     store.deleteOnExit(path)
 
 
+def remove_folder(context: SparkContext, location: str) -> None:
+    store, path = _resolve(context, location)
+    store.delete(path, True)
+
+
 def _resolve(context: SparkContext, location: str):
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
