@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.llm import language, quality, secret_scan, simhash
 from threadtone.llm.queries import pack_with_checksums, read_table
-from threadtone.scratch import materialize
+from threadtone.scratch import materialize, release
 from threadtone.session import build_session
 
 
@@ -55,7 +55,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        kept = materialize(stage(spark, docs, sf_dir), name)
+        release(docs)
+        docs = kept
     return last(spark, docs, sf_dir)
 
 
