@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.helpers import final_plan, session_settings
-from tests.llm.corpus import ODD_TEXTS, documents, numbered, scrambled_texts
+from tests.llm.corpus import ODD_TEXTS, column, documents, numbered, scrambled_texts
 from threadtone.llm import queries
 from threadtone.llm.packing import assemble_sequences, pack_documents
 
@@ -78,3 +78,15 @@ def test_the_query_packs_the_sample_without_shuffling_tokens(spark, path, sample
         ids = expected[piece["doc_id"]][piece["start"] :][: piece["length"]]
         assert piece["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
     assert "SortMergeJoin" not in final_plan(result)
+
+
+def test_a_byte_level_tokenizer_packs_too_but_not_one_that_works_across_words(spark, tmp_path):
+    path, texts = queries.tokenizer_file("byte_bpe_50k.json"), scrambled_texts(300)
+    pieces = pack_documents(documents(spark, texts), path, 2, sequence_length=10**6)
+    assert list(map(unpacked, column(pieces, "ids"))) == library_ids(path, texts)
+
+    prefixing = Tokenizer.from_file(path)
+    prefixing.pre_tokenizer.add_prefix_space = True
+    prefixing.save(str(tmp_path / "prefixing.json"))
+    with pytest.raises(ValueError, match="from one word into the next"):
+        pack_documents(documents(spark, texts), str(tmp_path / "prefixing.json"), 2)

@@ -24,10 +24,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from threadtone.llm.batches import batch_function, binaries, bounds_of, flat_bytes, per_worker
 from threadtone.llm.columns import whole_text, with_fields
-from threadtone.llm.words import WordMemo
+from threadtone.llm.words import WordMemo, stay_whole
 
 _NO_TOKEN = -1
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
+_PLAIN_WORD = re.compile(" [A-Za-z]+")
+# How the byte alphabet writes a space.
+_SPACE_SIGN = "Ġ"
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -74,7 +77,7 @@ def _load_vocabulary(path: str) -> tuple[dict[str, int], dict[str, int], list[tu
         definition["normalizer"] or splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
-        *(" " in token["content"] for token in added),
+        not stay_whole([token["content"] for token in added]),
     ]
     if any(unsupported):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
@@ -111,7 +114,7 @@ class _Encoder:
 
         self._special = special
         spellings = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)"
-        self._split_special = re.compile(f"({spellings})").split
+        self._special_pattern = re.compile(f"({spellings})")
         self._split_ordinary = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._memo = WordMemo(self._encode_words, pa.binary())
 
@@ -136,8 +139,10 @@ class _Encoder:
 
     def _pieces(self, word: str) -> list[str | int]:
         """The stretches within which merges happen, one character per byte, and the ids of special tokens."""
+        if _PLAIN_WORD.fullmatch(word) and not self._special_pattern.search(word):
+            return [_SPACE_SIGN + word[1:]]
         pieces: list[str | int] = []
-        for part in self._split_special(word):
+        for part in self._special_pattern.split(word):
             if part in self._special:
                 pieces.append(self._special[part])
             else:

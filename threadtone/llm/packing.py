@@ -7,8 +7,10 @@ windows. Neither texts nor tokens are shuffled, and only the last sequence can b
 Ids are kept as little-endian unsigned 32-bit integers, the form in which a trainer maps them into memory.
 """
 
+import os
+import re
 from collections.abc import Iterator
-from pathlib import Path
+from functools import partial
 from struct import pack
 
 import numpy as np
@@ -25,6 +27,7 @@ from threadtone.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
 _ID_BYTES = 4
+_PLAIN_WORD = re.compile(r"[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def pack_documents(
@@ -91,7 +94,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = SE
 
 
 def _tokenize(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    encoder = per_worker(texts.sparkSession, _word_encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = per_worker(texts.sparkSession, _word_encoder, _load_tokenizer(tokenizer_path))
 
     def tokenize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
@@ -116,14 +119,35 @@ def _tokenize(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     return texts.mapInArrow(tokenize_task, columns)
 
 
-def _word_encoder(definition: str) -> WordMemo:
-    tokenizer = Tokenizer.from_str(definition)
+def _load_tokenizer(path: str) -> str:
+    """The definition of a tokenizer, without truncation or padding, that may be applied word by word."""
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = f"It's a  test, no?!\n\nOf 12.5% e.g.\nA&B; x:y #z {added} ending.\n"
+    by_word = WordMemo(partial(_encode_words, tokenizer), pa.binary()).joined(pa.array([probe]))
+    if by_word[0].as_py() != _encode(tokenizer, probe).tobytes():
+        raise ValueError(f"The tokens of {path} reach from one word into the next.")
+    return tokenizer.to_str()
+
+
+def _word_encoder(definition: str) -> WordMemo:
+    # Spark already gives every core a task.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordMemo(partial(_encode_words, Tokenizer.from_str(definition)), pa.binary())
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for word in words:
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
-            yield pack(f"<{len(ids)}I", *ids)
 
-    return WordMemo(encode, pa.binary())
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """A call costs more than a word, so the words of plain letters share one, each closed by a full stop."""
+    plain = list(filter(_PLAIN_WORD.fullmatch, words))
+    ids = _encode(tokenizer, ".".join([*plain, ""]))
+    stops, data = (_ID_BYTES * np.flatnonzero(ids == ids[-1:])).tolist(), ids.tobytes()
+    shared = {word: data[stop + _ID_BYTES : end] for word, stop, end in zip(plain, [-_ID_BYTES, *stops], stops)}
+    if len(stops) != len(plain) or len(_encode(tokenizer, ".")) != 1:
+        shared.clear()
+    return [shared.get(word) or _encode(tokenizer, word).tobytes() for word in words]

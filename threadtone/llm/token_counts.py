@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from threadtone.llm.batches import batch_function, per_worker, segment_sums, surround
 from threadtone.llm.columns import whole_text
-from threadtone.llm.words import WordMemo
+from threadtone.llm.words import WordMemo, stay_whole
 
 _SPACE_SIGN = "▁"
 
@@ -44,7 +44,7 @@ def _load_ranks(path: str) -> dict[str, int]:
     supported = (
         model.normalize(probe) == f" {probe}".replace(" ", _SPACE_SIGN)
         and set("".join(ranks)) <= ranks.keys()
-        and not any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) for piece in ranks)
+        and stay_whole([piece.replace(_SPACE_SIGN, " ") for piece in ranks])
         and _Counter(ranks)(pa.array([probe]))[0].as_py() == len(model.encode(probe))
     )
     if not supported:

@@ -1,6 +1,7 @@
 """Cutting batches of texts into words, and doing per-word work once per distinct word."""
 
 from collections.abc import Callable, Iterable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,18 @@ _SPACE = ord(" ")
 
 # Unicode's white space, one former member of it, and the sign by which SentencePiece writes a space.
 _BLANKS = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}", "▁"]
-_MAY_END_BLANK = np.isin(np.arange(256), [blank.encode()[-1] for blank in _BLANKS])
-
-_MEMO_BYTES = 32 << 20
+_MARKS = b".,;:!?#$%&*"
+
+# A text is cut where a byte opens a kind of token that the two bytes before it allow.
+_AT_SPACE, _AT_MARK = 1, 2
+_OPENS = np.zeros(256, np.uint8)
+_OPENS[list(b" \n")], _OPENS[list(_MARKS)] = _AT_SPACE, _AT_MARK
+_ALLOWS = np.full((256, 256), _AT_SPACE, np.uint8)
+_ALLOWS[:, list(ascii_letters.encode())] |= _AT_MARK
+_ALLOWS[:, [ord(blank) for blank in _BLANKS if blank.isascii()]] = 0
+_ALLOWS.flat[[int.from_bytes(blank.encode()[-2:]) for blank in _BLANKS]] = 0
+
+_MEMO_BYTES = 64 << 20
 _MEMO_PARTS = 256
 _COMPUTED_AT_ONCE = 32 << 10
 
@@ -30,22 +40,31 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binaries(squeezed, np.concatenate([[0], ends + 1])), np.searchsorted(np.flatnonzero(closing), bounds)
 
 
-def split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts, losing nothing, before spaces that directly follow a word. No subword token spans such a cut."""
+def split_for_tokenizing(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, losing nothing, where the usual subword tokenizers always start a new token.
+
+    That is before a space or line feed that follows no white space, and before a mark that follows an ASCII letter.
+    """
     data, bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(data[1:] == _SPACE) + 1
+    places = np.flatnonzero(data < ord("A"))
+    before = data.take(places - 2, mode="clip").astype(np.uint16) << 8 | data.take(places - 1, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~_MAY_END_BLANK[data[spaces - 1]]]] = True
+    is_cut[places] = _OPENS.take(data.take(places)) & _ALLOWS.take(before)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binaries(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds)
 
 
+def stay_whole(tokens: list[str]) -> bool:
+    """Whether :func:`split_for_tokenizing` never cuts through any of these tokens."""
+    return len(split_for_tokenizing(pa.array(tokens, pa.string()))[0]) == len(tokens)
+
+
 class WordMemo:
-    """Applies ``compute`` to the words of texts, each with its leading space, remembering up to 32 MB of results."""
+    """Applies ``compute`` to the words that :func:`split_for_tokenizing` gives, remembering up to 64 MB."""
 
     # Every call scans the remembered words, so it should be given about this many bytes of text.
-    SLICE_SIZE = 3 << 20
+    SLICE_SIZE = 5 << 20
 
     def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType):
         self._compute, self._result_type = compute, result_type
@@ -53,7 +72,7 @@ class WordMemo:
 
     def per_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every word in order, and their bounds per text."""
-        words, bounds = split_before_spaces(texts)
+        words, bounds = split_for_tokenizing(texts)
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary.cast(pa.string())
         # The remembered words are looked up among these few, which needs a far smaller hash table than the reverse.
