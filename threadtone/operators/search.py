@@ -77,7 +77,8 @@ def match_titles(
     posting = [*scope, "term"]
     query_terms = F.split("query", " ")
     wanted = searches.select(*scope, "query").distinct().where("query != ''").withColumn("term", F.explode(query_terms))
-    titles = materialize(_wanted_terms_per_title(threads, wanted, posting, keep), "titles")
+    asked = searches.select(*scope, F.explode(query_terms).alias("term")).distinct()
+    titles = materialize(_asked_terms_per_title(threads, asked, keep), "titles")
     postings = titles.withColumn("term", F.explode(F.array_distinct("terms")))
 
     title_counts = postings.groupBy(*posting).agg(F.count("*").alias("titles"))
@@ -92,14 +93,12 @@ def match_titles(
     return complete.select(*SEARCH_KEY, "thread_id", relevance.alias("relevance"), *keep)
 
 
-def _wanted_terms_per_title(
-    threads: DataFrame, wanted: DataFrame, posting: list[str], keep: Sequence[str]
-) -> DataFrame:
+def _asked_terms_per_title(threads: DataFrame, asked: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per thread, its title reduced to the ``terms`` that some search asks for."""
     thread = ["thread_id", "community", *keep]
     listed = threads.withColumn("community", F.lower("subreddit")).where(F.col("subreddit").isNotNull())
     uses = listed.select(*thread, F.posexplode(search_terms("title")).alias("place", "term"))
-    asked = splittable(wanted.select(*posting).distinct(), *posting)
+    asked_uses = uses.join(splittable(asked, *asked.columns), asked.columns, "left_semi")
     # A set of places keeps a term that a title repeats, but not a thread that the dump repeats.
     terms = F.collect_set(F.struct("place", "term"))["term"]
-    return uses.join(asked, posting, "left_semi").groupBy(*thread).agg(terms.alias("terms"))
+    return asked_uses.groupBy(*thread).agg(terms.alias("terms"))
