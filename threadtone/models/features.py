@@ -40,4 +40,5 @@ def fit_term_counter(documents: DataFrame, min_documents: int, binary: bool = Fa
     vocabulary = common.select("term").union(documents.sparkSession.range(1, numPartitions=1).select(F.lit("")))
     # The estimator is shown just the vocabulary, since it counts far more slowly than an aggregation does.
     estimator = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=FEATURES + 1, binary=binary)
-    return estimator.fit(vocabulary.select(F.array("term").alias("terms")))
+    # One sorted partition, bounded by the hashing, gives the features the same order in every run.
+    return estimator.fit(vocabulary.repartition(1).sortWithinPartitions("term").select(F.array("term").alias("terms")))
