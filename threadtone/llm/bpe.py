@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from threadtone.llm.batches import batch_function, binaries, bounds_of, flat_bytes, per_worker
+from threadtone.llm.batches import batch_function, binaries, bounds_of, flat_bytes, per_worker, slices
 from threadtone.llm.columns import whole_text, with_fields
 from threadtone.llm.words import WordMemo, stay_whole
 
@@ -62,7 +62,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
 
     def both_ways(texts: pa.Array) -> pa.Array:
         ids = encoder()(texts)
-        return pa.StructArray.from_arrays([ids, decoder()(ids)], ["ids", "decoded"])
+        decoded = pa.concat_arrays([decoder()(part) for part in slices(ids)])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     convert = batch_function("ids array<int>, decoded string", lambda: both_ways, WordMemo.SLICE_SIZE)
     return with_fields(docs, convert(whole_text(text)), "ids", "decoded")

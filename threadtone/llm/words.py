@@ -24,7 +24,7 @@ _ALLOWS[:, list(ascii_letters.encode())] |= _AT_MARK
 _ALLOWS[:, [ord(blank) for blank in _BLANKS if blank.isascii()]] = 0
 _ALLOWS.flat[[int.from_bytes(blank.encode()[-2:]) for blank in _BLANKS]] = 0
 
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 40 << 20
 _MEMO_PARTS = 256
 _COMPUTED_AT_ONCE = 32 << 10
 
@@ -61,10 +61,10 @@ def stay_whole(tokens: list[str]) -> bool:
 
 
 class WordMemo:
-    """Applies ``compute`` to the words that :func:`split_for_tokenizing` gives, remembering up to 64 MB."""
+    """Applies ``compute`` to the words that :func:`split_for_tokenizing` gives, remembering up to 40 MB."""
 
     # Every call scans the remembered words, so it should be given about this many bytes of text.
-    SLICE_SIZE = 5 << 20
+    SLICE_SIZE = 3 << 20
 
     def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType):
         self._compute, self._result_type = compute, result_type
