@@ -78,6 +78,15 @@ def test_the_filter_drops_unwanted_unknown_and_missing_texts(spark, model):
     assert column(keep_languages(docs, model, wanted=["south"]), "doc_id") == [4]
 
 
+def test_long_texts_in_an_unlearned_script_score_zero_but_quotations_of_one_do_not(spark, model):
+    greek, north = prose(1, 300, ("κα", "το", "μεν", "ος")), prose(2, 300, SYLLABLES["north"])
+    docs = documents(spark, [greek, f"{greek} skjaøy", "α β γ 1 2 3", f"{north} {greek[:200]}", "skjaøy" + "🙂" * 50])
+    identified = identify_languages(docs, model)
+    assert column(identified, "score") == pytest.approx([0, 0, 0, 1, 1], abs=0.01)
+    assert set(column(identified, "lang_pred")) <= set(model.languages)
+    assert column(keep_languages(docs, model), "doc_id") == [3, 4]
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = queries.read_table(spark, sample_dir, "documents").select("doc_id", "lang")
     held_out = queries.document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id")

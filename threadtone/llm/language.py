@@ -1,8 +1,10 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.batches import batch_function, code_points, segment_sums, slices, surround
+from threadtone.llm.batches import Kernel, batch_function, code_points, segment_sums, slices, surround
 from threadtone.llm.columns import whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -43,8 +45,8 @@ def fit_languages(docs: DataFrame, text: str = "text", label: str = "lang", smoo
     if bits < _MIN_HASH_BITS:
         raise ValueError(f"The column {label} has too many distinct values to hold languages.")
 
-    partial = labelled.mapInArrow(lambda batches: _count_grams(batches, bits), "label string, bucket bigint, n bigint")
-    totals = partial.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    by_task = labelled.mapInArrow(lambda batches: _count_grams(batches, bits), "label string, bucket bigint, n bigint")
+    totals = by_task.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(totals["label"].unique().to_pylist())
     rows = pc.index_in(totals["label"], pa.array(languages, totals["label"].type)).to_numpy()
     counts = np.zeros((len(languages), (1 << bits) + 1))
@@ -60,8 +62,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred``, the likeliest language of each whole text, and ``score``, its probability.
 
     A tie goes to the first language in sort order. A text that is null or has no letter is ``und``
-    with score 0, as is every text under a model that learned nothing. Rows are independent, and
-    result columns replace input columns of their names.
+    with score 0, as is every text under a model that learned nothing. A text most of whose letters
+    are usual in no learned language also scores 0, since even the likeliest language is then wrong.
+    Rows are independent, and result columns replace input columns of their names.
     """
     return with_fields(docs, _predict(docs, model, text), "lang_pred", "score")
 
@@ -75,19 +78,22 @@ def keep_languages(
     return docs.where(prediction["lang_pred"].isin(accepted) & (prediction["score"] >= min_score))
 
 
-def _hashed_grams(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of n-gram, a sparse matrix of texts by buckets, as its column indices and row bounds.
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return code_points(surround(pc.utf8_lower(texts), " ", " "))
+
+
+def _hashed_grams(points: np.ndarray, bounds: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """For each length of n-gram, the column indices of a sparse matrix of texts by buckets, whose rows are ``bounds``.
 
     Positions whose n-gram would run into the next text get the spare bucket ``2 ** bits``.
     """
-    points, bounds = code_points(surround(pc.utf8_lower(texts), " ", " "))
     hashes = np.zeros(len(points), np.uint32)
     for ahead in range(_LONGEST_GRAM):
         hashes[: len(points) - ahead] ^= points[ahead:]
         hashes *= _MULTIPLIER
         buckets = (hashes >> (32 - bits)).astype(np.intp)
         buckets[bounds[1:, None] - np.arange(1, ahead + 1)] = 1 << bits
-        yield buckets, bounds
+        yield buckets
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
@@ -102,13 +108,21 @@ def _count_grams(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
         for language in batch[0].unique().to_pylist():
             for texts in slices(batch[1].filter(pc.and_(usable, pc.equal(batch[0], language)))):
                 counts[language][-1] += len(texts)
-                for buckets, _ in _hashed_grams(texts, bits):
+                for buckets in _hashed_grams(*_characters(texts), bits):
                     counts[language][:-1] += np.bincount(buckets, minlength=(1 << bits) + 1)[:-1]
     for language, row in counts.items():
         buckets = np.flatnonzero(row)
         yield pa.record_batch({"label": pa.repeat(language, len(buckets)), "bucket": buckets, "n": row[buckets]})
 
 
+def _letter_votes(log_probabilities: np.ndarray, bits: int) -> np.ndarray:
+    """By code point: 1 for a letter that some language uses more than its average bucket, -1 for other letters."""
+    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    buckets = next(_hashed_grams(points, np.array([0, len(points)]), bits))
+    is_usual = ((log_probabilities < 0) & (log_probabilities > -bits * np.log(2))).any(axis=0)
+    return np.where(is_usual, 1, -1).astype(np.int8)[buckets] * np.strings.isalpha(points.view("U1"))
+
+
 def _predict(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -116,15 +130,20 @@ def _predict(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     bits = model.log_probabilities.shape[1].bit_length() - 1
     matrix = docs.sparkSession.sparkContext.broadcast(np.pad(model.log_probabilities, ((0, 0), (0, 1))))
 
-    def predict(texts: pa.Array) -> pa.Array:
+    def make_kernel() -> Kernel:
+        return partial(predict, _letter_votes(matrix.value, bits))
+
+    def predict(letter_votes: np.ndarray, texts: pa.Array) -> pa.Array:
+        points, bounds = _characters(texts)
         evidence = np.zeros((len(log_priors), len(texts)))
-        for buckets, bounds in _hashed_grams(texts, bits):
+        for buckets in _hashed_grams(points, bounds, bits):
             evidence += [segment_sums(weights.take(buckets), bounds, np.float32) for weights in matrix.value]
         # Every character is seen once per length of n-gram, which would overstate the certainty.
         log_joint = log_priors[:, None] + evidence / _LONGEST_GRAM
         score = 1 / np.exp(log_joint - log_joint.max(axis=0)).sum(axis=0)
         has_letter = _has_letter(texts).to_numpy(zero_copy_only=False)
+        is_familiar = segment_sums(letter_votes.take(points), bounds) >= 0
         best = pa.array(names).take(np.where(has_letter, log_joint.argmax(axis=0), len(log_priors)))
-        return pa.StructArray.from_arrays([best, score * has_letter], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([best, score * has_letter * is_familiar], ["lang_pred", "score"])
 
-    return batch_function("lang_pred string, score double", lambda: predict)(whole_text(text))
+    return batch_function("lang_pred string, score double", make_kernel)(whole_text(text))
