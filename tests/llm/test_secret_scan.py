@@ -1,5 +1,6 @@
 """Secret spans against plain regular expressions. Every credential here is made up for the tests."""
 
+import base64
 import hashlib
 import math
 import random
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 from tests.helpers import final_plan
 from tests.llm.corpus import ODD_TEXTS, column, documents, span_lists
 from threadtone.llm import queries
-from threadtone.llm.secret_scan import KNOWN_FORMS, EntropyScan, find_secrets, peak_entropy, redact_secrets
+from threadtone.llm.secret_scan import (
+    KNOWN_FORMS,
+    CharacterClass,
+    EntropyScan,
+    find_secrets,
+    peak_entropy,
+    reaches_entropy,
+    redact_secrets,
+)
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RANDOM_KEY = "q7Zr/K2mXw9+Lp4TbV8nYc1JhD6s"
@@ -47,6 +56,21 @@ def test_incremental_entropy_equals_counting_each_window(spark):
     assert column(measured, "peak") == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_single_varied_window_is_found_at_every_place_in_a_long_run(spark):
+    texts = [f"{'a' * before}abcdefgh{'h' * (530 - before)}" for before in range(531)]
+    near_misses = ["abcdefg", "abcdefgg" * 40 + "gh" * 100]
+    verdict = reaches_entropy(F.col("text"), CharacterClass("test", "abcdefgh", 3.0), 8)
+    judged = documents(spark, [*texts, *near_misses], partitions=4).withColumn("varied", verdict)
+    assert column(judged, "varied") == [True] * len(texts) + [False, False]
+
+
+def test_a_large_encoded_blob_is_one_span(spark):
+    blob = base64.b64encode(random.Random(3).randbytes(750_000)).decode()
+    with_blob, without = span_lists(find_secrets(documents(spark, [f"see {blob} here", "0110" * 100_000 + "Zq"])))
+    assert ("entropy_base64", 4, 4 + len(blob)) in with_blob
+    assert without == [("hex", 0, 400_000)]
+
+
 def test_entropy_finds_keys_of_each_class_even_inside_padding(spark):
     texts = [f"é {RANDOM_KEY}.", "9F3A7C1E5B8D2046AF71", "JBSWY3DPEHPK3PXP7QZM", "0" * 200 + RANDOM_KEY + "0" * 200]
     found = span_lists(find_secrets(documents(spark, texts)))

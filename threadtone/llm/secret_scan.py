@@ -20,6 +20,7 @@ KNOWN_FORMS = {
 }
 _MIN_ASSIGNED_CHARACTERS = 6
 _SHORTEST_KNOWN_RUN = 20
+_WINDOWS_PER_STRETCH = 256
 
 # Strings that are varied without being secret. A candidate is spared if it matches one of them as a whole.
 ALLOW_LIST = (
@@ -111,6 +112,25 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return let(F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(alphabet), character) - 1), scan)
 
 
+def reaches_entropy(candidate: Column, characters: CharacterClass, window: int) -> Column:
+    """Whether any ``window`` characters in a row have the entropy that their class asks for.
+
+    The candidate is taken in stretches that overlap by all but one character of a window, so that the
+    scan of a long run, such as an embedded image, needs little memory and ends at the first success.
+    """
+
+    def is_enough(entropy: Column) -> Column:
+        return F.round(entropy, 9) >= characters.min_entropy
+
+    def reaches(stretch: Column) -> Column:
+        # No window has more entropy than an even mix of the stretch's characters.
+        ceiling = F.log2(F.size(F.array_distinct(F.split(stretch, ""))))
+        return is_enough(ceiling) & is_enough(peak_entropy(stretch, characters.alphabet, window))
+
+    overlapping = f"(?s)(?=(.{{{window},{_WINDOWS_PER_STRETCH + window - 1}}})).{{1,{_WINDOWS_PER_STRETCH}}}"
+    return F.exists(F.regexp_extract_all(candidate, F.lit(overlapping), 1), reaches)
+
+
 def _secret_spans(column: str, scan: EntropyScan) -> Column:
     def is_long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["value"], KNOWN_FORMS["assign"], 2)) >= _MIN_ASSIGNED_CHARACTERS
@@ -135,8 +155,7 @@ def _random_runs(text: Column, characters: CharacterClass, scan: EntropyScan) ->
     allowed = "^(?:" + "|".join(f"(?:{pattern})" for pattern in scan.allow_list) + ")$"
 
     def is_secret(match: Column) -> Column:
-        entropy = peak_entropy(match["value"], characters.alphabet, scan.window)
-        return ~match["value"].rlike(allowed) & (F.round(entropy, 9) >= characters.min_entropy)
+        return ~match["value"].rlike(allowed) & reaches_entropy(match["value"], characters, scan.window)
 
     return F.filter(find_matches(text, _run_pattern(characters.alphabet, scan.window), characters.kind), is_secret)
 
