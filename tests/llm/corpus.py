@@ -1,5 +1,6 @@
 """Odd texts, and small document tables built from them."""
 
+import base64
 import random
 
 from tests.helpers import frame
@@ -37,6 +38,11 @@ def scrambled_texts(count, seed=0):
     return ["".join(chance.choices(_FRAGMENTS, k=chance.randrange(40))) for _ in range(count)]
 
 
+def blob(size, seed=0):
+    """Random bytes in base64, as a page embeds an image."""
+    return base64.b64encode(random.Random(seed).randbytes(size)).decode()
+
+
 def prose(seed, words=120, syllables=("ta", "ne", "ri", "so", "mu", "lek", "an", "vor")):
     """Sentences of invented words."""
     chance = random.Random(seed)

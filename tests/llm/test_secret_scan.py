@@ -1,6 +1,5 @@
 """Secret spans against plain regular expressions. Every credential here is made up for the tests."""
 
-import base64
 import hashlib
 import math
 import random
@@ -11,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import final_plan
-from tests.llm.corpus import ODD_TEXTS, column, documents, span_lists
+from tests.llm.corpus import ODD_TEXTS, blob, column, documents, span_lists
 from threadtone.llm import queries
 from threadtone.llm.secret_scan import (
     KNOWN_FORMS,
@@ -65,9 +64,9 @@ def test_a_single_varied_window_is_found_at_every_place_in_a_long_run(spark):
 
 
 def test_a_large_encoded_blob_is_one_span(spark):
-    blob = base64.b64encode(random.Random(3).randbytes(750_000)).decode()
-    with_blob, without = span_lists(find_secrets(documents(spark, [f"see {blob} here", "0110" * 100_000 + "Zq"])))
-    assert ("entropy_base64", 4, 4 + len(blob)) in with_blob
+    texts = [f"see {blob(750_000)} here", "0110" * 100_000 + "Zq"]
+    with_blob, without = span_lists(find_secrets(documents(spark, texts)))
+    assert ("entropy_base64", 4, 1_000_004) in with_blob
     assert without == [("hex", 0, 400_000)]
 
 

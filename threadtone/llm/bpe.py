@@ -117,7 +117,7 @@ class _Encoder:
         spellings = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)"
         self._special_pattern = re.compile(f"({spellings})")
         self._split_ordinary = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._memo = WordMemo(self._encode_words, pa.binary())
+        self._memo = WordMemo(self._encode_words, pa.binary(), stay_whole(list(special), at_numbers=True))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(self._memo.joined(texts))

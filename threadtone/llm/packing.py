@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from threadtone.llm.batches import bounds_of, flat_bytes, per_worker, slices, surround
 from threadtone.llm.columns import whole_text
-from threadtone.llm.words import WordMemo
+from threadtone.llm.words import WordMemo, stay_whole
 from threadtone.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
@@ -135,7 +135,19 @@ def _load_tokenizer(path: str) -> str:
 def _word_encoder(definition: str) -> WordMemo:
     # Spark already gives every core a task.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordMemo(partial(_encode_words, Tokenizer.from_str(definition)), pa.binary())
+    tokenizer = Tokenizer.from_str(definition)
+    return WordMemo(partial(_encode_words, tokenizer), pa.binary(), _separates_numbers(tokenizer))
+
+
+def _separates_numbers(tokenizer: Tokenizer) -> bool:
+    """Whether a digit after a letter always starts a token of its own."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        splitter is not None
+        and [piece for piece, _ in splitter.pre_tokenize_str("a1")] == ["a", "1"]
+        and not any(token.single_word for token in added)
+        and stay_whole([token.content for token in added], at_numbers=True)
+    )
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:

@@ -58,7 +58,8 @@ class _Counter:
     def __init__(self, ranks: dict[str, int]):
         self._ranks = ranks
         self._alphabet = {piece for piece in ranks if len(piece) == 1}
-        self._memo = WordMemo(lambda words: map(self._count_word, words), pa.int64())
+        at_numbers = stay_whole(list(ranks), at_numbers=True)
+        self._memo = WordMemo(lambda words: map(self._count_word, words), pa.int64(), at_numbers)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         # The model puts a space before every text but the empty one.

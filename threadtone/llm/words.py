@@ -1,7 +1,7 @@
 """Cutting batches of texts into words, and doing per-word work once per distinct word."""
 
 from collections.abc import Callable, Iterable
-from string import ascii_letters
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,14 @@ _BLANKS = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SE
 _MARKS = b".,;:!?#$%&*"
 
 # A text is cut where a byte opens a kind of token that the two bytes before it allow.
-_AT_SPACE, _AT_MARK = 1, 2
+_AT_SPACE, _AT_MARK, _AT_NUMBER = 1, 2, 4
 _OPENS = np.zeros(256, np.uint8)
-_OPENS[list(b" \n")], _OPENS[list(_MARKS)] = _AT_SPACE, _AT_MARK
+_OPENS[list(b" \n")], _OPENS[list(_MARKS)], _OPENS[list(digits.encode())] = _AT_SPACE, _AT_MARK, _AT_NUMBER
 _ALLOWS = np.full((256, 256), _AT_SPACE, np.uint8)
-_ALLOWS[:, list(ascii_letters.encode())] |= _AT_MARK
+_ALLOWS[:, list(ascii_letters.encode())] |= _AT_MARK | _AT_NUMBER
 _ALLOWS[:, [ord(blank) for blank in _BLANKS if blank.isascii()]] = 0
 _ALLOWS.flat[[int.from_bytes(blank.encode()[-2:]) for blank in _BLANKS]] = 0
+_BYTES_PER_NUMBER_CUT = 4 << 10
 
 _MEMO_BYTES = 40 << 20
 _MEMO_PARTS = 256
@@ -40,24 +41,31 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binaries(squeezed, np.concatenate([[0], ends + 1])), np.searchsorted(np.flatnonzero(closing), bounds)
 
 
-def split_for_tokenizing(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_for_tokenizing(texts: pa.Array, at_numbers: bool = False) -> tuple[pa.Array, np.ndarray]:
     """Cut texts, losing nothing, where the usual subword tokenizers always start a new token.
 
     That is before a space or line feed that follows no white space, and before a mark that follows an ASCII letter.
+    ``at_numbers`` adds a cut every few kilobytes before a digit that follows such a letter. Tokenizing takes over
+    100 bytes of memory per byte of a word, so this keeps a blob of base64 from exhausting a worker.
     """
     data, bounds = flat_bytes(texts)
     places = np.flatnonzero(data < ord("A"))
     before = data.take(places - 2, mode="clip").astype(np.uint16) << 8 | data.take(places - 1, mode="clip")
+    kinds = _OPENS.take(data.take(places)) & _ALLOWS.take(before)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = _OPENS.take(data.take(places)) & _ALLOWS.take(before)
+    is_cut[places] = kinds & (_AT_SPACE | _AT_MARK)
     is_cut[bounds] = True
+    if at_numbers:
+        numbers = places[kinds == _AT_NUMBER]
+        numbers = numbers[~is_cut[numbers]]
+        is_cut[numbers] = np.diff(numbers // _BYTES_PER_NUMBER_CUT, prepend=-1) > 0
     cuts = np.flatnonzero(is_cut)
     return binaries(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds)
 
 
-def stay_whole(tokens: list[str]) -> bool:
+def stay_whole(tokens: list[str], at_numbers: bool = False) -> bool:
     """Whether :func:`split_for_tokenizing` never cuts through any of these tokens."""
-    return len(split_for_tokenizing(pa.array(tokens, pa.string()))[0]) == len(tokens)
+    return len(split_for_tokenizing(pa.array(tokens, pa.string()), at_numbers)[0]) == len(tokens)
 
 
 class WordMemo:
@@ -66,13 +74,13 @@ class WordMemo:
     # Every call scans the remembered words, so it should be given about this many bytes of text.
     SLICE_SIZE = 3 << 20
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType):
-        self._compute, self._result_type = compute, result_type
+    def __init__(self, compute: Callable[[list[str]], Iterable], result_type: pa.DataType, at_numbers: bool = False):
+        self._compute, self._result_type, self._at_numbers = compute, result_type, at_numbers
         self._known = pa.schema({"word": pa.string(), "result": result_type}).empty_table()
 
     def per_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every word in order, and their bounds per text."""
-        words, bounds = split_for_tokenizing(texts)
+        words, bounds = split_for_tokenizing(texts, self._at_numbers)
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary.cast(pa.string())
         # The remembered words are looked up among these few, which needs a far smaller hash table than the reverse.
