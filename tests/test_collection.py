@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import frame, rows
+from tests.helpers import CLUSTER_LIKE, frame, rows, session_settings
 from threadtone.operators.collection import collect
 from threadtone.operators.comments import current_comments, flatten_trees, is_usable, rank_comments
 from threadtone.operators.search import SearchSettings, search_threads
@@ -11,6 +11,12 @@ from threadtone.schemas import COMMENTS, JOBS, THREAD_TREES, THREADS
 NOW = 1_000_000.0
 
 
+@pytest.fixture(params=[{}, CLUSTER_LIKE], ids=["known to be small", "sliced and tiled"])
+def either_plan(request, spark):
+    with session_settings(spark, request.param):
+        yield
+
+
 def job(guid, topic, quota=None, subreddit="films"):
     return {"guid": guid, "subreddit": subreddit, "topic": topic, "min_messages": quota}
 
@@ -70,7 +76,7 @@ def test_search_needs_all_terms_in_the_same_community_and_period(spark):
 
 
 @pytest.mark.parametrize("page_sizes", [[3, 0, 4, 2], [0, 0, 1, 0]])
-def test_pages_are_taken_as_a_plain_loop_takes_them(spark, cluster_like, page_sizes):
+def test_pages_are_taken_as_a_plain_loop_takes_them(spark, either_plan, page_sizes):
     quotas = [-1, 0, 1, 2, 3, 4, 7, 8, 9, 20]
     threads = [(f"t{page}", "films", "cat", NOW) for page in range(len(page_sizes))]
     pages = [[f"c{page}-{index}" for index in range(size)] for page, size in enumerate(page_sizes)]

@@ -1,5 +1,6 @@
 """Collecting each job's comments, page of threads by page, until its quota is met."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from threadtone.operators.jobs import quota
 from threadtone.operators.ordering import running_totals
 from threadtone.operators.search import SEARCH_KEY, SearchSettings, list_matches, with_search_key
 from threadtone.operators.skew import MeasuredTable, repeat_rows, splittable, tiled_join
-from threadtone.scratch import materialize
+from threadtone.scratch import materialize, materialize_measured
+from threadtone.session import max_group_rows
 
 # If jobs match no more than this share of the threads, their comments are picked out before any shuffle.
 _FEW_THREADS = 0.1
@@ -39,24 +41,37 @@ def collect(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: S
     joined only to the threads that are taken.
     """
     listed = list_matches(jobs, threads, settings)
-    comments = materialize(as_messages(_collectable(fetches, listed, threads), "thread_id", "comment_id"), "comments")
-    reach = _pages_within_quota(jobs, _page_sizes(listed, comments))
-    reach = materialize(reach.select(*_PROGRESS, *SEARCH_KEY, "pages"), "reach")
+    matched = _thread_ids(listed)
+    comments = materialize(as_messages(_collectable(fetches, matched, threads), "thread_id", "comment_id"), "comments")
+    most_pages = math.ceil(matched.count / settings.page_size)
+    reach = _pages_within_quota(jobs, _page_sizes(listed, comments, most_pages), most_pages)
+    reach, measured = materialize_measured(reach, "reach", messages=zero_if_null(F.sum("messages")))
 
     pages_taken = repeat_rows(reach.selectExpr("guid AS job_guid", *SEARCH_KEY, "pages"), "pages", "page")
-    taken = materialize(pages_taken.join(listed, [*SEARCH_KEY, "page"]).select("job_guid", "thread_id"), "taken")
-    return Collection(reach.select(*_PROGRESS), tiled_join(taken, comments, ["thread_id"]).drop("thread_id"))
+    taken = pages_taken.join(listed, [*SEARCH_KEY, "page"]).select("job_guid", "thread_id")
+    # If one task could produce all the messages, no thread needs tiles.
+    if measured["messages"] <= max_group_rows(jobs.sparkSession):
+        messages = taken.join(comments, "thread_id")
+    else:
+        messages = tiled_join(materialize(taken, "taken"), comments, ["thread_id"])
+    return Collection(reach.select(*_PROGRESS), messages.drop("thread_id"))
 
 
 def expected_progress(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: SearchSettings) -> DataFrame:
     """The ``progress`` that :func:`collect` would report, found without moving any comment's body."""
     listed = list_matches(jobs, threads, settings)
-    return _pages_within_quota(jobs, _page_sizes(listed, _collectable(fetches, listed, threads))).select(*_PROGRESS)
+    matched = _thread_ids(listed)
+    most_pages = math.ceil(matched.count / settings.page_size)
+    pages = _page_sizes(listed, _collectable(fetches, matched, threads), most_pages)
+    return _pages_within_quota(jobs, pages, most_pages).select(*_PROGRESS)
 
 
-def _collectable(fetches: DataFrame, listed: DataFrame, threads: DataFrame) -> DataFrame:
-    """The current, collectable comments of the ``listed`` threads; of others too if that saves a shuffle."""
-    matched = MeasuredTable.of(listed.select("thread_id", F.lit(True).alias("listed")).distinct(), "thread-ids")
+def _thread_ids(listed: DataFrame) -> MeasuredTable:
+    return MeasuredTable.of(listed.select("thread_id", F.lit(True).alias("listed")).distinct(), "thread-ids")
+
+
+def _collectable(fetches: DataFrame, matched: MeasuredTable, threads: DataFrame) -> DataFrame:
+    """The current, collectable comments of the ``matched`` threads; of others too if that saves a shuffle."""
     if matched.count <= _FEW_THREADS * threads.count():
         # A later fetch may place a comment in another thread, so all of its fetches are needed.
         seen = fetches.join(matched.rows, "thread_id", "left_semi").select("comment_id").distinct()
@@ -69,7 +84,7 @@ def _collectable(fetches: DataFrame, listed: DataFrame, threads: DataFrame) -> D
     return current_comments(fetches.withColumn("wanted", wanted).withColumns(texts), F.col("wanted"))
 
 
-def _page_sizes(listed: DataFrame, comments: DataFrame) -> DataFrame:
+def _page_sizes(listed: DataFrame, comments: DataFrame, most_pages: int) -> DataFrame:
     """Each page of each search with its numbers of threads and comments, and the comments ``before`` it."""
     per_thread = splittable(comments.groupBy("thread_id").count(), "thread_id")
     pages = (
@@ -77,21 +92,22 @@ def _page_sizes(listed: DataFrame, comments: DataFrame) -> DataFrame:
         .groupBy(*SEARCH_KEY, "page")
         .agg(F.count("*").alias("page_threads"), zero_if_null(F.sum("count")).alias("page_comments"))
     )
-    totals = running_totals(pages, SEARCH_KEY, ["page"], {"so_far": F.col("page_comments")})
+    totals = running_totals(pages, SEARCH_KEY, ["page"], {"so_far": F.col("page_comments")}, most_pages)
     return totals.withColumn("before", F.col("so_far") - F.col("page_comments"))
 
 
-def _pages_within_quota(jobs: DataFrame, pages: DataFrame) -> DataFrame:
+def _pages_within_quota(jobs: DataFrame, pages: DataFrame, most_pages: int) -> DataFrame:
     """Each job with the ``pages``, ``threads`` and ``messages`` that it takes.
 
     A search's pages and jobs are put on one line, each page at the number of comments before it
     and each job at its quota. A job takes what lies ahead of it, which is a running total, so jobs
     are never paired with pages. A mark ahead of everything tells that the search found threads.
     """
-    marks = pages.where("page = 0").selectExpr(*SEARCH_KEY, "1 AS mark")
-    stops = pages.selectExpr(*SEARCH_KEY, "before AS position", "page", "page_threads", "page_comments")
+    marked = pages.selectExpr("*", "before AS position", "explode(if(page = 0, array(1, 0), array(0))) AS mark")
+    fields = (f"if(mark = 0, {name}, NULL) AS {name}" for name in ("position", "page", "page_threads", "page_comments"))
+    stops = marked.selectExpr(*SEARCH_KEY, "mark", *fields)
     askers = with_search_key(jobs).select(*SEARCH_KEY, quota().alias("position"), "guid", quota().alias("quota"))
-    line = marks.unionByName(stops, allowMissingColumns=True).unionByName(askers, allowMissingColumns=True)
+    line = stops.unionByName(askers, allowMissingColumns=True)
     amounts = {
         "marks": F.col("mark"),
         "pages": F.col("page").isNotNull().cast("int"),
@@ -99,5 +115,6 @@ def _pages_within_quota(jobs: DataFrame, pages: DataFrame) -> DataFrame:
         "messages": F.col("page_comments"),
     }
     # Nulls sort first: the mark has no position, and a job precedes a page at the same position.
-    totals = running_totals(line, SEARCH_KEY, ["position", "page", "guid"], amounts)
-    return totals.where(F.col("quota").isNotNull()).withColumn("matched", F.col("marks") > 0)
+    totals = running_totals(line, SEARCH_KEY, ["position", "page", "guid"], amounts, 1 + most_pages + jobs.count())
+    reach = totals.where(F.col("quota").isNotNull()).withColumn("matched", F.col("marks") > 0)
+    return reach.select(*_PROGRESS, *SEARCH_KEY, "pages")

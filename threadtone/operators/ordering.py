@@ -7,6 +7,7 @@ group's earlier slices carry over. Only one group can cross each boundary betwee
 are fewer corrections than slices, whatever the size of the data.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -46,9 +47,14 @@ def slice_rows(rows: DataFrame, key: str, offset: int, limit: int) -> DataFrame:
     return rows.where(F.col(key).between(F.lit(first), F.lit(last)))
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add a column for each of ``amounts``: its sum over the group's rows up to and including this one."""
-    sliced, large = _cut_into_slices(rows, by, order)
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column], group_bound: float = math.inf
+) -> DataFrame:
+    """Add a column for each of ``amounts``: its sum over the group's rows up to and including this one.
+
+    A caller that knows that no group has more than ``group_bound`` rows may spare them being stored and measured.
+    """
+    sliced, large = _cut_into_slices(rows, by, order, group_bound)
     up_to_here = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = sliced.withColumns({name: zero_if_null(F.sum(value).over(up_to_here)) for name, value in amounts.items()})
     if large is not None:
@@ -75,9 +81,13 @@ def with_previous(rows: DataFrame, by: Sequence[str], key: str, columns: Sequenc
     return lagged.drop("_slice", "_carry")
 
 
-def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame | None]:
+def _cut_into_slices(
+    rows: DataFrame, by: Sequence[str], order: Order, group_bound: float = math.inf
+) -> tuple[DataFrame, DataFrame | None]:
     """All rows with their ``_slice``, which is 0 in a small group, and those of the large groups if there are any."""
     limit = max_group_rows(rows.sparkSession)
+    if group_bound <= limit:
+        return rows.withColumn("_slice", F.lit(0)), None
     stored, measured = materialize_measured(rows, "unordered", rows=F.count("*"))
     whole = stored.withColumn("_slice", F.lit(0))
     if measured["rows"] <= limit:
