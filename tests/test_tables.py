@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows, stopped_after
 from threadtone.schemas import JOB_RESULTS, LEXICON
-from threadtone.scratch import materialize, release, scratch_path
+from threadtone.scratch import materialize, release, scratch_path, scratch_scope
 from threadtone.sources import filesystem
 from threadtone.sources.jdbc import Database, JdbcTable, embedded_database
 from threadtone.sources.locations import open_table
 from threadtone.sources.tables import CatalogTable, ParquetFiles
 from threadtone.sources.versioned import VersionedTable
+from threadtone.streaming.runner import StreamRun
 
 FIRST = [("", 0, 1), ("line\nbreak ", 2, 0), ("été😀", 2**40, 3)]
 SECOND = [("new", 1, 1)]
@@ -144,16 +145,44 @@ def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def first_file(table):
+    return Path(urlparse(table.inputFiles()[0]).path)
+
+
 def test_only_scratch_tables_are_released(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "input"))
     given = spark.read.parquet(str(tmp_path / "input"))
     stored = materialize(given, "copy")
-    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (given, stored)]
+    files = [first_file(table) for table in (given, stored)]
     release(given)
     release(stored)
     assert [file.exists() for file in files] == [True, False]
 
 
+def test_a_scope_releases_its_own_scratch_tables_even_after_an_error(spark):
+    files = [first_file(materialize(spark.range(3), "before"))]
+    with pytest.raises(InterruptedError), scratch_scope():
+        files.append(first_file(materialize(spark.range(3), "within")))
+        raise InterruptedError
+    files.append(first_file(materialize(spark.range(3), "after")))
+    assert [file.exists() for file in files] == [True, False, True]
+
+
+def test_a_stream_releases_the_scratch_tables_of_each_batch(spark, versioned, tmp_path):
+    frame(spark, LEXICON, FIRST).repartition(2).write.parquet(str(tmp_path / "input"))
+    arriving = spark.readStream.schema(LEXICON.ddl).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "input"))
+    shared, files = materialize(frame(spark, LEXICON, FIRST), "shared"), []
+
+    def store(batch, tag):
+        known = materialize(batch.join(shared, "word", "left_semi"), "known")
+        files.append(first_file(known))
+        versioned.append(known, tag)
+
+    StreamRun(str(tmp_path / "progress")).start(arriving, versioned, store).awaitTermination()
+    assert rows(versioned.read()) == FIRST
+    assert len(files) > 1 and not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from threadtone.sources import filesystem
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPED: ContextVar[list[DataFrame]] = ContextVar("scoped")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -32,6 +34,7 @@ def materialize(rows: DataFrame, name: str, by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _FOLDERS[stored] = path
+    _SCOPED.get([]).append(stored)
     return stored
 
 
@@ -41,6 +44,19 @@ def release(stored: DataFrame) -> None:
         filesystem.remove_folder(stored.sparkSession.sparkContext, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, free the tables that this thread has materialized within it."""
+    made: list[DataFrame] = []
+    outer = _SCOPED.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED.reset(outer)
+        for stored in made:
+            release(stored)
+
+
 def materialize_measured(rows: DataFrame, name: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also computing the aggregates ``measures`` during the write."""
     observation = Observation()

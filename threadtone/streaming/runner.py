@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.operators.skew import splittable
-from threadtone.scratch import cached
+from threadtone.scratch import cached, scratch_scope
 from threadtone.sources.versioned import VersionedTable
 
 StoreBatch = Callable[[DataFrame, str], None]
@@ -52,7 +52,8 @@ class StreamRun:
         """Call ``store`` with each batch and a tag for it, unless ``target`` has that tag already.
 
         Spark repeats the batch during which a stream stopped. ``store`` must therefore tag all
-        its changes, and make the one to ``target`` last.
+        its changes, and make the one to ``target`` last. The scratch tables that it makes go with
+        the batch, so that a stream that never ends does not fill the shared folder.
 
         A stream's state moves on only if its batch is computed in full, which no sink promises, so
         the batch is computed and kept first. Only a stream without state may turn ``keep`` off.
@@ -62,7 +63,7 @@ class StreamRun:
             # Spark keeps this id in the checkpoint, so it outlasts restarts and a move of the folder.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             tag = f"{stream_id}-{batch_id}"
-            with cached(batch) if keep else nullcontext():
+            with scratch_scope(), cached(batch) if keep else nullcontext():
                 if not target.has(tag):
                     # Spark turns adaptive execution off for a stateful stream, but hot keys in joins need it.
                     with _setting(batch.sparkSession, "spark.sql.adaptive.enabled", True):
