@@ -3,7 +3,8 @@
 Both operators use pointer jumping. Every node holds a pointer ``ahead`` to a distant ancestor, and
 each pass follows several pointers in a row, which multiplies that distance. The number of passes
 is logarithmic in the depth, and a pass handles a fixed number of rows per node: neither whole
-trees nor pairs of ancestor and descendant are ever formed.
+trees nor pairs of ancestor and descendant are ever formed. The nodes that go on to another pass
+are stored apart and freed after it, so only rows that the result needs stay on disk.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.operators.skew import splittable
-from threadtone.scratch import materialize, materialize_measured
+from threadtone.scratch import materialize, materialize_measured, release_partition
 
 # The factor by which a pass lengthens the pointers. Telling loops from long chains needs at least 3.
 _STRIDE = 4
@@ -27,13 +28,15 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("node", "parent"), "links")
     walking = links.where("parent IS NOT NULL").selectExpr("node", "node AS last", "parent AS ahead")
-    stopped = []
+    state, stopped = links, []
     while True:
+        earlier, walked = state, _walk(walking).withColumn("goes_on", (F.col("hops") == _STRIDE - 1).cast("int"))
         state, measured = materialize_measured(
-            _walk(walking), "walks", stopped_late=F.count_if(F.col("hops") == _STRIDE - 2)
+            walked, "walks", by="goes_on", stopped_late=F.count_if(F.col("hops") == _STRIDE - 2)
         )
-        stopped.append(state.where(F.col("hops") < _STRIDE - 1).drop("hops"))
-        walking = state.where(F.col("hops") == _STRIDE - 1).drop("hops")
+        release_partition(earlier, 1)
+        stopped.append(state.where("goes_on = 0").drop("hops", "goes_on"))
+        walking = state.where("goes_on = 1").drop("hops", "goes_on")
         # A chain has nodes at every distance from its end: if none stopped at the last hop, only loops remain.
         if not measured["stopped_late"]:
             break
@@ -55,20 +58,20 @@ def descendant_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     loop has all the others that lead into that loop.
     """
     nodes = materialize(nodes.select("node", "parent", *values), "nodes")
-    state = nodes.selectExpr("node", "parent AS ahead", "node AS lowest", *values)
+    goes_on = F.col("ahead").isNotNull().cast("int")
+    state = nodes.selectExpr("node", "parent AS ahead", "node AS lowest", *values).withColumn("goes_on", goes_on)
     on_loop = F.col("farthest") == _STRIDE - 1
     # Only on a loop does a node that has descendants at one distance have them at every greater one.
     unfinished = (F.col("farthest") == _STRIDE - 2) | (on_loop & F.col("lowered"))
 
     parts = []
     while True:
-        parts.append(state.where(F.col("ahead").isNull()))
+        parts.append(state.where("goes_on = 0"))
+        earlier, passed = state, _pass_sums_up(state.where("goes_on = 1"), values).withColumn("goes_on", goes_on)
         state, measured = materialize_measured(
-            _pass_sums_up(state.where(F.col("ahead").isNotNull()), values),
-            "subtrees",
-            unfinished=F.count_if(unfinished),
-            on_loops=F.count_if(on_loop),
+            passed, "subtrees", by="goes_on", unfinished=F.count_if(unfinished), on_loops=F.count_if(on_loop)
         )
+        release_partition(earlier, 1)
         if not measured["unfinished"]:
             break
     parts.append(state.where(~on_loop))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from threadtone.sources import filesystem
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_PARTITIONED_BY: WeakKeyDictionary[DataFrame, str | None] = WeakKeyDictionary()
 _SCOPED: ContextVar[list[DataFrame]] = ContextVar("scoped")
 
 
@@ -33,7 +34,7 @@ def materialize(rows: DataFrame, name: str, by: str | None = None) -> DataFrame:
     path = scratch_path(rows.sparkSession, name)
     rows.write.parquet(path, partitionBy=by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _FOLDERS[stored] = path
+    _FOLDERS[stored], _PARTITIONED_BY[stored] = path, by
     _SCOPED.get([]).append(stored)
     return stored
 
@@ -44,6 +45,12 @@ def release(stored: DataFrame) -> None:
         filesystem.remove_folder(stored.sparkSession.sparkContext, folder)
 
 
+def release_partition(stored: DataFrame, value: int) -> None:
+    """Free one partition of a table that :func:`materialize` partitioned; later readers must filter it out."""
+    if stored in _FOLDERS and (column := _PARTITIONED_BY[stored]):
+        filesystem.remove_folder(stored.sparkSession.sparkContext, f"{_FOLDERS[stored]}/{column}={value:d}")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """When the block ends, free the tables that this thread has materialized within it."""
@@ -57,10 +64,12 @@ def scratch_scope() -> Iterator[None]:
             release(stored)
 
 
-def materialize_measured(rows: DataFrame, name: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, name: str, /, by: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also computing the aggregates ``measures`` during the write."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(key) for key, value in measures.items())), name)
+    stored = materialize(rows.observe(observation, *(value.alias(key) for key, value in measures.items())), name, by)
     return stored, observation.get
 
 
