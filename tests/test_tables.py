@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,17 @@ def table(request, spark, versioned):
     return JdbcTable(spark, embedded_database(spark), "lexicon") if request.param == "database" else versioned
 
 
+def test_a_rewritten_table_keeps_the_rows_of_each_key_together(spark, versioned):
+    for _ in range(3):
+        versioned.append(frame(spark, LEXICON, [(word, 1, 0) for word in "dbca"]))
+    for word in "zyx":
+        versioned.upsert(frame(spark, LEXICON, [(word, 0, 1)]))
+    files = [pq.read_table(urlparse(file).path)["word"].to_pylist() for file in versioned.read().inputFiles()]
+    assert sorted(word for words in files for word in words) == list("aaabbbcccdddxyz")
+    assert all(words == sorted(words) for words in files)
+    assert sum(len(set(words)) for words in files) == 7
+
+
 def test_the_life_of_a_table(spark, table):
     first, second = frame(spark, LEXICON, FIRST), frame(spark, LEXICON, SECOND)
     table.append(first)

@@ -46,7 +46,7 @@ class VersionedTable:
 
     A change that carries a ``tag`` is skipped if one with that tag was made before, which makes it
     safe to repeat after a stop. Changes by key write only the rows concerned; after
-    ``rewrite_after`` of them the table is rewritten, so that reading stays cheap.
+    ``rewrite_after`` of them the table is rewritten, clustered by key, so that reading stays cheap.
     """
 
     spark: SparkSession
@@ -113,7 +113,7 @@ class VersionedTable:
             raise RuntimeError(f"Another job changed the table at {self.path} meanwhile; this change was not made.")
 
         if sum(bool(live.keys_folder) for live in _since_snapshot([*history, change])) >= self.rewrite_after:
-            self.replace(self.read())
+            self.replace(self.read().hint("rebalance", *self.layout.key).sortWithinPartitions(*self.layout.key))
 
     def _require_key(self) -> tuple[str, ...]:
         if not self.layout.key:
