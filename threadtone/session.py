@@ -1,6 +1,7 @@
 """The Spark session that the jobs are designed for, and the library's own settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: bool | int | None) -> Iterator[None]:
+    """Give one of Spark's settings another ``value`` for a block of work; None leaves it as it is."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, before if value is None else value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most memory that a table may take for the library to broadcast it."""
     return int(spark.conf.get(BROADCAST_SETTING, str(64 * 1024 * 1024)))

@@ -1,7 +1,7 @@
 """Running a stream so that each of its batches changes a table exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.operators.skew import splittable
 from threadtone.scratch import cached, scratch_scope
+from threadtone.session import temporary_setting
 from threadtone.sources.versioned import VersionedTable
 
 StoreBatch = Callable[[DataFrame, str], None]
@@ -66,12 +67,12 @@ class StreamRun:
             with scratch_scope(), cached(batch) if keep else nullcontext():
                 if not target.has(tag):
                     # Spark turns adaptive execution off for a stateful stream, but hot keys in joins need it.
-                    with _setting(batch.sparkSession, "spark.sql.adaptive.enabled", True):
+                    with temporary_setting(batch.sparkSession, "spark.sql.adaptive.enabled", True):
                         store(batch, tag)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        with _setting(rows.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
+        with temporary_setting(rows.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
             return writer.foreachBatch(store_once).trigger(**trigger).start()
 
 
@@ -92,13 +93,3 @@ def _first_of_each_key(batches: Iterator[pa.RecordBatch], key: list[str]) -> Ite
         numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
         firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]
         yield batch.take(firsts.combine_chunks())
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: bool | int | None) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, before if value is None else value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
