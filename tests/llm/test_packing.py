@@ -50,6 +50,14 @@ def test_every_token_lies_in_exactly_one_piece(spark, path, sequence_length):
         assert unpacked(b"".join(piece["ids"] for piece in own)) == expected[doc_id]
 
 
+def test_numbering_goes_on_after_a_text_that_is_larger_than_a_batch(spark, path):
+    setting, words = "spark.sql.execution.arrow.maxBytesPerBatch", [3, 1_000_000, 0, 5]
+    before = spark.conf.get(setting)
+    pieces = pack_documents(documents(spark, ["red " * count for count in words], partitions=1), path, 2)
+    assert spark.conf.get(setting) == before
+    assert_tiles(pieces.drop("ids").collect(), [range(count + 1) for count in words], 4096)
+
+
 def test_repeated_rows_and_null_ids_are_all_packed(spark, path):
     docs = numbered(spark, [(1, "red"), (1, "red"), (None, None)]).selectExpr("*", "'x' AS task", "7 AS ids")
     pieces = pack_documents(docs.coalesce(1), path, 2).orderBy("offset").select("doc_id", "offset", "length")

@@ -24,6 +24,7 @@ from threadtone.llm.batches import bounds_of, flat_bytes, per_worker, slices, su
 from threadtone.llm.columns import whole_text
 from threadtone.llm.words import WordMemo, stay_whole
 from threadtone.scratch import materialize
+from threadtone.session import temporary_setting
 
 SEQUENCE_LENGTH = 4096
 _ID_BYTES = 4
@@ -50,8 +51,10 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    # Storing the first pass fixes each task's numbering, whichever executors are lost later.
-    tokens = materialize(_tokenize(docs.select(doc_id, whole_text(text)), tokenizer_path, end_id), "tokens")
+    # A batch is held several times over outside the heap, so a worker is sent only one slice at a time.
+    with temporary_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", WordMemo.SLICE_SIZE):
+        # Storing the first pass fixes each task's numbering, whichever executors are lost later.
+        tokens = materialize(_tokenize(docs.select(doc_id, whole_text(text)), tokenizer_path, end_id), "tokens")
     totals = tokens.groupBy("task").agg(F.sum("doc_tokens").alias("total"))
     bases = totals.select("task", (F.sum("total").over(Window.orderBy("task")) - F.col("total")).alias("base"))
 
