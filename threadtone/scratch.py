@@ -16,8 +16,12 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from threadtone.session import temporary_setting
 from threadtone.sources import filesystem
 
+# A task that writes fewer partitions than this keeps a file open for each, instead of sorting its rows first.
+_OPEN_FILES = 4
+
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _PARTITIONED_BY: WeakKeyDictionary[DataFrame, str | None] = WeakKeyDictionary()
 _SCOPED: ContextVar[list[DataFrame]] = ContextVar("scoped")
@@ -32,7 +36,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table, partitioned ``by`` a column if given, and return a scan of it."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path, partitionBy=by)
+    with temporary_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+        rows.write.parquet(path, partitionBy=by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _FOLDERS[stored], _PARTITIONED_BY[stored] = path, by
     _SCOPED.get([]).append(stored)
