@@ -56,7 +56,37 @@ def test_disclosure_follows_from_document_counts(spark, cluster_like):
     texts += [f"note of {prose(n, 400)}" for n in range(60)]
     terms = dict(revealing_terms(documents(spark, texts), Disclosure(generalise_at=0.9)).collect())
     marrowgate = math.log((4 / 100) / (4 / 100 * 5 / 100)) / -math.log(4 / 100)
-    assert terms == {"quillfeather": 1.0, "marrowgate": pytest.approx(marrowgate)}
+    assert terms == {"quillfeather": 1.0, "faraway": 1.0, "marrowgate": pytest.approx(marrowgate)}
+
+
+def test_a_name_counts_alike_near_its_address_and_far_from_it(spark):
+    near = [f"{prose(n, 40)} Quillfeather qf@example.org" for n in range(3)]
+    far = [f"Quillfeather {prose(n, 40)} qf@example.org" for n in range(3, 6)]
+    docs = documents(spark, [*near, *far, far[0], *(prose(n, 400) for n in range(40))])
+    assert dict(revealing_terms(docs).collect()) == {"quillfeather": 1.0}
+
+
+def test_disclosures_equal_those_of_counting_every_pair(spark):
+    chance = random.Random(3)
+    texts = []
+    for _ in range(150):
+        people = chance.sample(range(25), chance.randrange(3))
+        words = [f"{stem}{n}" for n in people for stem in ("user", "street") if chance.random() < 0.5]
+        words += [f"street{chance.randrange(50)}", "filler " * 20, *(f"user{n}@example.org" for n in people)]
+        texts += [" ".join(words)] * chance.choice([1, 1, 3])
+
+    expected = {}
+    for entity in (f"user{n}@example.org" for n in range(25)):
+        holders = [text for text in texts if entity in text]
+        for term in set(re.findall(r"\w+", " ".join(holders))):
+            has = re.compile(rf"\b{term}\b").search
+            with_term, with_both = (len(list(filter(has, some))) for some in (texts, holders))
+            disclosure = 1 - math.log(with_term / with_both) / math.log(len(texts) / len(holders))
+            if disclosure >= 0.8 and sum(bool(has(text.replace(entity, " "))) for text in set(holders)) >= 3:
+                expected[term] = max(disclosure, expected.get(term, 0))
+    found = dict(revealing_terms(documents(spark, texts), Disclosure(generalise_at=0.8)).collect())
+    assert found == pytest.approx(expected)
+    assert min(expected.values()) < 0.85 and max(expected.values()) == 1
 
 
 def test_terms_are_removed_or_generalised_wherever_they_stand(spark, cluster_like):

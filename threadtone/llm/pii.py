@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.columns import whole_text
-from threadtone.llm.spans import excerpt, find_matches, fixed_width, let, replace_spans, span, without_values
-from threadtone.operators.skew import look_up, unused_name
+from threadtone.llm.spans import find_matches, let, replace_spans, span, without_values
+from threadtone.operators.skew import MeasuredTable, look_up, splittable, tiled_join, unused_name
 from threadtone.scratch import materialize
 
 # The forms of entities. Each run of characters is tried once and never re-entered, so that long
@@ -30,18 +30,18 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 _IDENTIFIER = "identifier"
 # Revealing terms are hashed into this many slots, a filter of bounded size that stops other terms before any shuffle.
 _FILTER_SLOTS = 1 << 22
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
 class Disclosure:
     """When a term counts as revealing.
 
-    It occurs with an entity if it lies within ``context_chars`` of it. That must happen in
-    ``min_contexts`` differently worded places, so that neither chance nor copies of one text are
+    It occurs with an entity if both are anywhere in one document. That must happen in ``min_contexts``
+    different texts, and not just as part of that entity, so that neither chance nor exact copies are
     evidence. From a disclosure of ``generalise_at`` it is replaced by its class; from ``remove_at``, deleted.
     """
 
-    context_chars: int = 60
     min_contexts: int = 3
     generalise_at: float = 0.95
     remove_at: float = 1.0
@@ -50,27 +50,36 @@ class Disclosure:
 def revealing_terms(docs: DataFrame, settings: Disclosure = Disclosure(), text: str = "text") -> DataFrame:
     """Each lower-cased ``term`` that reveals some entity, with its highest ``disclosure``, from all documents.
 
-    Terms are paired only with the entities next to them, so the pairs grow in proportion to the text.
-    Null and repeated texts count as documents. An entity that is in every document carries no information.
+    Entities, terms and their pairs are all counted over whole documents. A pair is left out only if
+    the counts of its entity and its term already rule out the threshold. Null and repeated texts count
+    as documents, but copies are paired once. An entity that is in every document carries no information.
     """
-    texts = docs.select(whole_text(text).alias("text"))
-    nearby = F.inline(let(F.col("text"), lambda whole: _mentions(whole, settings.context_chars)))
-    # Storing the mentions fixes the numbers that tell their documents apart.
-    mentions = materialize(texts.withColumn("doc", F.monotonically_increasing_id()).select("doc", nearby), "mentions")
-
-    def attested(rows: DataFrame, keys: list[str], documents: str) -> DataFrame:
-        counts = rows.groupBy(*keys).agg(F.countDistinct("doc").alias(documents), F.countDistinct("context").alias("n"))
-        return counts.where(F.col("n") >= settings.min_contexts).drop("n")
-
-    frequent = look_up(mentions, attested(mentions, ["entity"], "with_entity"), "entity", spread_by="doc")
-    pairs = attested(frequent.withColumn("term", F.explode("terms")), ["entity", "with_entity", "term"], "with_both")
-    pairs = pairs.groupBy("term", "with_entity").agg(F.max("with_both").alias("with_both"))
-    terms = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-
-    information = F.log(docs.count() / F.col("with_entity"))
-    doubt = F.log(F.greatest("count", "with_both") / F.col("with_both"))
-    disclosures = pairs.join(terms, "term").withColumn("disclosure", 1 - F.try_divide(doubt, information))
-    revealing = disclosures.where(F.col("disclosure") >= settings.generalise_at)
+    total = docs.count()
+    texts = docs.select(whole_text(text).alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+    def disclosure(with_both: Column) -> Column:
+        return 1 - F.try_divide(F.log(F.col("with_term") / with_both), F.log(total / F.col("with_entity")))
+
+    # A term in more documents than this misses the threshold even if it is in all those of the entity.
+    most = F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - settings.generalise_at) * _ROUNDING_MARGIN
+    mentions = materialize(_attested_mentions(texts, settings.min_contexts).withColumn("most", most), "attested")
+    may_reveal = F.col("with_term") <= F.col("most")
+
+    terms = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
+    terms = terms.agg(F.count("*").alias("with_term")).where(F.col("with_term") >= settings.min_contexts)
+    bounds = MeasuredTable.of(mentions.groupBy("digest").agg(F.max("most").alias("most")), "bounds")
+    holders = texts.join(F.broadcast(bounds.rows) if bounds.fits_broadcast else bounds.rows, "digest")
+    holders = splittable(holders, "digest").dropDuplicates(["digest"])
+    uses = holders.select("digest", "most", F.inline(_uses(F.col("text"))))
+    uses = materialize(look_up(uses, terms, "term", spread_by="digest").where(may_reveal).drop("most"), "uses")
+
+    pairs = tiled_join(mentions, uses, ["digest"]).where(may_reveal)
+    is_evidence = F.col("outside") | ~F.array_contains("spelling", F.col("term"))
+    counted = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        disclosure(F.sum("copies")).alias("disclosure"), F.count_if(is_evidence).alias("contexts")
+    )
+    attested = counted.where(F.col("contexts") >= settings.min_contexts)
+    revealing = attested.where(F.col("disclosure") >= settings.generalise_at)
     return materialize(revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing-terms")
 
 
@@ -136,24 +145,37 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _mentions(text: Column, reach: int) -> Column:
-    """Each entity of a text, as a hash, with the ``terms`` around it and a hash of their wording."""
+def _uses(text: Column) -> Column:
+    """Each ``term`` of a text once, and whether it stands anywhere ``outside`` the entities."""
 
-    def describe(match: Column, padded: Column) -> Column:
-        start, end = match["start"] + reach + 1, match["end"] + reach + 1
-        around = F.concat_ws(" ", excerpt(padded, start - reach - 1, start), excerpt(padded, end, end + reach + 1))
-        # A term that touches either edge reaches beyond the context.
-        terms = _terms(F.regexp_replace(around, rf"^{_TERM}|{_TERM}\z", ""))
-        value = F.when(match["kind"].isin("card", "phone"), _digits(match)).otherwise(F.lower(match["value"]))
-        return F.struct(F.md5(value).alias("entity"), terms.alias("terms"), F.xxhash64(terms).alias("context"))
+    def flagged(terms: Column, outside: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(outside).alias("outside")))
+
+    def divide(known: Column) -> Column:
+        terms, rest = known[0], known[1]
+        return F.concat(flagged(F.array_intersect(terms, rest), True), flagged(F.array_except(terms, rest), False))
+
+    blanked = replace_spans(text, without_values(_entities(text)), lambda _: F.lit(" "))
+    return let(F.array(_terms(text), _terms(blanked)), divide)
 
-    def describe_all(matches: Column) -> Column:
-        margin = F.lit(" " * (reach + 1))
-        padded = fixed_width(F.concat(margin, text, margin))
-        described = let(padded, lambda wide: F.transform(matches, lambda match: describe(match, wide)))
-        return F.when(F.size(matches) > 0, described)
 
-    return let(_entities(text), describe_all)
+def _attested_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
+    """A row per distinct text and hashed ``entity``, for the entities that are in ``min_texts`` of them.
+
+    It has the text's ``copies``, the terms of the entity's ``spelling`` there, and the documents ``with_entity``.
+    """
+
+    def describe(match: Column) -> Column:
+        value = F.when(match["kind"].isin("card", "phone"), _digits(match)).otherwise(F.lower(match["value"]))
+        return F.struct(F.md5(value).alias("entity"), match["value"].alias("written"))
+
+    found = texts.select("digest", F.posexplode(F.transform(_entities(F.col("text")), describe)))
+    places = found.groupBy("digest", "pos", "col.entity", "col.written").count()
+    spelling = _terms(F.concat_ws(" ", F.collect_set("written")))
+    mentions = places.groupBy("digest", "entity").agg(F.max("count").alias("copies"), spelling.alias("spelling"))
+    mentions = materialize(mentions, "mentions")
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+    return look_up(mentions, entities.where(F.col("texts") >= min_texts).drop("texts"), "entity", spread_by="digest")
 
 
 def _mark(
