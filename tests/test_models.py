@@ -192,6 +192,22 @@ def test_small_buckets_find_nearly_all_neighbours_even_beside_a_crowd(spark):
     assert np.mean([own == other for own, other in groups if own < 100]) > 0.95
 
 
+@pytest.mark.parametrize("words, bucket_words", [(1500, 100), (40, 3), (4, 2), (1, 1)])
+def test_the_neighbour_search_is_exact_across_buckets_and_breaks_ties_by_word(spark, words, bucket_words):
+    matrix = np.random.default_rng(2).normal(size=(words, 64)).astype(np.float32)
+    matrix[10:30] = matrix[0]
+    named = [(f"{index:04}", row) for index, row in enumerate(matrix.tolist())]
+    centred = matrix.astype(float) - matrix.mean(axis=0, dtype=float).astype(np.float32)
+    unit = np.array([row / (np.linalg.norm(row) or 1) for row in centred])
+    expected = [
+        (f"{word:04}", rank, f"{other:04}")
+        for word, order in enumerate(np.argsort(-(unit @ unit.T).round(9), kind="stable"))
+        for rank, other in enumerate(order[order != word][:10], 1)
+    ]
+    found = neighbours.nearest_words(frame(spark, "word string, vector array<float>", named), bucket_words=bucket_words)
+    assert rows(found, "word", "rank", "neighbour") == expected
+
+
 def test_every_common_word_of_the_discussions_gets_ten_neighbours(spark, awkward_dir):
     found = Counter(row.word for row in models.learn_word_neighbours(spark, awkward_dir).collect())
     assert found["good"] == 10 and set(found.values()) == {10}

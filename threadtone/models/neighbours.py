@@ -5,6 +5,8 @@ ranks are all tables, so the vocabulary may have any size.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -12,14 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.models.features import text_terms
-from threadtone.operators.ordering import number_rows, top_rows
+from threadtone.operators.ordering import top_rows
 from threadtone.operators.skew import look_up
 from threadtone.operators.words import explode_values
 from threadtone.scratch import materialize, materialize_measured
+from threadtone.session import temporary_setting
 
 # Taken off the count of every pair, since most words that meet once do so by chance.
 _DISCOUNT = 0.9
-_CODE_BITS = 62
+_NO_FLOOR = -2.0
+# A bucket is one row of megabytes, so tasks and their Python workers take fewer bytes at once than usual.
+_TASK_BYTES = 32 * 1024 * 1024
+_BATCH_BYTES = 4 * 1024 * 1024
+_BUCKETS = "bucket bigint, words array<string>, matrix binary"
 _CANDIDATES = "word string, neighbour string, similarity double"
 
 
@@ -56,42 +63,62 @@ def word_vectors(texts: DataFrame, size: int = 512, min_uses: int = 10, reach: i
     return materialize(sparse.select("word", dense("entries.slot", "entries.weight").alias("vector")), "vectors")
 
 
-def nearest_words(
-    vectors: DataFrame, limit: int = 10, orderings: int = 16, bucket_words: int = 1024, seed: int = 0
-) -> DataFrame:
+def nearest_words(vectors: DataFrame, limit: int = 10, bucket_words: int = 1024) -> DataFrame:
     """Each word's ``limit`` nearest others, by the cosine of their vectors around the mean vector.
 
-    The words are sorted several times by the sides of random planes on which they lie, which brings
-    similar ones together. Each order is cut into equal buckets of at most ``bucket_words``, however
-    crowded a region is, and a word is compared only within its buckets. More ``orderings`` miss fewer.
+    The search is exact, and ties go to the word that sorts first. The words are hashed into buckets of
+    about ``bucket_words``, and every two buckets meet in one matrix product. The arithmetic thus grows
+    with the square of the vocabulary, but a task holds a few buckets and emits only each word's best.
     """
-    words = vectors.count()
+    spark, buckets = vectors.sparkSession, max(math.ceil(vectors.count() / bucket_words), 1)
     components = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"))
     centre = np.array([mean for _, mean in sorted(components.collect())], np.float32)
-    planes = np.random.default_rng(seed).normal(size=(orderings, len(centre), _CODE_BITS)).astype(np.float32)
-
-    @F.pandas_udf("array<bigint>")
-    def codes(batch: pd.Series) -> pd.Series:
-        sides = (np.stack(batch) - centre) @ planes > 0
-        return pd.Series(list((sides @ (1 << np.arange(_CODE_BITS))).T))
-
-    def best_within(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values("word")
-        names, directions = bucket["word"].to_numpy(), _unit(np.stack(bucket["vector"]).astype(float) - centre)
-        cosines, kept = directions @ directions.T, min(limit, len(names) - 1)
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argpartition(-cosines, kept)[:, :kept]
-        similarity = np.take_along_axis(cosines, best, 1).ravel().round(9)
-        return pd.DataFrame({"word": names.repeat(kept), "neighbour": names[best.ravel()], "similarity": similarity})
-
-    coded = vectors.select("word", F.posexplode_outer(codes("vector")).alias("ordering", "code"))
-    placed = number_rows(coded, ["ordering"], ["code", "word"], "place")
-    bucket = F.floor((F.col("place") - 1) * math.ceil(words / bucket_words) / max(words, 1))
-    buckets = placed.select("ordering", bucket.alias("bucket"), "word").join(vectors, "word")
-    found = buckets.groupBy("ordering", "bucket").applyInPandas(best_within, _CANDIDATES)
-    candidates = found.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
+
+    def pack(key: tuple, bucket: pd.DataFrame) -> pd.DataFrame:
+        matrix = np.stack(bucket["vector"]).astype(np.float32).tobytes()
+        return pd.DataFrame({"bucket": key, "words": [bucket["word"].tolist()], "matrix": [matrix]})
+
+    def directions(matrix: bytes) -> np.ndarray:
+        return _unit(np.frombuffer(matrix, np.float32).reshape(-1, len(centre)).astype(float) - centre)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tiles = (tile for batch in batches for tile in batch.itertuples())
+        for _, run in groupby(tiles, key=lambda tile: tile.bucket):
+            first, best = next(run), None
+            own, floors = directions(first.matrix), np.full(len(first.words), _NO_FLOOR)
+            for tile in chain([first], run):
+                cosines = (own @ directions(tile.other_matrix).T).round(9)
+                if tile.bucket == tile.other_bucket:
+                    np.fill_diagonal(cosines, -np.inf)
+                best, floors = _keep_best(best, floors, cosines, tile.other_words, limit)
+            yield best.assign(word=first.words[best["word"]])
+
+    dealt = vectors.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))).repartition(buckets, "bucket")
+    packed = materialize(dealt.groupBy("bucket").applyInPandas(pack, _BUCKETS), "buckets")
+    # Tasks read both sides from the stored table, so that no vector is shuffled again or broadcast.
+    others = packed.toDF(*(f"other_{name}" for name in packed.columns)).hint("shuffle_replicate_nl")
+    candidates = packed.crossJoin(others).mapInPandas(search, _CANDIDATES)
     ranked = top_rows(candidates, ["word"], [F.desc("similarity"), "neighbour"], limit)
-    return ranked.select("word", "rank", "neighbour", "similarity")
+    with (
+        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", _TASK_BYTES),
+        temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES),
+    ):
+        return materialize(ranked.select("word", "rank", "neighbour", "similarity"), "neighbours")
+
+
+def _keep_best(
+    best: pd.DataFrame | None, floors: np.ndarray, cosines: np.ndarray, names: np.ndarray, limit: int
+) -> tuple[pd.DataFrame, np.ndarray]:
+    """Merge ``cosines`` with the words ``names`` into each row's ``best``; its last place is the next floor."""
+    if floors.min() == _NO_FLOOR and len(names) >= limit:
+        floors = np.maximum(floors, np.partition(cosines, -limit)[:, -limit])
+    own, other = np.nonzero(cosines >= floors[:, None])
+    found = pd.DataFrame({"word": own, "neighbour": names[other], "similarity": cosines[own, other]})
+    merged = pd.concat([best, found]).sort_values(["word", "similarity", "neighbour"], ascending=[True, False, True])
+    ranks = merged.groupby("word").cumcount().to_numpy() + 1
+    last, raised = merged[ranks == limit], floors.copy()
+    raised[last["word"]] = last["similarity"]
+    return merged[ranks <= limit], raised
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
