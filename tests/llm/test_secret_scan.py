@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,15 @@ def test_entropy_finds_keys_of_each_class_even_inside_padding(spark):
     assert ("entropy_base64", 0, 428) in found[3]
 
 
+@pytest.mark.parametrize("letters", ["abcdef", ascii_lowercase, ascii_uppercase, ascii_letters + "+/"])
+def test_about_nine_in_ten_of_the_shortest_random_keys_are_found_in_each_class(spark, letters):
+    # The keys are made up for the test.
+    chance = random.Random(3)
+    keys = ["".join(chance.choices(letters + digits, k=20)) for _ in range(1000)]
+    found = span_lists(find_secrets(documents(spark, keys)))
+    assert sum(any(span[1:] == (0, 20) for span in spans) for spans in found) >= 850
+
+
 def test_the_allow_list_spares_words_paths_and_samples(spark):
     texts = [
         "TheQuickBrownFoxJumpsOverLazyDogs",

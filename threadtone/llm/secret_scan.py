@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_letters, ascii_uppercase, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ class EntropyScan:
     classes: Sequence[CharacterClass] = (
         CharacterClass("entropy_hex", hexdigits, 3.0),
         CharacterClass("entropy_base36", ascii_uppercase + digits, 3.55),
+        CharacterClass("entropy_base36_lower", ascii_lowercase + digits, 3.55),
         CharacterClass("entropy_base64", ascii_letters + digits + "+/_-", 3.8),
     )
     allow_list: Sequence[str] = ALLOW_LIST
