@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from string import ascii_lowercase
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -16,6 +17,8 @@ from threadtone.plans import modelling
 from threadtone.queries import models
 from threadtone.queries.discussions import THREAD_SENTIMENT_SQL
 from threadtone.schemas import LABELLED_TEXTS, LEXICON, REVIEWS
+from threadtone.session import TASK_ROWS_SETTING
+from threadtone.sources import filesystem
 from threadtone.sources.dataset import Dataset
 
 SUBJECTS = {
@@ -152,6 +155,21 @@ def test_themes_do_not_depend_on_the_partitioning(spark):
         assert rows(themes.assign_themes(texts.repartition(5), texts.limit(0), settings)) == first
 
 
+@pytest.mark.parametrize("texts_per_core", [400, 2000])
+def test_a_task_counts_no_more_terms_as_the_discussions_grow(spark, texts_per_core):
+    numbers = spark.range(texts_per_core * spark.sparkContext.defaultParallelism, numPartitions=1)
+    texts = numbers.selectExpr("if(id % 2 = 0, 'hot', string(id)) AS thread_id", "'a b c d e' AS text")
+    with (
+        session_settings(spark, {TASK_ROWS_SETTING: "1000"}),
+        mock.patch.object(themes, "_term_uses", wraps=themes._term_uses) as split,
+        mock.patch.object(filesystem, "remove_folder"),
+    ):
+        themed = themes.assign_themes(texts, texts.limit(0), themes.ThemeSettings(themes=2, iterations=1))
+    sizes = themes._term_uses(*split.call_args_list[0].args).groupBy(F.spark_partition_id()).count()
+    assert max(rows(sizes, "count")) < (1500,)
+    assert themed.count() == numbers.count() // 2 + 1
+
+
 def test_themes_account_for_every_usable_comment(spark, sample_dir):
     report = models.discover_discussion_themes(spark, sample_dir).collect()
     [totals] = run_sql(sample_dir, f"SELECT sum(comments), sum(sentiment) FROM ({THREAD_SENTIMENT_SQL})")[1]

@@ -14,9 +14,9 @@ from threadtone.models.features import text_terms
 from threadtone.operators.lookup import WordLookup
 from threadtone.operators.ordering import top_rows
 from threadtone.operators.scoring import score_groups
-from threadtone.operators.skew import look_up
+from threadtone.operators.skew import look_up, spread_rows
 from threadtone.operators.words import explode_values
-from threadtone.scratch import materialize, materialize_measured
+from threadtone.scratch import materialize, materialize_measured, release
 
 _LABEL_TERMS = 8
 _SMOOTHING = 0.1
@@ -48,9 +48,8 @@ def assign_themes(texts: DataFrame, background: DataFrame, settings: ThemeSettin
     takes part in every pass. Everyday and opinion words are as common in the ``background`` texts and
     so left out, which makes themes subjects rather than moods. A thread that has no other words gets no row.
     """
-    per_thread = _term_uses(texts).groupBy("thread_id", "term").agg(F.count("*").alias("uses"))
-    counts, measured = materialize_measured(per_thread, "terms", uses=F.sum("uses"))
-    distinctive = _distinctive_terms(counts, measured["uses"] or 0, background, settings)
+    counts, all_uses = _thread_terms(texts)
+    distinctive = _distinctive_terms(counts, all_uses, background, settings)
     chosen = materialize(look_up(counts, distinctive, "term", spread_by="thread_id"), "chosen-terms")
     bags, measured = materialize_measured(_bags(chosen, settings.slots), "bags", threads=F.count("*"))
 
@@ -87,6 +86,17 @@ def _term_uses(texts: DataFrame) -> DataFrame:
     return explode_values(texts.withColumn("terms", text_terms()), "terms", "term")
 
 
+def _thread_terms(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The ``uses`` of each ``term`` in each thread, and their sum."""
+    stored, measured = materialize_measured(texts.select("thread_id", "text"), "texts", size=F.sum(F.length("text")))
+    # Nearly every use is a key of its own in its task. A term and the gap after it take two characters or more.
+    spread = spread_rows(stored, (measured["size"] or 0) // 2)
+    per_thread = _term_uses(spread).groupBy("thread_id", "term").agg(F.count("*").alias("uses"))
+    counts, measured = materialize_measured(per_thread, "terms", uses=F.sum("uses"))
+    release(stored)
+    return counts, measured["uses"] or 0
+
+
 def _distinctive_terms(counts: DataFrame, all_uses: int, background: DataFrame, settings: ThemeSettings) -> DataFrame:
     terms = counts.groupBy("term").agg(F.count("*").alias("threads"), (F.sum("uses") / all_uses).alias("share"))
     common = terms.where(F.col("threads") >= settings.min_threads)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.scratch import materialize_measured
-from threadtone.session import broadcast_bytes, max_group_rows
+from threadtone.session import broadcast_bytes, max_group_rows, task_rows
 
 _BROADCAST_ROW_BYTES = 64
 _PARTS = ("_left_part", "_right_part")
@@ -112,5 +112,16 @@ def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     return chunks.hint("rebalance").withColumn(number, F.explode(numbers)).drop("_first", copies)
 
 
+def spread_rows(stored: DataFrame, exploded: int) -> DataFrame:
+    """Deal a ``stored`` table that is about to become ``exploded`` rows evenly, over more tasks the larger it is.
+
+    Spark sizes tasks by compressed bytes, which say little of the keys that a grouping of the exploded
+    rows will hold. Rows are dealt by their place in the files, so that equal ones are spread too.
+    """
+    spark = stored.sparkSession
+    tasks = max(math.ceil(exploded / task_rows(spark)), spark.sparkContext.defaultParallelism)
+    return stored.repartition(tasks, F.monotonically_increasing_id())
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

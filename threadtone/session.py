@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_SETTING = "spark.threadtone.broadcastBytes"
 GROUP_ROWS_SETTING = "spark.threadtone.maxGroupRows"
+TASK_ROWS_SETTING = "spark.threadtone.taskRows"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,3 +64,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows that a group may have to be sorted in one task."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, "100000"))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About how many terms or pairs of terms one task may count in its memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "8000000"))
