@@ -1,5 +1,6 @@
 """Learned models: held-out quality on the sample data, and planted structure in made-up discussions."""
 
+import math
 import random
 from collections import Counter
 from string import ascii_lowercase
@@ -226,6 +227,56 @@ def test_the_neighbour_search_is_exact_across_buckets_and_breaks_ties_by_word(sp
     assert rows(found, "word", "rank", "neighbour") == expected
 
 
+def test_neighbours_too_close_for_single_precision_are_ranked_exactly(spark):
+    chance = np.random.default_rng(3)
+    centres = np.repeat(chance.normal(size=(4, 64)), 100, axis=0)
+    matrix = (centres + chance.normal(scale=3e-4, size=centres.shape)).astype(np.float32)
+    named = [(f"{index:03}", row) for index, row in enumerate(matrix.tolist())]
+    centred = matrix.astype(float) - matrix.mean(axis=0, dtype=float).astype(np.float32)
+    unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    cosines = (unit @ unit.T).round(9)
+    expected = [
+        (f"{word:03}", rank, f"{other:03}", cosines[word, other])
+        for word, order in enumerate(np.argsort(-cosines, kind="stable"))
+        for rank, other in enumerate(order[order != word][:10], 1)
+    ]
+    found = neighbours.nearest_words(frame(spark, "word string, vector array<float>", named), bucket_words=6)
+    assert rows(found) == expected
+
+
+def test_the_search_shuffles_only_the_best_of_many_buckets(spark):
+    named = [(str(index), row) for index, row in enumerate(np.random.default_rng(4).normal(size=(400, 8)).tolist())]
+    with mock.patch.object(neighbours, "top_rows", wraps=neighbours.top_rows) as rank:
+        neighbours.nearest_words(frame(spark, "word string, vector array<float>", named), bucket_words=25)
+    assert rank.call_args.args[0].count() == 10 * len(named)
+
+
+@pytest.mark.parametrize("settings", [{}, {**CLUSTER_LIKE, TASK_ROWS_SETTING: "500"}])
+def test_word_vectors_weigh_the_contexts_on_both_sides(spark, settings):
+    chance = random.Random(5)
+    sentences = [chance.choices(ascii_lowercase, range(1, 27), k=chance.randrange(12)) for _ in range(60)]
+    sentences += [["z"] * 30, *[["lone"]] * 10]
+    uses, together, margins = Counter(), Counter(), Counter()
+    for terms in sentences:
+        for at, word in enumerate(terms):
+            uses[word] += 1
+            for context in terms[max(at - 5, 0) : at] + terms[at + 1 : at + 6]:
+                together[word, context] += 1
+                margins[word] += 1
+    hashes = dict(rows(frame(spark, "word string", zip(uses)), "word", F.xxhash64(F.lit(0), "word")))
+    sums = {}
+    for (word, context), count in together.items():
+        information = math.log((count - 0.9) * margins.total() / margins[word] / margins[context])
+        if uses[word] >= 10 and information > 0:
+            weight = math.ceil(1000 * information * math.sqrt(count - 0.9)) * np.sign(hashes[context])
+            sums.setdefault(word, np.zeros(16))[hashes[context] % 16] += weight
+
+    texts = frame(spark, "text string", [(None,), *((" ".join(terms),) for terms in sentences)])
+    with session_settings(spark, settings):
+        found = dict(neighbours.word_vectors(texts, size=16).collect())
+    assert found == {word: pytest.approx(list(row / np.linalg.norm(row))) for word, row in sums.items()}
+
+
 def test_every_common_word_of_the_discussions_gets_ten_neighbours(spark, awkward_dir):
     found = Counter(row.word for row in models.learn_word_neighbours(spark, awkward_dir).collect())
     assert found["good"] == 10 and set(found.values()) == {10}

@@ -6,19 +6,18 @@ ranks are all tables, so the vocabulary may have any size.
 
 import math
 from collections.abc import Iterator
-from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.models.features import text_terms
 from threadtone.operators.ordering import top_rows
-from threadtone.operators.skew import look_up
-from threadtone.operators.words import explode_values
+from threadtone.operators.skew import look_up, spread_rows
 from threadtone.scratch import materialize, materialize_measured
-from threadtone.session import temporary_setting
+from threadtone.session import task_rows, temporary_setting
 
 # Taken off the count of every pair, since most words that meet once do so by chance.
 _DISCOUNT = 0.9
@@ -26,6 +25,14 @@ _NO_FLOOR = -2.0
 # A bucket is one row of megabytes, so tasks and their Python workers take fewer bytes at once than usual.
 _TASK_BYTES = 32 * 1024 * 1024
 _BATCH_BYTES = 4 * 1024 * 1024
+# What a bucket counts for when tasks are sized, however well its file is compressed.
+_BUCKET_BYTES = 4 * 1024 * 1024
+# A task builds the vectors of about this many words at most.
+_TASK_WORDS = 4096
+# A task leads about this many buckets past its own, one at a time, so that the floors have time to rise.
+_PASSING_BUCKETS = 64
+# Gathering one pair of vectors costs about as much as this many cells of a matrix product.
+_GATHER_COST = 100
 _BUCKETS = "bucket bigint, words array<string>, matrix binary"
 _CANDIDATES = "word string, neighbour string, similarity double"
 
@@ -36,31 +43,42 @@ def word_vectors(texts: DataFrame, size: int = 512, min_uses: int = 10, reach: i
     Its contexts are the words up to ``reach`` places away. Each weighs in by its positive pointwise
     mutual information and the root of its count, and is hashed to one of ``size`` slots with a random sign.
     """
-    sentences = materialize(texts.select(text_terms().alias("terms")), "sentences")
-    vocabulary = explode_values(sentences, "terms", "word").groupBy("word").count().where(F.col("count") >= min_uses)
-
-    shifted = (F.slice("terms", step + 1, F.size("terms")).alias("second") for step in range(1, reach + 1))
-    nearby = sentences.select(F.inline(F.concat(*(F.arrays_zip(F.col("terms").alias("first"), s) for s in shifted))))
-    both_ways = nearby.dropna().selectExpr("stack(2, first, second, second, first) AS (word, context)")
-    counts = both_ways.groupBy("word", "context").agg(F.count("*").cast("double").alias("together"))
-    pairs, measured = materialize_measured(counts, "contexts", total=F.sum("together"))
-    margins = pairs.groupBy("word").agg(F.sum("together").alias("of_word"))
-    pairs = look_up(pairs, margins.join(vocabulary, "word", "left_semi"), "word", spread_by="context")
-    pairs = look_up(pairs, margins.toDF("context", "of_context"), "context", spread_by="word")
+    spark, sentences = texts.sparkSession, materialize(texts.select(text_terms().alias("terms")), "sentences")
+    margins, measured = materialize_measured(
+        _margins(sentences, min_uses, reach), "margins", total=F.sum("margin"), words=F.count_if("common")
+    )
+    total = measured["total"] or 0
+    pairs = _pair_counts(spread_rows(sentences, total // 2), reach)
+    for side, other in (("first", "second"), ("second", "first")):
+        pairs = look_up(pairs, margins.toDF(side, f"of_{side}", f"{side}_common"), side, spread_by=other)
+    # A pair of equal words is its own mirror image, so it gives one row that counts twice.
+    both_ways = pairs.selectExpr(
+        "if(first = second, 2, 1) * double(count) AS together",
+        """stack(2, first, second, of_first, of_second, first_common,
+                    second, first, of_second, of_first, second_common AND first != second)
+           AS (word, context, of_word, of_context, wanted)""",
+    )
 
     evidence = F.col("together") - _DISCOUNT
-    information = F.log(evidence * (measured["total"] or 0) / F.col("of_word") / F.col("of_context"))
+    information = F.log(evidence * total / F.col("of_word") / F.col("of_context"))
     hashed = F.xxhash64(F.lit(seed), "context")
-    slots = pairs.where(information > 0).groupBy("word", F.pmod(hashed, F.lit(size)).alias("slot"))
     # Whole numbers add up alike in any order, so the vectors do not depend on the partitioning.
-    weights = slots.agg(F.sum(F.ceil(1000 * information * F.sqrt(evidence)) * F.signum(hashed)).alias("weight"))
-    sparse = weights.groupBy("word").agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
+    weight = F.ceil(1000 * information * F.sqrt(evidence)) * F.signum(hashed)
+    telling = both_ways.where(F.col("wanted") & (information > 0))
+    entries = telling.select("word", F.pmod(hashed, F.lit(size)).cast("int").alias("slot"), weight.alias("weight"))
 
-    @F.pandas_udf("array<float>")
-    def dense(places: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series([_unit(np.bincount(at, weight, size)) for at, weight in zip(places, values)])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            table = pa.Table.from_batches(held)
+            words = table["word"].combine_chunks().dictionary_encode()
+            count, cells = len(words.dictionary), words.indices.to_numpy() * size + table["slot"].to_numpy()
+            matrix = _unit(np.bincount(cells, table["weight"].to_numpy(), count * size).reshape(count, size))
+            vectors = pa.ListArray.from_arrays(np.arange(count + 1) * size, matrix.astype(np.float32).ravel())
+            yield pa.record_batch({"word": words.dictionary, "vector": vectors})
 
-    return materialize(sparse.select("word", dense("entries.slot", "entries.weight").alias("vector")), "vectors")
+    tasks = max(math.ceil(total / task_rows(spark)), math.ceil(measured["words"] / _TASK_WORDS), 1)
+    summed = entries.repartition(tasks, "word").mapInArrow(add_up, "word string, vector array<float>")
+    return materialize(summed, "vectors")
 
 
 def nearest_words(vectors: DataFrame, limit: int = 10, bucket_words: int = 1024) -> DataFrame:
@@ -69,6 +87,7 @@ def nearest_words(vectors: DataFrame, limit: int = 10, bucket_words: int = 1024)
     The search is exact, and ties go to the word that sorts first. The words are hashed into buckets of
     about ``bucket_words``, and every two buckets meet in one matrix product. The arithmetic thus grows
     with the square of the vocabulary, but a task holds a few buckets and emits only each word's best.
+    The product is taken in single precision, and every pair that it cannot rule out is scored again in double.
     """
     spark, buckets = vectors.sparkSession, max(math.ceil(vectors.count() / bucket_words), 1)
     components = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"))
@@ -78,47 +97,111 @@ def nearest_words(vectors: DataFrame, limit: int = 10, bucket_words: int = 1024)
         matrix = np.stack(bucket["vector"]).astype(np.float32).tobytes()
         return pd.DataFrame({"bucket": key, "words": [bucket["word"].tolist()], "matrix": [matrix]})
 
-    def directions(matrix: bytes) -> np.ndarray:
-        return _unit(np.frombuffer(matrix, np.float32).reshape(-1, len(centre)).astype(float) - centre)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tiles = (tile for batch in batches for tile in batch.itertuples())
-        for _, run in groupby(tiles, key=lambda tile: tile.bucket):
-            first, best = next(run), None
-            own, floors = directions(first.matrix), np.full(len(first.words), _NO_FLOOR)
-            for tile in chain([first], run):
-                cosines = (own @ directions(tile.other_matrix).T).round(9)
-                if tile.bucket == tile.other_bucket:
-                    np.fill_diagonal(cosines, -np.inf)
-                best, floors = _keep_best(best, floors, cosines, tile.other_words, limit)
-            yield best.assign(word=first.words[best["word"]])
+    def unpack(content: pa.StructScalar) -> _Bucket:
+        stored = np.frombuffer(content["matrix"].as_buffer(), np.float32).reshape(-1, len(centre))
+        # The words are copied, since a slice would keep its whole batch in memory.
+        return _Bucket(pa.array(content["words"].as_py(), pa.string()), _unit(stored.astype(float) - centre))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (dict(zip(batch.column_names, tile)) for batch in batches for tile in zip(*batch.columns))
+        rankings, passing = {}, {}
+        for tile in tiles:
+            own, other = tile["bucket"].as_py(), tile["other_bucket"].as_py()
+            if own not in rankings:
+                rankings[own] = _Ranking(unpack(tile["content"]), limit)
+            if other not in passing:
+                passing = {other: unpack(tile["other_content"])}
+            rankings[own].meet(passing[other], itself=own == other)
+        for ranking in rankings.values():
+            yield ranking.candidates()
 
     dealt = vectors.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))).repartition(buckets, "bucket")
     packed = materialize(dealt.groupBy("bucket").applyInPandas(pack, _BUCKETS), "buckets")
-    # Tasks read both sides from the stored table, so that no vector is shuffled again or broadcast.
-    others = packed.toDF(*(f"other_{name}" for name in packed.columns)).hint("shuffle_replicate_nl")
-    candidates = packed.crossJoin(others).mapInPandas(search, _CANDIDATES)
+    candidates = _tiles(packed, buckets).mapInArrow(search, _CANDIDATES)
     ranked = top_rows(candidates, ["word"], [F.desc("similarity"), "neighbour"], limit)
     with (
         temporary_setting(spark, "spark.sql.files.maxPartitionBytes", _TASK_BYTES),
+        temporary_setting(spark, "spark.sql.files.openCostInBytes", _BUCKET_BYTES),
         temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES),
     ):
         return materialize(ranked.select("word", "rank", "neighbour", "similarity"), "neighbours")
 
 
-def _keep_best(
-    best: pd.DataFrame | None, floors: np.ndarray, cosines: np.ndarray, names: np.ndarray, limit: int
-) -> tuple[pd.DataFrame, np.ndarray]:
-    """Merge ``cosines`` with the words ``names`` into each row's ``best``; its last place is the next floor."""
-    if floors.min() == _NO_FLOOR and len(names) >= limit:
-        floors = np.maximum(floors, np.partition(cosines, -limit)[:, -limit])
-    own, other = np.nonzero(cosines >= floors[:, None])
-    found = pd.DataFrame({"word": own, "neighbour": names[other], "similarity": cosines[own, other]})
-    merged = pd.concat([best, found]).sort_values(["word", "similarity", "neighbour"], ascending=[True, False, True])
-    ranks = merged.groupby("word").cumcount().to_numpy() + 1
-    last, raised = merged[ranks == limit], floors.copy()
-    raised[last["word"]] = last["similarity"]
-    return merged[ranks <= limit], raised
+def _margins(sentences: DataFrame, min_uses: int, reach: int) -> DataFrame:
+    """Each ``word``, the ``margin`` of places within reach of its uses, and whether it is ``common``."""
+    uses = sentences.withColumn("last", F.size("terms") - 1).select("last", F.posexplode("terms").alias("at", "word"))
+    within_reach = F.least("at", F.lit(reach)) + F.least(F.col("last") - F.col("at"), F.lit(reach))
+    return uses.groupBy("word").agg(F.sum(within_reach).alias("margin"), (F.count("*") >= min_uses).alias("common"))
+
+
+def _pair_counts(sentences: DataFrame, reach: int) -> DataFrame:
+    """The ``count`` of each two terms within ``reach`` of each other in either order; ``first`` sorts first."""
+    uses = sentences.select("terms", F.posexplode("terms").alias("at", "term"))
+    ahead = uses.select("term", *(F.get("terms", F.col("at") + step).alias(f"_{step}") for step in range(1, reach + 1)))
+    nearby = ahead.select("term", F.stack(F.lit(reach), *ahead.columns[1:]).alias("near")).where("near IS NOT NULL")
+    return nearby.groupBy(F.least("term", "near").alias("first"), F.greatest("term", "near").alias("second")).count()
+
+
+def _tiles(packed: DataFrame, buckets: int) -> DataFrame:
+    """Every ``bucket`` with every ``other_bucket``, in runs of the latter.
+
+    A task is sent each side's content only with the first tile that needs it.
+    """
+    # The low 33 bits of this id count the rows of a partition.
+    opens = (F.monotonically_increasing_id() % (1 << 33) == 0).alias("opens")
+    columns = ["bucket", F.struct("words", "matrix").alias("content"), opens]
+    own, others = packed.select(columns), packed.coalesce(math.ceil(buckets / _PASSING_BUCKETS)).select(columns)
+    # Tasks read both sides from the stored table, so that no vector is shuffled again or broadcast.
+    tiles = others.toDF(*(f"other_{name}" for name in own.columns)).crossJoin(own.hint("shuffle_replicate_nl"))
+    return tiles.select(
+        "bucket",
+        "other_bucket",
+        F.when(F.col("other_opens"), F.col("content")).alias("content"),
+        F.when(F.col("opens"), F.col("other_content")).alias("other_content"),
+    )
+
+
+class _Bucket:
+    """Words and their unit vectors, ``exact`` in double and ``rough`` in single precision."""
+
+    def __init__(self, words: pa.Array, directions: np.ndarray):
+        self.words, self.exact, self.rough = words, directions, directions.astype(np.float32)
+
+
+class _Ranking:
+    """The best neighbours so far of each word of a bucket. A word's last place is the floor for further ones."""
+
+    def __init__(self, own: _Bucket, limit: int):
+        self._own, self._limit = own, limit
+        self._floors = np.full(len(own.words), _NO_FLOOR)
+        self._best: pa.RecordBatch | None = None
+
+    def meet(self, other: _Bucket, itself: bool) -> None:
+        rows, columns = self._contenders(other, itself)
+        if len(rows) * _GATHER_COST > len(self._own.words) * len(other.words):
+            cosines = (self._own.exact @ other.exact.T)[rows, columns]
+        else:
+            cosines = np.vecdot(self._own.exact[rows], other.exact[columns])
+        found = pa.record_batch({"row": rows, "neighbour": other.words.take(columns), "similarity": cosines.round(9)})
+        merged = found if self._best is None else pa.concat_batches([self._best, found])
+        merged = merged.sort_by([("row", "ascending"), ("similarity", "descending"), ("neighbour", "ascending")])
+        rows = merged["row"].to_numpy()
+        ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+        self._floors[rows[ranks == self._limit]] = merged["similarity"].to_numpy()[ranks == self._limit]
+        self._best = merged.filter(ranks <= self._limit)
+
+    def candidates(self) -> pa.RecordBatch:
+        return self._best.set_column(0, "word", self._own.words.take(self._best["row"]))
+
+    def _contenders(self, other: _Bucket, itself: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose exact cosine may earn a place, given the most that single precision can be off by."""
+        rough, floors = self._own.rough @ other.rough.T, self._floors
+        error = (other.rough.shape[1] + 2) * np.finfo(np.float32).eps
+        if itself:
+            np.fill_diagonal(rough, -np.inf)
+        if floors.min() == _NO_FLOOR and len(other.words) >= self._limit:
+            floors = np.maximum(floors, np.partition(rough, -self._limit)[:, -self._limit] - error)
+        return np.divmod(np.flatnonzero(rough >= (floors - error).astype(np.float32)[:, None]), len(other.words))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
