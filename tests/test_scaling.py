@@ -151,6 +151,12 @@ def test_tiles_give_every_pair_once(spark, cluster_like):
     left = spark.range(60).selectExpr("nullif(id % 7 DIV 3, 2) AS key", "id DIV 2 AS a")
     right = spark.range(40).selectExpr("if(id < 30, 0, id - 30) AS key", "id % 9 AS b")
     assert rows(tiled_join(left, right, ["key"])) == rows(left.join(right, "key"))
+    assert rows(tiled_join(left, right, ["key"], right.groupBy("key").count())) == rows(left.join(right, "key"))
+
+
+def test_given_counts_tile_a_hot_key(crowded):
+    counts = crowded.groupBy("key").count()
+    assert largest_task_share(tiled_join(crowded.selectExpr("key", "id AS asker"), crowded, ["key"], counts)) < 0.15
 
 
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed):

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from tests.helpers import frame, plain_lexicon, rows, session_settings, stopped_after
+from tests.helpers import frame, plain_lexicon, recorded_writes, rows, session_settings, stopped_after
 from threadtone import schemas
 from threadtone.operators.search import SearchSettings
 from threadtone.plans.job_store import JobStore
@@ -238,6 +238,28 @@ def test_requests_reach_their_verdicts_once_despite_stops(spark, harness, lexico
     assert [table.read().count() for table in (store.messages, store.results, store.refused)] == [1, 1, 1]
 
 
+@pytest.mark.parametrize("other_threads, reductions", [(0, 1), (50, 2)], ids=["whole dump once", "picked out"])
+def test_batches_of_requests_share_the_current_comments(spark, harness, lexicon, tmp_path, other_threads, reductions):
+    listed = [("t", "films", "cat", 0.0), *[("u", "films", "dog", 0.0)] * 2, ("v", None, None, None)]
+    threads = frame(spark, schemas.THREADS, listed + [(f"w{n}", "films", "eel", 0.0) for n in range(other_threads)])
+    fetches = [
+        *[{**fetch("twice"), "body": "good"}] * 2,
+        {**fetch("moved"), "body": "good"},
+        {**fetch("moved", retrieved=2, thread_id="u"), "body": "bad"},
+        {**fetch("no body"), "body": None},
+        fetch("empty", thread_id="u"),
+        fetch("no thread", thread_id=None),
+    ]
+    harness.deliver(schemas.REQUESTS, [(1, "films", "cat", None), (2, None, "cat", 5)])
+    harness.deliver(schemas.REQUESTS, [(3, "films", "dog", 5)] * 2 + [(4, "films", "?", 5)])
+    requests = watch_parquet(spark, str(tmp_path / "inbox"), schemas.REQUESTS.ddl, files_per_batch=1)
+    store, fixed = JobStore.at(spark, str(tmp_path / "store")), (threads, frame(spark, schemas.COMMENTS, fetches))
+    with recorded_writes() as plans:
+        jobs.answer_requests(requests, store, *fixed, lexicon, SearchSettings(0), harness.run).awaitTermination()
+    assert rows(job_outcomes(store), "id", "messages", "score") == [(1, 1, 2), (3, 2, -3), (4, 0, None)]
+    assert sum(plan.count("WindowGroupLimit [comment_id") for plan in plans) == reductions
+
+
 def test_a_stream_is_known_by_its_checkpoint_and_not_by_the_path_to_it(harness, lexicon, tmp_path):
     target = harness.table(schemas.LIVE_SCORES)
     messages = harness.deliver(schemas.MESSAGES, [message("A", "good")])

@@ -46,6 +46,16 @@ def test_a_rewritten_table_keeps_the_rows_of_each_key_together(spark, versioned)
     assert sum(len(set(words)) for words in files) == 7
 
 
+def test_the_rows_added_since_a_version_leave_out_a_rewrite(spark, versioned):
+    assert versioned.version() == 0
+    versioned.append(frame(spark, LEXICON, FIRST))
+    before = versioned.version()
+    for count in range(3):
+        versioned.upsert(frame(spark, LEXICON, [("new", count, 0)]))
+    assert rows(versioned.added_since(before)) == [("new", count, 0) for count in range(3)]
+    assert versioned.version() == 5 and rows(versioned.added_since(4)) == []
+
+
 def test_the_life_of_a_table(spark, table):
     first, second = frame(spark, LEXICON, FIRST), frame(spark, LEXICON, SECOND)
     table.append(first)

@@ -1,10 +1,11 @@
 """The job store, from requests to verdicts, with stops in between."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
-from tests.helpers import frame, rows, stopped_after
+from tests.helpers import final_plan, frame, rows, session_settings, stopped_after
 from threadtone import schemas
 from threadtone.operators.jobs import job_details, list_jobs
 from threadtone.operators.search import SearchSettings
@@ -91,6 +92,20 @@ def test_a_job_that_is_deleted_and_asked_again_is_scored_anew(spark, store, disc
     assert run(edited) == [(1, -9, 0, "COMPLETED"), (2, None, None, "FAILED")]
 
 
+def test_a_later_run_scores_its_own_messages_where_they_lie(spark, store, discussions, lexicon):
+    def run(request):
+        requests = frame(spark, schemas.REQUESTS, [request])
+        return rows(workflow.run_jobs(store, requests, *discussions, lexicon, SearchSettings(NOW)), "id", "score")
+
+    assert run(REQUESTS[0]) == [(1, 6)]
+    earlier = set(store.messages.read().inputFiles())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(workflow, "score_jobs", wraps=workflow.score_jobs) as scorer:
+            assert run(REQUESTS[1]) == [(2, -1)]
+        scored = scorer.call_args.args[0]
+        assert earlier.isdisjoint(scored.inputFiles()) and "Exchange hashpartitioning" not in final_plan(scored)
+
+
 def test_restarted_collection_replaces_only_the_stopped_jobs_messages(spark, store, discussions):
     stored = jobs(spark, ("A", "FETCHING MESSAGES", "dog"), ("B", "CREATED", "fox"), ("C", "CALLED SPARK", "cat"))
     job_store.adopt_tables(

stream_run_jobs: stop redoing work in every batch

Symptom: Each batch of requests cost a pass over the whole comment dump and over every message stored so far.
Evidence: On the large input each batch deduplicated all 450,000 fetches again, ranked its matches twice and merged the job table's changes on every use; the second batch shuffled 1.17 million messages to score 616,377.
Fix: Reuse what is already worked out. The stream reduces and counts the dump once, when a batch first needs many threads; matches are ranked once; later steps read the jobs and messages just written, and score them where they lie if the job list fits the broadcast budget. Jobs left by a stop still get the full tables.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1399 -> 647 s, shuffle 6.03 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.42 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 172 -> 201 MB; at 6 GB of input CPU 3432 -> 2579 s, shuffle 64.92 -> 41.39 GB, spill 0.00 -> 0.00 GB, read 33.36 -> 20.86 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 688 -> 606 MB; with hot keys, at 1 GB of input CPU 797 -> 668 s, shuffle 5.90 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.59 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 218 -> 170 MB.

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from threadtone.operators.jobs import quota
 from threadtone.operators.ordering import running_totals
 from threadtone.operators.search import SEARCH_KEY, SearchSettings, list_matches, with_search_key
 from threadtone.operators.skew import MeasuredTable, repeat_rows, splittable, tiled_join
-from threadtone.scratch import materialize, materialize_measured
+from threadtone.scratch import keep_beyond_scope, materialize, materialize_measured
 from threadtone.session import max_group_rows
 
 # If jobs match no more than this share of the threads, their comments are picked out before any shuffle.
@@ -33,18 +34,51 @@ class Collection:
     messages: DataFrame
 
 
-def collect(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: SearchSettings) -> Collection:
+class SharedDump:
+    """What collections from the same threads and fetches have in common, worked out when one first needs it."""
+
+    def __init__(self, threads: DataFrame, fetches: DataFrame):
+        self._threads, self._fetches = threads, fetches
+
+    @cached_property
+    def thread_count(self) -> int:
+        return self._threads.count()
+
+    @cached_property
+    def comment_counts(self) -> DataFrame:
+        """Each thread's ``count`` of current, collectable comments."""
+        return keep_beyond_scope(materialize(_count_per_thread(self._comments), "comment-counts"))
+
+    def comments_of(self, matched: MeasuredTable) -> DataFrame:
+        """The current, collectable comments of the ``matched`` threads; of others too if that saves a shuffle."""
+        if matched.fits_broadcast:
+            return self._comments.join(F.broadcast(matched.rows), "thread_id", "left_semi")
+        return self._comments
+
+    @cached_property
+    def _comments(self) -> DataFrame:
+        return keep_beyond_scope(_stored_comments(_collectable(self._fetches)))
+
+
+def collect(
+    jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: SearchSettings, shared: SharedDump | None = None
+) -> Collection:
     """Take whole pages while the pages before hold fewer collectable comments than the job's quota.
 
     The quota is a minimum that the last page usually overshoots, and a shortfall is kept. The dump
-    is reduced to current comments once. Pages are chosen from their counts alone, and bodies are
-    joined only to the threads that are taken.
+    is reduced to current comments once, and if it is ``shared``, once for all collections. Pages are
+    chosen from their counts alone, and bodies are joined only to the threads that are taken.
     """
-    listed = list_matches(jobs, threads, settings)
+    listed = materialize(list_matches(jobs, threads, settings).select(*SEARCH_KEY, "page", "thread_id"), "listed")
     matched = _thread_ids(listed)
-    comments = materialize(as_messages(_collectable(fetches, matched, threads), "thread_id", "comment_id"), "comments")
+    few = _are_few(matched, shared.thread_count if shared else threads.count())
+    if shared and not few:
+        comments, stored_counts = shared.comments_of(matched), shared.comment_counts
+    else:
+        comments, stored_counts = _stored_comments(_collectable(fetches, matched, few)), None
+    counts = _count_per_thread(comments) if stored_counts is None else stored_counts
     most_pages = math.ceil(matched.count / settings.page_size)
-    reach = _pages_within_quota(jobs, _page_sizes(listed, comments, most_pages), most_pages)
+    reach = _pages_within_quota(jobs, _page_sizes(listed, counts, most_pages), most_pages)
     reach, measured = materialize_measured(reach, "reach", messages=zero_if_null(F.sum("messages")))
 
     pages_taken = repeat_rows(reach.selectExpr("guid AS job_guid", *SEARCH_KEY, "pages"), "pages", "page")
@@ -53,7 +87,7 @@ def collect(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, settings: S
     if measured["messages"] <= max_group_rows(jobs.sparkSession):
         messages = taken.join(comments, "thread_id")
     else:
-        messages = tiled_join(materialize(taken, "taken"), comments, ["thread_id"])
+        messages = tiled_join(materialize(taken, "taken"), comments, ["thread_id"], stored_counts)
     return Collection(reach.select(*_PROGRESS), messages.drop("thread_id"))
 
 
@@ -62,7 +96,8 @@ def expected_progress(jobs: DataFrame, threads: DataFrame, fetches: DataFrame, s
     listed = list_matches(jobs, threads, settings)
     matched = _thread_ids(listed)
     most_pages = math.ceil(matched.count / settings.page_size)
-    pages = _page_sizes(listed, _collectable(fetches, matched, threads), most_pages)
+    comments = _collectable(fetches, matched, _are_few(matched, threads.count()))
+    pages = _page_sizes(listed, _count_per_thread(comments), most_pages)
     return _pages_within_quota(jobs, pages, most_pages).select(*_PROGRESS)
 
 
@@ -70,23 +105,35 @@ def _thread_ids(listed: DataFrame) -> MeasuredTable:
     return MeasuredTable.of(listed.select("thread_id", F.lit(True).alias("listed")).distinct(), "thread-ids")
 
 
-def _collectable(fetches: DataFrame, matched: MeasuredTable, threads: DataFrame) -> DataFrame:
-    """The current, collectable comments of the ``matched`` threads; of others too if that saves a shuffle."""
-    if matched.count <= _FEW_THREADS * threads.count():
+def _are_few(matched: MeasuredTable, thread_count: int) -> bool:
+    return matched.count <= _FEW_THREADS * thread_count
+
+
+def _stored_comments(comments: DataFrame) -> DataFrame:
+    return materialize(as_messages(comments, "thread_id", "comment_id"), "comments")
+
+
+def _collectable(fetches: DataFrame, matched: MeasuredTable | None = None, few: bool = False) -> DataFrame:
+    """The current, collectable comments. Threads that are not ``matched`` are left out where that saves work."""
+    if few:
         # A later fetch may place a comment in another thread, so all of its fetches are needed.
         seen = fetches.join(matched.rows, "thread_id", "left_semi").select("comment_id").distinct()
         fetches = fetches.join(materialize(seen, "comment-ids"), "comment_id", "left_semi")
     wanted = is_collectable()
-    if matched.fits_broadcast:
+    if matched and matched.fits_broadcast:
         fetches, wanted = fetches.join(F.broadcast(matched.rows), "thread_id", "left"), wanted & F.col("listed")
     # An unwanted fetch can still outdate a wanted one, but it need not carry its texts.
     texts = {name: F.when(F.col("wanted"), F.col(name)) for name in ("body", "permalink")}
     return current_comments(fetches.withColumn("wanted", wanted).withColumns(texts), F.col("wanted"))
 
 
-def _page_sizes(listed: DataFrame, comments: DataFrame, most_pages: int) -> DataFrame:
+def _count_per_thread(comments: DataFrame) -> DataFrame:
+    return comments.groupBy("thread_id").count()
+
+
+def _page_sizes(listed: DataFrame, counts: DataFrame, most_pages: int) -> DataFrame:
     """Each page of each search with its numbers of threads and comments, and the comments ``before`` it."""
-    per_thread = splittable(comments.groupBy("thread_id").count(), "thread_id")
+    per_thread = splittable(counts, "thread_id")
     pages = (
         listed.join(per_thread, "thread_id", "left")
         .groupBy(*SEARCH_KEY, "page")

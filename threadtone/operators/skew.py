@@ -30,6 +30,10 @@ class MeasuredTable:
         stored, measured = materialize_measured(table, name, rows=F.count("*"), size=F.sum(row_bytes))
         return cls(stored, measured["rows"], (measured["size"] or 0) <= broadcast_bytes(table.sparkSession))
 
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit the budget."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
     def joined_to(self, rows: DataFrame, keys: Sequence[str], spread_by: Column, how: str) -> DataFrame:
         """Join ``rows`` to this table, which must have each key once, as :func:`look_up` describes."""
         if self.fits_broadcast:
@@ -59,16 +63,23 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: st
     return MeasuredTable.of(table, "lookup").joined_to(rows, [key], F.col(spread_by), how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_counts: DataFrame | None = None
+) -> DataFrame:
     """An inner join in which both sides may have very many rows of one key. Each side is read twice.
 
     Adaptive execution goes by input bytes, so it misses a key whose few rows multiply into a huge
     output. Here both sides are counted per key first. Where the product is large, each side is
     dealt into parts, and every left part meets every right part in a tile that has its own task.
+    A caller that has the right side's ``count`` per key may spare that side its first reading.
     """
     limit, partitions = max_group_rows(left.sparkSession), _shuffle_partitions(left)
-    sides = [left.select(*keys, F.lit(0).alias("_side")), right.select(*keys, F.lit(1).alias("_side"))]
-    counts = [F.count_if(F.col("_side") == side).cast("double") for side in (0, 1)]
+    counted, right_rows = (right, F.lit(1)) if right_counts is None else (right_counts, F.col("count"))
+    sides = [
+        left.select(*keys, F.lit(1).alias("_left_rows"), F.lit(0).alias("_right_rows")),
+        counted.select(*keys, F.lit(0).alias("_left_rows"), right_rows.alias("_right_rows")),
+    ]
+    counts = [F.sum(name).cast("double") for name in ("_left_rows", "_right_rows")]
     parts = F.array(*(F.least(F.ceil(count / math.sqrt(limit)), F.lit(partitions)) for count in counts))
     sizes = DataFrame.union(*sides).groupBy(*keys).agg(F.when(counts[0] * counts[1] > limit, parts).alias("_parts"))
     large = MeasuredTable.of(sizes.dropna(), "large-keys")

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from threadtone.functions.guids import guid_key
 from threadtone.functions.scoring import zero_if_null
 from threadtone.functions.times import from_epoch_seconds
-from threadtone.operators.collection import Collection, collect
+from threadtone.operators.collection import Collection, SharedDump, collect
 from threadtone.operators.jobs import COMPLETED, CREATED, FAILED, FETCHING, SCORING, clustered_by_job, single_request
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.operators.lookup import WordLookup
 from threadtone.operators.scoring import score_jobs
 from threadtone.operators.search import SearchSettings
-from threadtone.operators.skew import splittable
+from threadtone.operators.skew import MeasuredTable, splittable
 from threadtone.plans.job_store import JobStore, accept_requests
-from threadtone.schemas import MESSAGES
+from threadtone.schemas import MESSAGES, SCORED_RESULTS
 from threadtone.scratch import materialize
 from threadtone.sources.tables import Table
 
@@ -77,11 +77,22 @@ def advance_jobs(
     comments: DataFrame,
     weights: WordLookup,
     search: SearchSettings,
+    shared: SharedDump | None = None,
 ) -> None:
-    """Accept requests and take every open job to its final status."""
+    """Accept requests and take every open job to its final status.
+
+    The scorer reads only what this call stores, unless an earlier one has left jobs for it.
+    """
+    left_over = not _handed_to_scorer(store.jobs.read()).isEmpty()
+    jobs_before, messages_before = store.jobs.version(), store.messages.version()
     accept_requests(store, requests, search.as_of)
-    collect_open_jobs(store, threads, comments, search)
-    _score_pending(store, weights, search.as_of, store.messages.read())
+    collect_open_jobs(store, threads, comments, search, shared)
+    if left_over:
+        jobs, messages, results = store.jobs.read(), store.messages.read(), store.results.read()
+    else:
+        jobs, messages = store.jobs.added_since(jobs_before), store.messages.added_since(messages_before)
+        results = SCORED_RESULTS.empty(jobs.sparkSession)
+    _score_pending(store, weights, search.as_of, jobs, messages, results)
 
 
 def job_outcomes(store: JobStore) -> DataFrame:
@@ -90,17 +101,21 @@ def job_outcomes(store: JobStore) -> DataFrame:
     return judged.selectExpr("id", "subreddit", "topic", "messages", "score", "results AS result", "job_status")
 
 
-def collect_open_jobs(store: JobStore, threads: DataFrame, comments: DataFrame, search: SearchSettings) -> DataFrame:
+def collect_open_jobs(
+    store: JobStore, threads: DataFrame, comments: DataFrame, search: SearchSettings, shared: SharedDump | None = None
+) -> DataFrame:
     """Collect for the jobs that are new or stopped during collection, in place of their partial messages.
 
     A job goes on to the scorer, or fails if no thread matches. The result tells how many of its
     messages were ``discarded`` and how many ``collected``.
     """
-    jobs = store.jobs.read().where(F.col("job_status").isin(CREATED, FETCHING))
-    _store_statuses(store, jobs, F.lit(FETCHING), search.as_of)
+    before, open_jobs = store.jobs.version(), store.jobs.read().where(F.col("job_status").isin(CREATED, FETCHING))
+    _store_statuses(store, open_jobs, F.lit(FETCHING), search.as_of)
+    # The same jobs, as a plain scan: every use of ``open_jobs`` would merge the table's changes again.
+    jobs = store.jobs.added_since(before)
     guids = jobs.selectExpr("guid AS job_guid")
     earlier = store.messages.read().groupBy("job_guid").agg(F.count("*").alias("discarded"))
-    collection = collect(jobs, threads, comments, search)
+    collection = collect(jobs, threads, comments, search, shared)
     messages = clustered_by_job(collection.messages)
     if guids.join(earlier, "job_guid").isEmpty():
         store.messages.append(messages)
@@ -120,23 +135,32 @@ def score_pending_jobs(store: JobStore, lexicon: DataFrame, now: float, messages
 
     The messages are the store's own unless others are given.
     """
-    return _score_pending(store, weight_lookup(lexicon), now, store.messages.read() if messages is None else messages)
+    messages = store.messages.read() if messages is None else messages
+    return _score_pending(store, weight_lookup(lexicon), now, store.jobs.read(), messages, store.results.read())
 
 
-def _score_pending(store: JobStore, weights: WordLookup, now: float, messages: DataFrame) -> DataFrame:
-    handed = store.jobs.read().where(F.col("job_status") == SCORING)
-    pending = _with_verdict(handed, store.results.read()).where("results IS NULL")
+def _score_pending(
+    store: JobStore, weights: WordLookup, now: float, jobs: DataFrame, messages: DataFrame, results: DataFrame
+) -> DataFrame:
+    """Finish those of ``jobs`` that are with the scorer, given their ``messages`` and their ``results`` so far."""
+    before, handed = store.results.version(), _handed_to_scorer(jobs)
+    pending = _with_verdict(handed, results).where("results IS NULL")
     pending = pending.select(F.col("guid").alias("job_guid"), _collection().alias("collection_id"))
-    unscored = splittable(messages.join(pending, "job_guid"), "job_guid")
+    unscored = splittable(messages.join(MeasuredTable.of(pending, "pending").join_side(), "job_guid"), "job_guid")
     store.results.append(score_jobs(unscored, weights, keep=["collection_id"]))
+    results = results.union(store.results.added_since(before))
 
     # A result of this step's own may come from a run that stopped before it stored the statuses.
-    finished = _with_verdict(handed, store.results.read()).where("results IS NULL OR scored_here")
+    finished = _with_verdict(handed, results).where("results IS NULL OR scored_here")
     status = F.when(F.col("results").isNull(), FAILED).otherwise(COMPLETED)
     _store_statuses(store, finished, status, now)
     return finished.select(F.col("guid").alias("jobid"), "score", "results", status.alias("job_status"))
 
 
+def _handed_to_scorer(jobs: DataFrame) -> DataFrame:
+    return jobs.where(F.col("job_status") == SCORING)
+
+
 def _store_statuses(store: JobStore, jobs: DataFrame, status: Column, now: float) -> None:
     ended = F.when(status.isin(COMPLETED, FAILED), from_epoch_seconds(F.lit(now)))
     store.jobs.upsert(jobs.withColumns({"job_status": status, "ended_datetime": ended}))

@@ -69,6 +69,13 @@ def scratch_scope() -> Iterator[None]:
             release(stored)
 
 
+def keep_beyond_scope(stored: DataFrame) -> DataFrame:
+    """Let a table that was materialized within a :func:`scratch_scope` last as long as the application."""
+    made = _SCOPED.get([])
+    made[:] = [other for other in made if other is not stored]
+    return stored
+
+
 def materialize_measured(
     rows: DataFrame, name: str, /, by: str | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -65,6 +65,16 @@ class VersionedTable:
             rows = rows.join(self._scan(keys_folders).alias("later"), hidden, "left_anti")
         return rows.select(*self.layout.columns)
 
+    def version(self) -> int:
+        """The number of the latest change, 0 before the first."""
+        return max((int(change.version) for change in self._history()), default=0)
+
+    def added_since(self, version: int) -> DataFrame:
+        """The rows that appends, upserts and exchanges brought after ``version``, even if they were replaced later."""
+        later = (change for change in self._history() if int(change.version) > version)
+        folders = [change.rows_folder for change in later if change.kind != _SNAPSHOT]
+        return self._scan(folders).select(*self.layout.columns) if folders else self.layout.empty(self.spark)
+
     def exists(self) -> bool:
         return bool(self._history())
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.functions.scoring import verdict
+from threadtone.operators.collection import SharedDump
 from threadtone.operators.jobs import quota, single_request, take_newer_status, with_latest_update, with_progress
 from threadtone.operators.lexicon import weight_lookup
 from threadtone.operators.search import SearchSettings
@@ -31,11 +32,12 @@ def answer_requests(
     """Take arriving requests to verdicts, storing each status that their jobs reach.
 
     The store is the only state: a repeated batch finds its jobs there and just finishes the open ones.
+    The threads, comments and lexicon are taken as fixed until the stream is started again.
     """
-    weights = weight_lookup(LEXICON.by_name_or_position(lexicon))
+    weights, shared = weight_lookup(LEXICON.by_name_or_position(lexicon)), SharedDump(threads, comments)
 
     def advance(batch: DataFrame, _tag: str) -> None:
-        advance_jobs(store, batch.dropDuplicates(["id"]), threads, comments, weights, search)
+        advance_jobs(store, batch.dropDuplicates(["id"]), threads, comments, weights, search, shared)
 
     return run.start(requests, store.jobs, advance, keep=False)
 
