@@ -5,8 +5,10 @@ In every case the second delivery repeats, precedes or contradicts rows of the f
 
 import os
 from datetime import UTC, date, datetime, timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, plain_lexicon, recorded_writes, rows, session_settings, stopped_after
 from threadtone import schemas
@@ -221,6 +223,52 @@ def test_only_comments_of_unknown_threads_are_remembered(harness):
     assert rows(target.read(), "comment_id") == [("early",)]
 
 
+def test_early_comments_with_missing_values_and_repeats(harness):
+    target = harness.table(schemas.EARLY_COMMENTS)
+    waiting = harness.table(schemas.WAITING_COMMENTS, "checkpoint/waiting")
+    fetches = [
+        *[fetch("early", 1.0), fetch("late", 9e3), fetch("orphan", thread_id="never listed")] * 2,
+        fetch("untimed", None),
+        fetch("not a number", float("nan")),
+        fetch("no thread", thread_id=None),
+        fetch("untimed thread", thread_id="u"),
+        {**fetch("no body"), "body": None},
+    ]
+    for listed in [[(None, "films", "", 0.0)], [("t", None, None, 0.0)] * 2 + [("u", "films", "", None)], []]:
+        threads = harness.deliver(schemas.THREADS, listed, "threads")
+        comments = harness.deliver(schemas.COMMENTS, fetches)
+        discussions.pair_early_comments(threads, comments, target, harness.run).awaitTermination()
+    assert rows(target.read()) == [("early", 1, "t", None, 1.0, "")]
+    assert rows(waiting.read(), "comment_id") == [("orphan",)] * 3
+
+
+def test_a_batch_meets_the_threads_in_one_join_that_splits_a_hot_thread(spark, harness):
+    def record_and_unpersist(kept):
+        cached_plans.append(kept.select("*")._jdf.queryExecution().executedPlan().toString())
+        return unpersist(kept)
+
+    threads = harness.deliver(schemas.THREADS, [(str(number), "films", "", 0.0) for number in range(50)], "threads")
+    fetches = spark.range(3_000, numPartitions=6).selectExpr(
+        "string(id) AS comment_id", "string(if(id % 3 = 0, id % 100, 0)) AS thread_id"
+    )
+    fetches = fetches.crossJoin(F.broadcast(frame(spark, schemas.COMMENTS, [fetch("")]).drop(*fetches.columns)))
+    fetches.write.parquet(str(harness.folder / "inbox"))
+    comments, target = harness.deliver(schemas.COMMENTS, []), harness.table(schemas.EARLY_COMMENTS)
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    cached_plans, unpersist = [], type(fetches).unpersist
+    with session_settings(spark, settings), recorded_writes() as plans:
+        with mock.patch.object(type(fetches), "unpersist", record_and_unpersist):
+            discussions.pair_early_comments(threads, comments, target, harness.run).awaitTermination()
+    assert target.read().count() == 2_500
+    assert not any("Join Inner" in plan or "Join LeftAnti, (thread_id" in plan for plan in plans)
+    assert sum("SortMergeJoin(skew=true)" in plan for plan in cached_plans) == 1
+
+
 def test_requests_reach_their_verdicts_once_despite_stops(spark, harness, lexicon, tmp_path):
     def start():
         return jobs.answer_requests(requests, store, threads, comments, renamed, SearchSettings(0), harness.run)

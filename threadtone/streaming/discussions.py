@@ -13,11 +13,15 @@ from threadtone.operators.search import SearchSettings, find_matches, for_each_j
 from threadtone.operators.skew import MeasuredTable, tiled_join
 from threadtone.schemas import THREAD_OPENINGS, WAITING_COMMENTS
 from threadtone.scratch import cached, materialize
+from threadtone.session import temporary_setting
 from threadtone.sources.versioned import VersionedTable
 from threadtone.streaming.runner import StreamRun, add_stored
 
 _FETCH = ["comment_id", "retrieved_utc"]
 
+# Without this, adaptive execution does not split a hot key in a join whose result is cached.
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def route_comments(
     comments: DataFrame,
@@ -102,19 +106,34 @@ def pair_early_comments(
         opened = THREAD_OPENINGS.conform(batch.where("comment_id IS NULL")).distinct()
         fetched = WAITING_COMMENTS.conform(batch.where("comment_id IS NOT NULL"))
         known.append(opened.join(known.read(), "thread_id", "left_anti"), tag)
-        openings = known.read()
 
-        paired = fetched.union(waiting.read()).join(openings, "thread_id")
-        delayed = paired.withColumn("delay_seconds", F.col("created_utc") - F.col("opened_utc"))
-        early = delayed.where(F.col("delay_seconds").between(0, within_seconds)).dropDuplicates(_FETCH)
-        target.append(early.join(target.read(), _FETCH, "left_anti"), tag)
-        waiting.exchange(opened, fetched.join(openings, "thread_id", "left_anti").distinct(), tag)
+        judged = _judge_fetches(fetched, waiting.read(), known.read(), within_seconds)
+        with temporary_setting(batch.sparkSession, _ADAPT_CACHED_PLANS, True), cached(judged):
+            early = judged.where("early").dropDuplicates(_FETCH)
+            target.append(early.join(target.read(), _FETCH, "left_anti"), tag)
+            awaited = judged.where("stops_waiting").select("thread_id").distinct()
+            waiting.exchange(awaited, WAITING_COMMENTS.conform(judged.where("starts_waiting")).distinct(), tag)
 
     fetches = WAITING_COMMENTS.conform(comments.where(is_usable())).dropna()
     listings = threads.selectExpr("thread_id", "subreddit", "created_utc AS opened_utc")
     return run.start(fetches.unionByName(listings, allowMissingColumns=True), waiting, store)
 
 
+def _judge_fetches(fetched: DataFrame, waiting: DataFrame, openings: DataFrame, within_seconds: int) -> DataFrame:
+    """The fetches that change a table: each is ``early``, ``starts_waiting`` or ``stops_waiting`` for its thread."""
+    fetches = fetched.withColumn("waited", F.lit(False)).union(waiting.withColumn("waited", F.lit(True)))
+    paired = fetches.join(openings.withColumn("known", F.lit(True)), "thread_id", "left")
+    delay = F.col("created_utc") - F.col("opened_utc")
+    outcomes = {
+        "delay_seconds": delay,
+        "early": delay.between(0, within_seconds),
+        "starts_waiting": ~F.col("waited") & F.col("known").isNull(),
+        "stops_waiting": F.col("waited") & F.col("known").isNotNull(),
+    }
+    changes = paired.withColumns(outcomes).where("early OR starts_waiting OR stops_waiting")
+    return changes.drop("waited", "known", "opened_utc")
+
+
 def _merge_spans(spans: DataFrame, gap_millis: int) -> DataFrame:
     """Join each thread's spans of time that overlap or lie at most the gap apart."""
     in_order = Window.partitionBy("thread_id").orderBy("started", "ended")
