@@ -7,6 +7,7 @@ from threadtone.operators.collection import collect
 from threadtone.operators.comments import current_comments, flatten_trees, is_usable, rank_comments
 from threadtone.operators.search import SearchSettings, search_threads
 from threadtone.schemas import COMMENTS, JOBS, THREAD_TREES, THREADS
+from threadtone.session import BROADCAST_SETTING
 
 NOW = 1_000_000.0
 
@@ -75,6 +76,29 @@ def test_search_needs_all_terms_in_the_same_community_and_period(spark):
     assert rows(found) == [("J", "also once", 2, 2, 0), ("J", "first day", 2, 3, 1), ("J", "twice", 3, 1, 0)]
 
 
+@pytest.mark.parametrize("budget", ["1000000", "200", "0"], ids=["searches fit", "vocabulary fits", "nothing fits"])
+def test_search_with_missing_values_and_repeated_ids(spark, budget):
+    threads = [
+        *[("copied", "films", "cat cat", NOW)] * 2,
+        ("retitled", "films", "cat", NOW),
+        ("retitled", "films", "a dog", NOW),
+        ("other community", "books", "cat", NOW),
+        ("no community", None, "cat", NOW),
+        ("no title", "films", None, NOW),
+        ("empty title", "films", "", NOW),
+        ("no time", "films", "cat", None),
+    ]
+    jobs = [job("J", "cat"), job("J", "cat"), job("K", "dog cat"), job("L", None), job("M", "")]
+    jobs += [job("N", "cat", subreddit=None), job("O", "dog", subreddit="books")]
+    with session_settings(spark, {BROADCAST_SETTING: budget}):
+        found = search_threads(frame(spark, JOBS, jobs), frame(spark, THREADS, threads), SearchSettings(NOW))
+        assert rows(found, "job_guid", "thread_id", "relevance", "rank") == [
+            *[("J", "copied", 2, 1)] * 2,
+            *[("J", "retitled", 1, 2)] * 2,
+            ("K", "retitled", 2, 1),
+        ]
+
+
 @pytest.mark.parametrize("page_sizes", [[3, 0, 4, 2], [0, 0, 1, 0]])
 def test_pages_are_taken_as_a_plain_loop_takes_them(spark, either_plan, page_sizes):
     quotas = [-1, 0, 1, 2, 3, 4, 7, 8, 9, 20]

@@ -1,12 +1,14 @@
 """Properties of the plans that matter on large and skewed data."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import final_plan, recorded_writes, rows, session_settings, weights_of
 from threadtone.analytics.uncertainty import sampled_verdicts
+from threadtone.operators import search
 from threadtone.operators.collection import collect
 from threadtone.operators.comments import current_comments, flatten_trees, is_usable
 from threadtone.operators.jobs import list_jobs, live_messages
@@ -114,6 +116,19 @@ def test_a_hot_search_term_is_split(skewed):
     assert "skew=true" in final_plan(match_titles(skewed.selectExpr("key AS query"), threads))
 
 
+@pytest.mark.parametrize("budget, shuffled_joins", [("1000000", 0), ("1000", 1)], ids=["searches", "vocabulary"])
+def test_terms_that_nobody_asks_for_are_not_shuffled(spark, budget, shuffled_joins):
+    communities = spark.range(200).selectExpr("string(id) AS community")
+    threads = communities.selectExpr("community AS thread_id", "community AS subreddit", "'cat and dog' AS title")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: budget}):
+        with mock.patch.object(search, "materialize", wraps=search.materialize) as store:
+            assert match_titles(communities.withColumn("query", F.lit("cat")), threads, ["community"]).count() == 200
+        [titles] = (call.args[0] for call in store.call_args_list if call.args[1] == "titles")
+        plan = final_plan(titles)
+    before_any_shuffle = plan[: plan.index("Generate posexplode")].rpartition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in before_any_shuffle and plan.count("SortMergeJoin") == shuffled_joins
+
+
 def test_a_hot_job_is_split_in_the_listing_and_in_compaction(data, skewed):
     results = skewed.selectExpr("key AS jobid", "hash(id) AS results")
     assert "skew=true" in final_plan(list_jobs(data["jobs"], results))

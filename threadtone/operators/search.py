search_threads: drop unasked title terms before the shuffle

Symptom: Past a few thousand searches, shuffle grew much faster than the tables.
Evidence: Once the asked terms outgrew Spark's broadcast threshold, the semi join shuffled every term of every title, although on the large input only 215,767 of 1,164,883 are asked for.
Fix: Store and measure the searches' terms once, and broadcast them while they fit the library's budget. Beyond it, their much smaller vocabulary filters the titles ahead of the shuffled join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 168 -> 160 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 106 -> 72 MB; at 6 GB of input CPU 445 -> 326 s, shuffle 3.19 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.89 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 303 -> 152 MB; with hot keys, at 1 GB of input CPU 158 -> 163 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 106 -> 72 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.text import canonical_topic, search_terms
 from threadtone.functions.times import SECONDS_PER_DAY
 from threadtone.operators.ordering import number_rows
-from threadtone.operators.skew import splittable, tiled_join
+from threadtone.operators.skew import MeasuredTable, splittable, tiled_join
 from threadtone.scratch import materialize
 
 SEARCH_KEY = ["community", "query"]
@@ -77,13 +77,13 @@ def match_titles(
     posting = [*scope, "term"]
     query_terms = F.split("query", " ")
     wanted = searches.select(*scope, "query").distinct().where("query != ''").withColumn("term", F.explode(query_terms))
-    asked = searches.select(*scope, F.explode(query_terms).alias("term")).distinct()
-    titles = materialize(_asked_terms_per_title(threads, asked, keep), "titles")
+    asked = MeasuredTable.of(wanted, "asked-terms")
+    titles = materialize(_asked_terms_per_title(threads, asked, posting, keep), "titles")
     postings = titles.withColumn("term", F.explode(F.array_distinct("terms")))
 
     title_counts = postings.groupBy(*posting).agg(F.count("*").alias("titles"))
     rarest = (
-        wanted.join(splittable(title_counts, *posting), posting)
+        asked.rows.join(splittable(title_counts, *posting), posting)
         .groupBy(*scope, "query")
         .agg(F.min(F.struct("titles", "term"))["term"].alias("term"))
     )
@@ -93,12 +93,24 @@ def match_titles(
     return complete.select(*SEARCH_KEY, "thread_id", relevance.alias("relevance"), *keep)
 
 
-def _asked_terms_per_title(threads: DataFrame, asked: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per thread, its title reduced to the ``terms`` that some search asks for."""
+def _asked_terms_per_title(
+    threads: DataFrame, asked: MeasuredTable, posting: list[str], keep: Sequence[str]
+) -> DataFrame:
+    """One row per thread, its title reduced to the ``terms`` that some search asks for.
+
+    Most terms are asked for by nobody and are dropped before any shuffle. If the searches are too
+    many to broadcast, their vocabulary, which grows far more slowly, makes a first selection.
+    """
     thread = ["thread_id", "community", *keep]
     listed = threads.withColumn("community", F.lower("subreddit")).where(F.col("subreddit").isNotNull())
     uses = listed.select(*thread, F.posexplode(search_terms("title")).alias("place", "term"))
-    asked_uses = uses.join(splittable(asked, *asked.columns), asked.columns, "left_semi")
+    asked_terms = asked.join_side().select(*posting)
+    if not asked.fits_broadcast:
+        asked_terms = asked_terms.distinct()
+        vocabulary = MeasuredTable.of(asked.rows.select("term").distinct(), "vocabulary")
+        if vocabulary.fits_broadcast:
+            uses = uses.join(F.broadcast(vocabulary.rows), "term", "left_semi")
+    asked_uses = uses.join(splittable(asked_terms, *posting), posting, "left_semi")
     # A set of places keeps a term that a title repeats, but not a thread that the dump repeats.
     terms = F.collect_set(F.struct("place", "term"))["term"]
     return asked_uses.groupBy(*thread).agg(terms.alias("terms"))
