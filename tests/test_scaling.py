@@ -129,6 +129,13 @@ def test_terms_that_nobody_asks_for_are_not_shuffled(spark, budget, shuffled_joi
     assert "BroadcastHashJoin" in before_any_shuffle and plan.count("SortMergeJoin") == shuffled_joins
 
 
+def test_the_rarest_terms_are_found_with_one_sort(data):
+    with mock.patch.object(search, "materialize", wraps=search.materialize) as store:
+        search_threads(data["jobs"], data["threads"], SearchSettings(1704067200))
+    [anchors] = (call.args[0] for call in store.call_args_list if call.args[1] == "anchors")
+    assert final_plan(anchors).count("Sort [") == 1
+
+
 def test_a_hot_job_is_split_in_the_listing_and_in_compaction(data, skewed):
     results = skewed.selectExpr("key AS jobid", "hash(id) AS results")
     assert "skew=true" in final_plan(list_jobs(data["jobs"], results))

search_threads, stream_run_jobs: pick rarest terms with one sort

Symptom: Choosing each search's rarest term took more task memory than any other step of the search, and set the request stream's peak on the 211-partition input.
Evidence: One task held both the hash table of title counts and a sort for a partial minimum, which removes few rows because a search has only a few terms.
Fix: Shuffle the terms by search first, then sort them once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1399 -> 647 s, shuffle 6.03 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.42 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 172 -> 201 MB; at 6 GB of input CPU 3432 -> 2579 s, shuffle 64.92 -> 41.39 GB, spill 0.00 -> 0.00 GB, read 33.36 -> 20.86 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 688 -> 606 MB; with hot keys, at 1 GB of input CPU 797 -> 668 s, shuffle 5.90 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.59 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 218 -> 170 MB.

@@ -84,6 +84,8 @@ def match_titles(
     title_counts = postings.groupBy(*posting).agg(F.count("*").alias("titles"))
     rarest = (
         asked.rows.join(splittable(title_counts, *posting), posting)
+        # A search has only a few terms, so sorting them for a minimum before the shuffle would save nothing.
+        .repartition(*scope, "query")
         .groupBy(*scope, "query")
         .agg(F.min(F.struct("titles", "term"))["term"].alias("term"))
     )
